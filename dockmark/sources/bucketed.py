@@ -1,0 +1,45 @@
+"""A stored table in which a few keys can be updated without rewriting the rest."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockmark.sources.versioned import VersionedTable
+
+_BUCKET = "bucket"
+
+
+class BucketedTable:
+    """A versioned table that is partitioned by the hash of its ``key`` column."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.versions = VersionedTable(spark, root, partition_by=_BUCKET)
+        self._key = key
+
+    def bucket_count(self) -> int:
+        """How many buckets the table was created with."""
+        return self.versions.current().properties["buckets"]
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` fall into."""
+        return [row[0] for row in rows.select(self._bucket(self.bucket_count())).distinct().collect()]
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those in ``buckets``."""
+        return self.versions.read(buckets).drop(_BUCKET)
+
+    def replace(self, rows: DataFrame, buckets: int, **properties: Any) -> None:
+        """Make ``rows`` the whole table, in the given number of buckets."""
+        self.versions.replace(rows.withColumn(_BUCKET, self._bucket(buckets)), buckets=buckets, **properties)
+
+    def replace_buckets(self, rows: DataFrame, buckets: Collection[int], **properties: Any) -> None:
+        """Make ``rows`` the whole content of ``buckets``."""
+        bucketed = rows.withColumn(_BUCKET, self._bucket(self.bucket_count()))
+        self.versions.replace_partitions(bucketed, buckets, **properties)
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(count))
