@@ -6,15 +6,15 @@ own day. The last days are held out: the models are fitted before them and repor
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockmark.operators.stations.columns import KEY
-from dockmark.workspace import checkpoint, checkpoint_and_count
+from dockmark.workspace import checkpoint
 
 _WEEKDAYS = range(7)
 
@@ -38,12 +38,11 @@ def forecast_free_docks(clean: DataFrame, test_days: int = 7) -> DataFrame:
     examples, training = _hold_out(readings.withColumn("inputs", inputs), F.col("usual").isNotNull(), test_days)
     baseline = F.avg(F.when(~F.col("is_test"), F.col("slots_libres"))).over(Window.partitionBy("id"))
     test = examples.withColumn("baseline", baseline).where(F.col("is_test") & F.col("baseline").isNotNull())
-    if _has_varied_labels(training):
-        test = LinearRegression(solver="normal", regParam=1e-6).fit(training).transform(_with_features(test))
-    else:
-        test = test.withColumn("prediction", F.col("on_weekday"))
+    expected_level = F.col("on_weekday")
+    if _varies(training, "label"):
+        expected_level = _score(LinearRegression(solver="normal", regParam=1e-6).fit(_with_features(training)))
     # No count exceeds a long, so neither does a sensible prediction.
-    predicted = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(2.0**63))
+    predicted = F.least(F.greatest(F.expm1(expected_level), F.lit(0.0)), F.lit(2.0**63))
     return test.select(*KEY, F.col("slots_libres").alias("actual"), "baseline", predicted.alias("predicted"))
 
 
@@ -59,14 +58,13 @@ def fault_risk(station_days: DataFrame, test_days: int = 7) -> DataFrame:
     days = station_days.withColumns({"label": label, "inputs": inputs, "first_day": first_day})
     examples, training = _hold_out(days, F.col("first_day").isNotNull(), test_days)
     test = examples.where(F.col("is_test") & (F.col("first_day") < F.col("test_start")))
-    if _has_varied_labels(training):
+    risk = F.element_at("inputs", -1)
+    if _varies(training, "label"):
         # Shares of a few days take few values, so the optimizer iterates over a much smaller table.
         weighted = training.groupBy("inputs", "label").agg(F.count("*").alias("weight"))
         model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5).fit(_with_features(weighted))
-        test = model.transform(_with_features(test)).withColumn("risk", vector_to_array("probability")[1])
-    else:
-        test = test.withColumn("risk", F.element_at("inputs", -1))
-    return test.select(*KEY, "is_bad", "risk")
+        risk = 1 / (1 + F.exp(-_score(model)))
+    return test.select(*KEY, "is_bad", risk.alias("risk"))
 
 
 def weekly_profiles(clean: DataFrame) -> DataFrame:
@@ -84,8 +82,8 @@ def weekly_profiles(clean: DataFrame) -> DataFrame:
 
 def cluster_weekly_patterns(clean: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
     """Group stations by their :func:`weekly_profiles` with k-means."""
-    profiles, stations = checkpoint_and_count(weekly_profiles(clean))
-    if not stations:
+    profiles = checkpoint(weekly_profiles(clean))
+    if not _varies(profiles, "profile"):
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)
@@ -110,13 +108,19 @@ def _hold_out(examples: DataFrame, has_history: Column, test_days: int) -> tuple
     (test_start,) = examples.agg(F.date_sub(F.max("extraction_date"), test_days - 1)).first()
     start = F.lit(test_start).cast("date")
     examples = examples.withColumns({"test_start": start, "is_test": F.col("extraction_date") >= start})
-    return examples, _with_features(examples.where(has_history & ~F.col("is_test")))
+    return examples, examples.where(has_history & ~F.col("is_test"))
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("inputs"))
 
 
-def _has_varied_labels(training: DataFrame) -> bool:
-    """With no examples, or one outcome only, there is nothing to fit."""
-    return bool(training.agg(F.min("label") < F.max("label")).first()[0])
+def _score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model's weighted sum of the inputs as a plain expression, so that the model need not reach the tasks."""
+    terms = (float(weight) * F.col("inputs")[at] for at, weight in enumerate(model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))
+
+
+def _varies(rows: DataFrame, column: str) -> bool:
+    """Whether ``column`` takes two values or more; otherwise there is nothing to fit."""
+    return bool(rows.agg(F.min(column) < F.max(column)).first()[0])
