@@ -8,7 +8,8 @@ undone by taking the spelling from the line itself, for the few lines where it c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +40,40 @@ _MEMBER = (
 )
 
 
+@dataclass(frozen=True)
+class PlainLayout:
+    """Lines with exactly these fields in this order, which can be read without a JSON parser.
+
+    Every value is a string without escapes, except that the last may be a whole number. A feed
+    writes nearly all its lines alike, and checking for that is several times cheaper than parsing.
+    """
+
+    names: tuple[str, ...]
+
+    def fits(self, line: Column) -> Column:
+        """Whether ``line`` has this layout."""
+        text = r'"[^"\\\x00-\x1F]*+"'
+        leading = "".join(f'"{name}": ?{text}, ?' for name in self.names[:-1])
+        return line.rlike(rf'\A\{{{leading}"{self.names[-1]}": ?(?:-?[1-9]\d*+|0|{text})\}}\r?\z')
+
+    def value(self, line: Column, name: str) -> Column:
+        """A field's value in a line that fits: it stands before the field's fourth quote."""
+        string = F.substring_index(F.substring_index(line, '"', 4 * self.names.index(name) + 4), '"', -1)
+        if name != self.names[-1]:
+            return string
+        number = self._last_number(line)
+        return F.when(number == "", string).otherwise(number)
+
+    def types(self, line: Column) -> Column:
+        """Like :func:`field_types`, for a line that fits."""
+        last = F.when(self._last_number(line) == "", "string").otherwise("number")
+        return F.map_from_arrays(F.lit(list(self.names)), F.array(*[F.lit("string")] * (len(self.names) - 1), last))
+
+    @staticmethod
+    def _last_number(line: Column) -> Column:
+        return F.btrim(F.substring_index(line, '"', -1), F.lit(": }\r"))
+
+
 def is_blank(line: Column) -> Column:
     """Whether ``line`` is null or holds nothing but JSON's white space."""
     return F.coalesce(F.btrim(line, F.lit(" \t\r\n")) == "", F.lit(True))
@@ -50,21 +85,27 @@ def is_json_value(line: Column) -> Column:
     return F.slice(pair, 2, 2).eqNullSafe(F.array(F.lit(_END)))
 
 
-def object_members(line: Column) -> Column:
-    """The ``(key, value)`` pairs of a line in order, or null unless it is exactly one JSON object."""
-    pair = _parse_with_trailer(line, f'{{"{_END}":0}}', "map<string,string>")
-    return let(
-        pair,
-        lambda maps: F.when((F.size(maps) == 2) & F.map_contains_key(maps[1], _END), F.map_entries(maps[0])),
-    )
+def is_json_object(line: Column) -> Column:
+    """Whether ``line`` is exactly one JSON object."""
+    return _if_object(line, lambda _: F.lit(True)).isNotNull()
+
+
+def _if_object(line: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the line's ``(key, value)`` pairs in order; null unless the line is exactly one JSON object."""
+
+    def unwrap(maps: Column) -> Column:
+        is_object = (F.size(maps) == 2) & maps[0].isNotNull() & maps[1][_END].isNotNull()
+        return F.when(is_object, let(F.map_entries(maps[0]), use))
+
+    return let(_parse_with_trailer(line, f'{{"{_END}":0}}', "map<string,string>"), unwrap)
 
 
 def _parse_with_trailer(line: Column, trailer: str, element_type: str) -> Column:
     return F.from_json(F.concat(F.lit("["), line, F.lit(f",{trailer}]")), f"array<{element_type}>", _STRICT)
 
 
-def field_values(line: Column, members: Column, keep_spacing: Sequence[str] = ()) -> Column:
-    """Map from field name to value, given a line and its :func:`object_members`.
+def field_values(line: Column, keep_spacing: Sequence[str] = ()) -> Column:
+    """Map from field name to value; null unless ``line`` is exactly one JSON object.
 
     Strings are unescaped and JSON null is null. Any other value is its text in the line, less
     the white space outside strings unless the field is among ``keep_spacing``. Of a repeated
@@ -79,12 +120,15 @@ def field_values(line: Column, members: Column, keep_spacing: Sequence[str] = ()
         )
         return F.struct(member["key"].alias("key"), value.alias("value"))
 
-    respelled = F.zip_with(members, find_all(line, _MEMBER, 1), as_written)
-    return _last_per_key(F.when(line.rlike(_MAY_BE_RESPELLED), respelled).otherwise(members), members)
+    def to_map(members: Column) -> Column:
+        respelled = F.zip_with(members, find_all(line, _MEMBER, 1), as_written)
+        return _last_per_key(F.when(line.rlike(_MAY_BE_RESPELLED), respelled).otherwise(members), members)
+
+    return _if_object(line, to_map)
 
 
-def field_types(line: Column, members: Column) -> Column:
-    """Map from field name to the JSON type of its last value; a bare ``NaN`` is a number."""
+def field_types(line: Column) -> Column:
+    """Like :func:`field_values`, but with each value's JSON type; a bare ``NaN`` is a number."""
 
     def typed(member: Column, spelling: Column) -> Column:
         first = F.substring(F.coalesce(spelling, member["value"]), 1, 1)
@@ -98,7 +142,8 @@ def field_types(line: Column, members: Column) -> Column:
         )
         return F.struct(member["key"].alias("key"), json_type.alias("value"))
 
-    return _last_per_key(F.zip_with(members, find_all(line, _MEMBER, 1), typed), members)
+    spellings = find_all(line, _MEMBER, 1)
+    return _if_object(line, lambda members: _last_per_key(F.zip_with(members, spellings, typed), members))
 
 
 def _last_per_key(entries: Column, members: Column) -> Column:

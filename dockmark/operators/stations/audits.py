@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockmark.operators.stations.columns import KEY, POSITION
-from dockmark.operators.stations.ingest import date_in_name, is_drop, with_lineage, with_members, with_payload
+from dockmark.operators.stations.ingest import date_in_name, is_drop, with_lineage, with_payload
 from dockmark.operators.stations.quality import IS_VALID, station_rules, valid_readings, validate
 
 
@@ -42,11 +42,11 @@ def audit_files(lines: DataFrame, ingest_ts: Column) -> DataFrame:
 
     Files that the run doesn't read get only their line count.
     """
-    rows = validate(with_lineage(with_payload(with_members(lines)), ingest_ts, batch_id=""))
+    rows = validate(with_lineage(with_payload(lines), ingest_ts, batch_id=""))
     is_read = is_drop(F.col("source_file"))
     per_key = rows.groupBy("source_file", *KEY).agg(
         F.count("*").alias("lines"),
-        F.count("members").alias("objects"),
+        F.count_if("is_object").alias("objects"),
         F.count_if(F.col(IS_VALID) & is_read).alias("valid"),
     )
     # After the grouping a key has one row per file, whatever the number of its lines.

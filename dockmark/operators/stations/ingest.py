@@ -7,12 +7,15 @@ array of numbers that rises with a line's place in its file.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockmark.functions import json_text
+from dockmark.functions.text import let
 from dockmark.functions.times import as_utc, utc_date
 from dockmark.operators.relational import computed_once
 from dockmark.operators.stations.columns import EXTRA, PAYLOAD, POSITION, STANDARD
@@ -20,6 +23,8 @@ from dockmark.operators.stations.columns import EXTRA, PAYLOAD, POSITION, STANDA
 # How a drop's name gives the day of its snapshot, as YYYYMMDD.
 DATE_IN_NAME = r"estaciones_(\d{8})"
 
+_USUAL_LAYOUT = json_text.PlainLayout(PAYLOAD)
+
 
 def new_batch_id(clock: datetime) -> str:
     """A fresh id for the run that starts at ``clock``."""
@@ -34,38 +39,46 @@ def is_drop(source_file: Column) -> Column:
 def date_in_name(source_file: Column, pattern: str = DATE_IN_NAME) -> Column:
     """The snapshot day in a drop's name; null if it has none or an impossible one."""
     digits = F.regexp_extract(source_file, pattern, 1)
-    year, month, day = F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)
-    return F.when(year > "0000", F.concat_ws("-", year, month, day).try_cast("date"))
-
-
-def with_members(lines: DataFrame) -> DataFrame:
-    """Add ``members``: the line's fields, or null if it isn't exactly one JSON object."""
-    return computed_once(lines, "members", json_text.object_members(F.col("line_text")))
+    parts = F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)
+    day = F.concat_ws("-", *parts).try_cast("date")
+    return F.when(F.year(day) > 0, day)
 
 
-def split_malformed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the lines of drops into JSON objects and the rest, which get a ``problem``.
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines of drops that aren't exactly one JSON object, with their ``problem``.
 
-    The problem is ``blank``, ``not_object`` (sound JSON of another kind) or ``bad_json``.
+    It is ``blank``, ``not_object`` (sound JSON of another kind) or ``bad_json``.
     """
-    parsed = with_members(lines.where(is_drop(F.col("source_file"))))
     text = F.col("line_text")
     problem = (
         F.when(json_text.is_blank(text), "blank")
         .when(json_text.is_json_value(text), "not_object")
         .otherwise("bad_json")
     )
-    malformed = parsed.where(F.col("members").isNull()).drop("members").withColumn("problem", problem)
-    return parsed.where(F.col("members").isNotNull()), malformed
+    is_object = F.when(_USUAL_LAYOUT.fits(text), True).otherwise(json_text.is_json_object(text))
+    return lines.where(is_drop(F.col("source_file")) & ~is_object).withColumn("problem", problem)
 
 
 def with_payload(lines: DataFrame) -> DataFrame:
-    """Turn ``members`` into the payload columns, all text, and a map of the extra fields."""
-    values = json_text.field_values(F.col("line_text"), F.col("members"), keep_spacing=PAYLOAD)
-    fields = F.col("_fields")
-    columns = {name: fields[name] for name in PAYLOAD}
-    columns[EXTRA] = F.map_filter(fields, lambda name, _: ~name.isin(*STANDARD))
-    return computed_once(lines, "_fields", values).withColumns(columns).drop("_fields")
+    """Add ``is_object``, the payload columns as text and a map of the extra fields; null for other lines."""
+    parsed = computed_once(lines, "_payload", _payload())
+    return parsed.select(*lines.columns, F.col("_payload").isNotNull().alias("is_object"), "_payload.*")
+
+
+@cache
+def _payload() -> Column:
+    text = F.col("line_text")
+
+    def payload(value_of: Callable[[str], Column], extra: Column) -> Column:
+        return F.struct(*(value_of(name).alias(name) for name in PAYLOAD), extra.alias(EXTRA))
+
+    def from_fields(fields: Column) -> Column:
+        extra = F.map_filter(fields, lambda name, _: ~name.isin(*STANDARD))
+        return F.when(fields.isNotNull(), payload(lambda name: fields[name], extra))
+
+    usual = payload(lambda name: _USUAL_LAYOUT.value(text, name), F.create_map().cast("map<string,string>"))
+    parsed = let(json_text.field_values(text, keep_spacing=PAYLOAD), from_fields)
+    return F.when(_USUAL_LAYOUT.fits(text), usual).otherwise(parsed)
 
 
 def with_lineage(lines: DataFrame, ingest_ts: Column, batch_id: str, date_pattern: str = DATE_IN_NAME) -> DataFrame:
@@ -83,16 +96,17 @@ def with_lineage(lines: DataFrame, ingest_ts: Column, batch_id: str, date_patter
 
 def parse_readings(lines: DataFrame, ingest_ts: Column, batch_id: str, date_pattern: str = DATE_IN_NAME) -> DataFrame:
     """One unvalidated reading per drop line that is a JSON object; other lines are skipped."""
-    objects, _ = split_malformed(lines)
-    return with_lineage(with_payload(objects), ingest_ts, batch_id, date_pattern).select(*STANDARD, EXTRA, POSITION)
+    objects = with_payload(lines.where(is_drop(F.col("source_file")))).where("is_object")
+    return with_lineage(objects, ingest_ts, batch_id, date_pattern).select(*STANDARD, EXTRA, POSITION)
 
 
 def discover_schema(lines: DataFrame) -> DataFrame:
     """Every top-level field of the drops with each JSON type it arrives in, and since when."""
-    objects, _ = split_malformed(lines)
-    types = json_text.field_types(F.col("line_text"), F.col("members"))
+    text = F.col("line_text")
+    types = F.when(_USUAL_LAYOUT.fits(text), _USUAL_LAYOUT.types(text)).otherwise(json_text.field_types(text))
     return (
-        objects.select(F.explode(types).alias("field", "json_type"), "source_file", "arrived_at")
+        lines.where(is_drop(F.col("source_file")))
+        .select(F.explode(types).alias("field", "json_type"), "source_file", "arrived_at")
         .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("line_count"),

@@ -55,8 +55,7 @@ def _bronze(lake: StationLake) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that ingestion skips, and why."""
-    _, malformed = ingest.split_malformed(_lines(spark, data_dir))
-    return malformed.select("line_id", "source_file", "problem", "line_text")
+    return ingest.malformed_lines(_lines(spark, data_dir)).select("line_id", "source_file", "problem", "line_text")
 
 
 def drop_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

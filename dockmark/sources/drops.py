@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmark.functions.urls import percent_decode
+from dockmark.operators.relational import computed_once
 from dockmark.operators.stations.columns import POSITION
 from dockmark.shipping import ship_by_value
 from dockmark.sources import files
@@ -66,19 +67,21 @@ def with_line_positions(lines: DataFrame) -> DataFrame:
 
 
 def _drop_lines(scan: DataFrame, folder: str) -> DataFrame:
-    # The filter is on file metadata alone, so Spark never opens the files that it excludes.
+    # Spark evaluates these for every line, so they avoid regular expressions over the whole path.
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    folder_segments = len([segment for segment in folder.split("/") if segment])
-    is_drop = path.rlike(rf"\A(?:[^/]++/++){{{folder_segments}}}[^/]*\.json(?:/part-\d[^/]*)?\z")
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    is_part = name.startswith("part-") & path.rlike(rf"\A(?:[^/]++/++){{{folder_segments + 1}}}")
-    return scan.where(is_drop).select(
-        percent_decode(F.when(is_part, parent).otherwise(name)).alias("source_file"),
+    drop_path, part_path = (F.substring_index(path, "/", folder.count("/") + depth) for depth in (2, 3))
+    is_whole = path == drop_path
+    is_part = name.startswith("part-") & (path == part_path)
+    part_number = F.regexp_extract(name, r"\d+", 0).try_cast("long")
+    # The filter is on file metadata alone, so Spark never opens the files that it excludes.
+    lines = scan.where(drop_path.endswith(".json") & (is_whole | is_part)).select(
+        F.substring_index(drop_path, "/", -1).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line_text"),
-        F.when(is_part, F.regexp_extract(name, r"\d+", 0).cast("long")).otherwise(0).alias("_part"),
+        F.when(is_whole, 0).otherwise(part_number).alias("_part"),
         F.col("_metadata.file_block_start").alias("_split_start"),
     )
+    return computed_once(lines, "source_file", percent_decode(F.col("source_file")))
 
 
 def _read_hidden_drops(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:

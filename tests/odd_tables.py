@@ -161,7 +161,8 @@ def _drop_lines(random):
     def line():
         members = [f"{name}: {random.choice(values)}" for name, values in JSON_MEMBERS.items() if random.random() < 0.95]
         members += random.sample(JSON_EXTRAS, random.choice([0, 0, 1, 3]))
-        random.shuffle(members)
+        if random.random() < 0.4:
+            random.shuffle(members)
         text = "{" + random.choice([", ", ",", " ,\t"]).join(members) + "}"
         damaged = [f" {text}\r", text[:-4], text + text, text + ",", text[:-1] + ",}", f"{text},{text}", *BROKEN_LINES]
         return text if random.random() < 0.8 else random.choice(damaged)

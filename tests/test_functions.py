@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from dockmark.functions import dialects, front_matter, html_text, json_text, links, markdown, slugs, times, urls
 from dockmark.functions.numbers import parse_number, to_hundredths
 from dockmark.functions.plain_text import plain_text
-from dockmark.functions.text import let
 from tests.support import tuples
 
 
@@ -42,12 +41,9 @@ def test_times(check):
 
 
 def test_json_values_keep_their_spelling(check):
-    def value(line):
-        return let(json_text.object_members(line), lambda members: json_text.field_values(line, members))["a"]
-
     deep = "[" * 200 + "1" + "]" * 200
     check(
-        value,
+        lambda line: json_text.field_values(line)["a"],
         {
             '{"a": 1e2}': "1e2",
             '{"a": NaN}': "NaN",
