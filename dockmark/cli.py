@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from dockmark.operators.site import search
-from dockmark.plans.site_build import SiteSettings, build_site, read_site_table
+from dockmark.operators.notes.records import LinkStrategy
+from dockmark.plans.site_build import SiteSettings, build_site, search_site
 from dockmark.plans.station_etl import run_station_etl
 from dockmark.session import build_session
 from dockmark.sources.content_folder import read_content_folder
@@ -43,16 +44,23 @@ def _stream_stations(spark: SparkSession, arguments: argparse.Namespace) -> None
 
 def _build_site(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build pages, listings, redirects, content index, sitemap and feed from a content folder."""
-    settings = SiteSettings(base_url=arguments.base_url, title=arguments.title, require_opt_in=arguments.opt_in)
+    settings = SiteSettings(
+        base_url=arguments.base_url,
+        title=arguments.title,
+        ignored=tuple(arguments.ignore),
+        require_opt_in=arguments.opt_in,
+        link_strategy=arguments.links,
+        search_index=arguments.search_index,
+    )
     commits = spark.read.parquet(arguments.commits) if arguments.commits else None
     print(f"Built: {build_site(spark, arguments.content, arguments.output, arguments.clock, commits, settings)}")
 
 
 def _watch_site(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Apply new file events to the stored state and to its tag, folder and backlink counts."""
-    watch = ContentWatch(spark, arguments.storage)
+    watch = ContentWatch(spark, arguments.storage, ignored=arguments.ignore, link_strategy=arguments.links)
     if not watch.is_initialised():
-        watch.initialise(read_content_folder(spark, arguments.content))
+        watch.initialise(read_content_folder(spark, arguments.content), arguments.buckets)
     events = spark.readStream.schema(SCHEMAS["vault_changes"]).json(arguments.events, mode="FAILFAST")
     watch.start(events, f"{arguments.storage}/progress", arguments.every).awaitTermination()
     print(f"{watch.files().count()} files are tracked")
@@ -60,11 +68,8 @@ def _watch_site(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _search_site(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Search a built site for 'words', '#tag' or '#tag words'."""
-    pages = read_site_table(spark, arguments.output, "pages")
     requests = spark.createDataFrame(list(enumerate(arguments.searches)), SCHEMAS["search_requests"])
-    postings = search.token_positions(pages)
-    hits = search.search_text(postings, requests).union(search.search_by_tag(postings, pages, requests))
-    for hit in sorted(hits.collect()):
+    for hit in sorted(search_site(spark, arguments.output, requests).collect()):
         print(f"{arguments.searches[hit.search_id]}\t{hit.position}\t{hit.slug}\t{hit.field}")
 
 
@@ -77,6 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     timed.add_argument("--clock", type=datetime.fromisoformat, default=datetime.now(UTC), help="ISO time of the run")
     repeated = argparse.ArgumentParser(add_help=False)
     repeated.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or the like")
+    of_notes = argparse.ArgumentParser(add_help=False)
+    of_notes.add_argument("--ignore", nargs="*", default=SiteSettings.ignored, metavar="GLOB", help="what to leave out")
+    of_notes.add_argument("--links", choices=get_args(LinkStrategy), default="shortest", help="where links start")
 
     def add(name, command, shared, *folders) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
@@ -87,11 +95,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run-stations", _run_stations, [timed], "drops", "storage")
     add("stream-stations", _stream_stations, [repeated], "drops", "storage")
-    build = add("build-site", _build_site, [timed], "content", "output")
+    build = add("build-site", _build_site, [timed, of_notes], "content", "output")
     build.add_argument("--base-url", default=SiteSettings.base_url, help="the site's public address")
     build.add_argument("--title", default=SiteSettings.title, help="the title of the feed")
     build.add_argument("--commits", help="a Parquet table with file_path and committed_at")
     build.add_argument("--opt-in", action="store_true", help="publish only notes with 'publish: true'")
-    add("watch-site", _watch_site, [repeated], "content", "events", "storage")
+    build.add_argument("--search-index", action="store_true", help="also store an index for search-site")
+    watch = add("watch-site", _watch_site, [repeated, of_notes], "content", "events", "storage")
+    watch.add_argument("--buckets", type=int, default=8, help="parts of a new state; about one per 100 MB of notes")
     add("search-site", _search_site, [], "output").add_argument("searches", nargs="+", metavar="search")
     return parser

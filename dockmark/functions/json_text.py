@@ -23,6 +23,11 @@ _STRICT = {"allowSingleQuotes": "false", "maxStringLen": _NO_LIMIT, "maxNumLen":
 _END = "\ufdef"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SCALAR = (
+    r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+    r"|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null|NaN"
+)
+_IN_BRACES = r'(?s)\A\s*+\{\s*+(?:".*)?\}\s*+\z'
 _MAY_BE_RESPELLED = r":\s*+(?:[\[{NI+]|-[0I]|-?\d++[.eE])"
 
 # From a value nested deeper than this onwards, a line keeps the parser's spelling.
@@ -41,37 +46,66 @@ _MEMBER = (
 
 
 @dataclass(frozen=True)
-class PlainLayout:
-    """Lines with exactly these fields in this order, which can be read without a JSON parser.
+class UsualLayout:
+    """Lines that have these fields in this order and at most one more, none of them nested.
 
-    Every value is a string without escapes, except that the last may be a whole number. A feed
-    writes nearly all its lines alike, and checking for that is several times cheaper than parsing.
+    A feed writes nearly all its lines alike. One match checks such a line and picks out the
+    spellings of its values, which is several times cheaper than parsing it.
     """
 
     names: tuple[str, ...]
 
     def fits(self, line: Column) -> Column:
         """Whether ``line`` has this layout."""
-        text = r'"[^"\\\x00-\x1F]*+"'
-        leading = "".join(f'"{name}": ?{text}, ?' for name in self.names[:-1])
-        return line.rlike(rf'\A\{{{leading}"{self.names[-1]}": ?(?:-?[1-9]\d*+|0|{text})\}}\r?\z')
+        return line.rlike(rf"\A{self._pattern()}")
+
+    def read(self, line: Column, use: Callable[[Column], Column], otherwise: Column) -> Column:
+        """``use`` of the spellings of a line that fits, to be passed to the methods below; else ``otherwise``."""
+        # No spelling can hold a tab. A line that doesn't fit leaves every group empty.
+        groups = "\t".join(f"${number + 1}" for number in range(len(self.names) + 2))
+        found = F.split(F.regexp_replace(line, rf"(?s)\A(?:{self._pattern()}|.*+)", groups), "\t")
+        return let(found, lambda spellings: F.when(spellings[0] != "", use(spellings)).otherwise(otherwise))
+
+    def value(self, spellings: Column, name: str) -> Column:
+        """The value of one of the named fields."""
+        return _scalar_value(spellings[self.names.index(name)])
+
+    def other_fields(self, spellings: Column) -> Column:
+        """The further field, if there is one, as a map."""
+        name, spelling = spellings[len(self.names)], spellings[len(self.names) + 1]
+        return F.when(name != "", F.create_map(name, _scalar_value(spelling))).otherwise(F.create_map())
+
+    def types(self, spellings: Column) -> Column:
+        """Like :func:`field_types`."""
+        named = [_entry(F.lit(name), _type_of(spellings[at])) for at, name in enumerate(self.names)]
+        name, spelling = spellings[len(self.names)], spellings[len(self.names) + 1]
+        return F.when(name != "", F.array(*named, _entry(name, _type_of(spelling)))).otherwise(F.array(*named))
 
-    def value(self, line: Column, name: str) -> Column:
-        """A field's value in a line that fits: it stands before the field's fourth quote."""
-        string = F.substring_index(F.substring_index(line, '"', 4 * self.names.index(name) + 4), '"', -1)
-        if name != self.names[-1]:
-            return string
-        number = self._last_number(line)
-        return F.when(number == "", string).otherwise(number)
+    def _pattern(self) -> str:
+        named = ", ?".join(f'"{name}": ?({_SCALAR})' for name in self.names)
+        other = rf', ?"(?!(?:{"|".join(self.names)})")(\w++)": ?({_SCALAR})'
+        return rf"\{{{named}(?:{other})?\}}\r?\z"
 
-    def types(self, line: Column) -> Column:
-        """Like :func:`field_types`, for a line that fits."""
-        last = F.when(self._last_number(line) == "", "string").otherwise("number")
-        return F.map_from_arrays(F.lit(list(self.names)), F.array(*[F.lit("string")] * (len(self.names) - 1), last))
 
-    @staticmethod
-    def _last_number(line: Column) -> Column:
-        return F.btrim(F.substring_index(line, '"', -1), F.lit(": }\r"))
+def _scalar_value(spelling: Column) -> Column:
+    unescaped = F.from_json(F.concat(F.lit("["), spelling, F.lit("]")), "array<string>", _STRICT)[0]
+    string = F.when(spelling.contains("\\"), unescaped).otherwise(F.replace(spelling, F.lit('"')))
+    return F.when(spelling.startswith('"'), string).when(spelling != "null", spelling)
+
+
+def _type_of(spelling: Column) -> Column:
+    return (
+        F.when(F.ascii(spelling).isin(*b"0123456789+-NI"), "number")
+        .when(spelling == "null", "null")
+        .when(spelling.isin("true", "false"), "boolean")
+        .when(spelling.startswith("{"), "object")
+        .when(spelling.startswith("["), "array")
+        .otherwise("string")
+    )
+
+
+def _entry(key: Column, value: Column) -> Column:
+    return F.struct(key.alias("key"), value.alias("value"))
 
 
 def is_blank(line: Column) -> Column:
@@ -97,7 +131,9 @@ def _if_object(line: Column, use: Callable[[Column], Column]) -> Column:
         is_object = (F.size(maps) == 2) & maps[0].isNotNull() & maps[1][_END].isNotNull()
         return F.when(is_object, let(F.map_entries(maps[0]), use))
 
-    return let(_parse_with_trailer(line, f'{{"{_END}":0}}', "map<string,string>"), unwrap)
+    # The parser is slow to give up, so it is spared the lines that are plainly broken.
+    maps = _parse_with_trailer(F.when(line.rlike(_IN_BRACES), line), f'{{"{_END}":0}}', "map<string,string>")
+    return let(maps, unwrap)
 
 
 def _parse_with_trailer(line: Column, trailer: str, element_type: str) -> Column:
@@ -118,36 +154,26 @@ def field_values(line: Column, keep_spacing: Sequence[str] = ()) -> Column:
             .when(member["key"].isin(*keep_spacing), spelling)
             .otherwise(F.regexp_replace(spelling, rf"(?s)({_STRING})|\s+", "$1"))
         )
-        return F.struct(member["key"].alias("key"), value.alias("value"))
+        return _entry(member["key"], value)
 
     def to_map(members: Column) -> Column:
         respelled = F.zip_with(members, find_all(line, _MEMBER, 1), as_written)
-        return _last_per_key(F.when(line.rlike(_MAY_BE_RESPELLED), respelled).otherwise(members), members)
+        entries = F.when(line.rlike(_MAY_BE_RESPELLED), respelled).otherwise(members)
+        return F.map_from_entries(let(entries, _last_per_key))
 
     return _if_object(line, to_map)
 
 
 def field_types(line: Column) -> Column:
-    """Like :func:`field_values`, but with each value's JSON type; a bare ``NaN`` is a number."""
+    """``(key, value)`` pairs like those of :func:`field_values`, with each value's JSON type; ``NaN`` is a number."""
 
     def typed(member: Column, spelling: Column) -> Column:
-        first = F.substring(F.coalesce(spelling, member["value"]), 1, 1)
-        json_type = (
-            F.when(member["value"].isNull(), "null")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .when(first.isin(*"0123456789+-NI"), "number")
-            .otherwise("string")
-        )
-        return F.struct(member["key"].alias("key"), json_type.alias("value"))
+        return _entry(member["key"], _type_of(F.coalesce(spelling, member["value"], F.lit("null"))))
 
-    spellings = find_all(line, _MEMBER, 1)
-    return _if_object(line, lambda members: _last_per_key(F.zip_with(members, spellings, typed), members))
+    return _if_object(line, lambda members: let(F.zip_with(members, find_all(line, _MEMBER, 1), typed), _last_per_key))
 
 
-def _last_per_key(entries: Column, members: Column) -> Column:
-    keys = members["key"]
+def _last_per_key(entries: Column) -> Column:
+    keys = entries["key"]
     last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]))
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(members)
-    return F.map_from_entries(F.when(has_repeats, last).otherwise(entries))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(entries), last).otherwise(entries)

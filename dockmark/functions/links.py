@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dockmark.functions.markdown import CODE, LINES, find_outside
-from dockmark.functions.slugs import INDEX, extension
+from dockmark.functions.slugs import INDEX, extension, first_segments, folder_count
 from dockmark.functions.text import find_all, null_if_empty, replace_each, rewrite, trim
 from dockmark.functions.urls import has_scheme
 
@@ -99,6 +99,12 @@ def goes_up(decoded_target: Column) -> Column:
     return F.concat(F.lit("/"), decoded_target, F.lit("/")).contains("/../")
 
 
+def relative_slug(from_slug: Column, dots: Column, name: Column) -> Column:
+    """``name`` below the folder of ``from_slug``, one level up per ``..`` among ``dots`` but never above the root."""
+    kept_folders = folder_count(from_slug) - F.size(F.array_remove(dots, "."))
+    return F.concat_ws("/", F.when(kept_folders > 0, first_segments(from_slug, kept_folders)), name)
+
+
 def text_tags(content: Column) -> Column:
     """The distinct ``#tags`` in the prose outside links; runs of only digits and slashes aren't tags."""
     run = rf"[\p{{L}}0-9_\-\p{{M}}{_emoji_ranges()}]++"

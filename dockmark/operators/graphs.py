@@ -15,15 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockmark.operators.relational import broadcast_if_few, join_with_hot_keys
+from dockmark.operators.relational import broadcast_if_small, join_with_hot_keys, row_bytes
 from dockmark.shipping import ship_by_value
-from dockmark.workspace import checkpoint, checkpoint_and_count
+from dockmark.workspace import checkpoint, checkpoint_and_count, save_and_measure
 
 ship_by_value(__name__)
 
 # Arrow batches that a task contracts together: about a million edges at Spark's default batch size.
 _BATCHES_PER_BLOCK = 100
 
+# How large a join may get for a pass to double the length of the known paths.
+_JOIN_ROWS_PER_PATH = 4
+_TRIVIAL_JOIN_ROWS = 5_000_000
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """``(node, other)`` for each edge, once from either end."""
@@ -40,15 +44,16 @@ def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     steps = both_directions(edges)
     may_go_on = F.col("hops") < F.col("radius")
     starts = seeds.select("start", "radius", F.col("start").alias("node"), F.lit(0).alias("hops"))
-    frontier, open_nodes = checkpoint_and_count(starts, may_go_on)
+    open_bytes = F.sum(F.when(may_go_on, row_bytes("start", "node")))
+    frontier, measured = save_and_measure(starts, size=open_bytes)
     levels = [frontier]
-    while open_nodes:
-        reached = join_with_hot_keys(steps, broadcast_if_few(frontier.where(may_go_on), open_nodes), ["node"])
+    while measured["size"]:
+        reached = join_with_hot_keys(steps, broadcast_if_small(frontier.where(may_go_on), measured["size"]), ["node"])
         reached = reached.select("start", "radius", F.col("other").alias("node"), (F.col("hops") + 1).alias("hops"))
         # An undirected step can only lead back into the last two levels.
         nearest = reduce(DataFrame.union, levels[-2:], reached).groupBy("start", "radius", "node")
         new = nearest.agg(F.min("hops").alias("hops")).where(F.col("hops") == len(levels))
-        frontier, open_nodes = checkpoint_and_count(new, may_go_on)
+        frontier, measured = save_and_measure(new, size=open_bytes)
         levels.append(frontier)
     return reduce(DataFrame.union, levels).drop("radius")
 
@@ -56,19 +61,32 @@ def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``(src, dst, hops)`` for every pair joined by a directed path of one or more edges.
 
-    Each pass doubles the length covered: a shortest path of up to twice that length starts with
-    one of exactly that length. A chain of a thousand edges so takes ten passes.
+    Every longer shortest path starts with one of exactly the length covered so far. Continuing
+    those by all known paths doubles that length, so a chain of a thousand edges takes ten passes.
+    Where paths branch and meet again, that would find each pair many times over, so such a pass
+    continues them by single edges.
     """
-    covered = 1
-    paths, at_limit = checkpoint_and_count(edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)))
-    while at_limit:
-        first_legs = paths.where(F.col("hops") == covered).select("src", F.col("dst").alias("via"))
+    hops = F.col("hops")
+    paths, covered = edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)), 1
+    while True:
+        paths, measured = save_and_measure(paths, known=F.count("*"), at_limit=F.count_if(hops == covered))
+        if not measured["at_limit"]:
+            return paths
+        first_legs = paths.where(hops == covered).select("src", F.col("dst").alias("via"))
         second_legs = paths.withColumnRenamed("src", "via")
-        longer = join_with_hot_keys(first_legs, second_legs, ["via"]).select("src", "dst", F.col("hops") + covered)
-        covered *= 2
-        shortest = paths.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        paths, at_limit = checkpoint_and_count(shortest, F.col("hops") == covered)
-    return paths
+        budget = _JOIN_ROWS_PER_PATH * measured["known"] + _TRIVIAL_JOIN_ROWS
+        is_cheap = measured["at_limit"] * measured["known"] <= budget or _join_size(first_legs, second_legs) <= budget
+        stride = covered if is_cheap else 1
+        longer = join_with_hot_keys(first_legs, second_legs.where(hops <= stride), ["via"])
+        candidates = paths.union(longer.select("src", "dst", hops + covered))
+        paths, covered = candidates.groupBy("src", "dst").agg(F.min(hops).alias("hops")), covered + stride
+
+
+def _join_size(first_legs: DataFrame, second_legs: DataFrame) -> float:
+    """How many rows joining the legs on ``via`` would give, without joining them."""
+    sides = first_legs.select("via", F.lit(True).alias("is_first")).union(second_legs.select("via", F.lit(False)))
+    pairs = F.count_if("is_first").cast("double") * F.count_if(~F.col("is_first"))
+    return sides.groupBy("via").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ These operators take listed files with metadata and ``written_links`` (see :func
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,12 @@ def extract_links(notes: DataFrame) -> DataFrame:
 
 def with_link_parts(rows: DataFrame) -> DataFrame:
     """Add the parts and the class of the written link in the column ``link``."""
-    parts = F.struct(*(part.alias(name) for name, part in links.link_parts(F.col("link")).items()))
-    return rows.select("*", F.inline(F.array(parts))).withColumn("link_class", links.link_class(F.col("target")))
+    return rows.select("*", F.inline(F.array(_parts()))).withColumn("link_class", links.link_class(F.col("target")))
+
+
+@cache
+def _parts() -> Column:
+    return F.struct(*(part.alias(name) for name, part in links.link_parts(F.col("link")).items()))
 
 
 def classify_embeds(found: DataFrame) -> DataFrame:
@@ -58,9 +63,14 @@ def classify_embeds(found: DataFrame) -> DataFrame:
     )
 
 
+def addresses() -> Column:
+    """The addresses that a file claims: its aliases and its slug."""
+    return F.array_append("aliases", F.col("slug"))
+
+
 def catalog_entries(listed: DataFrame) -> DataFrame:
     """Everything a link can lead to, as ``entry``: the slugs of all files, drafts too, and all aliases."""
-    return listed.select(F.explode(F.array_append("aliases", F.col("slug"))).alias("entry"))
+    return listed.select(F.explode(addresses()).alias("entry"))
 
 
 def name_directory(entries: DataFrame) -> DataFrame:
@@ -108,12 +118,10 @@ def resolve_by_path(
 ) -> DataFrame:
     """One row per internal link and strategy: paths start at the root, or in the note's own folder."""
     slug, name, dots = F.col("slug"), F.col("name"), F.col("dots")
-    kept_folders = slugs.folder_count(slug) - F.size(F.array_remove(dots, "."))
-    start = F.when(kept_folders > 0, slugs.first_segments(slug, kept_folders))
     written_start = F.when(F.size(dots) > 0, F.array_join(dots, "/")).otherwise(".")
     outcomes = {
         "absolute": (name, slugs.href(slug, name)),
-        "relative": (F.concat_ws("/", start, name), F.concat(written_start, F.lit("/"), slugs.site_path(name))),
+        "relative": (links.relative_slug(slug, dots, name), F.concat(written_start, F.lit("/"), slugs.site_path(name))),
     }
     rows = F.array(*(F.array(F.lit(strategy), *outcomes[strategy]) for strategy in strategies))
     outcome = F.col("outcome")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def extract_metadata(listed: DataFrame) -> DataFrame:
 
     An unreadable header sets ``header_error`` and supplies nothing.
     """
+    return listed.withColumn("header", front_matter.header_fields(F.col("source"))).withColumns(_properties())
+
+
+@cache
+def _properties() -> dict[str, Column]:
     header = F.col("header")
 
     def text(name: str) -> Column:
@@ -42,23 +48,21 @@ def extract_metadata(listed: DataFrame) -> DataFrame:
 
     file_name = F.regexp_replace(slugs.last_segment(F.col("file_path")), r"\.md\z", "")
     permalink = F.array_compact(F.array(null_if_empty(text("permalink"))))
-    return listed.withColumn("header", front_matter.header_fields(F.col("source"))).withColumns(
-        {
-            "title": F.coalesce(null_if_empty(text("title")), file_name),
-            "tags": F.array_distinct(F.transform(entries("tags"), slugs.slug_text)),
-            "aliases": F.concat(F.transform(entries("aliases"), slugs.slug_text), permalink),
-            "css_classes": entries("css_classes"),
-            "description": text("description"),
-            "social_image": text("social_image"),
-            "created": null_if_empty(text("created")),
-            "modified": F.coalesce(null_if_empty(text("modified")), null_if_empty(text("created"))),
-            "published": null_if_empty(text("published")),
-            "header_error": header.isNull(),
-            "is_draft": front_matter.is_set(header, "draft"),
-            "opted_in": front_matter.is_set(header, "publish"),
-            "wants_outline": ~front_matter.is_switched_off(header, "enableToc"),
-        }
-    )
+    return {
+        "title": F.coalesce(null_if_empty(text("title")), file_name),
+        "tags": F.array_distinct(F.transform(entries("tags"), slugs.slug_text)),
+        "aliases": F.concat(F.transform(entries("aliases"), slugs.slug_text), permalink),
+        "css_classes": entries("css_classes"),
+        "description": text("description"),
+        "social_image": text("social_image"),
+        "created": null_if_empty(text("created")),
+        "modified": F.coalesce(null_if_empty(text("modified")), null_if_empty(text("created"))),
+        "published": null_if_empty(text("published")),
+        "header_error": header.isNull(),
+        "is_draft": front_matter.is_set(header, "draft"),
+        "opted_in": front_matter.is_set(header, "publish"),
+        "wants_outline": ~front_matter.is_switched_off(header, "enableToc"),
+    }
 
 
 def is_published(require_opt_in: bool = False) -> Column:

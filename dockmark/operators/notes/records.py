@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,38 +12,59 @@ from dockmark.functions import links, slugs
 from dockmark.functions.plain_text import plain_text
 from dockmark.functions.text import let
 from dockmark.functions.urls import percent_decode
-from dockmark.operators.notes.linking import catalog_entries, look_up_names, name_directory
+from dockmark.operators.notes.linking import catalog_entries, name_directory
 from dockmark.operators.notes.metadata import extract_metadata, is_published
-from dockmark.operators.relational import dedup_latest
+from dockmark.operators.relational import dedup_latest, join_with_hot_keys
 
 RECORD_COLUMNS = ("file_path", "kind", "slug", "title", "is_draft", "opted_in", "aliases", "tags", "link_names")
 
+# Where a link starts: at the one file of that name or else the root; at the root; in its note's folder.
+LinkStrategy = Literal["shortest", "absolute", "relative"]
+
 
-def parse_records(listed: DataFrame) -> DataFrame:
+def parse_records(listed: DataFrame, strategy: LinkStrategy = "shortest") -> DataFrame:
     """Listed files with their metadata, all their ``tags`` and their ``link_names``.
 
-    Link names stay unresolved, because what they mean depends on which other files exist.
+    Link names stay unresolved, because what a bare name means depends on which other files exist.
+    A name that starts with ``/`` is a path from the root instead.
     """
-    in_text = F.col("text_tags")
-    to_tag_pages = F.transform(in_text, lambda tag: _link_name(slugs.tag_slug(tag), F.lit(False)))
-    to_pages = F.array_compact(F.transform(links.written_links(F.col("content")), _name_of_page_link))
     parsed = extract_metadata(listed).withColumn("text_tags", links.text_tags(F.col("content")))
-    return parsed.withColumns(
-        {"tags": F.sort_array(F.array_union("tags", in_text)), "link_names": F.array_union(to_pages, to_tag_pages)}
-    )
+    tags = F.sort_array(F.array_union("tags", "text_tags"))
+    return parsed.withColumns({"tags": tags, "link_names": _link_names(strategy)})
+
+
+@cache
+def _link_names(strategy: LinkStrategy) -> Column:
+    written = F.array_distinct(links.written_links(F.col("content")))
+    to_pages = F.transform(written, lambda link: _name_of_page_link(link, strategy))
+    to_tag_pages = F.transform("text_tags", lambda tag: _from_root(slugs.tag_slug(tag)))
+    return F.array_union(F.array_compact(to_pages), to_tag_pages)
 
 
 def with_page_text(records: DataFrame) -> DataFrame:
     """Add ``page_text``, the plain text of each note."""
-    return records.withColumn("page_text", plain_text(F.col("content")))
+    return records.withColumn("page_text", _page_text())
+
+
+@cache
+def _page_text() -> Column:
+    return plain_text(F.col("content"))
 
 
-def _name_of_page_link(link: Column) -> Column:
+def _name_of_page_link(link: Column, strategy: LinkStrategy) -> Column:
     """Null for external and in-page links, and for embeds of media."""
     parts = links.link_parts(link)
 
     def from_decoded(decoded: Column) -> Column:
-        return _link_name(let(links.named_path(decoded), slugs.slug_of), ~links.goes_up(decoded))
+        def marked(name: Column) -> Column:
+            is_path = name.contains("/") | (name == slugs.INDEX) | links.goes_up(decoded)
+            return {
+                "shortest": F.when(is_path, _from_root(name)).otherwise(name),
+                "absolute": _from_root(name),
+                "relative": _from_root(links.relative_slug(F.col("slug"), links.dot_segments(decoded), name)),
+            }[strategy]
+
+        return let(let(links.named_path(decoded), slugs.slug_of), marked)
 
     def from_target(target: Column) -> Column:
         shows_media = parts["is_embed"] & (links.media_type(parts["syntax"], target) != "transclusion")
@@ -50,8 +74,18 @@ def _name_of_page_link(link: Column) -> Column:
     return let(parts["target"], from_target)
 
 
-def _link_name(name: Column, by_name: Column) -> Column:
-    return F.struct(name.alias("name"), by_name.alias("by_name"))
+def _from_root(slug: Column) -> Column:
+    return F.concat(F.lit("/"), slug)
+
+
+def is_bare(link_name: Column) -> Column:
+    """Whether a link name leads to the file of that name in any folder, provided there is only one."""
+    return ~link_name.startswith("/")
+
+
+def spelled_slug(link_name: Column) -> Column:
+    """Where a link name leads if it isn't looked up."""
+    return F.when(is_bare(link_name), link_name).otherwise(F.substr(link_name, F.lit(2)))
 
 
 def published_pages(records: DataFrame, require_opt_in: bool = False) -> DataFrame:
@@ -61,8 +95,10 @@ def published_pages(records: DataFrame, require_opt_in: bool = False) -> DataFra
 
 def page_links(pages: DataFrame, directory: DataFrame) -> DataFrame:
     """``slug`` and ``target`` (a simple slug) for each link name of ``pages``; targets may repeat."""
-    resolved = look_up_names(pages.select("slug", F.inline("link_names")), directory)
-    return resolved.select("slug", slugs.simple_slug(F.col("target_slug")).alias("target"))
+    names = pages.select("slug", F.explode("link_names").alias("name"))
+    target_slug = F.coalesce("only_match", spelled_slug(F.col("name")))
+    looked_up = join_with_hot_keys(names, directory.where(F.col("only_match").isNotNull()), ["name"], "left")
+    return looked_up.select("slug", slugs.simple_slug(target_slug).alias("target"))
 
 
 def content_index(records: DataFrame, require_opt_in: bool = False, include_empty: bool = True) -> DataFrame:

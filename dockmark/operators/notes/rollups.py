@@ -1,50 +1,43 @@
 """Counts by tag, folder and link target that follow a change without recounting the site.
 
-Each rollup has two halves. One turns a :class:`Change` into differences for the keys it touches;
-the other adds such differences to stored rows. A first build is the change from nothing to all.
+Each rollup has two halves. One turns *changes* into differences for the keys they touch; the
+other adds such differences to stored rows. Changes are the note records of the touched slugs, with
+``sign`` -1 as they were and 1 as they are now. A first build is all records with sign 1.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockmark.functions import slugs
-from dockmark.operators.notes.linking import catalog_entries, name_directory
+from dockmark.operators.notes.linking import addresses
 from dockmark.operators.notes.metadata import is_published
-from dockmark.operators.notes.records import page_links, published_pages
-from dockmark.operators.relational import join_with_hot_keys
+from dockmark.operators.notes.records import is_bare, spelled_slug
+from dockmark.operators.relational import dedup_latest, join_with_hot_keys
 from dockmark.operators.site.listings import under_tags
-from dockmark.workspace import checkpoint
-
-
-@dataclass(frozen=True)
-class Change:
-    """The note records of the touched slugs ``before`` and ``after``, and those of all other slugs."""
-
-    before: DataFrame
-    after: DataFrame
-    untouched: DataFrame
 
-    @classmethod
-    def from_nothing(cls, records: DataFrame) -> Change:
-        """The change that creates ``records``."""
-        return cls(records.limit(0), records, records.limit(0))
+# The counters of a link target, and the kinds of mention that each one counts.
+_LINK_COUNTERS = {
+    "claims": ["claim"],
+    "pages": ["page"],
+    "by_path": ["path", "both"],
+    "by_name": ["name"],
+    "by_both": ["both"],
+}
 
 
-def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
-    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+def _pages(changes: DataFrame) -> DataFrame:
+    return dedup_latest(changes.where(is_published()), ["slug", "sign"], ["file_path"])
 
 
 def _net(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("sign")).otherwise(0))
 
 
-def tag_differences(change: Change) -> DataFrame:
+def tag_differences(changes: DataFrame) -> DataFrame:
     """How many published notes each tag gains, with its nested tags and by itself."""
-    tagged = under_tags(_signed(change.before, change.after).where(is_published()))
+    tagged = under_tags(changes.where(is_published()))
     return tagged.groupBy("tag").agg(F.sum("sign").alias("note_count"), _net(F.col("is_direct")).alias("direct_count"))
 
 
@@ -55,13 +48,13 @@ def add_counts(stored: DataFrame, differences: DataFrame) -> DataFrame:
     return totals.where(F.col(counts[0]) > 0)
 
 
-def folder_differences(change: Change) -> DataFrame:
+def folder_differences(changes: DataFrame) -> DataFrame:
     """How many pages each folder gains, directly and at any depth, and its new title if its index changed."""
     slug, folder = F.col("slug"), F.col("folder")
-    pages = _signed(published_pages(change.before), published_pages(change.after))
     is_its_index = slug == slugs.index_of(folder)
     return (
-        pages.withColumn("folder", F.explode(slugs.folders_above(slug)))
+        _pages(changes)
+        .withColumn("folder", F.explode(slugs.folders_above(slug)))
         .groupBy("folder")
         .agg(
             _net((slugs.folder_of(slug) == folder) & ~is_its_index).alias("page_count"),
@@ -105,37 +98,50 @@ def add_folder_counts(stored: DataFrame, differences: DataFrame) -> DataFrame:
     )
 
 
-def backlink_differences(change: Change) -> DataFrame:
-    """How many linking pages each ``target`` (a simple slug, existing or not) gains.
+def backlink_differences(changes: DataFrame) -> DataFrame:
+    """Counters for each slug ``target``, existing or not, whose last segment is ``name``.
 
-    A file or alias that comes or goes can change what a bare name means. So beside the touched
-    pages, the untouched ones that use such a name are resolved again, from their stored link names.
+    A file that comes or goes can change where the links of untouched notes lead. So links are
+    counted as they are spelled, which depends on their own note alone:
+
+    - ``claims``: files and aliases at this address. ``pages``: 1 if it is a published page.
+    - ``by_path``: pages that link to it by its path. ``by_name``: pages that use it as a bare name.
+    - ``by_both``: pages that link to it by its path and also use its bare name.
     """
-    bystanders = checkpoint(_pages_using(_names_in_doubt(change), change.untouched))
-    old_pages, new_pages = (
-        published_pages(records).select(*bystanders.columns).union(bystanders) for records in (change.before, change.after)
+    link, target = F.col("link"), F.col("target")
+    uses_name = F.bool_or(is_bare(link)).over(Window.partitionBy("slug", "sign", slugs.last_segment(link)))
+    kind = F.when(link.isNull(), "page").when(is_bare(link), "name").when(uses_name, "both").otherwise("path")
+    mentions = (
+        _pages(changes)
+        .withColumn("link", F.explode(F.array_append("link_names", F.lit(None).cast("string"))))
+        .select("sign", F.coalesce(spelled_slug(link), "slug").alias("target"), kind.alias("kind"))
+        .union(changes.select("sign", F.explode(addresses()), F.lit("claim")))
     )
-    used = _bare_names(old_pages.union(new_pages)).select("name").distinct()
-    entries = catalog_entries(change.untouched).withColumn("name", slugs.last_segment(F.col("entry")))
-    standing = checkpoint(join_with_hot_keys(entries, used, ["name"], "left_semi").select("entry"))
-
-    def edges(pages: DataFrame, records: DataFrame) -> DataFrame:
-        return page_links(pages, name_directory(catalog_entries(records).union(standing))).distinct()
+    counters = [_net(F.col("kind").isin(kinds)).alias(counter) for counter, kinds in _LINK_COUNTERS.items()]
+    return mentions.groupBy(slugs.last_segment(target).alias("name"), target).agg(*counters).where(_has_link_counts())
 
-    signed = _signed(edges(old_pages, change.before), edges(new_pages, change.after))
-    return signed.groupBy("target").agg(F.sum("sign").alias("backlink_count")).where(F.col("backlink_count") != 0)
 
+def add_backlink_counts(stored: DataFrame, differences: DataFrame) -> DataFrame:
+    """Apply :func:`backlink_differences` and settle the ``backlink_count`` of each target.
 
-def _names_in_doubt(change: Change) -> DataFrame:
-    entries = _signed(catalog_entries(change.before), catalog_entries(change.after))
-    one_sided = entries.groupBy("entry").agg((F.min("sign") == F.max("sign")).alias("changed")).where("changed")
-    return one_sided.select(slugs.last_segment(F.col("entry")).alias("name"))
+    ``stored`` must have all the targets of a name or none, since they compete for its bare links.
+    """
+    sums = [F.sum(counter).alias(counter) for counter in _LINK_COUNTERS]
+    totals = stored.select(differences.columns).union(differences).groupBy("name", "target").agg(*sums)
+    totals = totals.where(_has_link_counts())
+    is_claimed = F.col("claims") > 0
+    names = totals.groupBy("name").agg(F.count_if(is_claimed).alias("candidates"), F.sum("by_name").alias("users"))
+    is_meant = F.when(F.col("candidates") == 1, is_claimed).otherwise(F.col("target") == F.col("name"))
+    count = F.col("by_path") + F.when(is_meant, F.col("users") - F.col("by_both")).otherwise(0)
+    return join_with_hot_keys(totals, names, ["name"]).select(*totals.columns, count.alias("backlink_count"))
 
 
-def _bare_names(records: DataFrame) -> DataFrame:
-    return records.select("slug", F.inline(F.filter("link_names", lambda link: link["by_name"])))
+def _has_link_counts() -> Column:
+    return F.greatest(*map(F.abs, _LINK_COUNTERS)) > 0
 
 
-def _pages_using(names: DataFrame, records: DataFrame) -> DataFrame:
-    users = join_with_hot_keys(_bare_names(records), names, ["name"], "left_semi")
-    return published_pages(records.join(users.select("slug"), "slug", "left_semi")).select("slug", "link_names")
+def backlink_counts(stored: DataFrame) -> DataFrame:
+    """Each published ``slug`` with the number of pages that link to its simple slug."""
+    count = F.sum("backlink_count").over(Window.partitionBy(slugs.simple_slug(F.col("target"))))
+    counted = stored.withColumn("backlink_count", count).where(F.col("pages") > 0)
+    return counted.select(F.col("target").alias("slug"), "backlink_count")

@@ -5,7 +5,9 @@ A table of files has ``file_path`` (relative, with ``/``) and ``body`` (null for
 
 from __future__ import annotations
 
+import glob
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +15,19 @@ from pyspark.sql import functions as F
 from dockmark.functions import markdown, slugs
 from dockmark.operators.relational import with_group_size
 
-IGNORED_FOLDERS = ("private", "templates")
+# Glob patterns, from the top of the content folder, for the files and folders that are left out.
+IGNORED = ("private", "templates")
 NOTE_EXTENSION = ".md"
 
 
-def is_listed(file_path: Column, ignored_folders: Sequence[str] = IGNORED_FOLDERS) -> Column:
-    """Whether a file has an extension and lies neither in a hidden nor in an ignored top-level folder."""
-    is_hidden = file_path.startswith(".") | file_path.contains("/.")
-    is_ignored = file_path.contains("/") & F.substring_index(file_path, "/", 1).isin(*ignored_folders)
-    return slugs.last_segment(file_path).contains(".") & ~is_hidden & ~is_ignored
+def is_listed(file_path: Column, ignored: Sequence[str] = IGNORED) -> Column:
+    """Whether a file has an extension, and neither it nor a folder above it is hidden or ``ignored``."""
+    is_left_out = file_path.startswith(".") | file_path.contains("/.")
+    if ignored:
+        globs = (pattern.strip("/") + below for pattern in ignored for below in ("", "/**"))
+        patterns = (glob.translate(pattern, recursive=True, include_hidden=True, seps="/") for pattern in globs)
+        is_left_out |= file_path.rlike(rf"\A(?:{'|'.join(patterns)})")
+    return slugs.last_segment(file_path).contains(".") & ~is_left_out
 
 
 def is_note() -> Column:
@@ -29,23 +35,26 @@ def is_note() -> Column:
     return F.col("kind") == "note"
 
 
-def scan_files(files: DataFrame, ignored_folders: Sequence[str] = IGNORED_FOLDERS) -> DataFrame:
+def scan_files(files: DataFrame, ignored: Sequence[str] = IGNORED) -> DataFrame:
     """The listed files with ``kind`` and ``slug``, and for notes their ``source`` and ``content``."""
+    described = files.where(is_listed(F.col("file_path"), ignored)).withColumns(_file_columns())
+    return described.drop("body").withColumn("content", markdown.content_of(F.col("source")))
+
+
+@cache
+def _file_columns() -> dict[str, Column]:
     path = F.col("file_path")
     is_markdown = path.endswith(NOTE_EXTENSION)
-    described = files.where(is_listed(path, ignored_folders)).withColumns(
-        {
-            "kind": F.when(is_markdown, "note").otherwise("asset"),
-            "slug": slugs.slug_of(path),
-            "source": F.when(is_markdown, markdown.source_of(F.col("body"))),
-        }
-    )
-    return described.drop("body").withColumn("content", markdown.content_of(F.col("source")))
+    return {
+        "kind": F.when(is_markdown, "note").otherwise("asset"),
+        "slug": slugs.slug_of(path),
+        "source": F.when(is_markdown, markdown.source_of(F.col("body"))),
+    }
 
 
-def scan_notes(files: DataFrame, ignored_folders: Sequence[str] = IGNORED_FOLDERS) -> DataFrame:
+def scan_notes(files: DataFrame, ignored: Sequence[str] = IGNORED) -> DataFrame:
     """:func:`scan_files` without the assets."""
-    return scan_files(files, ignored_folders).where(is_note())
+    return scan_files(files, ignored).where(is_note())
 
 
 def slug_catalog(listed: DataFrame) -> DataFrame:

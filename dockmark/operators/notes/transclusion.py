@@ -29,6 +29,17 @@ def resolve_transclusions(listed: DataFrame) -> DataFrame:
     return join_with_hot_keys(embeds, _fragments(listed, embeds), _WANTED, "left")
 
 
+def broken_anchors(listed: DataFrame) -> DataFrame:
+    """The links and embeds in published notes that reach a published note but name a heading or block it lacks."""
+    published = listed.where(is_published())
+    found = linking.extract_links(linking.with_links(published))
+    anchored = found.where(F.col("anchor").isNotNull() & (F.col("link_class") != "external"))
+    asked = checkpoint(_with_targets(anchored, listed).select("file_path", "position", "anchor", *_WANTED))
+    to_notes = join_with_hot_keys(asked, published.select("slug").distinct().toDF("target_slug"), ["target_slug"])
+    missing = join_with_hot_keys(to_notes, _fragments(listed, asked).select(*_WANTED), _WANTED, "left_anti")
+    return missing.select("file_path", "position", "target_slug", "scope", "anchor")
+
+
 def embed_reach(listed: DataFrame) -> DataFrame:
     """Every note that each note pulls in through whole-page embeds, at any depth, and which lie on cycles."""
     owners = listed.where(is_published()).groupBy(F.col("slug").alias("target_slug"))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from dockmark.workspace import checkpoint
 
-# Rows of a few short keys, so some tens of megabytes at most.
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 32 * 2**20
+
+# What a row of a few columns takes in a hash table, beside its texts.
+_BYTES_PER_ROW = 96
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -82,6 +84,11 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     return join_with_hot_keys(rows, sizes, [key], "left").select(*rows.columns, name)
 
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast narrow ``rows`` if their measured count is small; otherwise leave the join to a shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
+def row_bytes(*texts: str | Column) -> Column:
+    """The size of a row that holds these texts and a few numbers. Its sum goes to :func:`broadcast_if_small`."""
+    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(_BYTES_PER_ROW).cast("long"))
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Broadcast ``rows`` if their measured size, None for no rows, is small; otherwise leave the join to a shuffle."""
+    return F.broadcast(rows) if (measured_bytes or 0) <= BROADCAST_BYTE_LIMIT else rows

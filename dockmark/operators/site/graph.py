@@ -32,8 +32,8 @@ def link_graph(pages: DataFrame, show_tags: bool = True, remove_tags: Sequence[s
     if not show_tags:
         return edges
     hidden = F.lit([None, *remove_tags]).cast("array<string>")
-    tags = pages.select(src, F.explode(F.array_except("tags", hidden)).alias("tag"))
-    return edges.union(tags.select("src", slugs.simple_slug(slugs.tag_slug(F.col("tag"))), F.lit("tag")))
+    tag_nodes = F.transform(F.array_except("tags", hidden), lambda tag: slugs.simple_slug(slugs.tag_slug(tag)))
+    return edges.union(pages.select(src, F.explode(F.array_distinct(tag_nodes)), F.lit("tag")))
 
 
 def graph_nodes(pages: DataFrame, edges: DataFrame) -> DataFrame:

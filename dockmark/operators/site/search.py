@@ -2,21 +2,32 @@
 
 Requests have ``search_id`` and ``search_text``, which is ``words``, ``#tag`` or ``#tag words``.
 Each word must be the beginning of some token of the same field.
+
+The work is split by page and never by token, so a common word is no heavier than a rare one.
 """
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockmark.functions.excerpts import densest_window, highlighted
 from dockmark.functions.text import trim, words
-from dockmark.operators.relational import computed_once, join_with_hot_keys, top_per_group
+from dockmark.operators.relational import broadcast_if_small, computed_once, join_with_hot_keys, row_bytes, top_per_group
+from dockmark.workspace import save_and_measure
 
 # A term meets the tokens that share its longest prefix of one of these lengths. That takes a few
 # join keys per token instead of one per letter, and leaves few false candidates to filter out.
 _PREFIX_LENGTHS = (1, 2, 4, 8, 16)
 
+# Up to this many terms become a filter with which Parquet skips most of a stored index.
+_FEW_TERMS = 32
+
+_BITS_PER_LONG = 64
+
 
 def tokens(text: Column) -> Column:
     """The lower-cased words of a text. Punctuation and accents stay, and nothing is stemmed."""
@@ -26,61 +37,86 @@ def tokens(text: Column) -> Column:
 def token_positions(pages: DataFrame) -> DataFrame:
     """Every occurrence of a token in the fields ``title``, ``content`` and ``tags``.
 
-    For a single batch of searches this can stand in for the index, which saves its shuffle.
+    For a single batch of searches this can stand in for the index. The pages are shuffled by slug
+    while they are still compact, so grouping their many tokens or matches by page moves no row.
     """
     texts = {"title": F.col("title"), "content": F.col("page_text"), "tags": F.array_join("tags", " ")}
     fields = F.stack(F.lit(len(texts)), *(part for name, text in texts.items() for part in (F.lit(name), text)))
-    by_field = pages.select("slug", fields.alias("field", "text"))
+    # Without a stated number, Spark would merge partitions by their size before the split into tokens.
+    by_page = pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slug")
+    by_field = by_page.select("slug", fields.alias("field", "text"))
     return by_field.select("field", "slug", F.posexplode(tokens(F.col("text"))).alias("first_position", "token"))
 
 
 def search_index(pages: DataFrame) -> DataFrame:
-    """The inverted index: one posting per field, token and page."""
+    """The inverted index: one posting per field, token and page, in token order within each partition."""
     return (
         token_positions(pages)
         .groupBy("field", "token", "slug")
         .agg(F.min("first_position").alias("first_position"), F.count("*").alias("occurrences"))
+        .sortWithinPartitions("token")
     )
 
 
-def search_text(postings: DataFrame, requests: DataFrame, hits_per_field: int = 8) -> DataFrame:
-    """Answer the searches that don't start with ``#``: title hits, then the other content hits."""
-    text = F.col("search_text")
-    searches = requests.where(~text.startswith("#")).select("search_id", _query(text, F.lit(None), F.lit(False)))
-    matches = _matches(postings.where(F.col("field") != "tags"), searches)
-    return _ranked(matches, searches, hits_per_field)
+def is_tag_search() -> Column:
+    """Whether a request is ``#tag`` or ``#tag words``."""
+    return F.col("search_text").startswith("#")
+
 
+def search(postings: DataFrame, pages: DataFrame, requests: DataFrame, hits_per_field: int = 8) -> DataFrame:
+    """The numbered hits of each request: the best title hits, then the other best content hits.
 
-def search_by_tag(postings: DataFrame, pages: DataFrame, requests: DataFrame, hits_per_field: int = 8) -> DataFrame:
-    """Answer ``#tag`` from the tag field, and ``#tag words`` among the pages with exactly that tag."""
+    ``#tag`` searches the tag field instead, and ``#tag words`` only the pages with exactly that tag.
+    Searches that differ only in case, word order or repeats run once.
+    """
+    searches = requests.select("search_id", _query().alias("query"))
+    term_count = F.array_size("query.terms")
+    queries, measured = save_and_measure(
+        searches.groupBy("query").agg(F.min("search_id").alias("query_id")),
+        size=F.sum(term_count * row_bytes("query.tag") + row_bytes(F.array_join("query.terms", ""))),
+        all_terms=F.zeroifnull(F.sum(term_count)),
+        most_terms=F.zeroifnull(F.max(term_count)),
+        with_tag=F.count("query.tag"),
+    )
+    terms = queries.select(
+        "query_id", "query.tag", "query.in_tags", term_count.alias("terms"), F.posexplode("query.terms").alias("at", "term")
+    )
+    if measured["all_terms"] <= _FEW_TERMS:
+        wanted = (F.col("token").startswith(row["term"]) for row in terms.collect())
+        postings = postings.where(reduce(operator.or_, wanted, F.lit(False)))
+    matches = _matches(postings, broadcast_if_small(terms, measured["size"]), measured["most_terms"])
+    if measured["with_tag"]:
+        has_tag = F.col("tag").isNull() | F.array_contains("tags", F.col("tag"))
+        matches = matches.join(pages.select("slug", "tags"), "slug").where(has_tag)
+    hits = _ranked(matches, hits_per_field).join(queries, "query_id")
+    return join_with_hot_keys(searches, hits, ["query"]).select("search_id", "position", "slug", "field")
+
+
+def _query() -> Column:
     text = F.col("search_text")
     rest = trim(F.substr(text, F.lit(2)))
-    has_words = rest.contains(" ")
-    after_tag = F.substr(rest, F.instr(rest, " ") + 1)
-    query = _query(after_tag, F.when(has_words, F.substring_index(rest, " ", 1)), ~has_words)
-    searches = requests.where(text.startswith("#")).select("search_id", query)
-    tagged = pages.select("slug", F.explode(F.array_distinct("tags")).alias("tag"), F.lit(True).alias("has_tag"))
-    matches = _matches(postings, searches).withColumn("tag", F.col("query.tag")).join(tagged, ["slug", "tag"], "left")
-    return _ranked(matches.where(F.col("tag").isNull() | F.col("has_tag")), searches, hits_per_field)
-
-
-def _query(text: Column, tag: Column, in_tags: Column) -> Column:
-    """Searches that differ only in case, word order or repeats get the same query and run once."""
-    terms = F.sort_array(F.array_distinct(tokens(text)))
-    return F.struct(terms.alias("terms"), tag.cast("string").alias("tag"), in_tags.alias("in_tags")).alias("query")
+    has_tag = is_tag_search() & rest.contains(" ")
+    wanted = F.when(is_tag_search(), F.substr(rest, F.instr(rest, " ") + 1)).otherwise(text)
+    return F.struct(
+        F.sort_array(F.array_distinct(tokens(wanted))).alias("terms"),
+        F.when(has_tag, F.substring_index(rest, " ", 1)).alias("tag"),
+        (is_tag_search() & ~has_tag).alias("in_tags"),
+    )
 
 
-def _matches(postings: DataFrame, searches: DataFrame) -> DataFrame:
+def _matches(postings: DataFrame, terms: DataFrame, most_terms: int) -> DataFrame:
     """The fields of pages in which every term of a query matches, with the first position of a match."""
     term, token = F.col("term"), F.col("token")
-    terms = searches.select("query").distinct().withColumn("term", F.explode("query.terms"))
-    terms = terms.withColumn("prefix", F.coalesce(*reversed(_prefixes(term))))
-    candidates = postings.withColumn("prefix", F.explode(F.array(*_prefixes(token)))).join(terms, "prefix")
+    keyed_terms = terms.withColumn("prefix", F.coalesce(*reversed(_prefixes(term))))
+    candidates = postings.withColumn("prefix", F.explode(F.array(*_prefixes(token)))).join(keyed_terms, "prefix")
+    # One bit per term counts the distinct terms without a second grouping.
+    as_bits = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))))
+    terms_found = as_bits if most_terms <= _BITS_PER_LONG else F.count_distinct("at")
     return (
-        candidates.where(token.startswith(term) & ((F.col("field") == "tags") == F.col("query.in_tags")))
-        .groupBy("query", "field", "slug")
-        .agg(F.count_distinct("term").alias("terms_found"), F.min("first_position").alias("first_position"))
-        .where(F.col("terms_found") == F.size("query.terms"))
+        candidates.where(token.startswith(term) & ((F.col("field") == "tags") == F.col("in_tags")))
+        .groupBy("query_id", "tag", "terms", "field", "slug")
+        .agg(terms_found.alias("terms_found"), F.min("first_position").alias("first_position"))
+        .where(F.col("terms_found") == F.col("terms"))
     )
 
 
@@ -88,21 +124,24 @@ def _prefixes(word: Column) -> list[Column]:
     return [F.when(F.length(word) >= length, F.substring(word, 1, length)) for length in _PREFIX_LENGTHS]
 
 
-def _ranked(matches: DataFrame, searches: DataFrame, hits_per_field: int) -> DataFrame:
-    best = top_per_group(matches, ["query", "field"], [F.asc("first_position"), F.asc("slug")], hits_per_field, "rank")
+def _ranked(matches: DataFrame, hits_per_field: int) -> DataFrame:
+    earliest_first = [F.asc("first_position"), F.asc("slug")]
+    best = top_per_group(matches, ["query_id", "field"], earliest_first, hits_per_field, "rank")
     place = F.struct((F.col("field") == "content").alias("is_content"), "rank", "field")
     # From here on a query has at most two short lists of hits.
-    hits = best.repartition("query").groupBy("query", "slug").agg(F.min(place).alias("place"))
-    hits = hits.withColumn("position", F.row_number().over(Window.partitionBy("query").orderBy("place")))
-    return join_with_hot_keys(searches, hits, ["query"]).select("search_id", "position", "slug", "place.field")
+    hits = best.repartition("query_id").groupBy("query_id", "slug").agg(F.min(place).alias("place"))
+    position = F.row_number().over(Window.partitionBy("query_id").orderBy("place"))
+    return hits.select("query_id", position.alias("position"), "slug", "place.field")
 
 
 def search_snippets(hits: DataFrame, pages: DataFrame, requests: DataFrame, window: int = 30) -> DataFrame:
     """For each hit, the ``window`` words with the most matches and as many before them, terms highlighted."""
     page_words, terms = F.col("words"), F.col("terms")
-    asked = hits.join(requests.select("search_id", tokens(F.col("search_text")).alias("terms")), "search_id")
-    texts = join_with_hot_keys(asked, pages.select("slug", "page_text"), ["slug"])
+    asked = hits.join(requests, "search_id").select("search_id", "slug", "search_text")
+    # Few hits go to the pages, instead of all the pages' texts going through a shuffle.
+    asked, measured = save_and_measure(asked, size=F.sum(row_bytes("slug", "search_text")))
+    texts = broadcast_if_small(asked, measured["size"]).join(pages.select("slug", "page_text"), "slug")
     first_word = F.greatest(densest_window(page_words, terms, window) - window, F.lit(0))
-    placed = computed_once(texts, "words", words(F.col("page_text"))).withColumn("first_word", first_word)
+    split = computed_once(texts.withColumn("terms", tokens(F.col("search_text"))), "words", words(F.col("page_text")))
     snippet = highlighted(page_words, terms, F.col("first_word"), 2 * window)
-    return placed.select("search_id", "slug", "first_word", snippet.alias("snippet"))
+    return split.withColumn("first_word", first_word).select("search_id", "slug", "first_word", snippet.alias("snippet"))

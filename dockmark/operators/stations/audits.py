@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockmark.operators.stations.columns import KEY, POSITION
+from dockmark.operators.stations.columns import KEY, POSITION, REASON
 from dockmark.operators.stations.ingest import date_in_name, is_drop, with_lineage, with_payload
-from dockmark.operators.stations.quality import IS_VALID, station_rules, valid_readings, validate
+from dockmark.operators.stations.quality import ARRIVAL_ORDER, IS_VALID, Rule, station_rules, valid_readings, validate
 
 
-def summarise_run(readings: DataFrame, batch_id: str) -> DataFrame:
-    """One row for the ``readings`` of a single run: read = kept + quarantined + duplicates."""
+def summarise_run(checked: DataFrame, batch_id: str) -> DataFrame:
+    """One row for the readings of a single run: read = kept + quarantined + duplicates."""
     is_valid = F.col(IS_VALID)
     # All rows of a run share their time, so the greatest file name supplies a key's clean row.
-    keys = (
-        validate(readings)
-        .groupBy(*KEY)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(is_valid).alias("valid"),
-            F.max(F.when(is_valid, F.col("_source_file"))).alias("winner"),
-        )
+    keys = checked.groupBy(*KEY).agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_valid).alias("valid"),
+        F.max(F.when(is_valid, F.col("_source_file"))).alias("winner"),
     )
     read, valid, kept = _total(F.col("rows")), _total(F.col("valid")), F.count("winner")
     clean_day = F.when(F.col("valid") > 0, F.col("extraction_date"))
@@ -71,17 +69,13 @@ def audit_files(lines: DataFrame, ingest_ts: Column) -> DataFrame:
     )
 
 
-def reconcile_batches(readings: DataFrame) -> DataFrame:
+def reconcile_batches(checked: DataFrame) -> DataFrame:
     """Per past run, how many of its rows were quarantined, kept or superseded, and how late they came."""
     is_valid = F.col(IS_VALID)
-    loads = (
-        validate(readings)
-        .groupBy(*KEY, "_batch_id", "_ingest_ts", "_source_file", "ingest_date")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(is_valid).alias("valid"),
-            F.max(F.when(is_valid, F.col(POSITION))).alias("last_valid"),
-        )
+    loads = checked.groupBy(*KEY, "_batch_id", "_ingest_ts", "_source_file", "ingest_date").agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_valid).alias("valid"),
+        F.max(F.when(is_valid, F.col(POSITION))).alias("last_valid"),
     )
     # After the grouping a key has one row per load of a file, whatever the number of its readings.
     winner_first = Window.partitionBy(*KEY).orderBy(
@@ -106,18 +100,17 @@ def reconcile_batches(readings: DataFrame) -> DataFrame:
     )
 
 
-def rejection_causes(readings: DataFrame) -> DataFrame:
+def rejection_causes(checked: DataFrame, more_rules: Sequence[Rule] = ()) -> DataFrame:
     """Which raw values break which rule: how often, at how many stations, and their share of the rule."""
-    rules = station_rules()
-    rejected = validate(readings).where(~F.col(IS_VALID))
-    failures = F.array(
-        *(
-            F.when(rule.fails, F.struct(F.lit(rule.code).alias("reason"), F.col(rule.column).alias("raw_value")))
-            for rule in rules
-        )
-    )
+    rules = [*station_rules(), *more_rules]
+    rejected = checked.where(~F.col(IS_VALID))
+
+    def failure(rule: Rule) -> Column:
+        cause = F.struct(F.lit(rule.code).alias("reason"), F.col(rule.column).alias("raw_value"))
+        return F.when(rule.holds, None).otherwise(cause)
+
     causes = (
-        rejected.select(*KEY, F.inline(failures))
+        rejected.select(*KEY, F.inline(F.array(*map(failure, rules))))
         .where(F.col("reason").isNotNull())
         .groupBy("reason", "raw_value")
         .agg(
@@ -128,11 +121,21 @@ def rejection_causes(readings: DataFrame) -> DataFrame:
         )
     )
     # A rule can have any number of offending values, so its total is a subquery and not a window.
-    rule_totals = F.create_map(*(part for rule in rules for part in (F.lit(rule.code), F.count_if(rule.fails))))
+    rule_totals = F.create_map(*(part for rule in rules for part in (F.lit(rule.code), F.count(failure(rule)))))
     return causes.withColumn("share", F.col("row_count") / rejected.agg(rule_totals).scalar()[F.col("reason")])
 
 
-def corrections(readings: DataFrame, stretch_length: int = 100_000) -> DataFrame:
+def quarantine_backlog(checked: DataFrame) -> DataFrame:
+    """The station-days that only the quarantine has, with their last rejected row: what to have sent again."""
+    last = F.max(F.struct(*ARRIVAL_ORDER, REASON, "estado", "slots_libres"))
+    keys = checked.groupBy(*KEY).agg(
+        F.bool_or(IS_VALID).alias("is_mended"), F.count("*").alias("rejected_rows"), last.alias("last")
+    )
+    details = (f"last.{name}" for name in (REASON, "estado", "slots_libres", "_source_file", "_ingest_ts"))
+    return keys.where(~F.col("is_mended")).select(*KEY, "rejected_rows", *details)
+
+
+def corrections(checked: DataFrame, stretch_length: int = 100_000) -> DataFrame:
     """Keys whose last valid reading differs from their first, with how often it changed on the way.
 
     The position of a reading must be a unique number. A key's readings are compared in stretches
@@ -141,7 +144,7 @@ def corrections(readings: DataFrame, stretch_length: int = 100_000) -> DataFrame
     """
     stretch = ["_ingest_ts", "_source_file", "stretch"]
     reading = F.col("reading")
-    versions = valid_readings(readings).withColumns(
+    versions = valid_readings(checked).withColumns(
         {"stretch": F.floor(F.col(POSITION) / stretch_length), "reading": F.struct("barrio", "estado", "slots_libres")}
     )
     stretches = (

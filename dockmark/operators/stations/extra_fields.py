@@ -26,8 +26,8 @@ _PLAIN_NAME = re.compile(r"[^\W_][\w -]*")
 class ExtraFields:
     """The fields that get a column, and whether a batch has more than those."""
 
-    names: tuple[str, ...]
-    has_overflow: bool
+    names: tuple[str, ...] = ()
+    has_overflow: bool = False
 
 
 def discover_fields(readings: DataFrame, max_columns: int = MAX_EXTRA_COLUMNS) -> ExtraFields:

@@ -13,9 +13,9 @@ from dockmark.operators.relational import top_per_group
 from dockmark.operators.stations.quality import latest_readings, station_days, valid_readings
 
 
-def current_state(readings: DataFrame) -> DataFrame:
+def current_state(checked: DataFrame) -> DataFrame:
     """Each station's clean reading of its last day, how stale it is and its change from the one before."""
-    valid = valid_readings(readings)
+    valid = valid_readings(checked)
     network_last_day = valid.agg(F.max("extraction_date")).scalar()
     newest_first = [F.desc("extraction_date")]
     last_two = top_per_group(latest_readings(valid.where(F.col("id").isNotNull())), ["id"], newest_first, 2)
@@ -35,13 +35,13 @@ def current_state(readings: DataFrame) -> DataFrame:
     )
 
 
-def faulty_stations(readings: DataFrame) -> DataFrame:
+def faulty_stations(checked: DataFrame) -> DataFrame:
     """Stations with days on which all their rows were invalid, and their longest run of such days."""
     is_bad, day = F.col("is_bad"), F.col("extraction_date")
     bad_so_far = F.count_if(is_bad).over(Window.partitionBy("id").orderBy(day))
     # The day number less the bad days so far stays the same throughout a run of bad days.
     runs = (
-        station_days(readings)
+        station_days(checked)
         .withColumn("run", F.when(is_bad, F.unix_date(day) - bad_so_far))
         .groupBy("id", "run")
         .agg(F.count("*").alias("days"), F.count_if(is_bad).alias("bad"), F.max(F.when(is_bad, day)).alias("end"))
@@ -59,12 +59,12 @@ def faulty_stations(readings: DataFrame) -> DataFrame:
     )
 
 
-def reporting_gaps(readings: DataFrame) -> DataFrame:
+def reporting_gaps(checked: DataFrame) -> DataFrame:
     """The stretches between two clean days of a station, split into rejected and silent days."""
     day = F.col("extraction_date")
     by_day = Window.partitionBy("id").orderBy(day)
     clean_days = (
-        station_days(readings).withColumn("bad_so_far", F.count_if("is_bad").over(by_day)).where(~F.col("is_bad"))
+        station_days(checked).withColumn("bad_so_far", F.count_if("is_bad").over(by_day)).where(~F.col("is_bad"))
     )
     day_before = F.lag(day).over(by_day)
     gaps = clean_days.select(

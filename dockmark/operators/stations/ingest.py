@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from dockmark.operators.stations.columns import EXTRA, PAYLOAD, POSITION, STANDA
 # How a drop's name gives the day of its snapshot, as YYYYMMDD.
 DATE_IN_NAME = r"estaciones_(\d{8})"
 
-_USUAL_LAYOUT = json_text.PlainLayout(PAYLOAD)
+_USUAL_LAYOUT = json_text.UsualLayout(PAYLOAD)
 
 
 def new_batch_id(clock: datetime) -> str:
@@ -40,8 +40,7 @@ def date_in_name(source_file: Column, pattern: str = DATE_IN_NAME) -> Column:
     """The snapshot day in a drop's name; null if it has none or an impossible one."""
     digits = F.regexp_extract(source_file, pattern, 1)
     parts = F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)
-    day = F.concat_ws("-", *parts).try_cast("date")
-    return F.when(F.year(day) > 0, day)
+    return F.when(digits > "0001", F.concat_ws("-", *parts).try_cast("date"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -69,16 +68,18 @@ def with_payload(lines: DataFrame) -> DataFrame:
 def _payload() -> Column:
     text = F.col("line_text")
 
-    def payload(value_of: Callable[[str], Column], extra: Column) -> Column:
+    def payload(value_of: Callable[[str], Column], fields: Column) -> Column:
+        extra = F.map_filter(fields, lambda name, _: ~name.isin(*STANDARD))
         return F.struct(*(value_of(name).alias(name) for name in PAYLOAD), extra.alias(EXTRA))
 
+    def from_spellings(spellings: Column) -> Column:
+        return payload(partial(_USUAL_LAYOUT.value, spellings), _USUAL_LAYOUT.other_fields(spellings))
+
     def from_fields(fields: Column) -> Column:
-        extra = F.map_filter(fields, lambda name, _: ~name.isin(*STANDARD))
-        return F.when(fields.isNotNull(), payload(lambda name: fields[name], extra))
+        return F.when(fields.isNotNull(), payload(fields.getItem, fields))
 
-    usual = payload(lambda name: _USUAL_LAYOUT.value(text, name), F.create_map().cast("map<string,string>"))
     parsed = let(json_text.field_values(text, keep_spacing=PAYLOAD), from_fields)
-    return F.when(_USUAL_LAYOUT.fits(text), usual).otherwise(parsed)
+    return _USUAL_LAYOUT.read(text, from_spellings, otherwise=parsed)
 
 
 def with_lineage(lines: DataFrame, ingest_ts: Column, batch_id: str, date_pattern: str = DATE_IN_NAME) -> DataFrame:
@@ -103,10 +104,10 @@ def parse_readings(lines: DataFrame, ingest_ts: Column, batch_id: str, date_patt
 def discover_schema(lines: DataFrame) -> DataFrame:
     """Every top-level field of the drops with each JSON type it arrives in, and since when."""
     text = F.col("line_text")
-    types = F.when(_USUAL_LAYOUT.fits(text), _USUAL_LAYOUT.types(text)).otherwise(json_text.field_types(text))
+    types = _USUAL_LAYOUT.read(text, _USUAL_LAYOUT.types, otherwise=json_text.field_types(text))
     return (
         lines.where(is_drop(F.col("source_file")))
-        .select(F.explode(types).alias("field", "json_type"), "source_file", "arrived_at")
+        .select(F.inline(types).alias("field", "json_type"), "source_file", "arrived_at")
         .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("line_count"),

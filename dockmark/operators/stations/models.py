@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockmark.operators.stations.columns import KEY
-from dockmark.workspace import checkpoint
+from dockmark.workspace import save_and_measure
 
 _WEEKDAYS = range(7)
 
@@ -34,11 +34,12 @@ def forecast_free_docks(clean: DataFrame, test_days: int = 7) -> DataFrame:
     )
     surprise = F.col("label") - F.col("on_weekday")
     lately = [F.coalesce(F.avg(surprise).over(_earlier_days(last=count)), F.lit(0.0)) for count in (1, 3, 7)]
-    inputs = F.array("usual", "on_weekday", "on_kind_of_day", *lately)
-    examples, training = _hold_out(readings.withColumn("inputs", inputs), F.col("usual").isNotNull(), test_days)
-    baseline = F.avg(F.when(~F.col("is_test"), F.col("slots_libres"))).over(Window.partitionBy("id"))
-    test = examples.withColumn("baseline", baseline).where(F.col("is_test") & F.col("baseline").isNotNull())
-    expected_level = F.col("on_weekday")
+    inputs = F.array("on_weekday", "on_kind_of_day", "usual", *lately)
+    examples = readings.withColumns({"inputs": inputs, "earlier_mean": F.avg("slots_libres").over(_earlier_days())})
+    training, test = _hold_out(examples.select(*KEY, "slots_libres", "earlier_mean", "inputs", "label"), test_days)
+    baseline = F.first("earlier_mean").over(Window.partitionBy("id").orderBy("extraction_date"))
+    test = test.withColumn("baseline", baseline).where(F.col("baseline").isNotNull())
+    expected_level = F.col("inputs")[0]
     if _varies(training, "label"):
         expected_level = _score(LinearRegression(solver="normal", regParam=1e-6).fit(_with_features(training)))
     # No count exceeds a long, so neither does a sensible prediction.
@@ -56,8 +57,8 @@ def fault_risk(station_days: DataFrame, test_days: int = 7) -> DataFrame:
     inputs = F.array(*(F.avg(label).over(_earlier_days(last=count)) for count in (1, 2, 7, None)))
     first_day = F.min("extraction_date").over(_earlier_days())
     days = station_days.withColumns({"label": label, "inputs": inputs, "first_day": first_day})
-    examples, training = _hold_out(days, F.col("first_day").isNotNull(), test_days)
-    test = examples.where(F.col("is_test") & (F.col("first_day") < F.col("test_start")))
+    training, test = _hold_out(days, test_days)
+    test = test.where(F.col("first_day") < F.col("test_start"))
     risk = F.element_at("inputs", -1)
     if _varies(training, "label"):
         # Shares of a few days take few values, so the optimizer iterates over a much smaller table.
@@ -82,8 +83,8 @@ def weekly_profiles(clean: DataFrame) -> DataFrame:
 
 def cluster_weekly_patterns(clean: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
     """Group stations by their :func:`weekly_profiles` with k-means."""
-    profiles = checkpoint(weekly_profiles(clean))
-    if not _varies(profiles, "profile"):
+    profiles, measured = save_and_measure(weekly_profiles(clean), varies=F.min("profile") < F.max("profile"))
+    if not measured["varies"]:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)
@@ -102,13 +103,13 @@ def _usual_when(same: Column, pull: float = 0.5) -> Column:
     return (total + pull * F.col("usual")) / (F.count("label").over(earlier) + pull)
 
 
-def _hold_out(examples: DataFrame, has_history: Column, test_days: int) -> tuple[DataFrame, DataFrame]:
-    """All examples with ``test_start`` and ``is_test``, and those to train on."""
-    examples = checkpoint(examples)
-    (test_start,) = examples.agg(F.date_sub(F.max("extraction_date"), test_days - 1)).first()
-    start = F.lit(test_start).cast("date")
-    examples = examples.withColumns({"test_start": start, "is_test": F.col("extraction_date") >= start})
-    return examples, examples.where(has_history & ~F.col("is_test"))
+def _hold_out(examples: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame]:
+    """The examples to train on, which are those with earlier days, and the held-out ones with ``test_start``."""
+    day = F.col("extraction_date")
+    examples, measured = save_and_measure(examples, test_start=F.date_sub(F.max(day), test_days - 1))
+    start = F.lit(measured["test_start"]).cast("date")
+    training = examples.where((day < start) & F.col("inputs")[0].isNotNull())
+    return training, examples.where(day >= start).withColumn("test_start", start)
 
 
 def _with_features(examples: DataFrame) -> DataFrame:

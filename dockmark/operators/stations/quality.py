@@ -1,4 +1,7 @@
-"""Validation rules, and the split of readings into clean ones and the quarantine."""
+"""Validation rules, and the split of readings into clean ones and the quarantine.
+
+*Checked* readings are those that :func:`validate` has given a verdict.
+"""
 
 from __future__ import annotations
 
@@ -26,26 +29,26 @@ IS_VALID = "_is_valid"
 
 @dataclass(frozen=True)
 class Rule:
-    """A check on the raw ``column``. A row for which ``fails`` is true gets ``code`` as a reason."""
+    """A check on the raw ``column``. A row for which ``holds`` is false or null gets ``code`` as a reason."""
 
     code: str
     column: str
-    fails: Column
+    holds: Column
 
 
 def check_domain(code: str, column: str, allowed: Sequence[str]) -> Rule:
     """The value must be exactly one of ``allowed``; null fails."""
-    return Rule(code, column, F.col(column).isNull() | ~F.col(column).isin(*allowed))
+    return Rule(code, column, F.col(column).isin(*allowed))
 
 
 def check_numeric(code: str, column: str, number: Column) -> Rule:
     """The value must have been readable as ``number``."""
-    return Rule(code, column, number.isNull())
+    return Rule(code, column, number.isNotNull())
 
 
 def check_range(code: str, column: str, number: Column, low: float, high: float = float("inf")) -> Rule:
     """A value that is a ``number`` must lie within the bounds; other values don't fail this rule."""
-    return Rule(code, column, number.isNotNull() & ~number.between(low, high))
+    return Rule(code, column, number.isNull() | number.between(low, high))
 
 
 def station_rules() -> list[Rule]:
@@ -59,30 +62,32 @@ def station_rules() -> list[Rule]:
 
 def with_reasons(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Check every rule; add whether the row passed and the failed codes joined by ``;``."""
-    return rows.withColumns(
-        {
-            REASON: F.concat_ws(";", *(F.when(rule.fails, rule.code) for rule in rules)),
-            IS_VALID: ~reduce(operator.or_, (rule.fails for rule in rules)),
-        }
-    )
+    # Never null, and unlike with coalesce a filter on it reaches the scan as the rules' own conditions.
+    is_valid = reduce(operator.and_, (rule.holds & rule.holds.isNotNull() for rule in rules))
+    codes = (F.when(rule.holds, None).otherwise(rule.code) for rule in rules)
+    return rows.withColumns({REASON: F.concat_ws(";", *codes), IS_VALID: is_valid})
+
+
+def validate(readings: DataFrame, more_rules: Sequence[Rule] = ()) -> DataFrame:
+    """Add the free docks as a number and the verdict of the station rules and of ``more_rules``."""
+    numbered = computed_once(readings, NUMBER, parse_number(F.col("slots_libres")))
+    return with_reasons(numbered, [*station_rules(), *more_rules])
 
 
-def validate(readings: DataFrame) -> DataFrame:
-    """Add the free docks as a number and the verdict of the station rules."""
-    return with_reasons(computed_once(readings, NUMBER, parse_number(F.col("slots_libres"))), station_rules())
+def raw_readings(checked: DataFrame) -> DataFrame:
+    """All readings as they were before :func:`validate`."""
+    return checked.drop(NUMBER, IS_VALID, REASON)
 
 
-def valid_readings(readings: DataFrame) -> DataFrame:
+def valid_readings(checked: DataFrame) -> DataFrame:
     """The readings that pass every rule, their free docks truncated to a whole number."""
-    passed = validate(readings).where(F.col(IS_VALID))
-    return passed.withColumn("slots_libres", F.col(NUMBER).cast("long")).drop(NUMBER, IS_VALID, REASON)
+    return raw_readings(checked.where(F.col(IS_VALID)).withColumn("slots_libres", F.col(NUMBER).cast("long")))
 
 
-def rejected_readings(readings: DataFrame) -> DataFrame:
+def rejected_readings(checked: DataFrame) -> DataFrame:
     """The other readings, with their reasons and their free docks both as read and as sent."""
-    failed = validate(readings).where(~F.col(IS_VALID))
     values = {"_raw_slots_libres": F.col("slots_libres"), "slots_libres": F.col(NUMBER)}
-    return failed.withColumns(values).drop(NUMBER, IS_VALID, POSITION)
+    return checked.where(~F.col(IS_VALID)).withColumns(values).drop(NUMBER, IS_VALID, POSITION)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -90,12 +95,11 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return dedup_latest(readings, KEY, ARRIVAL_ORDER)
 
 
-def clean_readings(readings: DataFrame) -> DataFrame:
+def clean_readings(checked: DataFrame) -> DataFrame:
     """One valid reading per station and day. Validating first keeps a bad row from displacing a good one."""
-    return latest_readings(valid_readings(readings)).drop(POSITION)
+    return latest_readings(valid_readings(checked)).drop(POSITION)
 
 
-def station_days(readings: DataFrame) -> DataFrame:
+def station_days(checked: DataFrame) -> DataFrame:
     """One row per known station and day with readings; ``is_bad`` if none of them is valid."""
-    checked = validate(readings.where(F.col("id").isNotNull()))
-    return checked.groupBy(*KEY).agg((~F.bool_or(IS_VALID)).alias("is_bad"))
+    return checked.where(F.col("id").isNotNull()).groupBy(*KEY).agg((~F.bool_or(IS_VALID)).alias("is_bad"))

@@ -32,28 +32,40 @@ _SECTION_OPENINGS = {
 
 
 def summarise_silver(silver: DataFrame) -> DataFrame:
-    """The one aggregate of silver from which gold and every fact of the report follow."""
-    return slot_totals(silver, "barrio", "estado", "_source_file", "extraction_date")
+    """The aggregate from which gold and the report follow: a row per district, per status and per source file.
+
+    Of the columns ``barrio``, ``estado`` and ``_source_file``, a row fills only the one that it is about.
+    """
+    subjects = "barrio", "estado", "_source_file"
+    # Adding up first leaves far fewer rows for the grouping sets to triple.
+    totals = slot_totals(silver, *subjects, "extraction_date")
+    return totals.groupingSets([[subject] for subject in subjects], *subjects).agg(
+        F.sum("station_days").alias("station_days"),
+        F.sum("slots_sum").alias("slots_sum"),
+        F.min("extraction_date").alias("first_day"),
+        F.max("extraction_date").alias("last_day"),
+    )
 
 
 def report_facts(summary: DataFrame, rows_read: int, rows_rejected: int) -> DataFrame:
     """One row per fact, given :func:`summarise_silver`: section, position, label, amount, detail."""
-    totals = F.lit(rows_read), F.sum("station_days"), F.lit(rows_rejected)
-    sources = F.array_join(F.sort_array(F.collect_set("_source_file")), ", ")
-    period = F.concat(F.lit("De "), F.min("extraction_date"), F.lit(" a "), F.max("extraction_date"))
+    # Each row of the summary is printed in the one report file, so one task can number them.
+    printed = summary.coalesce(1)
+    is_status = F.col("estado").isNotNull()
+    totals = F.lit(rows_read), F.sum(F.when(is_status, F.col("station_days"))), F.lit(rows_rejected)
+    sources = F.array_join(F.sort_array(F.collect_list("_source_file")), ", ")
+    period = F.concat(F.lit("De "), F.min("first_day"), F.lit(" a "), F.max("last_day"))
     overview = [
         *(_fact("1", F.lit(at + 1), F.lit(_TOTAL_LABELS[at]), amount=total) for at, total in enumerate(totals)),
         _fact("2", F.lit(1), F.lit(_CONTEXT_LABELS[0]), detail=sources),
         _fact("2", F.lit(2), F.lit(_CONTEXT_LABELS[1]), detail=period),
     ]
-    # These two windows number the rows of a printed table: one per district, one per status.
     by_name = F.row_number().over(Window.orderBy("barrio"))
     by_size = F.row_number().over(Window.orderBy(F.desc("station_days"), "estado"))
-    statuses = summary.groupBy("estado").agg(F.sum("station_days").alias("station_days"))
     sections = [
-        summary.agg(F.array(*overview).alias("facts")).select(F.explode("facts").alias("fact")),
-        mean_by_district(summary).select(_fact("3.1", by_name, F.col("barrio"), F.col("disponibilidad_media"))),
-        statuses.select(_fact("3.2", by_size, F.col("estado"), F.col("station_days"))),
+        printed.agg(F.array(*overview).alias("facts")).select(F.explode("facts").alias("fact")),
+        mean_by_district(printed).select(_fact("3.1", by_name, F.col("barrio"), F.col("disponibilidad_media"))),
+        printed.where(is_status).select(_fact("3.2", by_size, F.col("estado"), F.col("station_days"))),
     ]
     return reduce(DataFrame.union, sections).select("fact.*")
 

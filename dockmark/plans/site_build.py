@@ -6,21 +6,19 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockmark.concurrency import run_together
+from dockmark.operators.notes import records
 from dockmark.operators.notes.linking import alias_redirects
 from dockmark.operators.notes.metadata import DATE_SOURCES, is_published, resolve_dates
-from dockmark.operators.notes.records import RECORD_COLUMNS, content_index, index_entries, parse_records, with_page_text
-from dockmark.operators.notes.scan import IGNORED_FOLDERS, is_note, scan_files
-from dockmark.operators.site import exports
+from dockmark.operators.notes.scan import IGNORED, is_note, scan_files
+from dockmark.operators.site import exports, search
 from dockmark.operators.site.listings import pages_per_tag
 from dockmark.operators.site.tree import folder_listing
-from dockmark.sources import feeds
+from dockmark.sources import feeds, files
 from dockmark.sources.content_folder import read_content_folder
-from dockmark.sources.files import escape_glob
 from dockmark.sources.versioned import VersionedFolder
-from dockmark.workspace import save_table
+from dockmark.workspace import save_table, scratch_folder
 
 _DATES = ("created_at", "modified_at", "published_at")
 _PAGE_COLUMNS = ("slug", "file_path", "title", "description", "tags", "links", "page_text", *_DATES)
@@ -32,10 +30,12 @@ class SiteSettings:
 
     base_url: str = "https://notes.example.org"
     title: str = "Notes"
-    ignored_folders: tuple[str, ...] = IGNORED_FOLDERS
+    ignored: tuple[str, ...] = IGNORED
     require_opt_in: bool = False
+    link_strategy: records.LinkStrategy = "shortest"
     date_priority: tuple[str, ...] = DATE_SOURCES
     feed_length: int = 10
+    search_index: bool = False
 
 
 def build_site(
@@ -48,41 +48,56 @@ def build_site(
 ) -> str:
     """Build the site from a content folder or a table of files, and return the folder of this build.
 
-    It holds the Parquet tables ``pages``, ``folder_listings``, ``tag_listings``, ``redirects`` and
-    ``manifest``, ``content_index`` as JSON Lines, and ``sitemap`` and ``feed`` as XML. Together
-    they replace the previous build once all are complete.
+    It holds the Parquet tables ``pages``, ``folder_listings``, ``tag_listings``, ``redirects``,
+    ``manifest`` and, if wanted, ``search_index``; ``content_index`` as JSON Lines; and ``sitemap``
+    and ``feed`` as XML. Together they replace the previous build once all are complete.
     """
-    files = read_content_folder(spark, content) if isinstance(content, str) else content
-    parsed = with_page_text(parse_records(scan_files(files, settings.ignored_folders)))
+    listed = scan_files(read_content_folder(spark, content) if isinstance(content, str) else content, settings.ignored)
+    parsed = records.with_page_text(records.parse_records(listed, settings.link_strategy))
     dated = resolve_dates(parsed, commits, clock, settings.date_priority)
-    records = save_table(dated.select(*RECORD_COLUMNS, "description", "page_text", *_DATES))
-    published, assets = records.where(is_published(settings.require_opt_in)), records.where(~is_note())
-
-    with VersionedFolder(spark, output_folder).replacing() as folder:
-
-        def store(name: str, table: DataFrame) -> DataFrame:
-            table.write.parquet(f"{folder}/{name}")
-            return spark.read.schema(table.schema).parquet(escape_glob(f"{folder}/{name}"))
-
-        pages, redirects = run_together(
-            spark,
-            lambda: store("pages", content_index(records, settings.require_opt_in).select(*_PAGE_COLUMNS)),
-            lambda: store("redirects", alias_redirects(published)),
-        )
-        dated_redirects = redirects.join(records.select("file_path", "modified_at"), "file_path")
-        feed = exports.feed_items(pages, settings.base_url, clock, settings.feed_length)
-        run_together(
-            spark,
-            lambda: store("folder_listings", folder_listing(pages, clock)),
-            lambda: store("tag_listings", pages_per_tag(pages)),
-            lambda: store("manifest", exports.site_manifest(published, assets, dated_redirects)),
-            lambda: index_entries(pages).write.json(f"{folder}/content_index"),
-            lambda: feeds.write_sitemap(exports.sitemap_entries(pages, settings.base_url, clock), f"{folder}/sitemap"),
-            lambda: feeds.write_feed(feed, f"{folder}/feed", settings.title, settings.base_url),
-        )
-    return folder
+    output = VersionedFolder(spark, output_folder)
+    draft = output.draft()
+    with scratch_folder(spark, "site") as scratch:
+        kept = dated.select(*records.RECORD_COLUMNS, "description", "page_text", *_DATES)
+        _write_outputs(save_table(kept, f"{scratch}/records"), output.path(draft), clock, settings)
+    output.publish(draft)
+    return output.path(draft)
+
+
+def _write_outputs(parsed: DataFrame, folder: str, clock: datetime, settings: SiteSettings) -> None:
+    def store(name: str, table: DataFrame) -> DataFrame:
+        return save_table(table, f"{folder}/{name}")
+
+    published, assets = parsed.where(is_published(settings.require_opt_in)), parsed.where(~is_note())
+    pages, redirects = run_together(
+        parsed.sparkSession,
+        lambda: store("pages", records.content_index(parsed, settings.require_opt_in).select(*_PAGE_COLUMNS)),
+        lambda: store("redirects", alias_redirects(published)),
+    )
+    dated_redirects = redirects.join(parsed.select("file_path", "modified_at"), "file_path")
+    feed = exports.feed_items(pages, settings.base_url, clock, settings.feed_length)
+    writers = [
+        lambda: store("folder_listings", folder_listing(pages, clock)),
+        lambda: store("tag_listings", pages_per_tag(pages)),
+        lambda: store("manifest", exports.site_manifest(published, assets, dated_redirects)),
+        lambda: records.index_entries(pages).write.json(f"{folder}/content_index"),
+        lambda: feeds.write_sitemap(exports.sitemap_entries(pages, settings.base_url, clock), f"{folder}/sitemap"),
+        lambda: feeds.write_feed(feed, f"{folder}/feed", settings.title, settings.base_url),
+    ]
+    if settings.search_index:
+        writers.append(lambda: store("search_index", search.search_index(pages)))
+    run_together(parsed.sparkSession, *writers)
 
 
 def read_site_table(spark: SparkSession, output_folder: str, name: str) -> DataFrame:
     """One of the Parquet tables of the current build in ``output_folder``."""
-    return spark.read.parquet(escape_glob(f"{VersionedFolder(spark, output_folder).path()}/{name}"))
+    return spark.read.parquet(files.escape_glob(f"{VersionedFolder(spark, output_folder).path()}/{name}"))
+
+
+def search_site(spark: SparkSession, output_folder: str, requests: DataFrame) -> DataFrame:
+    """Answer searches on the current build: from its index if it has one, else from its pages."""
+    folder = VersionedFolder(spark, output_folder).path()
+    pages, index = spark.read.parquet(files.escape_glob(f"{folder}/pages")), f"{folder}/search_index"
+    if files.exists(spark, index):
+        return search.search(spark.read.parquet(files.escape_glob(index)), pages, requests)
+    return search.search(search.token_positions(pages), pages, requests)

@@ -2,36 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockmark.concurrency import run_together
 from dockmark.functions.times import as_utc, instant
 from dockmark.operators.stations import report
 from dockmark.operators.stations.availability import mean_by_district
-from dockmark.operators.stations.extra_fields import ExtraFields, discover_fields, widen
-from dockmark.operators.stations.ingest import new_batch_id, parse_readings
-from dockmark.operators.stations.quality import IS_VALID, clean_readings, rejected_readings, validate
+from dockmark.operators.stations.batch import Batch, open_batch
+from dockmark.operators.stations.extra_fields import widen
+from dockmark.operators.stations.ingest import DATE_IN_NAME, new_batch_id, parse_readings
+from dockmark.operators.stations.quality import Rule, clean_readings, rejected_readings, validate
 from dockmark.sources.drops import read_drop_lines
 from dockmark.sources.lake import StationLake
+from dockmark.sources.versioned import Commit, VersionedOutput
 from dockmark.workspace import checkpoint
 
-
-@dataclass(frozen=True)
-class Batch:
-    """Parsed readings, and what the writers need to know about them in advance."""
-
-    readings: DataFrame
-    fields: ExtraFields
-    rows_read: int
-    rows_rejected: int
-    days: frozenset[date]
-    valid_days: frozenset[date]
+Drafters = dict[VersionedOutput, Callable[[], Commit]]
 
 
 @dataclass(frozen=True)
@@ -45,30 +35,14 @@ class RunResult:
     report_facts: DataFrame | None
 
 
-@contextmanager
-def open_batch(readings: DataFrame) -> Iterator[Batch]:
-    """Keep ``readings`` cached while several layers are written from them, so lines are parsed once."""
-    readings.persist()
-    try:
-        counts = F.count("*").alias("rows"), F.count_if(IS_VALID).alias("valid")
-        per_day = validate(readings).groupBy(F.col("extraction_date").alias("day")).agg(*counts).collect()
-        yield Batch(
-            readings,
-            discover_fields(readings),
-            rows_read=sum(row["rows"] for row in per_day),
-            rows_rejected=sum(row["rows"] - row["valid"] for row in per_day),
-            days=frozenset(row["day"] for row in per_day),
-            valid_days=frozenset(row["day"] for row in per_day if row["valid"]),
-        )
-    finally:
-        readings.unpersist()
-
-
 def run_station_etl(
     spark: SparkSession,
     drop_folder: str,
     storage_root: str,
     clock: datetime,
+    *,
+    date_pattern: str = DATE_IN_NAME,
+    more_rules: Sequence[Rule] = (),
     before_commit: Callable[[str], None] | None = None,
 ) -> RunResult:
     """Process every drop in ``drop_folder`` as of ``clock``.
@@ -76,29 +50,44 @@ def run_station_etl(
     Bronze accumulates across runs. Silver is rebuilt from the drops that are in the folder now;
     bronze never feeds it. Without rows nothing is written, and without valid rows silver, gold
     and the report stay as they were. Each layer is published all at once and every step can be
-    repeated, so a run that stopped is simply started again. See :class:`StationLake` for
-    ``before_commit``.
+    repeated, so a run that stopped is simply started again.
+
+    The first group of ``date_pattern`` finds the snapshot day in a drop's name. ``more_rules``
+    are checked after the standard ones. See :class:`StationLake` for ``before_commit``.
     """
     lake = StationLake(spark, storage_root, before_commit)
     batch_id = new_batch_id(clock)
-    facts = None
-    with open_batch(parse_readings(read_drop_lines(spark, drop_folder), instant(clock), batch_id)) as batch:
-        if batch.rows_read:
-            lake.upsert_bronze(batch.readings, batch.fields, batch.days)
-        if batch.rows_rejected:
-            lake.write_quarantine(widen(rejected_readings(batch.readings), batch.fields), as_utc(clock).date())
-        if batch.valid_days:
-            lake.write_silver(widen(clean_readings(batch.readings), batch.fields))
-            facts = _publish_figures(lake, batch, clock, batch_id)
+    readings = parse_readings(read_drop_lines(spark, drop_folder), instant(clock), batch_id, date_pattern)
+    with open_batch(validate(readings, more_rules)) as batch:
+        _store_readings(lake, batch, clock)
+    facts = _store_figures(lake, batch, clock, batch_id) if batch.valid_days else None
     return RunResult(lake, batch_id, batch.rows_read, batch.rows_rejected, facts)
 
 
-def _publish_figures(lake: StationLake, batch: Batch, clock: datetime, batch_id: str) -> DataFrame:
+def _store_readings(lake: StationLake, batch: Batch, clock: datetime) -> None:
+    drafters: Drafters = {}
+    if batch.rows_read:
+        drafters[lake.bronze] = lambda: lake.draft_bronze(batch)
+    if batch.rows_rejected:
+        rejected = widen(rejected_readings(batch.checked), batch.fields)
+        drafters[lake.quarantine] = lambda: lake.draft_quarantine(rejected, as_utc(clock).date())
+    if batch.valid_days:
+        drafters[lake.silver] = lambda: lake.draft_silver(widen(clean_readings(batch.checked), batch.fields))
+    _store(lake.spark, drafters)
+
+
+def _store_figures(lake: StationLake, batch: Batch, clock: datetime, batch_id: str) -> DataFrame:
     summary = checkpoint(report.summarise_silver(lake.read_silver()))
     facts = report.report_facts(summary, batch.rows_read, batch.rows_rejected)
-    run_together(
-        lake.spark,
-        lambda: lake.write_gold(mean_by_district(summary), as_utc(clock).date()),
-        lambda: lake.write_report(report.markdown_lines(facts, clock, batch_id)),
-    )
+    drafters: Drafters = {
+        lake.gold: lambda: lake.draft_gold(mean_by_district(summary), as_utc(clock).date()),
+        lake.report: lambda: lake.draft_report(report.markdown_lines(facts, clock, batch_id)),
+    }
+    _store(lake.spark, drafters)
     return facts
+
+
+def _store(spark: SparkSession, drafters: Drafters) -> None:
+    """Write the layers side by side, and publish them in order once all are complete."""
+    for layer, draft in zip(drafters, run_together(spark, *drafters.values()), strict=True):
+        layer.publish(draft)

@@ -16,23 +16,28 @@ from pyspark.sql import functions as F
 from dockmark.concurrency import run_together
 from dockmark.functions.times import instant
 from dockmark.operators.stations import audits, ingest
+from dockmark.operators.stations.batch import open_batch
 from dockmark.operators.stations.columns import KEY, LINEAGE, PAYLOAD, REASON
 from dockmark.operators.stations.extra_fields import extra_values, widen
-from dockmark.operators.stations.quality import clean_readings
-from dockmark.plans.station_etl import open_batch, run_station_etl
+from dockmark.operators.stations.quality import clean_readings, validate
+from dockmark.plans.station_etl import run_station_etl
 from dockmark.queries.clock import EARLIER_RUN_TIME, RUN_TIME
 from dockmark.sources.archive import replay_as_stream, restore_drop_folder
 from dockmark.sources.drops import read_drop_lines, with_line_positions
 from dockmark.sources.lake import StationLake
-from dockmark.sources.tables import read_table
+from dockmark.sources.tables import on_all_cores, read_table
 from dockmark.streaming import drops as drop_stream
 from dockmark.workspace import new_work_folder
 
 _READING = (*KEY, "barrio", "estado", "slots_libres")
 
 
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "drop_lines")
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_line_positions(read_table(spark, data_dir, "drop_lines"))
+    return with_line_positions(on_all_cores(_archive(spark, data_dir)))
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def _bronze(lake: StationLake) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that ingestion skips, and why."""
-    return ingest.malformed_lines(_lines(spark, data_dir)).select("line_id", "source_file", "problem", "line_text")
+    return ingest.malformed_lines(_archive(spark, data_dir)).select("line_id", "source_file", "problem", "line_text")
 
 
 def drop_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +71,8 @@ def drop_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one run over all drops reads, keeps, quarantines and covers."""
     batch_id = ingest.new_batch_id(RUN_TIME)
-    return audits.summarise_run(ingest.parse_readings(_lines(spark, data_dir), instant(RUN_TIME), batch_id), batch_id)
+    readings = ingest.parse_readings(_lines(spark, data_dir), instant(RUN_TIME), batch_id)
+    return audits.summarise_run(validate(readings), batch_id)
 
 
 def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +82,7 @@ def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drop folder read into one table of raw readings with lineage."""
-    folder = restore_drop_folder(_lines(spark, data_dir))
+    folder = restore_drop_folder(_archive(spark, data_dir))
     return _parse(read_drop_lines(spark, folder)).select(*PAYLOAD, *LINEAGE)
 
 
@@ -89,23 +95,23 @@ def bronze_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze history after all drops were merged into it."""
     lake = StationLake(spark, _root_with_history(spark, data_dir))
-    with open_batch(_parse(_lines(spark, data_dir))) as batch:
-        lake.upsert_bronze(batch.readings, batch.fields, batch.days)
+    with open_batch(validate(_parse(_lines(spark, data_dir)))) as batch:
+        lake.bronze.publish(lake.draft_bronze(batch))
     return _bronze(lake).select(*_READING, "operador", "_ingest_ts", "_source_file", "ingest_date")
 
 
 def silver_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the fields that only some drops have, as they end up in silver."""
     lake = StationLake(spark, new_work_folder(spark, "lake"))
-    with open_batch(_parse(_lines(spark, data_dir))) as batch:
+    with open_batch(validate(_parse(_lines(spark, data_dir)))) as batch:
         if batch.valid_days:
-            lake.write_silver(widen(clean_readings(batch.readings), batch.fields))
+            lake.silver.publish(lake.draft_silver(widen(clean_readings(batch.checked), batch.fields)))
     return extra_values(lake.read_silver())
 
 
 def _folder_and_root_with_history(spark: SparkSession, data_dir: str) -> list[str]:
     return run_together(
-        spark, partial(restore_drop_folder, _lines(spark, data_dir)), partial(_root_with_history, spark, data_dir)
+        spark, partial(restore_drop_folder, _archive(spark, data_dir)), partial(_root_with_history, spark, data_dir)
     )
 
 
@@ -117,7 +123,7 @@ def station_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job and return the facts in the Markdown report that it wrote."""
-    folder = restore_drop_folder(_lines(spark, data_dir))
+    folder = restore_drop_folder(_archive(spark, data_dir))
     facts = run_station_etl(spark, folder, new_work_folder(spark, "lake"), RUN_TIME).report_facts
     if facts is None:
         return spark.createDataFrame([], "section string, position int, label string, amount double, detail string")
@@ -126,7 +132,7 @@ def availability_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a run on the earlier date and two on the later one: one snapshot per date."""
-    lines = _lines(spark, data_dir)
+    lines = _archive(spark, data_dir)
     early = lines.where(F.col("arrived_at") < instant(EARLIER_RUN_TIME))
     folder_then, folder_now = run_together(spark, *(partial(restore_drop_folder, seen) for seen in (early, lines)))
     root = new_work_folder(spark, "lake")
@@ -138,7 +144,7 @@ def gold_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_rerun_new_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per stored partition after two runs between which the drop folder was emptied."""
-    lines = _lines(spark, data_dir)
+    lines = _archive(spark, data_dir)
     is_early = F.col("arrived_at") < instant(EARLIER_RUN_TIME)
     folders = run_together(spark, *(partial(restore_drop_folder, lines.where(seen)) for seen in (is_early, ~is_early)))
     root = new_work_folder(spark, "lake")
@@ -185,7 +191,7 @@ def _inventory(lake: StationLake) -> DataFrame:
 def _stream_into(root: str, spark: SparkSession, data_dir: str, *sinks: drop_stream.Sink) -> StationLake:
     lake = StationLake(spark, root)
     start = partial(drop_stream.stream_drops, lake=lake, sinks=sinks)
-    replay_as_stream(read_table(spark, data_dir, "drop_lines"), "line_id", start)
+    replay_as_stream(_archive(spark, data_dir), "line_id", start)
     return lake
 
 

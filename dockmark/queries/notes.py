@@ -10,22 +10,29 @@ from dockmark.operators.notes import cleanup, linking, metadata, records, scan,
 from dockmark.plans.site_build import build_site, read_site_table
 from dockmark.queries.clock import RUN_TIME
 from dockmark.sources.archive import replay_as_stream
-from dockmark.sources.tables import read_table
+from dockmark.sources.tables import file_bytes, on_all_cores, read_table
 from dockmark.sources.versioned import VersionedTable
 from dockmark.streaming import watch
 from dockmark.workspace import checkpoint, new_work_folder, save_table
 
+_FILE_BYTES_PER_BUCKET = 64 * 2**20
 
-def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan.scan_files(read_table(spark, data_dir, "vault_files"))
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "vault_files")
 
 
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan.scan_notes(read_table(spark, data_dir, "vault_files"))
+    return scan.scan_notes(_files(spark, data_dir))
+
+
+def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed files, ready for costly parsing."""
+    return scan.scan_files(on_all_cores(_files(spark, data_dir)))
 
 
 def _described_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metadata.extract_metadata(_notes(spark, data_dir))
+    return metadata.extract_metadata(_listed(spark, data_dir).where(scan.is_note()))
 
 
 def _link_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +49,12 @@ def _content_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that count, as notes with their text or as assets."""
-    return _listed(spark, data_dir).select("file_path", "kind", "source")
+    return scan.scan_files(_files(spark, data_dir)).select("file_path", "kind", "source")
 
 
 def slug_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's address on the site, and how many files collide on it."""
-    return scan.slug_catalog(_listed(spark, data_dir))
+    return scan.slug_catalog(scan.scan_files(_files(spark, data_dir)))
 
 
 def note_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +84,8 @@ def publish_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note as the escaped plain text that search, summaries and reading time use."""
-    return _notes(spark, data_dir).select("file_path", plain_text(F.col("content")).alias("plain_text"))
+    notes = _listed(spark, data_dir).where(scan.is_note())
+    return notes.select("file_path", plain_text(F.col("content")).alias("plain_text"))
 
 
 def heading_outline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +157,11 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.broken_links(_link_records(spark, data_dir))
 
 
+def broken_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links in published notes that reach their note but not the heading or block they name."""
+    return transclusion.broken_anchors(_content_records(spark, data_dir))
+
+
 def unused_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets that get published although no published note uses them."""
     return linking.unused_assets(_link_records(spark, data_dir))
@@ -189,14 +202,15 @@ def content_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole site, and return the manifest of its output files."""
     output = new_work_folder(spark, "site")
-    files, commits = (read_table(spark, data_dir, name) for name in ("vault_files", "vault_commits"))
-    build_site(spark, files, output, RUN_TIME, commits)
+    commits = read_table(spark, data_dir, "vault_commits")
+    build_site(spark, on_all_cores(_files(spark, data_dir)), output, RUN_TIME, commits)
     return read_site_table(spark, output, "manifest")
 
 
 def _watched(spark: SparkSession, data_dir: str, *kept: watch.Rollup) -> watch.ContentWatch:
     content = watch.ContentWatch(spark, new_work_folder(spark, "watch"), kept)
-    content.initialise(read_table(spark, data_dir, "vault_files"))
+    files = _files(spark, data_dir)
+    content.initialise(on_all_cores(files), buckets=file_bytes(files) // _FILE_BYTES_PER_BUCKET + 1)
     replay_as_stream(read_table(spark, data_dir, "vault_changes"), "change_seq", content.start)
     return content
 

@@ -14,18 +14,18 @@ from dockmark.sources.tables import read_table
 from dockmark.workspace import new_work_folder
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "station_readings").withColumnRenamed("seq", POSITION)
-    return readings.withColumn("ingest_date", utc_date(F.col("_ingest_ts")))
+    return quality.validate(readings.withColumn("ingest_date", utc_date(F.col("_ingest_ts"))))
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.clean_readings(_readings(spark, data_dir))
+    return quality.clean_readings(_checked(spark, data_dir))
 
 
 def reading_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's verdict, with all the rules it fails."""
-    return quality.validate(_readings(spark, data_dir)).select(
+    return _checked(spark, data_dir).select(
         F.col(POSITION).alias("seq"),
         F.col(quality.NUMBER).alias("slots_value"),
         F.col(REASON).alias("reasons"),
@@ -37,11 +37,11 @@ def reading_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rejected readings as JSON, with reasons, original values and lineage, and read them back."""
     lake = StationLake(spark, new_work_folder(spark, "lake"))
-    rejected = quality.rejected_readings(_readings(spark, data_dir).withColumn("seq", F.col(POSITION)))
+    rejected = quality.rejected_readings(_checked(spark, data_dir).withColumn("seq", F.col(POSITION)))
     if rejected.isEmpty():
         stored = rejected.withColumn("run_date", F.lit(RUN_TIME.date()))
     else:
-        lake.write_quarantine(rejected, RUN_TIME.date())
+        lake.quarantine.publish(lake.draft_quarantine(rejected, RUN_TIME.date()))
         stored = lake.read_quarantine()
     return stored.select("seq", *PAYLOAD, "_raw_slots_libres", *LINEAGE, REASON, "run_date")
 
@@ -49,9 +49,9 @@ def quarantine_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the silver layer with one clean reading per station and day, and read it back."""
     lake = StationLake(spark, new_work_folder(spark, "lake"))
-    readings = _readings(spark, data_dir)
-    if not quality.valid_readings(readings).isEmpty():
-        lake.write_silver(quality.clean_readings(readings))
+    checked = _checked(spark, data_dir)
+    if not quality.valid_readings(checked).isEmpty():
+        lake.silver.publish(lake.draft_silver(quality.clean_readings(checked)))
     return lake.read_silver().select(
         "id", "extraction_date", "barrio", "estado", "slots_libres", "_ingest_ts", "_source_file", "_batch_id"
     )
@@ -83,12 +83,12 @@ def hourly_emptying(spark: SparkSession, data_dir: str) -> DataFrame:
     Snapshots carry no time of day, so the ingest time stands in for it. The result can only
     tell apart the hours at which the feed was ingested.
     """
-    return availability.emptying_by_hour(quality.valid_readings(_readings(spark, data_dir)), F.col("_ingest_ts"))
+    return availability.emptying_by_hour(quality.valid_readings(_checked(spark, data_dir)), F.col("_ingest_ts"))
 
 
 def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stations with valid readings, per district and week and per district."""
-    return availability.reporting_stations(quality.valid_readings(_readings(spark, data_dir)))
+    return availability.reporting_stations(quality.valid_readings(_checked(spark, data_dir)))
 
 
 def approx_slot_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,32 +98,37 @@ def approx_slot_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's last known clean state and how stale it is."""
-    return health.current_state(_readings(spark, data_dir))
+    return health.current_state(_checked(spark, data_dir))
 
 
 def station_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a station has no clean reading, telling silence from rejected data."""
-    return health.reporting_gaps(_readings(spark, data_dir))
+    return health.reporting_gaps(_checked(spark, data_dir))
 
 
 def faulty_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that sent nothing but bad data on some days."""
-    return health.faulty_stations(_readings(spark, data_dir))
+    return health.faulty_stations(_checked(spark, data_dir))
 
 
 def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the rows of each past run, and how late they were."""
-    return audits.reconcile_batches(_readings(spark, data_dir))
+    return audits.reconcile_batches(_checked(spark, data_dir))
 
 
 def quarantine_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw values break which rule, how often and at how many stations."""
-    return audits.rejection_causes(_readings(spark, data_dir))
+    return audits.rejection_causes(_checked(spark, data_dir))
+
+
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected station-days for which no delivery ever brought a valid reading."""
+    return audits.quarantine_backlog(_checked(spark, data_dir))
 
 
 def reading_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a later delivery changed a station's reading for a day."""
-    return audits.corrections(_readings(spark, data_dir))
+    return audits.corrections(_checked(spark, data_dir))
 
 
 def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +138,7 @@ def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_fault_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of a day of only bad data, for each station in the last seven days."""
-    return models.fault_risk(quality.station_days(_readings(spark, data_dir)))
+    return models.fault_risk(quality.station_days(_checked(spark, data_dir)))
 
 
 def station_week_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from dockmark.operators.site import exports, graph, listings, search, tree, views
 from dockmark.plans.site_build import SiteSettings
@@ -83,6 +83,11 @@ def top_pages_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.pages_per_tag(_pages(spark, data_dir), limit=10)
 
 
+def tag_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages under each tag, in the order of the tag's own page."""
+    return listings.pages_per_tag(_pages(spark, data_dir))
+
+
 def recent_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most recently changed pages, and how many more there are."""
     return listings.recent_pages(_pages(spark, data_dir))
@@ -126,20 +131,29 @@ def feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inverted index over titles, texts and tags, and read it back."""
     table = VersionedTable(spark, new_work_folder(spark, "search-index"))
-    table.replace(search.search_index(_pages(spark, data_dir)).sortWithinPartitions("field", "token"))
+    table.replace(search.search_index(_pages(spark, data_dir)))
     return table.read()
 
 
+def _search(spark: SparkSession, data_dir: str, is_chosen: Column) -> DataFrame:
+    pages, requests = _pages(spark, data_dir), read_table(spark, data_dir, "search_requests")
+    return search.search(search.token_positions(pages), pages, requests.where(is_chosen))
+
+
 def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of every text search, title hits first."""
-    requests = read_table(spark, data_dir, "search_requests")
-    return search.search_text(search.token_positions(_pages(spark, data_dir)), requests)
+    return _search(spark, data_dir, ~search.is_tag_search())
 
 
 def search_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of every search that starts with ``#``."""
-    pages = _pages(spark, data_dir)
-    return search.search_by_tag(search.token_positions(pages), pages, read_table(spark, data_dir, "search_requests"))
+    return _search(spark, data_dir, search.is_tag_search())
+
+
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of all searches, by text or by tag, answered from the stored index."""
+    requests = read_table(spark, data_dir, "search_requests")
+    return search.search(search_index_build(spark, data_dir), _pages(spark, data_dir), requests)
 
 
 def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:

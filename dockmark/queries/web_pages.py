@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from dockmark.functions.html_text import visible_text
 from dockmark.operators.html_pages import extract_html_links
-from dockmark.sources.tables import read_table
+from dockmark.sources.tables import on_all_cores, read_table
 
 
 def html_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as the same escaped plain text that notes are reduced to."""
-    return read_table(spark, data_dir, "pages").select("page_id", visible_text(F.col("html")).alias("plain_text"))
+    documents = on_all_cores(read_table(spark, data_dir, "pages"))
+    return documents.select("page_id", visible_text(F.col("html")).alias("plain_text"))
 
 
 def html_links(spark: SparkSession, data_dir: str) -> DataFrame:

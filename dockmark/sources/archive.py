@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockmark.sources import files
+from dockmark.sources.tables import file_bytes, on_all_cores
 from dockmark.workspace import new_work_folder
 
+# So much of the archive unpacks to a text part of some hundred megabytes.
+_BYTES_PER_PART = 32 * 2**20
+
 
 def restore_drop_folder(lines: DataFrame) -> str:
     """Write archived lines back into a new drop folder, in ``line_id`` order, and return its path.
@@ -22,7 +26,7 @@ def restore_drop_folder(lines: DataFrame) -> str:
     spark = lines.sparkSession
     work = new_work_folder(spark, "drops")
     parts, folder = f"{work}/parts", f"{work}/drops"
-    tasks = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    tasks = max(file_bytes(lines) // _BYTES_PER_PART, spark.sparkContext.defaultParallelism)
     # JSON treats CR and LF alike, so this keeps a stray break from splitting its line.
     text = F.replace(F.coalesce("line_text", F.lit("")), F.lit("\n"), F.lit("\r"))
     (
@@ -63,6 +67,6 @@ def replay_as_stream(rows: DataFrame, sequence: str, start: Callable[[DataFrame,
     (median,) = rows.agg(F.percentile_approx(sequence, 0.5, 100)).first()
     is_early = F.col(sequence) <= F.lit(median)
     for delivery in (is_early, ~is_early):
-        rows.where(delivery).write.mode("append").parquet(inbox)
+        on_all_cores(rows).where(delivery).write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(rows.schema).parquet(files.escape_glob(inbox))
         start(stream, f"{work}/progress").awaitTermination()

@@ -24,9 +24,9 @@ class BucketedTable:
         """How many buckets the table was created with."""
         return self.versions.current().properties["buckets"]
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the keys of ``rows`` fall into."""
-        return [row[0] for row in rows.select(self._bucket(self.bucket_count())).distinct().collect()]
+    def touched_buckets(self) -> Column:
+        """An aggregate: the buckets that the keys of some rows fall into."""
+        return F.collect_set(self._bucket(self.bucket_count()))
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """All rows, or those in ``buckets``."""
@@ -34,12 +34,14 @@ class BucketedTable:
 
     def replace(self, rows: DataFrame, buckets: int, **properties: Any) -> None:
         """Make ``rows`` the whole table, in the given number of buckets."""
-        self.versions.replace(rows.withColumn(_BUCKET, self._bucket(buckets)), buckets=buckets, **properties)
+        self.versions.replace(self._in_buckets(rows, buckets), buckets=buckets, **properties)
 
     def replace_buckets(self, rows: DataFrame, buckets: Collection[int], **properties: Any) -> None:
         """Make ``rows`` the whole content of ``buckets``."""
-        bucketed = rows.withColumn(_BUCKET, self._bucket(self.bucket_count()))
-        self.versions.replace_partitions(bucketed, buckets, **properties)
+        self.versions.replace_partitions(self._in_buckets(rows, self.bucket_count()), buckets, **properties)
+
+    def _in_buckets(self, rows: DataFrame, count: int) -> DataFrame:
+        return self.versions.gathered(rows.withColumn(_BUCKET, self._bucket(count)))
 
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(self._key), F.lit(count))

@@ -14,7 +14,8 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str) -> tuple[Any, Callable[[str], Any]]:
+def open_file_system(spark: SparkSession, path: str) -> tuple[Any, Callable[[str], Any]]:
+    """The Hadoop file system that holds ``path``, and the constructor of its paths."""
     make_path = spark._jvm.org.apache.hadoop.fs.Path
     return make_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), make_path
 
@@ -31,25 +32,25 @@ def partition_value(folder: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its file system's scheme."""
-    file_system, make_path = _open(spark, path)
+    file_system, make_path = open_file_system(spark, path)
     return file_system.makeQualified(make_path(path)).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, make_path = _open(spark, path)
+    file_system, make_path = open_file_system(spark, path)
     return file_system.exists(make_path(path))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, if they are missing."""
-    file_system, make_path = _open(spark, path)
+    file_system, make_path = open_file_system(spark, path)
     file_system.mkdirs(make_path(path))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder``, relative to it, that match the glob ``pattern``."""
-    file_system, make_path = _open(spark, folder)
+    file_system, make_path = open_file_system(spark, folder)
     matches = file_system.globStatus(make_path(f"{escape_glob(folder)}/{pattern}")) or []
     depth = pattern.count("/") + 1
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
@@ -59,7 +60,7 @@ def move_all(spark: SparkSession, targets: dict[str, str]) -> None:
     """Move each source path to its target, which must not exist; parent folders are created."""
     if not targets:
         return
-    file_system, make_path = _open(spark, next(iter(targets)))
+    file_system, make_path = open_file_system(spark, next(iter(targets)))
     for parent in {target.rpartition("/")[0] for target in targets.values()}:
         file_system.mkdirs(make_path(parent))
     for source, target in targets.items():
@@ -72,7 +73,7 @@ def move_all(spark: SparkSession, targets: dict[str, str]) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, make_path = _open(spark, path)
+    file_system, make_path = open_file_system(spark, path)
     stream = file_system.open(make_path(path))
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -82,7 +83,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all; fail if it exists."""
-    file_system, make_path = _open(spark, path)
+    file_system, make_path = open_file_system(spark, path)
     draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
     stream = file_system.create(make_path(draft), False)
     try:

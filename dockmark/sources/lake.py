@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dockmark.operators.stations import history
+from dockmark.operators.stations.batch import Batch
 from dockmark.operators.stations.columns import POSITION, STANDARD
-from dockmark.operators.stations.extra_fields import ExtraFields, widen
+from dockmark.operators.stations.extra_fields import widen
+from dockmark.operators.stations.quality import raw_readings
 from dockmark.sources import files
-from dockmark.sources.versioned import VersionedFolder, VersionedTable, empty_table
+from dockmark.sources.versioned import Commit, VersionedFolder, VersionedTable, empty_table
 
 REPORT_NAME = "reporte.md"
 
+# A task may write a file into this many partitions before gathering their rows is worth a shuffle.
+_FEW_PARTITIONS = 3
+
 # What a layer that was never written reads as.
 _LINEAGE = "extraction_date date, _ingest_ts timestamp, _source_file string, _batch_id string"
 _EMPTY_SILVER = f"id string, barrio string, estado string, slots_libres bigint, {_LINEAGE}"
@@ -31,8 +36,8 @@ _EMPTY_GOLD = "barrio string, disponibilidad_media double, station_days bigint"
 class StationLake:
     """Bronze (raw history), quarantine (rejected rows), silver (clean rows), gold (means) and the report.
 
-    ``before_commit`` is called with a layer's name when its new data is written but not yet
-    visible. It can audit the write and raise to stop the run.
+    The ``draft_`` methods write a layer's next state, which its ``publish`` then makes visible.
+    ``before_commit`` is called in between with the layer's name, and may raise to stop the run.
     """
 
     def __init__(self, spark: SparkSession, root: str, before_commit: Callable[[str], None] | None = None):
@@ -60,50 +65,57 @@ class StationLake:
         """
         if self.bronze.exists():
             return history.from_text(self.bronze.read())
-        if not files.find(self.spark, self.bronze.root, "[^_.]*"):
+        if not self._has_plain_history():
             return history.from_text(empty_table(self.spark, _text_schema(STANDARD)))
         root = files.escape_glob(self.bronze.root)
         names = self.spark.read.option("mergeSchema", True).parquet(root).columns
         return history.from_text(history.restore_nulls(self.spark.read.schema(_text_schema(names)).parquet(root)))
 
-    def upsert_bronze(
-        self, readings: DataFrame, fields: ExtraFields, days: Collection[date], keep_positions: bool = False
-    ) -> None:
-        """Merge ``readings``, whose snapshot days are ``days``, into the history.
+    def _has_plain_history(self) -> bool:
+        return bool(files.find(self.spark, self.bronze.root, "[^_.]*"))
+
+    def draft_bronze(self, batch: Batch, keep_positions: bool = False) -> Commit:
+        """The history with all readings of ``batch`` merged into it.
 
-        Only partitions that hold one of these days or receive a row are rewritten. The first
+        Only partitions that hold one of the batch's days or receive a row are rewritten. The first
         merge rewrites all of them, because an adopted history may repeat keys. A stream, which
         may get one file in several batches, needs ``keep_positions`` to settle later ties.
         """
-        touched: set[date | None] = set()
+        touched: set[date | None] = set(batch.ingest_days)
         if self.bronze.exists():
-            holding_days = self.bronze.read().where(F.col("extraction_date").isin(*map(str, days)))
-            partitions = holding_days.select(F.to_date("ingest_date")).union(readings.select("ingest_date"))
-            touched = {row[0] for row in partitions.distinct().collect()}
-            stored = history.from_text(self.bronze.read(touched))
+            holding_days = self.bronze.read().where(F.col("extraction_date").isin(*map(str, batch.days)))
+            touched |= {row[0] for row in holding_days.select(F.to_date("ingest_date")).distinct().collect()}
+            stored, is_adopted = history.from_text(self.bronze.read(touched)), False
         else:
-            stored = self.read_bronze()
-        merged = history.merge_history(stored, widen(readings, fields, stored.columns))
-        self.bronze.replace_partitions(history.to_text(merged if keep_positions else merged.drop(POSITION)), touched)
-
-    def write_quarantine(self, rejected: DataFrame, run_date: date) -> None:
-        """Store the rejected rows of ``run_date``, replacing those of an earlier run that day."""
-        self.quarantine.replace_partitions(rejected.withColumn("run_date", F.lit(run_date)))
-
-    def write_silver(self, clean: DataFrame) -> None:
-        """Replace the whole silver layer."""
-        self.silver.replace(clean.drop("ingest_date"))
-
-    def write_gold(self, means: DataFrame, run_date: date) -> None:
-        """Store the snapshot of ``run_date``; snapshots of other days stay."""
-        self.gold.replace_partitions(means.withColumn("run_date", F.lit(run_date)), also_clear=[run_date])
-
-    def write_report(self, lines: DataFrame) -> None:
-        """Replace the report by ``lines``, as one file."""
-        with self.report.replacing() as folder:
-            lines.repartition(1).sortWithinPartitions("section", "position").select("line").write.text(folder)
-            (part,) = files.find(self.spark, folder, "part-*")
-            files.move_all(self.spark, {f"{folder}/{part}": f"{folder}/{REPORT_NAME}"})
+            stored, is_adopted = self.read_bronze(), self._has_plain_history()
+        merged = history.merge_history(stored, widen(raw_readings(batch.checked), batch.fields, stored.columns))
+        if is_adopted or len(touched) > _FEW_PARTITIONS:
+            # The newest partition can hold most of the rows, so only the others are gathered.
+            lane = F.when(F.col("ingest_date") == max(batch.ingest_days, default=None), F.hash("id"))
+            merged = merged.withColumn("_lane", lane).hint("rebalance", "ingest_date", "_lane").drop("_lane")
+        kept = merged if keep_positions else merged.drop(POSITION)
+        return self.bronze.draft_partitions(history.to_text(kept), touched)
+
+    def draft_quarantine(self, rejected: DataFrame, run_date: date) -> Commit:
+        """The quarantine with these rejected rows for ``run_date``, in place of those of an earlier run that day."""
+        return self.quarantine.draft_partitions(rejected.withColumn("run_date", F.lit(run_date)))
+
+    def draft_silver(self, clean: DataFrame) -> Commit:
+        """A silver layer of only these readings."""
+        return self.silver.draft(self.silver.gathered(clean.drop("ingest_date")))
+
+    def draft_gold(self, means: DataFrame, run_date: date) -> Commit:
+        """Gold with this snapshot for ``run_date``; snapshots of other days stay."""
+        return self.gold.draft_partitions(means.withColumn("run_date", F.lit(run_date)), also_clear=[run_date])
+
+    def draft_report(self, lines: DataFrame) -> Commit:
+        """A report of ``lines``, as one file."""
+        draft = self.report.draft()
+        folder = self.report.path(draft)
+        lines.coalesce(1).sortWithinPartitions("section", "position").select("line").write.text(folder)
+        (part,) = files.find(self.spark, folder, "part-*")
+        files.move_all(self.spark, {f"{folder}/{part}": f"{folder}/{REPORT_NAME}"})
+        return draft
 
     def report_path(self) -> str:
         """Where the current report is."""

@@ -22,6 +22,10 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Spark gives a task at least 4 MB of files, while a sixteenth of that is plenty of text to parse.
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_A_TASK = _SMALLEST_SPLIT // 16
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``data_dir/name.parquet``. A declared schema saves the job that would infer it.
@@ -30,3 +34,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def file_bytes(table: DataFrame) -> int:
+    """The size of the files that ``table`` is read from, as Spark's listing found it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal a table with too few splits out over the idle cores, before work that is costly per row.
+
+    A table that fills the cores by itself is never shuffled.
+    """
+    size = file_bytes(table)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
+    splits = size // _SMALLEST_SPLIT + 1
+    return table.repartition(tasks) if tasks >= 2 * splits else table

@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -42,7 +41,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass
 class Commit:
-    """One published state of an output. ``folders`` are relative to its ``_versions`` folder."""
+    """One state of an output; a *draft* until it is published. ``folders`` are relative to ``_versions``."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
@@ -72,6 +71,12 @@ class VersionedOutput:
         """Whether anything was published."""
         return self.current().number > 0
 
+    def publish(self, draft: Commit) -> None:
+        """Make ``draft`` the current state. This fails if another was published since it was begun."""
+        if self._before_commit:
+            self._before_commit()
+        files.write_new_text(self.spark, f"{self._commits}/{draft.number:08d}.json", json.dumps(asdict(draft)))
+
     def superseded_folders(self) -> list[str]:
         """Data folders of earlier or failed writes that the current state doesn't use."""
         commit = self.current()
@@ -90,26 +95,18 @@ class VersionedOutput:
     def _next_version(previous: Commit) -> str:
         return f"{_version_prefix(previous.number + 1)}-{uuid.uuid4().hex[:8]}"
 
-    def _publish(self, commit: Commit) -> None:
-        if self._before_commit:
-            self._before_commit()
-        files.write_new_text(self.spark, f"{self._commits}/{commit.number:08d}.json", json.dumps(asdict(commit)))
-
 
 class VersionedFolder(VersionedOutput):
     """A set of files of any kind, such as a report or a whole site build."""
 
-    @contextmanager
-    def replacing(self) -> Iterator[str]:
-        """Yield a fresh folder to fill; it replaces the current one if the block ends without error."""
+    def draft(self) -> Commit:
+        """A new, empty state. Fill its :meth:`path` and then publish it."""
         previous = self.current()
-        version = self._next_version(previous)
-        yield f"{self._data}/{version}"
-        self._publish(Commit(previous.number + 1, [version]))
+        return Commit(previous.number + 1, [self._next_version(previous)])
 
-    def path(self) -> str:
-        """The folder that is current."""
-        return f"{self._data}/{self._published().folders[0]}"
+    def path(self, draft: Commit | None = None) -> str:
+        """The folder that is current, or that of ``draft``."""
+        return f"{self._data}/{(draft or self._published()).folders[0]}"
 
 
 class VersionedTable(VersionedOutput):
@@ -127,12 +124,12 @@ class VersionedTable(VersionedOutput):
         self.partition_by = partition_by
         self._format = file_format
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The current rows, or only those of the given partition values.
+    def read(self, partitions: Collection[Any] | None = None, draft: Commit | None = None) -> DataFrame:
+        """The rows of the current state or of ``draft``: all, or only those of the given partition values.
 
         The result keeps reading this state even after the table was written again.
         """
-        commit = self._published()
+        commit = draft or self._published()
         schema = StructType.fromJson(commit.schema)
         folders = commit.folders
         if partitions is not None:
@@ -152,13 +149,13 @@ class VersionedTable(VersionedOutput):
         newer = [files.partition_value(folder) for folder in folders if folder >= boundary]
         return older, newer
 
-    def replace(self, rows: DataFrame, **properties: Any) -> None:
-        """Make ``rows`` the whole table. ``properties`` are recorded with the commit."""
+    def draft(self, rows: DataFrame, **properties: Any) -> Commit:
+        """Write a state in which ``rows`` are the whole table. ``properties`` are recorded with it."""
         previous = self.current()
-        self._publish(Commit(previous.number + 1, self._write(rows, previous), rows.schema.jsonValue(), properties))
+        return Commit(previous.number + 1, self._write(rows, previous), rows.schema.jsonValue(), properties)
 
-    def replace_partitions(self, rows: DataFrame, also_clear: Collection[Any] = (), **properties: Any) -> None:
-        """Replace the partitions that occur in ``rows`` or in ``also_clear``, and keep the others.
+    def draft_partitions(self, rows: DataFrame, also_clear: Collection[Any] = (), **properties: Any) -> Commit:
+        """Write a state that replaces the partitions in ``rows`` or ``also_clear``, and keeps the others.
 
         Columns that only the stored rows have stay in the schema, and earlier properties stay set.
         """
@@ -168,14 +165,23 @@ class VersionedTable(VersionedOutput):
         kept = [folder for folder in previous.folders if files.partition_value(folder) not in replaced]
         stored = StructType.fromJson(previous.schema) if previous.schema else StructType()
         schema = StructType([*rows.schema, *(column for column in stored if column.name not in rows.columns)])
-        self._publish(Commit(previous.number + 1, kept + written, schema.jsonValue(), previous.properties | properties))
+        return Commit(previous.number + 1, kept + written, schema.jsonValue(), previous.properties | properties)
+
+    def replace(self, rows: DataFrame, **properties: Any) -> None:
+        """:meth:`draft` and publish."""
+        self.publish(self.draft(rows, **properties))
+
+    def replace_partitions(self, rows: DataFrame, also_clear: Collection[Any] = (), **properties: Any) -> None:
+        """:meth:`draft_partitions` and publish."""
+        self.publish(self.draft_partitions(rows, also_clear, **properties))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that each partition gets few files; an oversized one still gets many writers."""
+        return rows.hint("rebalance", self.partition_by)
 
     def _write(self, rows: DataFrame, previous: Commit) -> list[str]:
         version = self._next_version(previous)
         columns = [self.partition_by] if self.partition_by else []
-        if columns:
-            # Rebalancing gathers each partition into few files and splits the oversized ones.
-            rows = rows.hint("rebalance", *columns)
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         writer.partitionBy(*columns).save(f"{self._data}/{version}")
         return files.find(self.spark, self._data, f"{version}/{self.partition_by}=*") if columns else [version]

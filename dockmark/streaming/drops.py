@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockmark.concurrency import run_together
 from dockmark.operators.stations.availability import mean_by_district, slot_totals
+from dockmark.operators.stations.batch import Batch, open_batch
 from dockmark.operators.stations.extra_fields import widen
-from dockmark.operators.stations.ingest import parse_readings
-from dockmark.operators.stations.quality import latest_readings, rejected_readings, valid_readings
-from dockmark.plans.station_etl import Batch, open_batch
+from dockmark.operators.stations.ingest import DATE_IN_NAME, parse_readings
+from dockmark.operators.stations.quality import Rule, latest_readings, rejected_readings, valid_readings, validate
 from dockmark.sources.drops import with_line_positions
 from dockmark.sources.lake import StationLake
 from dockmark.streaming.triggers import start_batches
@@ -31,14 +31,14 @@ Sink = Callable[[StationLake, Batch], None]
 def update_bronze(lake: StationLake, batch: Batch) -> None:
     """Upsert every reading, valid or not, into the history."""
     if batch.rows_read:
-        lake.upsert_bronze(batch.readings, batch.fields, batch.days, keep_positions=True)
+        lake.bronze.publish(lake.draft_bronze(batch, keep_positions=True))
 
 
 def update_quarantine(lake: StationLake, batch: Batch) -> None:
     """Store the rejected readings under their batch's id, which a replay of the batch shares."""
     if batch.rows_rejected:
         stored_columns = lake.read_stream_quarantine().columns
-        rejected = widen(rejected_readings(batch.readings), batch.fields, stored_columns)
+        rejected = widen(rejected_readings(batch.checked), batch.fields, stored_columns)
         lake.stream_quarantine.replace_partitions(rejected)
 
 
@@ -46,8 +46,9 @@ def update_silver(lake: StationLake, batch: Batch) -> None:
     """Upsert the valid readings by station and day."""
     if batch.valid_days:
         stored = lake.read_silver(batch.valid_days)
-        arrived = widen(valid_readings(batch.readings), batch.fields, stored.columns).drop("ingest_date")
-        lake.silver.replace_partitions(latest_readings(stored.unionByName(arrived, allowMissingColumns=True)))
+        arrived = widen(valid_readings(batch.checked), batch.fields, stored.columns).drop("ingest_date")
+        merged = latest_readings(stored.unionByName(arrived, allowMissingColumns=True))
+        lake.silver.replace_partitions(lake.silver.gathered(merged))
 
 
 def update_silver_and_gold(lake: StationLake, batch: Batch) -> None:
@@ -79,16 +80,21 @@ def stream_drops(
     lake: StationLake,
     sinks: Sequence[Sink] = ALL_LAYERS,
     interval: str | None = None,
+    *,
+    date_pattern: str = DATE_IN_NAME,
+    more_rules: Sequence[Rule] = (),
 ) -> StreamingQuery:
     """Start merging a stream of drop lines into ``lake``. A line's ingest time is its arrival.
 
-    See :func:`start_batches` for ``progress_folder`` and ``interval``.
+    See :func:`start_batches` for ``progress_folder`` and ``interval``, and :func:`run_station_etl`
+    for ``date_pattern`` and ``more_rules``.
     """
     stream_id = f"stream_{zlib.crc32(progress_folder.rstrip('/').encode()):08x}"
 
     def process(arrived: DataFrame, number: int) -> None:
-        readings = parse_readings(with_line_positions(arrived), F.col("arrived_at"), f"{stream_id}_{number:08d}")
-        with open_batch(readings) as batch:
+        batch_id = f"{stream_id}_{number:08d}"
+        readings = parse_readings(with_line_positions(arrived), F.col("arrived_at"), batch_id, date_pattern)
+        with open_batch(validate(readings, more_rules)) as batch:
             run_together(lake.spark, *(partial(sink, lake, batch) for sink in sinks))
 
     return start_batches(lines, process, progress_folder, interval)

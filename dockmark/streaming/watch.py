@@ -11,36 +11,39 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockmark.concurrency import run_together
 from dockmark.functions import slugs
 from dockmark.operators.notes import rollups
-from dockmark.operators.notes.metadata import is_published
-from dockmark.operators.notes.records import RECORD_COLUMNS, parse_records
-from dockmark.operators.notes.rollups import Change
-from dockmark.operators.notes.scan import is_listed, is_note, scan_files
-from dockmark.operators.relational import broadcast_if_few, dedup_latest
+from dockmark.operators.notes.records import LinkStrategy, parse_records
+from dockmark.operators.notes.scan import IGNORED, is_note, scan_files
+from dockmark.operators.relational import broadcast_if_small, dedup_latest, row_bytes
 from dockmark.sources.bucketed import BucketedTable
 from dockmark.streaming.triggers import start_batches
-from dockmark.workspace import checkpoint, checkpoint_and_count
+from dockmark.workspace import save_and_measure
+
+_STATE_COLUMNS = ("file_path", "kind", "slug", "title", "is_draft", "source_chars", "last_seq", "is_deleted")
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """A stored table of counts by ``key``, and how a change is turned into differences and applied."""
+    """A stored table of counts by ``key``, the record columns that it ``needs``, and how it follows changes."""
 
     name: str
     key: str
-    differences: Callable[[Change], DataFrame]
+    needs: tuple[str, ...]
+    differences: Callable[[DataFrame], DataFrame]
     apply: Callable[[DataFrame, DataFrame], DataFrame]
 
 
-TAGS = Rollup("tags", "tag", rollups.tag_differences, rollups.add_counts)
-FOLDERS = Rollup("folders", "folder", rollups.folder_differences, rollups.add_folder_counts)
-BACKLINKS = Rollup("backlinks", "target", rollups.backlink_differences, rollups.add_counts)
+TAGS = Rollup("tags", "tag", ("tags",), rollups.tag_differences, rollups.add_counts)
+FOLDERS = Rollup("folders", "folder", (), rollups.folder_differences, rollups.add_folder_counts)
+BACKLINKS = Rollup(
+    "backlinks", "name", ("aliases", "link_names"), rollups.backlink_differences, rollups.add_backlink_counts
+)
 
 
 class ContentWatch:
@@ -50,16 +53,29 @@ class ContentWatch:
     commits, the next start rebuilds the rollups that are out of step from the stored state.
     """
 
-    def __init__(self, spark: SparkSession, root: str, kept: Sequence[Rollup] = (TAGS, FOLDERS, BACKLINKS)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        kept: Sequence[Rollup] = (TAGS, FOLDERS, BACKLINKS),
+        ignored: Sequence[str] = IGNORED,
+        link_strategy: LinkStrategy = "shortest",
+    ):
         self._spark = spark
+        self._ignored = ignored
+        self._link_strategy = link_strategy
         # Files that compete for a slug lie in the same bucket.
         self._state = BucketedTable(spark, f"{root}/files", "slug")
         self._rollups = {rollup: BucketedTable(spark, f"{root}/{rollup.name}", rollup.key) for rollup in kept}
 
-    def initialise(self, files: DataFrame, buckets: int | None = None) -> None:
-        """Store the state of ``files``, by default in one bucket per input split."""
-        records = _parse(files.withColumns({"last_seq": F.lit(None).cast("long"), "is_deleted": F.lit(False)}))
-        self._state.replace(records, buckets or max(files.rdd.getNumPartitions(), 1))
+    def initialise(self, files: DataFrame, buckets: int) -> None:
+        """Store the state of ``files``, with only the columns that the chosen rollups need.
+
+        A batch rewrites the buckets that it touches, so aim at one per hundred megabytes of notes.
+        """
+        needed = dict.fromkeys(column for rollup in self._rollups for column in rollup.needs)
+        untouched = files.withColumns({"last_seq": F.lit(None).cast("long"), "is_deleted": F.lit(False)})
+        self._state.replace(self._parse(untouched).select(*_STATE_COLUMNS, *needed), buckets)
 
     def is_initialised(self) -> bool:
         """Whether there is a stored state."""
@@ -73,41 +89,46 @@ class ContentWatch:
     def apply_changes(self, events: DataFrame) -> None:
         """Merge one batch of events into the state and refresh the rollup rows that it touches."""
         self._rebuild_stale_rollups()
-        path = F.col("file_path")
-        listed = events.where(is_listed(path)).select(
-            path,
-            slugs.slug_of(path).alias("slug"),
+        versions = events.select(
+            "file_path",
             F.col("change_seq").alias("last_seq"),
             (F.col("change_type") == "delete").alias("is_deleted"),
             "body",
         )
-        latest, event_count = checkpoint_and_count(dedup_latest(listed, ["file_path"], ["last_seq"]))
-        touched = broadcast_if_few(latest.select("slug"), event_count)
-        buckets = self._state.buckets_of(latest)
-        stored = self._state.read(buckets)
-        versions, news = checkpoint_and_count(_versions(stored.join(touched, "slug", "left_semi"), latest), F.col("is_new"))
-        if not news:
+        arrived, measured = save_and_measure(
+            self._parse(_latest(versions)).select(self._state.read(buckets=[]).columns),
+            buckets=self._state.touched_buckets(),
+            size=F.sum(row_bytes("slug")),
+        )
+        if not measured["buckets"]:
             return
-        before, after = (versions.where(flag).select(*stored.columns) for flag in (~F.col("is_new"), F.col("is_current")))
-        change = Change(_live(before), _live(after), _live(self._state.read().join(touched, "slug", "left_anti")))
+        touched = broadcast_if_small(arrived.select("slug"), measured["size"])
+        stored = self._state.read(measured["buckets"])
+        before, others = (stored.join(touched, "slug", how) for how in ("left_semi", "left_anti"))
+        after = _latest(before.unionByName(arrived))
+        changes = _signed(before, -1).unionByName(_signed(after, 1))
         next_commit = self._state.versions.current().number + 1
         run_together(
             self._spark,
-            lambda: self._state.replace_buckets(after.unionByName(stored.join(touched, "slug", "left_anti")), buckets),
-            *(partial(self._refresh, rollup, change, next_commit) for rollup in self._rollups),
+            lambda: self._state.replace_buckets(after.unionByName(others), measured["buckets"]),
+            *(partial(self._refresh, rollup, changes, next_commit) for rollup in self._rollups),
         )
 
-    def _refresh(self, rollup: Rollup, change: Change, state_commit: int) -> None:
+    def _parse(self, files: DataFrame) -> DataFrame:
+        parsed = parse_records(scan_files(files, self._ignored), self._link_strategy)
+        return parsed.withColumn("source_chars", F.length("source"))
+
+    def _refresh(self, rollup: Rollup, changes: DataFrame, state_commit: int) -> None:
         table = self._rollups[rollup]
-        differences = checkpoint(rollup.differences(change))
-        buckets = table.buckets_of(differences)
-        table.replace_buckets(rollup.apply(table.read(buckets), differences), buckets, state_commit=state_commit)
+        differences, measured = save_and_measure(rollup.differences(changes), buckets=table.touched_buckets())
+        rows = rollup.apply(table.read(measured["buckets"]), differences)
+        table.replace_buckets(rows, measured["buckets"], state_commit=state_commit)
 
     def _rebuild_stale_rollups(self) -> None:
         state_commit = self._state.versions.current().number
         for rollup, table in self._rollups.items():
             if table.versions.current().properties.get("state_commit") != state_commit:
-                everything = rollup.differences(Change.from_nothing(_live(self._state.read())))
+                everything = rollup.differences(_signed(self._state.read(), 1))
                 rows = rollup.apply(everything.limit(0), everything)
                 table.replace(rows, self._state.bucket_count(), state_commit=state_commit)
 
@@ -126,25 +147,16 @@ class ContentWatch:
 
     def backlinks(self) -> DataFrame:
         """For each published slug, how many pages link to it."""
-        pages = _live(self._state.read()).where(is_published()).select("slug").distinct()
-        counts = self._rollups[BACKLINKS].read()
-        counted = pages.join(counts, slugs.simple_slug(F.col("slug")) == F.col("target"), "left")
-        return counted.select("slug", F.zeroifnull("backlink_count").alias("backlink_count"))
+        return rollups.backlink_counts(self._rollups[BACKLINKS].read())
 
 
-def _parse(files: DataFrame) -> DataFrame:
-    records = parse_records(scan_files(files))
-    return records.select(*RECORD_COLUMNS, F.length("source").alias("source_chars"), "last_seq", "is_deleted")
+def _latest(versions: DataFrame) -> DataFrame:
+    return dedup_latest(versions, ["file_path"], ["last_seq"])
 
 
 def _live(state: DataFrame) -> DataFrame:
     return state.where(~F.col("is_deleted"))
 
 
-def _versions(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The ``stored`` rows and the parsed events that overtake them, flagged ``is_new`` and ``is_current``."""
-    known = stored.select("file_path", F.col("last_seq").alias("known_seq"))
-    is_newer = F.col("known_seq").isNull() | (F.col("last_seq") > F.col("known_seq"))
-    new = _parse(events.join(known, "file_path", "left").where(is_newer))
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    return both.withColumn("is_current", F.col("is_new") == F.max("is_new").over(Window.partitionBy("file_path")))
+def _signed(state: DataFrame, sign: int) -> DataFrame:
+    return _live(state).withColumn("sign", F.lit(sign))

@@ -6,10 +6,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dockmark.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,26 +43,41 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder on shared storage, and remove it again when the block ends."""
+    folder = new_work_folder(spark, label)
+    file_system, make_path = files.open_file_system(spark, folder)
+    file_system.mkdirs(make_path(folder))
+    try:
+        yield folder
+    finally:
+        file_system.delete(make_path(folder), True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a copy on shared storage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and, in the same job, count those that meet ``condition``.
+def save_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, for wide results of which each reader needs a few columns."""
+    folder = folder or new_work_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(folder))
 
-    Loops use the count to learn whether work is left. A retried task may be counted
-    twice, so only the difference between zero and more is reliable.
-    """
+
+def save_and_measure(
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Save ``rows`` and, in the same job, compute aggregates over them whose results are small."""
     seen = Observation()
-    counted = F.count_if(F.lit(True) if condition is None else condition).alias("rows")
-    saved = checkpoint(rows.observe(seen, counted))
-    return saved, seen.get["rows"]
+    saved = save(rows.observe(seen, *(measure.alias(name) for name, measure in measures.items())))
+    return saved, seen.get
 
 
-def save_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, for wide results of which each reader needs a few columns."""
-    folder = new_work_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def checkpoint_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count those that meet ``condition``, which tells a loop whether work is left."""
+    saved, measured = save_and_measure(rows, count=F.count_if(F.lit(True) if condition is None else condition))
+    return saved, measured["count"]

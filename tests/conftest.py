@@ -13,7 +13,9 @@ from tests.odd_tables import write_odd_tables
 def spark():
     # A zone with a half-hour offset and daylight saving shows up anything that assumes a UTC session.
     settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.driver.memory": "4g"}
-    session = build_session(4, settings)
+    # On tables this small the JVM's optimising compiler costs more time than it saves.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    session = build_session(4, settings | {"spark.driver.extraJavaOptions": quick_start})
     session.sparkContext.setLogLevel("OFF")
     return session
 

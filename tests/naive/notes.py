@@ -282,6 +282,16 @@ def transclusions(tables: Tables):
                 yield note.path, at, slug, scope, text
 
 
+def broken_anchors(tables: Tables):
+    vault = Vault(tables.vault_files)
+    for note in vault.published:
+        for at, link in enumerate(note.links, 1):
+            if link.anchor and link.kind != "external":
+                slug, scope, _, text = vault.fragment(note.slug, link)
+                if slug in vault.embeddable and text is None:
+                    yield note.path, at, slug, scope, link.anchor
+
+
 def transclusion_reach(tables: Tables):
     notes = Vault(tables.vault_files).embeddable
     embeds = [row for row in transclusions(tables) if row[3] == "page" and row[4] is not None]

@@ -213,6 +213,10 @@ def search_by_tag(tables: Tables):
             yield from ((request["search_id"], *hit) for hit in hits)
 
 
+def search_stored_index(tables: Tables):
+    return [*search_pages(tables), *search_by_tag(tables)]
+
+
 def search_snippets(tables: Tables):
     def mark(word):
         term = max((term for term in terms if term in word.lower()), key=len, default=None)

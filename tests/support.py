@@ -31,6 +31,11 @@ def tuples(frame: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in records(frame)]
 
 
+def executed_plan(frame: DataFrame) -> str:
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def line(station: str | None, slots: object, **fields: object) -> str:
     """A drop line that is valid unless the arguments say otherwise."""
     return json.dumps({"id": station, "barrio": "Centro", "estado": "libre", "slots_libres": slots} | fields)

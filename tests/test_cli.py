@@ -30,7 +30,7 @@ def test_station_commands(command, tmp_path):
 
 def test_site_commands(command, tmp_path):
     content = write_files(tmp_path / "content", {"Brakes.md": "Check the cables. #repair", "Tyres.md": "Brake gently."})
-    command("build-site", content, tmp_path / "site")
+    command("build-site", content, tmp_path / "site", "--search-index")
     assert command("search-site", tmp_path / "site", "brak", "#rep").splitlines() == [
         "brak\t1\tBrakes\ttitle",
         "brak\t2\tTyres\tcontent",

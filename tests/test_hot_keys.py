@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockmark.operators import graphs, relational
 from dockmark.operators.site import graph
 from dockmark.queries import readings, site
-from tests.support import assert_same_rows, group, tuples
+from tests.support import assert_same_rows, executed_plan, group, tuples
 
 
 @pytest.fixture
@@ -21,11 +21,6 @@ def skewed(spark):
     return spark.range(40_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
-def executed_plan(frame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def test_a_hot_key_is_split_even_if_the_other_side_was_just_grouped(skewed, set_options):
     set_options(
         {
@@ -50,7 +45,7 @@ def test_numbering_in_slices_equals_a_window(skewed, set_options):
 
 
 def test_only_measured_small_sides_are_broadcast(skewed):
-    assert relational.broadcast_if_few(skewed, relational.BROADCAST_ROW_LIMIT + 1) is skewed
+    assert relational.broadcast_if_small(skewed, relational.BROADCAST_BYTE_LIMIT + 1) is skewed
 
 
 def test_the_main_figure_filters_at_the_scan_and_deduplicates_before_the_shuffle(spark, sample_dir, set_options):
@@ -91,3 +86,11 @@ def test_shortest_paths_around_a_long_cycle(spark):
     edges = spark.createDataFrame([(str(at), str((at + 1) % size)) for at in range(size)], "src string, dst string")
     expected = [(str(at), str((at + hops) % size), hops) for at in range(size) for hops in range(1, size + 1)]
     assert_same_rows(tuples(graphs.shortest_paths(edges)), expected)
+
+
+def test_shortest_paths_through_a_hub_are_not_found_many_times_over(spark):
+    spokes = 1000
+    outward = spark.range(spokes).selectExpr("'hub' AS src", "string(id) AS dst")
+    # Doubling would join a billion rows here.
+    paths = graphs.shortest_paths(outward.union(outward.select("dst", "src")))
+    assert_same_rows(tuples(paths.groupBy("hops").count()), [(1, 2 * spokes), (2, spokes**2 + 1)])

@@ -9,6 +9,7 @@ from xml.etree import ElementTree
 
 import pytest
 
+from dockmark.operators.notes.records import content_index, parse_records
 from dockmark.operators.notes.scan import scan_files
 from dockmark.plans.site_build import SiteSettings, build_site, read_site_table
 from dockmark.sources import feeds
@@ -52,6 +53,25 @@ def test_a_real_folder_scans_like_its_table(spark, odd_dir, tmp_path):
     assert_same_rows(tuples(scanned), naive.vault_scan(tables))
 
 
+def test_ignore_patterns_are_globs_from_the_top_of_the_folder(spark):
+    kept = ["private/a.md", "a/old1/b.md", "old/b.md", "a/b.tmp.md", "a+b/c.md"]
+    left_out = ["old1/a.md", "old2/deep/a.png", "x.tmp", "a/b/x.tmp", "wip/a.md", "a/wip/b/c.md", "a+b/one (1).md"]
+    files = spark.createDataFrame([(path, "") for path in kept + left_out], "file_path string, body string")
+    listed = scan_files(files, ["old?", "**/*.tmp", "**/wip/", "a+b/one (1).md"])
+    assert {row["file_path"] for row in listed.collect()} == set(kept)
+    assert scan_files(files, []).count() == len(kept + left_out)
+
+
+@pytest.mark.parametrize(
+    ("strategy", "targets"),
+    [("shortest", ["e", "f/", "x/d"]), ("absolute", ["d", "e", "f/"]), ("relative", ["a/b/d", "a/b/f/", "a/e"])],
+)
+def test_links_follow_the_chosen_strategy(spark, strategy, targets):
+    files = spark.createDataFrame([("a/b/c.md", "[[d]] [[../e]] [](f/)"), ("x/d.md", "")], ["file_path", "body"])
+    index = content_index(parse_records(scan_files(files), strategy))
+    assert tuples(index.where("slug = 'a/b/c'").select("links")) == [(targets,)]
+
+
 def test_the_content_index_is_json_with_resolved_links(built):
     lines = [line for part in built.glob("content_index/part-*") for line in part.read_text("utf-8").splitlines()]
     index = {entry["slug"]: entry for entry in map(json.loads, lines)}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dockmark.functions.times import instant
 from dockmark.operators.stations.extra_fields import discover_fields, extra_values, widen
 from dockmark.operators.stations.ingest import parse_readings
-from dockmark.operators.stations.quality import clean_readings
+from dockmark.operators.stations.quality import NUMBER, Rule, check_range, clean_readings, validate
 from dockmark.plans.station_etl import run_station_etl
 from dockmark.sources.archive import restore_drop_folder
 from dockmark.sources.drops import read_drop_lines
@@ -106,6 +106,18 @@ def test_without_rows_nothing_is_written(run, tmp_path, drops):
     assert not list(tmp_path.iterdir())
 
 
+def test_another_feed_brings_its_own_file_names_and_rules(run):
+    rules = [
+        check_range("slots_excesivos", "slots_libres", F.col(NUMBER), float("-inf"), 50),
+        Rule("id_vacio", "id", F.col("id") != ""),
+    ]
+    drops = {"norte-20250227.json": [line("1", 4), line("2", 51), line(None, -1), line("", 2)]}
+    lake = run(drops, date_pattern=r"-(\d{8})", more_rules=rules).lake
+    assert stored(lake.read_silver(), "id", "extraction_date") == [("1", date(2025, 2, 27))]
+    reasons = stored(lake.read_quarantine(), "_quarantine_reason")
+    assert reasons == [("id_vacio",), ("slots_excesivos",), ("slots_negativo;id_vacio",)]
+
+
 def test_a_missing_drop_folder_has_no_lines(spark, tmp_path):
     assert read_drop_lines(spark, str(tmp_path / "missing")).count() == 0
 
@@ -170,7 +182,7 @@ def test_the_last_line_wins_when_a_drop_is_read_by_many_tasks(spark, tmp_path, s
     folder = write_drops(tmp_path / "odd [name] 100%", {FIRST: [line(str(at % 3), at) for at in range(900)]})
     lines = read_drop_lines(spark, folder)
     assert lines.rdd.getNumPartitions() > 10
-    clean = clean_readings(parse_readings(lines, instant(CLOCK), "batch"))
+    clean = clean_readings(validate(parse_readings(lines, instant(CLOCK), "batch")))
     assert stored(clean, "id", "slots_libres") == [("0", 897), ("1", 898), ("2", 899)]
 
 

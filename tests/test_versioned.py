@@ -58,15 +58,20 @@ def test_a_folder_is_published_only_when_it_is_complete(spark, tmp_path):
     output = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         output.path()
-    with output.replacing() as first:
-        write_files(Path(first), {"a": "1"})
-    with pytest.raises(InterruptedError), output.replacing() as unfinished:
-        write_files(Path(unfinished), {"a": "2"})
-        raise InterruptedError
+
+    def filled(name, text):
+        draft = output.draft()
+        write_files(Path(output.path(draft)), {name: text})
+        return draft
+
+    output.publish(filled("a", "1"))
+    first, unfinished = output.path(), filled("a", "2")
     assert (output.path(), output.superseded_folders()) == (first, [])
-    with output.replacing() as last:
-        write_files(Path(last), {"b": "3"})
-    assert (output.path(), output.superseded_folders()) == (last, [first, unfinished])
+    last = filled("b", "3")
+    output.publish(last)
+    assert (output.path(), output.superseded_folders()) == (output.path(last), [first, output.path(unfinished)])
+    with pytest.raises(FileExistsError):
+        output.publish(unfinished)
 
 
 def test_a_commit_never_overwrites_another(spark, tmp_path):

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from dockmark.workspace import shared_folder
+from dockmark.workspace import scratch_folder, shared_folder
 
 
 class StubContext:
@@ -39,3 +39,12 @@ def test_a_single_machine_gets_one_temporary_folder():
     spark = session("local[2]", {})
     assert Path(shared_folder(spark)).is_dir()
     assert shared_folder(spark) == shared_folder(spark)
+
+
+def test_a_scratch_folder_is_removed_even_after_a_failure_and_nothing_else_is(spark):
+    with pytest.raises(InterruptedError), scratch_folder(spark, "test") as folder:
+        scratch = Path(folder.removeprefix("file:"))
+        (scratch / "inside").touch()
+        (scratch.parent / "beside").touch()
+        raise InterruptedError
+    assert not scratch.exists() and (scratch.parent / "beside").exists()
