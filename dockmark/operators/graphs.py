@@ -99,8 +99,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     mappings = []
     for level in count():
-        ranked = edges.select("src", "dst", *(F.xxhash64(end, F.lit(level)).alias(f"{end}_rank") for end in ("src", "dst")))
-        stars = checkpoint(ranked.mapInArrow(_local_stars, "node string, centre string"))
+        ranks = (F.xxhash64(end, F.lit(level)).alias(f"{end}_rank") for end in ("src", "dst"))
+        stars = checkpoint(edges.select("src", "dst", *ranks).mapInArrow(_local_stars, "node string, centre string"))
         choice = F.min(F.struct(F.xxhash64("centre", F.lit(level)), "centre"))["centre"]
         choices = stars.groupBy("node").agg(
             choice.alias("component"), (F.min("centre") != F.max("centre")).alias("joins_stars")

@@ -186,9 +186,9 @@ def _placements(listed: DataFrame, pieces: DataFrame) -> DataFrame:
     notes = listed.where(is_published()).select("file_path", "slug", _page_id().alias("fragment"))
     levels = [notes.withColumns({"place": F.array().cast("array<int>"), "trail": F.array("fragment")})]
     while True:
-        opened = join_with_hot_keys(levels[-1], slots, ["fragment"]).where(~F.array_contains("trail", F.col("pulls_in")))
+        opened = join_with_hot_keys(levels[-1], slots, ["fragment"])
         deeper, count = checkpoint_and_count(
-            opened.select(
+            opened.where(~F.array_contains("trail", F.col("pulls_in"))).select(
                 "file_path",
                 "slug",
                 F.col("pulls_in").alias("fragment"),

@@ -65,10 +65,11 @@ def site_manifest(pages: DataFrame, assets: DataFrame, redirects: DataFrame) ->
         F.when(is_folder_page, claim("folder", slug, False, source)),
         F.when(is_tag_page, claim("tag", slug, False, source)),
     )
+    once = pages.sparkSession.range(1, numPartitions=1)
     claims = (
         pages.select(F.explode(F.concat(F.array_compact(own), F.transform(slugs.folders_above(slug), folder_claim))))
         .union(under_tags(pages).select(claim("tag", slugs.tag_slug(F.col("tag")), True)))
-        .union(pages.sparkSession.range(1, numPartitions=1).select(claim("tag", slugs.tag_slug(F.lit(slugs.INDEX)), True)))
+        .union(once.select(claim("tag", slugs.tag_slug(F.lit(slugs.INDEX)), True)))
         .union(redirects.select(claim("redirect", F.col("alias_slug"), True, source)))
         .union(assets.withColumn("modified_at", F.lit(None)).select(claim("asset", slug, True, source)))
     )

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from dockmark.functions.excerpts import densest_window, highlighted
 from dockmark.functions.text import trim, words
-from dockmark.operators.relational import broadcast_if_small, computed_once, join_with_hot_keys, row_bytes, top_per_group
+from dockmark.operators.relational import (
+    broadcast_if_small,
+    computed_once,
+    join_with_hot_keys,
+    row_bytes,
+    top_per_group,
+)
 from dockmark.workspace import save_and_measure
 
 # A term meets the tokens that share its longest prefix of one of these lengths. That takes a few
@@ -78,9 +84,8 @@ def search(postings: DataFrame, pages: DataFrame, requests: DataFrame, hits_per_
         most_terms=F.zeroifnull(F.max(term_count)),
         with_tag=F.count("query.tag"),
     )
-    terms = queries.select(
-        "query_id", "query.tag", "query.in_tags", term_count.alias("terms"), F.posexplode("query.terms").alias("at", "term")
-    )
+    each_term = F.posexplode("query.terms").alias("at", "term")
+    terms = queries.select("query_id", "query.tag", "query.in_tags", term_count.alias("terms"), each_term)
     if measured["all_terms"] <= _FEW_TERMS:
         wanted = (F.col("token").startswith(row["term"]) for row in terms.collect())
         postings = postings.where(reduce(operator.or_, wanted, F.lit(False)))
@@ -144,4 +149,5 @@ def search_snippets(hits: DataFrame, pages: DataFrame, requests: DataFrame, wind
     first_word = F.greatest(densest_window(page_words, terms, window) - window, F.lit(0))
     split = computed_once(texts.withColumn("terms", tokens(F.col("search_text"))), "words", words(F.col("page_text")))
     snippet = highlighted(page_words, terms, F.col("first_word"), 2 * window)
-    return split.withColumn("first_word", first_word).select("search_id", "slug", "first_word", snippet.alias("snippet"))
+    placed = split.withColumn("first_word", first_word)
+    return placed.select("search_id", "slug", "first_word", snippet.alias("snippet"))

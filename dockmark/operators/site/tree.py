@@ -88,13 +88,14 @@ def folder_listing(pages: DataFrame, clock: datetime) -> DataFrame:
     A subfolder without a page shows its name and its latest child's date, or ``clock`` if it has none.
     """
     has_page = F.col("file_path").isNotNull()
+    date = F.when(has_page, F.col("modified_at")).otherwise(F.coalesce("latest_child", instant(clock)))
     listed = tree_nodes(pages).where(~F.col("parent").isin(ROOT, f"{slugs.TAG_FOLDER}/{slugs.INDEX}"))
     children = listed.select(
         F.col("parent").alias("folder"),
         F.col("node").alias("child"),
         "is_folder",
         F.coalesce("title", "name").alias("title"),
-        F.when(has_page, F.col("modified_at")).otherwise(F.coalesce("latest_child", instant(clock))).alias("modified_at"),
+        date.alias("modified_at"),
     )
     numbered = number_within_groups(children, "folder", [F.desc("is_folder"), *newest_first(), F.asc("child")])
     return numbered.select(
