@@ -7,7 +7,6 @@ Either way a large drop is read by many tasks.
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 from itertools import batched
 
@@ -26,6 +25,8 @@ ship_by_value(__name__)
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _LINE_SCHEMA = "source_file string, arrived_at timestamp, line_text string, _position array<bigint>"
+_SPLIT_SCHEMA = "name string, path string, part bigint, start bigint, arrived_at timestamp"
+_BYTES_PER_SPLIT = 128 * 2**20
 _LINES_PER_BATCH = 10_000
 
 
@@ -85,21 +86,29 @@ def _drop_lines(scan: DataFrame, folder: str) -> DataFrame:
 
 
 def _read_hidden_drops(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """Read the drops that Spark's file sources skip because of their first character."""
+    """Read the drops that Spark's file sources skip because of their first character, also in splits."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = open_folder(folder)
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
             for part, info in enumerate(storage.parts_of(name)):
-                with io.TextIOWrapper(storage.open(info.path), "utf-8", errors="replace", newline="\n") as text:
-                    for chunk in batched(enumerate(text), _LINES_PER_BATCH):
-                        yield pa.record_batch(
-                            {
-                                "source_file": [name] * len(chunk),
-                                "arrived_at": [info.mtime] * len(chunk),
-                                "line_text": [line.removesuffix("\n") for _, line in chunk],
-                                POSITION: [[part, 0, number] for number, _ in chunk],
-                            }
-                        )
-
-    return spark.createDataFrame([(name,) for name in names], "name string").mapInArrow(read, _LINE_SCHEMA)
+                for start in range(0, info.size, _BYTES_PER_SPLIT):
+                    split = {"name": name, "path": info.path, "part": part, "start": start, "arrived_at": info.mtime}
+                    yield pa.RecordBatch.from_pylist([split])
+
+    def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = open_folder(folder)
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            lines = storage.read_lines(split["path"], split["start"], split["start"] + _BYTES_PER_SPLIT)
+            for chunk in batched(enumerate(lines), _LINES_PER_BATCH):
+                yield pa.record_batch(
+                    {
+                        "source_file": [split["name"]] * len(chunk),
+                        "arrived_at": [split["arrived_at"]] * len(chunk),
+                        "line_text": [line for _, line in chunk],
+                        POSITION: [[split["part"], split["start"], number] for number, _ in chunk],
+                    }
+                )
+
+    splits = spark.createDataFrame([(name,) for name in names], "name string").mapInArrow(list_splits, _SPLIT_SCHEMA)
+    return splits.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read_splits, _LINE_SCHEMA)

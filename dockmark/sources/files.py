@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 def open_file_system(spark: SparkSession, path: str) -> tuple[Any, Callable[[str], Any]]:
     """The Hadoop file system that holds ``path``, and the constructor of its paths."""
-    make_path = spark._jvm.org.apache.hadoop.fs.Path
+    make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
     return make_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), make_path
 
 

@@ -6,6 +6,8 @@ files matter, tasks reach the same storage through Arrow's file systems.
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -16,6 +18,8 @@ from dockmark.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+_BUFFER_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -35,13 +39,17 @@ class Folder:
         parts = (child for child in self.children(path) if child.base_name.startswith("part-"))
         return sorted(parts, key=lambda part: (len(part.path), part.path))
 
-    def open(self, path: str) -> pa.NativeFile:
-        """The bytes of a file, as a stream."""
-        return self.storage.open_input_stream(path, compression=None)
+    def read_lines(self, path: str, start: int, end: int) -> Iterator[str]:
+        """The lines of a UTF-8 file that begin at byte ``start`` or later and before byte ``end``."""
+        with io.BufferedReader(self.storage.open_input_file(path), _BUFFER_BYTES) as stream:
+            position = stream.seek(start - 1) + len(stream.readline()) if start else 0
+            while position < end and (line := stream.readline()):
+                position += len(line)
+                yield line.removesuffix(b"\n").decode(errors="replace")
 
     def read_text(self, path: str) -> str:
         """A whole UTF-8 file; bytes that aren't UTF-8 become U+FFFD."""
-        with self.open(path) as stream:
+        with self.storage.open_input_stream(path, compression=None) as stream:
             return stream.readall().decode(errors="replace")
 
 

@@ -39,7 +39,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).where(F.lit(False)).select(*columns)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Commit:
     """One state of an output; a *draft* until it is published. ``folders`` are relative to ``_versions``."""
 
@@ -59,13 +59,20 @@ class VersionedOutput:
         self._data = f"{self.root}/_versions"
         self._commits = f"{self.root}/_commits"
         self._before_commit = before_commit
+        self._last_seen = Commit()
 
     def current(self) -> Commit:
         """The newest commit; its number is 0 if nothing was published yet."""
-        names = files.find(self.spark, self._commits, "*.json")
-        if not names:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, f"{self._commits}/{names[-1]}")))
+        # The listing grows with every batch of a stream, so later calls only probe for the next numbers.
+        newest = self._last_seen.number
+        if not newest:
+            names = files.find(self.spark, self._commits, "[0-9]*.json")
+            newest = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while files.exists(self.spark, self._commit_path(newest + 1)):
+            newest += 1
+        if newest > self._last_seen.number:
+            self._last_seen = Commit(**json.loads(files.read_text(self.spark, self._commit_path(newest))))
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether anything was published."""
@@ -75,7 +82,7 @@ class VersionedOutput:
         """Make ``draft`` the current state. This fails if another was published since it was begun."""
         if self._before_commit:
             self._before_commit()
-        files.write_new_text(self.spark, f"{self._commits}/{draft.number:08d}.json", json.dumps(asdict(draft)))
+        files.write_new_text(self.spark, self._commit_path(draft.number), json.dumps(asdict(draft)))
 
     def superseded_folders(self) -> list[str]:
         """Data folders of earlier or failed writes that the current state doesn't use."""
@@ -85,6 +92,9 @@ class VersionedOutput:
         written = files.find(self.spark, self._data, "__version=*")
         return [f"{self._data}/{name}" for name in written if name not in live and name < upcoming]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self._commits}/{number:08d}.json"
+
     def _published(self) -> Commit:
         commit = self.current()
         if not commit.number:

@@ -186,6 +186,14 @@ def test_the_last_line_wins_when_a_drop_is_read_by_many_tasks(spark, tmp_path, s
     assert stored(clean, "id", "slots_libres") == [("0", 897), ("1", 898), ("2", 899)]
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_a_drop_with_a_hidden_name_is_read_whole_in_splits(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr("dockmark.sources.drops._BYTES_PER_SPLIT", split_bytes)
+    texts = ["", "añ🚲", "", "", "x" * 30, "123456", "last"]
+    lines = read_drop_lines(spark, write_drops(tmp_path, {"_retries.json": texts, "_empty.json": []}))
+    assert tuples(lines.orderBy("_position").select("line_text")) == [(text,) for text in texts]
+
+
 def test_a_huge_archived_drop_is_restored_by_many_tasks_in_order(spark):
     names = F.when(F.col("id") == 0, "../escape.json").when(F.col("id") == 1, SECOND).otherwise(FIRST)
     archive = spark.range(2000).select(F.col("id").alias("line_id"), names.alias("source_file"))

@@ -54,6 +54,16 @@ def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, tmp_path, r
     assert (tuples(before), tuples(table.read())) == ([("a", 1)], [("a", 2)])
 
 
+def test_a_reader_follows_the_commits_of_another_writer(spark, tmp_path):
+    writer, reader = VersionedFolder(spark, str(tmp_path)), VersionedFolder(spark, str(tmp_path))
+    for commits in (0, 1, 3):
+        for _ in range(commits):
+            writer.publish(writer.draft())
+        assert reader.current() == writer.current()
+    (tmp_path / "_commits" / "00000001.json").unlink()
+    assert VersionedFolder(spark, str(tmp_path)).current().number == 4
+
+
 def test_a_folder_is_published_only_when_it_is_complete(spark, tmp_path):
     output = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
