@@ -10,6 +10,7 @@ import datetime
 import re
 import tomllib
 from functools import reduce
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -35,6 +36,11 @@ _YAML_CONSTANTS = {
 _YAML_INTEGER = re.compile(r"[-+]?[0-9]+")
 _YAML_FLOAT = re.compile(r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?")
 
+_YAML_LOADER = getattr(yaml, "CBaseLoader", yaml.BaseLoader)
+
+# The C loader has no limit of its own, and far deeper nesting would crash the whole process.
+_YAML_DEPTH_LIMIT = 1000
+
 
 def header_fields(source: Column) -> Column:
     """The non-null top-level fields of a note's header; empty without one, null if it is unreadable."""
@@ -81,7 +87,7 @@ def _parse_header(header: str | None) -> list[tuple[str, dict[str, Any]]] | None
         if header.startswith("+++"):
             fields = tomllib.loads(text)
         else:
-            document = yaml.compose(text, getattr(yaml, "CBaseLoader", yaml.BaseLoader))
+            document = _yaml_document(text)
             fields = {} if document is None else _yaml_value(document, depth=2)
         if not isinstance(fields, dict):
             return None
@@ -90,6 +96,16 @@ def _parse_header(header: str | None) -> list[tuple[str, dict[str, Any]]] | None
         return None
 
 
+def _yaml_document(text: str) -> yaml.Node | None:
+    def step(event: yaml.Event) -> int:
+        return isinstance(event, yaml.CollectionStartEvent) - isinstance(event, yaml.CollectionEndEvent)
+
+    depths = accumulate(map(step, yaml.parse(text, _YAML_LOADER)))
+    if len(text) > _YAML_DEPTH_LIMIT and any(depth > _YAML_DEPTH_LIMIT for depth in depths):
+        raise ValueError("a YAML header is nested too deeply")
+    return yaml.compose(text, _YAML_LOADER)
+
+
 def _yaml_value(node: yaml.Node, depth: int) -> Any:
     """A node as a Python value. Collections below ``depth`` are never read, so they stay empty."""
     if isinstance(node, yaml.SequenceNode):

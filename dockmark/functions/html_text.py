@@ -38,6 +38,9 @@ _UP_TO_TARGET = "|".join(
 
 _NAMED_REFERENCE = re.compile(r"&([A-Za-z0-9]+[;=]?)")
 
+# Python refuses to read a huge number, and eight digits are already beyond every character.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 def visible_text(document: Column) -> Column:
     """The escaped plain text of a document; comments, scripts, styles and tags each count as a space."""
@@ -66,16 +69,20 @@ def _decoded(text: Column, in_attribute: bool) -> Column:
     """Decode character references. Spark has no function for it, so this uses Python's table."""
 
     def decode_all(texts: pa.Array) -> pa.Array:
-        decode = _decode_attribute if in_attribute else html.unescape
+        decode = _decode_attribute if in_attribute else _decode_text
         return pa.array([decode(text or "") for text in texts.to_pylist()], pa.string())
 
     return F.arrow_udf(decode_all, "string")(text)
 
 
+def _decode_text(text: str) -> str:
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _decode_attribute(value: str) -> str:
     """In an attribute only whole names are references, so the query ``?a=1&copy=2`` stays."""
 
     def shield(found: re.Match) -> str:
         return found[0] if found[1] in html.entities.html5 else f"&amp;{found[1]}"
 
-    return html.unescape(_NAMED_REFERENCE.sub(shield, value))
+    return _decode_text(_NAMED_REFERENCE.sub(shield, value))

@@ -84,7 +84,7 @@ def word_count(text: Column) -> Column:
 
 def collapse_space(text: Column) -> Column:
     """Turn every run of white space into one plain space."""
-    return F.regexp_replace(text, f"{SPACE}{{2,}}|[{SPACE}&&[^ ]]", " ")
+    return F.regexp_replace(text, f"{SPACE}(?:{SPACE}++|(?<! ))", " ")
 
 
 def shorten_urls(text: Column) -> Column:

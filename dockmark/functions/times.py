@@ -17,6 +17,13 @@ _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _FULL_INSTANT = rf"\A{_DATE} \d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}?\z"
 _LOOSE_INSTANT = rf"\A{_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?{_ZONE}?\z"
 
+# What stands in for a missing time, missing seconds and a missing zone.
+_COMPLETIONS = [
+    (rf"\A({_DATE})(?![T ])", "$1 00:00"),
+    (rf"\A({_DATE})[T ](\d\d:\d\d)(?!:)", "$1 $2:00"),
+    (rf"\A{_DATE}[T ][\d:.]++\z", "$0Z"),
+]
+
 
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC; one without a zone is taken to be UTC already."""
@@ -40,21 +47,14 @@ def parse_date(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` with optional fraction and offset as a timestamp, else null."""
-    return F.when(text.rlike(_FULL_INSTANT), _cast_as_utc(text))
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_FULL_INSTANT), zoned.try_cast("timestamp"))
 
 
 def parse_loose_instant(text: Column) -> Column:
     """Like :func:`parse_instant`, but ``T`` may precede the time, and time or seconds may be left out."""
-    completed = rewrite(
-        text,
-        [(rf"\A({_DATE})(?![T ])", "$1 00:00"), (rf"\A({_DATE})[T ](\d\d:\d\d)(?!:)", "$1 $2:00")],
-    )
-    return F.when(text.rlike(_LOOSE_INSTANT), _cast_as_utc(completed))
-
-
-def _cast_as_utc(text: Column) -> Column:
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    return F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    return F.when(text.rlike(_LOOSE_INSTANT), rewrite(text, _COMPLETIONS).try_cast("timestamp"))
 
 
 def utc_date(moment: Column) -> Column:

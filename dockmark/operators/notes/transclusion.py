@@ -1,7 +1,8 @@
 """Embeds that pull in another note, one of its sections or one of its blocks.
 
-These operators take listed files with metadata and ``content``. What an embed pulls in is a
-*fragment*, identified by its note's ``file_path``, its ``scope`` and its ``key`` (the anchor
+These operators take ``listed`` files with metadata and ``written_links``, and fetch the text of
+only the embedded notes from ``contents`` (``file_path`` and ``content``). What an embed pulls in is
+a *fragment*, identified by its note's ``file_path``, its ``scope`` and its ``key`` (the anchor
 of a section, the id of a block, or ``''`` for a whole page).
 """
 
@@ -17,35 +18,33 @@ from dockmark.functions.text import replace_each, trim
 from dockmark.operators.graphs import shortest_paths
 from dockmark.operators.notes import linking
 from dockmark.operators.notes.metadata import is_published
-from dockmark.operators.relational import join_with_hot_keys, top_per_group
-from dockmark.workspace import checkpoint, checkpoint_and_count, save_table
+from dockmark.operators.relational import broadcast_if_small, join_with_hot_keys, row_bytes
+from dockmark.workspace import checkpoint, checkpoint_and_count, save_and_measure, save_table
 
 _WANTED = ["target_slug", "scope", "key"]
+_EMBED_OPENING = "![["
 
 
-def resolve_transclusions(listed: DataFrame) -> DataFrame:
+def resolve_transclusions(listed: DataFrame, contents: DataFrame) -> DataFrame:
     """One row per such embed in a published note, with ``embedded_path`` and ``embedded_text`` if it exists."""
     embeds = checkpoint(_embeds(listed))
-    return join_with_hot_keys(embeds, _fragments(listed, embeds), _WANTED, "left")
+    return join_with_hot_keys(embeds, _fragments(listed, contents, embeds), _WANTED, "left")
 
 
-def broken_anchors(listed: DataFrame) -> DataFrame:
+def broken_anchors(listed: DataFrame, contents: DataFrame) -> DataFrame:
     """The links and embeds in published notes that reach a published note but name a heading or block it lacks."""
-    published = listed.where(is_published())
-    found = linking.extract_links(linking.with_links(published))
+    found = linking.extract_links(listed.where(is_published())).where(F.col("link").contains("#"))
     anchored = found.where(F.col("anchor").isNotNull() & (F.col("link_class") != "external"))
     asked = checkpoint(_with_targets(anchored, listed).select("file_path", "position", "anchor", *_WANTED))
-    to_notes = join_with_hot_keys(asked, published.select("slug").distinct().toDF("target_slug"), ["target_slug"])
-    missing = join_with_hot_keys(to_notes, _fragments(listed, asked).select(*_WANTED), _WANTED, "left_anti")
+    to_notes = join_with_hot_keys(asked, _owners(listed), ["target_slug"])
+    missing = join_with_hot_keys(to_notes, _fragments(listed, contents, asked), _WANTED, "left_anti")
     return missing.select("file_path", "position", "target_slug", "scope", "anchor")
 
 
 def embed_reach(listed: DataFrame) -> DataFrame:
     """Every note that each note pulls in through whole-page embeds, at any depth, and which lie on cycles."""
-    owners = listed.where(is_published()).groupBy(F.col("slug").alias("target_slug"))
-    owners = owners.agg(F.min("file_path").alias("dst"))
-    edges = join_with_hot_keys(_embeds(listed).where(F.col("scope") == "page"), owners, ["target_slug"])
-    reach = shortest_paths(edges.select(F.col("file_path").alias("src"), "dst"))
+    edges = join_with_hot_keys(_embeds(listed).where(F.col("scope") == "page"), _owners(listed), ["target_slug"])
+    reach = shortest_paths(edges.select("file_path", "embedded_path").toDF("src", "dst"))
     on_cycle = reach.where(F.col("src") == F.col("dst")).select("dst", F.lit(True).alias("on_cycle"))
     return join_with_hot_keys(reach, on_cycle, ["dst"], "left").select(
         F.col("src").alias("file_path"),
@@ -61,9 +60,13 @@ def expand_transclusions(listed: DataFrame) -> DataFrame:
     Links in the pulled-in text are rewritten to lead to the same place from the embedding note.
     An embed stays an embed if its target is missing, and becomes a plain link if expanding it
     would repeat a fragment inside itself; ``cycles_cut`` counts those.
+
+    Here ``listed`` needs ``content`` too. Notes without embeds pass through unshuffled.
     """
-    pieces = save_table(_pieces(listed))
-    placed = join_with_hot_keys(_placements(listed, pieces), pieces, ["fragment"])
+    published, has_embeds = listed.where(is_published()), F.col("content").contains(_EMBED_OPENING)
+    hosts = published.where(has_embeds)
+    pieces = save_table(_pieces(listed, hosts))
+    placed = join_with_hot_keys(_placements(hosts, pieces), pieces, ["fragment"])
     depth = F.size("place")
     is_cut = F.coalesce(F.array_contains("trail", F.col("pulls_in")), F.lit(False))
     is_expanded = F.col("pulls_in").isNotNull() & ~is_cut
@@ -71,17 +74,20 @@ def expand_transclusions(listed: DataFrame) -> DataFrame:
     link = F.coalesce(F.when(depth > 0, rebased), F.col("link"))
     shown = F.when(is_cut, F.substr(link, F.lit(2))).when(is_expanded, "").otherwise(link)
     piece = F.struct(F.array_append("place", F.col("at")), F.concat("lead", shown).alias("text"))
-    return placed.groupBy("file_path").agg(
+    expanded = placed.groupBy("file_path").agg(
         # The pieces gathered here make up a single output value.
         F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("expanded_text"),
         F.count_if(is_expanded).alias("embeds_expanded"),
         F.count_if(is_cut).alias("cycles_cut"),
         F.max(depth).alias("max_depth"),
     )
+    unchanged = published.where(~has_embeds).select("file_path", trim(F.col("content")).alias("expanded_text"))
+    return expanded.unionByName(unchanged, allowMissingColumns=True).fillna(0)
 
 
 def _embeds(listed: DataFrame) -> DataFrame:
-    found = linking.extract_links(linking.with_links(listed.where(is_published())))
+    # The first test is implied by the second, but spares most links from being taken apart.
+    found = linking.extract_links(listed.where(is_published())).where(F.col("link").startswith(_EMBED_OPENING))
     return _with_targets(found.where(_is_transclusion()), listed).select("file_path", "position", *_WANTED)
 
 
@@ -105,10 +111,16 @@ def _with_targets(found: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _fragments(listed: DataFrame, embeds: DataFrame) -> DataFrame:
+def _owners(listed: DataFrame) -> DataFrame:
+    """The note that an embed of each slug pulls in."""
+    notes = listed.where(is_published()).groupBy(F.col("slug").alias("target_slug"))
+    return notes.agg(F.min("file_path").alias("embedded_path"))
+
+
+def _fragments(listed: DataFrame, contents: DataFrame, embeds: DataFrame) -> DataFrame:
     """All fragments of the notes that ``embeds`` point to. A hub is taken apart once, however popular."""
-    notes = listed.where(is_published()).select(F.col("slug").alias("target_slug"), "file_path", "content")
-    embedded = notes.join(embeds.select("target_slug").distinct(), "target_slug", "left_semi")
+    wanted = _owners(listed).join(embeds.select("target_slug").distinct(), "target_slug")
+    wanted, measured = save_and_measure(wanted, size=F.sum(row_bytes("target_slug", "embedded_path")))
     content = F.col("content")
 
     def fragment(scope: str, key: Column, text: Column) -> Column:
@@ -122,10 +134,11 @@ def _fragments(listed: DataFrame, embeds: DataFrame) -> DataFrame:
         ),
     )
     return (
-        top_per_group(embedded, ["target_slug"], [F.asc("file_path")], 1)
+        contents.select(F.col("file_path").alias("embedded_path"), content)
+        .join(broadcast_if_small(wanted, measured["size"]), "embedded_path")
         .withColumn("anchors", markdown.unique_anchors(markdown.heading_lines(content)))
-        .select("target_slug", "file_path", F.posexplode(fragments).alias("at", "found"))
-        .select("target_slug", F.col("file_path").alias("embedded_path"), "at", "found.*")
+        .select("target_slug", "embedded_path", F.posexplode(fragments).alias("at", "found"))
+        .select("target_slug", "embedded_path", "at", "found.*")
         .groupBy(*_WANTED, "embedded_path")
         .agg(F.min_by("text", "at").alias("embedded_text"))
     )
@@ -140,17 +153,19 @@ def _page_id() -> Column:
     return _fragment_id(F.col("file_path"), F.lit("page"), F.lit(""))
 
 
-def _pieces(listed: DataFrame) -> DataFrame:
-    """Every page and embedded fragment cut up at its links: ``lead`` text, then at most one ``link``.
+def _pieces(listed: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Every host and embedded fragment cut up at its links: ``lead`` text, then at most one ``link``.
 
     ``pulls_in`` is the fragment that the link embeds. ``link_head`` and ``link_tail`` go on either
     side of the path to the root to restate the link for another page; they are null for external links.
     """
     found_id = _fragment_id(F.col("embedded_path"), F.col("scope"), F.col("key"))
     embeds = checkpoint(_embeds(listed).select(*_WANTED).distinct())
-    found = checkpoint(_fragments(listed, embeds).join(embeds, _WANTED, "left_semi").withColumn("pulls_in", found_id))
-    pages = listed.where(is_published()).select(_page_id(), "slug", trim(F.col("content")))
-    parts = found.where(F.col("scope") != "page").select("pulls_in", "target_slug", "embedded_text")
+    found = _fragments(listed, listed, embeds).join(embeds, _WANTED, "left_semi")
+    found = checkpoint(found.withColumn("pulls_in", found_id))
+    is_host = (F.col("scope") == "page") & F.col("embedded_text").contains(_EMBED_OPENING)
+    pages = hosts.select(_page_id(), "slug", trim(F.col("content")))
+    parts = found.where(~is_host).select("pulls_in", "target_slug", "embedded_text")
     texts = pages.union(parts).toDF("fragment", "slug", "text")
     cut = texts.select("fragment", "slug", F.posexplode(links.split_at_links(F.col("text"))).alias("at", "piece"))
     pieces = _with_targets(linking.with_link_parts(cut.select("fragment", "slug", "at", "piece.*")), listed)
@@ -177,13 +192,13 @@ def _restated_link() -> tuple[Column, Column]:
     return F.concat_ws("", F.when(F.col("is_embed"), "!"), opening), F.when(is_wiki, wiki_tail).otherwise(inline_tail)
 
 
-def _placements(listed: DataFrame, pieces: DataFrame) -> DataFrame:
+def _placements(hosts: DataFrame, pieces: DataFrame) -> DataFrame:
     """Where each fragment appears in each note, found level by level without moving any text.
 
     ``place`` lists the positions of the embeds that lead to it and ``trail`` the fragments on the way.
     """
     slots = pieces.where(F.col("pulls_in").isNotNull()).select("fragment", "at", "pulls_in")
-    notes = listed.where(is_published()).select("file_path", "slug", _page_id().alias("fragment"))
+    notes = hosts.select("file_path", "slug", _page_id().alias("fragment"))
     levels = [notes.withColumns({"place": F.array().cast("array<int>"), "trail": F.array("fragment")})]
     while True:
         opened = join_with_hot_keys(levels[-1], slots, ["fragment"])

@@ -112,21 +112,23 @@ def _query() -> Column:
 def _matches(postings: DataFrame, terms: DataFrame, most_terms: int) -> DataFrame:
     """The fields of pages in which every term of a query matches, with the first position of a match."""
     term, token = F.col("term"), F.col("token")
-    keyed_terms = terms.withColumn("prefix", F.coalesce(*reversed(_prefixes(term))))
-    candidates = postings.withColumn("prefix", F.explode(F.array(*_prefixes(token)))).join(keyed_terms, "prefix")
+    keyed_terms = terms.withColumn("prefix", F.coalesce(*reversed(_prefix_hashes(term))))
+    candidates = postings.withColumn("prefix", F.explode(F.array(_prefix_hashes(token)))).join(keyed_terms, "prefix")
+    # As numbers, this and the prefix pack into the one long that Spark looks up fastest.
+    is_wanted_field = (F.col("field") == "tags").cast("int") == F.col("in_tags").cast("int")
     # One bit per term counts the distinct terms without a second grouping.
     as_bits = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))))
     terms_found = as_bits if most_terms <= _BITS_PER_LONG else F.count_distinct("at")
     return (
-        candidates.where(token.startswith(term) & ((F.col("field") == "tags") == F.col("in_tags")))
+        candidates.where(token.startswith(term) & is_wanted_field)
         .groupBy("query_id", "tag", "terms", "field", "slug")
         .agg(terms_found.alias("terms_found"), F.min("first_position").alias("first_position"))
         .where(F.col("terms_found") == F.col("terms"))
     )
 
 
-def _prefixes(word: Column) -> list[Column]:
-    return [F.when(F.length(word) >= length, F.substring(word, 1, length)) for length in _PREFIX_LENGTHS]
+def _prefix_hashes(word: Column) -> list[Column]:
+    return [F.when(F.length(word) >= length, F.hash(F.substring(word, 1, length))) for length in _PREFIX_LENGTHS]
 
 
 def _ranked(matches: DataFrame, hits_per_field: int) -> DataFrame:

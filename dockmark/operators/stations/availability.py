@@ -22,9 +22,14 @@ def slot_totals(clean: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def mean_slots(slots_sum: Column, station_days: Column) -> Column:
+    """Mean free docks as they are published, to two decimals."""
+    return to_hundredths(slots_sum / station_days)
+
+
 def mean_by_district(totals: DataFrame) -> DataFrame:
-    """Mean free docks per district, to two decimals, from :func:`slot_totals` by district or finer."""
-    mean = to_hundredths(F.sum("slots_sum") / F.sum("station_days"))
+    """Mean free docks per district, from :func:`slot_totals` by district or finer."""
+    mean = mean_slots(F.sum("slots_sum"), F.sum("station_days"))
     known = totals.where(F.col("barrio").isNotNull())
     return known.groupBy("barrio").agg(mean.alias("disponibilidad_media"), F.sum("station_days").alias("station_days"))
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockmark.functions.text import rewrite
 from dockmark.functions.times import as_utc
-from dockmark.operators.stations.availability import mean_by_district, slot_totals
+from dockmark.operators.stations.availability import mean_slots, slot_totals
 
 # The report's wording: the labels of its fixed facts, and the text that opens each section.
 _TOTAL_LABELS = ("Total Registros Leídos", "Registros Válidos", "Registros en Cuarentena")
@@ -60,18 +59,16 @@ def report_facts(summary: DataFrame, rows_read: int, rows_rejected: int) -> Data
         _fact("2", F.lit(1), F.lit(_CONTEXT_LABELS[0]), detail=sources),
         _fact("2", F.lit(2), F.lit(_CONTEXT_LABELS[1]), detail=period),
     ]
-    by_name = F.row_number().over(Window.orderBy("barrio"))
-    by_size = F.row_number().over(Window.orderBy(F.desc("station_days"), "estado"))
-    sections = [
-        printed.agg(F.array(*overview).alias("facts")).select(F.explode("facts").alias("fact")),
-        mean_by_district(printed).select(_fact("3.1", by_name, F.col("barrio"), F.col("disponibilidad_media"))),
-        printed.where(is_status).select(_fact("3.2", by_size, F.col("estado"), F.col("station_days"))),
-    ]
-    return reduce(DataFrame.union, sections).select("fact.*")
+    section, label = F.when(is_status, "3.2").otherwise("3.1"), F.coalesce("estado", "barrio")
+    amount = F.when(is_status, F.col("station_days")).otherwise(mean_slots(F.col("slots_sum"), F.col("station_days")))
+    position = F.row_number().over(Window.partitionBy(section).orderBy(F.when(is_status, -amount), label))
+    fixed = printed.agg(F.array(*overview).alias("facts")).select(F.explode("facts").alias("fact"))
+    tables = printed.where(label.isNotNull()).select(_fact(section, position, label, amount))
+    return fixed.union(tables).select("fact.*")
 
 
 def _fact(
-    section: str, position: Column, label: Column, amount: Column | None = None, detail: Column | None = None
+    section: str | Column, position: Column, label: Column, amount: Column | None = None, detail: Column | None = None
 ) -> Column:
     return F.struct(
         F.lit(section).alias("section"),

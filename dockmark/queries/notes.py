@@ -13,7 +13,7 @@ from dockmark.sources.archive import replay_as_stream
 from dockmark.sources.tables import file_bytes, on_all_cores, read_table
 from dockmark.sources.versioned import VersionedTable
 from dockmark.streaming import watch
-from dockmark.workspace import checkpoint, new_work_folder, save_table
+from dockmark.workspace import new_work_folder, save_table
 
 _FILE_BYTES_PER_BUCKET = 64 * 2**20
 
@@ -35,16 +35,10 @@ def _described_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.extract_metadata(_listed(spark, data_dir).where(scan.is_note()))
 
 
-def _link_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _link_records(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     """Each file's addresses and links, parsed once for the catalog and for the links themselves."""
     parsed = linking.with_links(metadata.extract_metadata(_listed(spark, data_dir)))
-    return checkpoint(parsed.select("file_path", "kind", "slug", "aliases", "is_draft", "written_links"))
-
-
-def _content_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's addresses and content, with its header parsed once."""
-    parsed = metadata.extract_metadata(_listed(spark, data_dir))
-    return save_table(parsed.select("file_path", "kind", "slug", "aliases", "is_draft", "content"))
+    return save_table(parsed.select("file_path", "kind", "slug", "aliases", "is_draft", "written_links", *more_columns))
 
 
 def vault_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +153,7 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links in published notes that reach their note but not the heading or block they name."""
-    return transclusion.broken_anchors(_content_records(spark, data_dir))
+    return transclusion.broken_anchors(_link_records(spark, data_dir), _notes(spark, data_dir))
 
 
 def unused_assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,18 +170,18 @@ def alias_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page, section or block that each embed in a published note pulls in."""
-    embeds = transclusion.resolve_transclusions(_content_records(spark, data_dir))
+    embeds = transclusion.resolve_transclusions(_link_records(spark, data_dir), _notes(spark, data_dir))
     return embeds.select("file_path", "position", "target_slug", "scope", "embedded_text")
 
 
 def transclusion_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each note pulls in through whole-page embeds at any depth, and the cycles among them."""
-    return transclusion.embed_reach(_content_records(spark, data_dir))
+    return transclusion.embed_reach(_link_records(spark, data_dir))
 
 
 def transclusion_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published note's full text, with embeds expanded to any depth and their links rebased."""
-    return transclusion.expand_transclusions(_content_records(spark, data_dir))
+    return transclusion.expand_transclusions(_link_records(spark, data_dir, "content"))
 
 
 def content_index_build(spark: SparkSession, data_dir: str) -> DataFrame:

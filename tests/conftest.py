@@ -15,7 +15,8 @@ def spark():
     settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.driver.memory": "4g"}
     # On tables this small the JVM's optimising compiler costs more time than it saves.
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    session = build_session(4, settings | {"spark.driver.extraJavaOptions": quick_start})
+    # As on a cluster, a task that fails is tried again.
+    session = build_session(4, settings | {"spark.driver.extraJavaOptions": quick_start, "spark.master": "local[4,2]"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -89,6 +89,8 @@ def test_headers(check):
             "---\na: &x [*x, y]\n---": "y",
             "+++\na = 2024-01-02T03:04:05Z\n+++": "2024-01-02T03:04:05+00:00",
             "---\na: b\n----": None,
+            f"---\na: long\nb: [{'[x], ' * 2000}]\n---": "long",
+            f"---\na: too deep\nb:\n{'- ' * 200_000}x\n---": None,
         },
     )
 
@@ -113,7 +115,9 @@ def test_plain_text(check):
 
 
 def test_html(check):
-    check(html_text.visible_text, {"a<!-- open": "a", "a<script>open": "a", "a<b c='>'>d": "a d", "&amp;lt;": "&amp;lt;"})
+    check(html_text.visible_text, {"a<!-- open": "a", "a<script>open": "a", "a<b c='>'>d": "a d"})
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    check(html_text.visible_text, {"&amp;lt;": "&amp;lt;", huge: "\N{REPLACEMENT CHARACTER}", padded: "A"})
     check(
         lambda html: html_text.tag_target(html_text.linking_tags(html)[0]),
         {"<a href='?a&copy=1&amp;b&#38;'>": "?a&copy=1&b&", "<a hreflang=en href=x>": "x"},

@@ -42,7 +42,7 @@ def results(spark, data_dir):
     def run(name):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield {name: pool.submit(run, name) for name in [*SQL, *WITH_NAIVE_VERSION]}
         pool.shutdown(cancel_futures=True)
 

@@ -6,8 +6,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from dockmark.workspace import scratch_folder, shared_folder
+from dockmark.workspace import checkpoint, save_and_measure, save_table, scratch_folder, shared_folder
 
 
 class StubContext:
@@ -48,3 +50,16 @@ def test_a_scratch_folder_is_removed_even_after_a_failure_and_nothing_else_is(sp
         (scratch.parent / "beside").touch()
         raise InterruptedError
     assert not scratch.exists() and (scratch.parent / "beside").exists()
+
+
+@pytest.mark.parametrize("save", [checkpoint, save_table])
+def test_a_task_that_is_lost_midway_neither_loses_nor_doubles_rows(spark, set_options, save):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    set_options({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(fail_once, "id long")
+    saved, measured = save_and_measure(rows, save, rows_seen=F.count("*"))
+    assert measured["rows_seen"] == saved.count() == saved.distinct().count() == 100_000
