@@ -28,6 +28,8 @@ _SCALAR = (
     r"|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null|NaN"
 )
 _IN_BRACES = r'(?s)\A\s*+\{\s*+(?:".*)?\}\s*+\z'
+# Beside NaN and Infinity the parser would take +Infinity and INF, which no JSON writer produces.
+_NO_ODD_INFINITY = rf'(?s)\A(?:[^"+I]++|{_STRING}|\+(?!I)|I(?!NF))*+\z'
 _MAY_BE_RESPELLED = r":\s*+(?:[\[{NI+]|-[0I]|-?\d++[.eE])"
 
 # From a value nested deeper than this onwards, a line keeps the parser's spelling.
@@ -50,7 +52,7 @@ class UsualLayout:
     """Lines that have these fields in this order and at most one more, none of them nested.
 
     A feed writes nearly all its lines alike. One match checks such a line and picks out the
-    spellings of its values, which is several times cheaper than parsing it.
+    spellings of its values, which is several times cheaper than :func:`field_values`.
     """
 
     names: tuple[str, ...]
@@ -60,7 +62,7 @@ class UsualLayout:
         return line.rlike(rf"\A{self._pattern()}")
 
     def read(self, line: Column, use: Callable[[Column], Column], otherwise: Column) -> Column:
-        """``use`` of the spellings of a line that fits, to be passed to the methods below; else ``otherwise``."""
+        """``use(spellings)`` for a line that fits, else ``otherwise``. The methods below take those spellings."""
         # No spelling can hold a tab. A line that doesn't fit leaves every group empty.
         groups = "\t".join(f"${number + 1}" for number in range(len(self.names) + 2))
         found = F.split(F.regexp_replace(line, rf"(?s)\A(?:{self._pattern()}|.*+)", groups), "\t")
@@ -131,13 +133,14 @@ def _if_object(line: Column, use: Callable[[Column], Column]) -> Column:
         is_object = (F.size(maps) == 2) & maps[0].isNotNull() & maps[1][_END].isNotNull()
         return F.when(is_object, let(F.map_entries(maps[0]), use))
 
+    maps = _parse_with_trailer(line, f'{{"{_END}":0}}', "map<string,string>")
     # The parser is slow to give up, so it is spared the lines that are plainly broken.
-    maps = _parse_with_trailer(F.when(line.rlike(_IN_BRACES), line), f'{{"{_END}":0}}', "map<string,string>")
-    return let(maps, unwrap)
+    return F.when(line.rlike(_IN_BRACES), let(maps, unwrap))
 
 
 def _parse_with_trailer(line: Column, trailer: str, element_type: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), line, F.lit(f",{trailer}]")), f"array<{element_type}>", _STRICT)
+    pair = F.concat(F.lit("["), line, F.lit(f",{trailer}]"))
+    return F.from_json(F.when(line.rlike(_NO_ODD_INFINITY), pair), f"array<{element_type}>", _STRICT)
 
 
 def field_values(line: Column, keep_spacing: Sequence[str] = ()) -> Column:

@@ -45,7 +45,7 @@ def _remove_markup(prose: Column, code: Column) -> Column:
 
 def _shown_words(link: Column) -> Column:
     parts = link_parts(link)
-    return F.coalesce(parts["label"], parts["anchor"], last_segment(F.rtrim(parts["target"], F.lit("/"))))
+    return F.coalesce(parts["label"], parts["anchor"], last_segment(F.btrim(parts["target"], F.lit("/"))))
 
 
 def _bare_code(code: Column) -> Column:

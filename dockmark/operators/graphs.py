@@ -21,7 +21,7 @@ from dockmark.workspace import checkpoint, checkpoint_and_count, save_and_measur
 
 ship_by_value(__name__)
 
-# Arrow batches that a task contracts together: about a million edges at Spark's default batch size.
+# Arrow batches that a task merges at once: about a million edges at Spark's default batch size.
 _BATCHES_PER_BLOCK = 100
 
 # How large a join may get for a pass to double the length of the known paths.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockmark.functions import links, slugs
-from dockmark.functions.text import null_if_empty
+from dockmark.functions.text import null_if_empty, rewrite
 from dockmark.functions.urls import percent_decode
 from dockmark.operators.notes.metadata import is_published
 from dockmark.operators.notes.scan import is_note
@@ -50,7 +50,7 @@ def classify_embeds(found: DataFrame) -> DataFrame:
     """The embeds among extracted links with their media type, and for images their text and size."""
     label, media_type = F.col("label"), F.col("media_type")
     has_size = (media_type == "image") & (F.col("syntax") == "wiki") & (F.col("link_class") != "external")
-    without_size = F.rtrim(F.regexp_replace(label, _IMAGE_SIZE, ""), F.lit("| "))
+    without_size = rewrite(label, [(_IMAGE_SIZE, ""), (r"(?<![| ])[| ]++\z", "")])
     embeds = found.where("is_embed").withColumn("media_type", links.media_type(F.col("syntax"), F.col("target")))
     return embeds.select(
         "file_path",

@@ -15,6 +15,11 @@ BROADCAST_BYTE_LIMIT = 32 * 2**20
 _BYTES_PER_ROW = 96
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions that the session of ``rows`` is set to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters and projections read instead of recomputing.
 

@@ -21,6 +21,7 @@ from dockmark.operators.relational import (
     computed_once,
     join_with_hot_keys,
     row_bytes,
+    shuffle_partitions,
     top_per_group,
 )
 from dockmark.workspace import save_and_measure
@@ -49,7 +50,7 @@ def token_positions(pages: DataFrame) -> DataFrame:
     texts = {"title": F.col("title"), "content": F.col("page_text"), "tags": F.array_join("tags", " ")}
     fields = F.stack(F.lit(len(texts)), *(part for name, text in texts.items() for part in (F.lit(name), text)))
     # Without a stated number, Spark would merge partitions by their size before the split into tokens.
-    by_page = pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slug")
+    by_page = pages.repartition(shuffle_partitions(pages), "slug")
     by_field = by_page.select("slug", fields.alias("field", "text"))
     return by_field.select("field", "slug", F.posexplode(tokens(F.col("text"))).alias("first_position", "token"))
 
@@ -148,6 +149,8 @@ def search_snippets(hits: DataFrame, pages: DataFrame, requests: DataFrame, wind
     # Few hits go to the pages, instead of all the pages' texts going through a shuffle.
     asked, measured = save_and_measure(asked, size=F.sum(row_bytes("slug", "search_text")))
     texts = broadcast_if_small(asked, measured["size"]).join(pages.select("slug", "page_text"), "slug")
+    # One long page can be a hit of most searches, so its copies are spread before the work on each word.
+    texts = texts.repartition(shuffle_partitions(texts), "search_id", "slug")
     first_word = F.greatest(densest_window(page_words, terms, window) - window, F.lit(0))
     split = computed_once(texts.withColumn("terms", tokens(F.col("search_text"))), "words", words(F.col("page_text")))
     snippet = highlighted(page_words, terms, F.col("first_word"), 2 * window)

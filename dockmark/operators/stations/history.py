@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from dockmark.functions.names import quoted
 from dockmark.functions.times import format_instant, parse_date, parse_instant
 from dockmark.operators.relational import dedup_latest
 from dockmark.operators.stations.columns import KEY, LINEAGE, PAYLOAD, POSITION, STANDARD
-from dockmark.operators.stations.quality import ARRIVAL_ORDER
+from dockmark.operators.stations.quality import ARRIVAL_ORDER, Rule, valid_readings, validate
 
 # What pandas leaves in place of a missing value when a column is cast to text.
 MISSING_VALUE_TEXTS = ("nan", "None")
@@ -18,12 +20,25 @@ MISSING_VALUE_TEXTS = ("nan", "None")
 def merge_history(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` into ``stored``, matching columns by name; new columns widen the result.
 
-    A stored row without a position loses a tie to a new one. Copies that nothing else tells
-    apart are ordered by their values, so the result never depends on partitioning.
+    A stored row without a position loses a tie to a new one.
     """
-    extras = sorted(set(stored.columns) - {*STANDARD, POSITION})
-    order = [*ARRIVAL_ORDER, "barrio", "estado", "slots_libres", *map(quoted, extras), "ingest_date", "_batch_id"]
-    return dedup_latest(stored.unionByName(batch, allowMissingColumns=True), KEY, order)
+    return _latest(stored.unionByName(batch, allowMissingColumns=True), stored.columns)
+
+
+def recover_clean_readings(stored: DataFrame, more_rules: Sequence[Rule] = ()) -> DataFrame:
+    """Silver rows from the history, for days whose drops are gone. Rows with an unreadable day are left out.
+
+    The history keeps a key's last row even if it is invalid, so such a key has no clean reading here.
+    """
+    dated = stored.where(F.col("extraction_date").isNotNull())
+    return _latest(valid_readings(validate(dated, more_rules)), stored.columns).drop(POSITION, "ingest_date")
+
+
+def _latest(rows: DataFrame, stored_columns: Sequence[str]) -> DataFrame:
+    """Stored copies that arrived alike are ordered by their values, so the result never depends on partitioning."""
+    arrival = [name for name in ARRIVAL_ORDER if name in rows.columns]
+    extras = map(quoted, sorted(set(stored_columns) - {*STANDARD, POSITION}))
+    return dedup_latest(rows, KEY, [*arrival, "barrio", "estado", "slots_libres", *extras, "ingest_date", "_batch_id"])
 
 
 def to_text(history: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from dockmark.functions.numbers import parse_number
 from dockmark.operators.relational import computed_once, dedup_latest
 from dockmark.operators.stations.columns import KEY, POSITION, REASON
 
+# The two states that a station may report: free and occupied.
 VALID_STATUSES = ("libre", "ocupado")
 
 # Which copy of a key is the latest.

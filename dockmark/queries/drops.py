@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockmark.concurrency import run_together
 from dockmark.functions.times import instant
-from dockmark.operators.stations import audits, ingest
+from dockmark.operators.stations import audits, history, ingest
 from dockmark.operators.stations.batch import open_batch
 from dockmark.operators.stations.columns import KEY, LINEAGE, PAYLOAD, REASON
 from dockmark.operators.stations.extra_fields import extra_values, widen
@@ -47,8 +47,8 @@ def _parse(lines: DataFrame) -> DataFrame:
 def _root_with_history(spark: SparkSession, data_dir: str) -> str:
     """A new storage root whose bronze folder holds ``bronze_history`` as plain partitioned Parquet."""
     root = new_work_folder(spark, "lake")
-    history = read_table(spark, data_dir, "bronze_history").hint("rebalance", "ingest_date")
-    history.write.partitionBy("ingest_date").parquet(StationLake(spark, root).bronze.root)
+    stored = read_table(spark, data_dir, "bronze_history").hint("rebalance", "ingest_date")
+    stored.write.partitionBy("ingest_date").parquet(StationLake(spark, root).bronze.root)
     return root
 
 
@@ -92,6 +92,12 @@ def bronze_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bronze(lake).select(*PAYLOAD, "operador", *LINEAGE, "ingest_date")
 
 
+def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean readings that the bronze history can still supply once their drops are gone."""
+    stored = history.from_text(history.restore_nulls(read_table(spark, data_dir, "bronze_history")))
+    return history.recover_clean_readings(stored).select(*_READING, "_ingest_ts", "_source_file")
+
+
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze history after all drops were merged into it."""
     lake = StationLake(spark, _root_with_history(spark, data_dir))

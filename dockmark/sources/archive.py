@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockmark.operators.relational import shuffle_partitions
 from dockmark.sources import files
 from dockmark.sources.tables import file_bytes, on_all_cores
 from dockmark.workspace import new_work_folder
@@ -26,7 +27,8 @@ def restore_drop_folder(lines: DataFrame) -> str:
     spark = lines.sparkSession
     work = new_work_folder(spark, "drops")
     parts, folder = f"{work}/parts", f"{work}/drops"
-    tasks = max(file_bytes(lines) // _BYTES_PER_PART, spark.sparkContext.defaultParallelism)
+    by_size = min(file_bytes(lines) // _BYTES_PER_PART, shuffle_partitions(lines))
+    tasks = max(by_size, spark.sparkContext.defaultParallelism)
     # JSON treats CR and LF alike, so this keeps a stray break from splitting its line.
     text = F.replace(F.coalesce("line_text", F.lit("")), F.lit("\n"), F.lit("\r"))
     (

@@ -24,6 +24,10 @@ class BucketedTable:
         """How many buckets the table was created with."""
         return self.versions.current().properties["buckets"]
 
+    def columns(self) -> list[str]:
+        """The names of the stored columns."""
+        return self.read(buckets=[]).columns
+
     def touched_buckets(self) -> Column:
         """An aggregate: the buckets that the keys of some rows fall into."""
         return F.collect_set(self._bucket(self.bucket_count()))

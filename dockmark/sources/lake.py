@@ -41,6 +41,8 @@ class StationLake:
     """
 
     def __init__(self, spark: SparkSession, root: str, before_commit: Callable[[str], None] | None = None):
+        root = root.rstrip("/")
+
         def hook(layer: str) -> Callable[[], None] | None:
             return before_commit and partial(before_commit, layer)
 

@@ -96,7 +96,7 @@ class ContentWatch:
             "body",
         )
         arrived, measured = save_and_measure(
-            self._parse(_latest(versions)).select(self._state.read(buckets=[]).columns),
+            self._parse(_latest(versions)).select(self._state.columns()),
             buckets=self._state.touched_buckets(),
             size=F.sum(row_bytes("slug")),
         )

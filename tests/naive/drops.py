@@ -203,6 +203,11 @@ def bronze_restore(tables: Tables):
     return pick(history(tables), *PAYLOAD, "operador", *lineage)
 
 
+def silver_backfill(tables: Tables):
+    dated = [row for row in history(tables) if row["extraction_date"]]
+    return pick(silver(dated), *READING, "_ingest_ts", "_source_file")
+
+
 def bronze_upsert(tables: Tables):
     merged = latest(history(tables) + ingest(tables.drop_lines, RUN_TIME))
     return pick(merged, *READING, "operador", "_ingest_ts", "_source_file", "ingest_date")
@@ -251,7 +256,8 @@ def gold_snapshots(tables: Tables):
 
 def etl_rerun_new_drops(tables: Tables):
     lines = group(tables.drop_lines, lambda line: line["arrived_at"] < EARLIER_RUN_TIME)
-    return [row[:3] for row in inventory([], [(EARLIER_RUN_TIME, lines.get(True, [])), (RUN_TIME, lines.get(False, []))])]
+    runs = [(EARLIER_RUN_TIME, lines.get(True, [])), (RUN_TIME, lines.get(False, []))]
+    return [row[:3] for row in inventory([], runs)]
 
 
 def etl_restart(tables: Tables):

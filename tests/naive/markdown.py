@@ -108,7 +108,8 @@ class Link:
             found = LINK.fullmatch(written)
             parts = *found["address"].partition("#")[::2], found["text"]
         target, anchor, label = (trim(part or "") for part in parts)
-        return cls("wiki" if written.endswith("]") else "inline", written[0] == "!", target, anchor or None, label or None)
+        syntax = "wiki" if written.endswith("]") else "inline"
+        return cls(syntax, written[0] == "!", target, anchor or None, label or None)
 
     @property
     def kind(self):

@@ -331,7 +331,8 @@ def transclusion_expand(tables: Tables):
     for host in vault.published:
         depths = []
         text = expand(trim(host.content), host.slug, [(host.path, "page", "")])
-        yield host.path, text, len(depths) - depths.count(None), depths.count(None), max(filter(None, depths), default=0)
+        cut = depths.count(None)
+        yield host.path, text, len(depths) - cut, cut, max(filter(None, depths), default=0)
 
 
 def content_index_build(tables: Tables):

@@ -106,7 +106,9 @@ def sitemap_export(tables: Tables):
 
 
 def feed_export(tables: Tables):
-    pages = sorted(tables.site_pages, key=lambda p: (newest_first(p["modified_at"], p["title"]), p["file_path"], p["slug"]))
+    pages = sorted(
+        tables.site_pages, key=lambda p: (newest_first(p["modified_at"], p["title"]), p["file_path"], p["slug"])
+    )
     for position, page in enumerate(pages[:10], 1):
         moment = (page["modified_at"] or RUN_TIME).astimezone(UTC)
         yield position, page["title"], address(page), summary(page), format_datetime(moment, usegmt=True)
@@ -118,7 +120,8 @@ def trail(slug):
 
 def tree(pages):
     by_slug = {page["slug"]: page for page in pages}
-    below = {"index": []} | group(((node, page) for page in pages for node in trail(page["slug"])), lambda pair: pair[0])
+    pairs = [(node, page) for page in pages for node in trail(page["slug"])]
+    below = {"index": []} | group(pairs, lambda pair: pair[0])
     nodes = {}
     for node, found in below.items():
         page, depth = by_slug.get(node), len(trail(node)) - 1

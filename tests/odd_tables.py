@@ -49,7 +49,10 @@ JSON_MEMBERS = {
     '"id"': ['"7"', "7", '"07"', '"8"', "7.0", '""', "null", "[1, 2]"],
     '"barrio"': ['"Centro"', '"Úrsimo"', '"' + "\\u" + '00darsimo"', '"a\\"b\\\\"', '""', "null", '{"n": 1.50}'],
     '"estado"': ['"libre"', '"ocupado"'] * 4 + ['"Libre"', "1", "null"],
-    '"slots_libres"': ["0", "3", "12", "25", '" 12 "', "1e2", "3.70", "-0", "-3", "NaN", '"NaN"', "true", "[4]", "1E400"],
+    '"slots_libres"': [
+        *["0", "3", "12", "25", '" 12 "', "1e2", "3.70", "-0"],
+        *["-3", "NaN", '"NaN"', "true", "[4]", "1E400"],
+    ],
 }
 JSON_EXTRAS = [
     '"bateria": 80',
@@ -70,11 +73,14 @@ JSON_EXTRAS = [
     '"' + "\\u" + '0069d": "9"',
     '"slots_libres": null',
 ]
-BROKEN_LINES = [None, "", " \t", "{}", "42", "null", '"fin"', "NaN", "[{}]", "{'id': '7'}", '{"id": 07}', "[1], [2]", "{} ]"]
+BROKEN_LINES = [None, "", " \t", "{}", "42", "null"]
+BROKEN_LINES += ['"fin"', "NaN", "[{}]", "{'id': '7'}", '{"id": 07}', "[1], [2]", "{} ]"]
 
-FOLDERS = ["", "", "a/", "a/b/", "a/b/c d/", "a/b/c-d/", "e & f/", "tags/", "tags/t/", "a/tags/", "index/", "a/private/"]
+FOLDERS = ["", "", "a/", "a/b/", "a/b/c d/", "a/b/c-d/"]
+FOLDERS += ["e & f/", "tags/", "tags/t/", "a/tags/", "index/", "a/private/"]
 IGNORED_FOLDERS = ["private/", "templates/", ".trash/", "a/.hidden/"]
-NOTE_NAMES = ["index", "_index", "Hub", "hub", "my note", "my-note", f"my{NBSP}note", "¿qué?", "50%", "A+B", "v1.2", "t", "u (1)"]
+NOTE_NAMES = ["index", "_index", "Hub", "hub", "my note", "my-note"]
+NOTE_NAMES += [f"my{NBSP}note", "¿qué?", "50%", "A+B", "v1.2", "t", "u (1)"]
 RARE_NAMES = [f"rare{number}" for number in range(16)]
 ASSET_NAMES = ["pic.png", "my pic.PNG", "clip.ogg", "doc.pdf", "Hub.html", "data.csv", "loud.MD", "README", ".env"]
 HEADERS = [
@@ -95,36 +101,51 @@ HEADERS = [
     "---\ncreated: ''\ndate: 2024-02-29\ndescription: ''\ncssclass: wide, dark\n---\n",
     "---\ndate: 2023-02-29\nlastmod: 2024-05-06T07:08\npublishDate: 2024-05-06 07:08:09.123456789-03:30\n---\n",
     "---\ncreated: 1970-01-01\nupdated: soon\npublished: 2024-05-06T07:08Z\ndescription: |\n  two\n  lines\n---\n",
-    '+++\ntitle = "Toml"\ntags = ["t", 7, false]\ndraft = false\npublish = "true"\nmodified = "2024-01-02 25:00"\n+++\n',
+    (
+        '+++\ntitle = "Toml"\ntags = ["t", 7, false]\ndraft = false\n'
+        'publish = "true"\nmodified = "2024-01-02 25:00"\n+++\n'
+    ),
     "+++\ndraft = true\n+++\n",
     "+++\ntitle = unquoted\n+++\n",
 ]
-LINE_STARTS = [""] * 12 + ["# ", "## ", "#### ", "####### ", "> ", "> > ", "- ", "  * ", "12. ", "- [ ] ", "\t1. [X] ", "- [] "]
+LINE_STARTS = [""] * 12 + ["# ", "## ", "#### ", "####### ", "> ", "> > "]
+LINE_STARTS += ["- ", "  * ", "12. ", "- [ ] ", "\t1. [X] ", "- [] "]
 WHOLE_LINES = [
-    *["", "", " ", NBSP, "---", "^alone", "^B1", "text ^b1", "- item ^b1  ", "```", "```mermaid ", "```mermaid x", "```sh"],
+    *["", "", " ", NBSP, "---", "^alone"],
+    *["^B1", "text ^b1", "- item ^b1  ", "```", "```mermaid ", "```mermaid x", "```sh"],
     *["# A", "## A", "## A 1", "### *Ñu* `x`!", "#### A", "## ", "# ¿?"],
     *["> [!note]", "> [!TLDR|wide]- Title ", ">>[!my-kind]+", "> > > [!faq] -x", "> [!bad name]"],
     *["## Part {#p1} {#p2}", '{{< figure src="pic.png" >}}', '[see]({{< relref "Hub.md" >}}) and {{x}}'],
     *["\\\\(a\\_1\\\\) b\\_2 $c\\_3$", "\\begin{equation}", "x\\_y \\end{equation}", "\\\\[", "\\\\]"],
 ]
 PHRASES = [
-    *["word", "Ünïcode 地図", f"a{WIDE_SPACE}b", f"a{LINE_SEPARATOR}# b", "3 < 5 & \"q\" 'r'", "|", "%%", "%%[[Hub]] #no%%"],
-    *["#t", "#t/u/", "#Ñu🚲", "#2024", "#12/3", "n#4", "#index", "#a//b", f"{NBSP}#no", "https://x.org/p?q=1", "(http://y.org)"],
+    *["word", "Ünïcode 地図", f"a{WIDE_SPACE}b", f"a{LINE_SEPARATOR}# b"],
+    *["3 < 5 & \"q\" 'r'", "|", "%%", "%%[[Hub]] #no%%"],
+    *["#t", "#t/u/", "#Ñu🚲", "#2024", "#12/3"],
+    *["n#4", "#index", "#a//b", f"{NBSP}#no", "https://x.org/p?q=1", "(http://y.org)"],
     *["**bold**", "*it*", "__u__", "==mark==", "~~gone~~", "^^hi^^", "`[[Hub]] #no **c** ->`", "**a `b` c**"],
     *["->", "<--", "==>", "<=>", "--->", "{{TODO}}", "{{[[DONE]]}}", "{{TODOS}}", "[[>]]  ", "[[a#b#c]]", "[x](a b)"],
-    *["[e](https://x.org#top)", "[](mailto:a@x.org)", "![v](https://x.org/watch?v=12345678901&t=1)", "![](x://y?list=)"],
-    *["![[pic.png|side view|200x90]]", "![[my pic.PNG| 320]]", "![[clip.ogg|5]]", "![a](clip.ogg)", "![[http://x.org/a.png|9]]"],
+    *["[e](https://x.org#top)", "[](mailto:a@x.org)"],
+    *["![v](https://x.org/watch?v=12345678901&t=1)", "![](x://y?list=)"],
+    *["![[pic.png|side view|200x90]]", "![[my pic.PNG| 320]]"],
+    *["![[clip.ogg|5]]", "![a](clip.ogg)", "![[http://x.org/a.png|9]]"],
 ]
-TARGETS = ["", "Hub", "Hub.md", "hub", "my note", "my%20note", "a/", "/", "..", "./t", "../t", "a//b/../index", "_index"]
-TARGETS += ["old", "only in draft", "¿qué?", "%C2%BFqu%C3%A9", "%FF", "50%", "A+B", "v1.2", "doc.pdf", "nowhere", "a/b/Hub"]
+TARGETS = ["", "Hub", "Hub.md", "hub", "my note", "my%20note"]
+TARGETS += ["a/", "/", "..", "./t", "../t", "a//b/../index", "_index"]
+TARGETS += ["old", "only in draft", "¿qué?", "%C2%BFqu%C3%A9", "%FF"]
+TARGETS += ["50%", "A+B", "v1.2", "doc.pdf", "nowhere", "a/b/Hub"]
 ANCHORS = [""] * 6 + ["#A", "#a-1", "#Ñu-x", "#^b1", "#^B1", "#^alone", "#", "#gone"]
 
-PAGE_NAMES = ["index", "index", "Hub", "hub", "item-2", "item-10", "tags", "é+(x)~'!", "🚲", "～"] + list("abcdefgh")
-TITLES = ["index", "Ítem 2", "item 10", "item 02", "Item 2", "item", "", " padded ", "a-b <c> & \"d\"", "Éxito", "9" * 30, "🚲", "～"]
+PAGE_NAMES = ["index", "index", "Hub", "hub", "item-2", "item-10", "tags", "é+(x)~'!", "🚲", "～", *"abcdefgh"]
+TITLES = ["index", "Ítem 2", "item 10", "item 02", "Item 2", "item"]
+TITLES += ["", " padded ", "a-b <c> & \"d\"", "Éxito", "9" * 30, "🚲", "～"]
 PAGE_TAGS = ["t", "t", "T", "t/u", "t/u/v", "t/index", "x y", "ñ", "", None]
-PAGE_WORDS = ["ruta", "Rutas.", "RUTA,", "tarta", "ñu", "Ñandú.", "(a+b)", "&amp;", "地図", "$1\\", ".", "fin...", "x" * 160]
-SEARCHES = [None, "", " ", "ru", "RUTA", "ruta  ru", "ta ru", "t ta ñ", "Ñ", "(", "(a+", "$1\\", "&amp;", "地", "x" * 20, "zz"]
-SEARCHES += ["item 1", f"ru{NBSP}fin", "#", "# ", "#t", "#T/U", "#u", " #t", "#t ru", "#T  ru ta", "#t/u item", "#x y", f"#x{NBSP}y"]
+PAGE_WORDS = ["ruta", "Rutas.", "RUTA,", "tarta", "ñu", "Ñandú."]
+PAGE_WORDS += ["(a+b)", "&amp;", "地図", "$1\\", ".", "fin...", "x" * 160]
+SEARCHES = [None, "", " ", "ru", "RUTA", "ruta  ru", "ta ru", "t ta ñ"]
+SEARCHES += ["Ñ", "(", "(a+", "$1\\", "&amp;", "地", "x" * 20, "zz"]
+SEARCHES += ["item 1", f"ru{NBSP}fin", "#", "# ", "#t", "#T/U"]
+SEARCHES += ["#u", " #t", "#t ru", "#T  ru ta", "#t/u item", "#x y", f"#x{NBSP}y"]
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> Path:
@@ -159,7 +180,9 @@ def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
 
 def _drop_lines(random):
     def line():
-        members = [f"{name}: {random.choice(values)}" for name, values in JSON_MEMBERS.items() if random.random() < 0.95]
+        members = [
+            f"{name}: {random.choice(values)}" for name, values in JSON_MEMBERS.items() if random.random() < 0.95
+        ]
         members += random.sample(JSON_EXTRAS, random.choice([0, 0, 1, 3]))
         if random.random() < 0.4:
             random.shuffle(members)
@@ -167,7 +190,8 @@ def _drop_lines(random):
         damaged = [f" {text}\r", text[:-4], text + text, text + ",", text[:-1] + ",}", f"{text},{text}", *BROKEN_LINES]
         return text if random.random() < 0.8 else random.choice(damaged)
 
-    return [(3 * number, random.choice(DROP_NAMES), random.choice(MOMENTS), line()) for number in random.sample(range(900), 900)]
+    numbers = random.sample(range(900), 900)
+    return [(3 * number, random.choice(DROP_NAMES), random.choice(MOMENTS), line()) for number in numbers]
 
 
 def _station_readings(random):
@@ -209,7 +233,8 @@ def _note_body(random):
 
 
 def _vault_files(random):
-    paths = {_note_path(random) for _ in range(160)} | {f"{random.choice(FOLDERS)}{name}.md" for name in RARE_NAMES[:12]}
+    paths = {_note_path(random) for _ in range(160)}
+    paths |= {f"{random.choice(FOLDERS)}{name}.md" for name in RARE_NAMES[:12]}
     times = [None, EPOCH, *MOMENTS]
     return [(path, _note_body(random), random.choice(times), random.choice(times[1:])) for path in sorted(paths)]
 
@@ -231,7 +256,8 @@ def _site_pages(random):
     nodes = [slug.removesuffix("index") or "/" for slug in slugs]
 
     def page(slug):
-        links = random.choices([*nodes, *nodes[:2] * 30, "gone", "index", "tags/t", None], k=random.choice([0, 0, 1, 2, 6]))
+        targets = [*nodes, *nodes[:2] * 30, "gone", "index", "tags/t", None]
+        links = random.choices(targets, k=random.choice([0, 0, 1, 2, 6]))
         chosen = random.choices(PAGE_WORDS, k=random.choice([0, 1, 3, 29, 30, 31, 32, 61, 150]))
         text = "".join(word + random.choice([" ", " ", " ", "\n ", NBSP, WIDE_SPACE]) for word in chosen)
         description = random.choice([None, None, "", " ", f"see{NBSP}https://x.org/a?b=1 & <http://y.org?z> ]]>"])
@@ -240,7 +266,9 @@ def _site_pages(random):
         moment = random.choice([None, None, datetime(1969, 7, 20, 20, 17, 40, 123999, UTC), *MOMENTS[:3]])
         return slug, f"{slug.replace('-', ' ')}.md", random.choice(TITLES), description, tags, links, text, moment
 
-    chain = [(f"x/y/z/{at}", f"x/y/z/{at}.md", f"step {at}", None, [], [f"x/y/z/{at + 1}"], "", None) for at in range(12)]
+    chain = [
+        (f"x/y/z/{at}", f"x/y/z/{at}.md", f"step {at}", None, [], [f"x/y/z/{at + 1}"], "", None) for at in range(12)
+    ]
     return [page(slug) for slug in slugs] + chain
 
 
@@ -253,7 +281,8 @@ def _graph_requests(random, pages):
 def _web_pages(random):
     pieces = [
         *["<!DOCTYPE html>", "<title>A &amp; B</title>", "<P>", "</p>", "<br/>", "<b>", '<div title="a > b">', "text"],
-        *["<!-- <a href='no'> -->", "<SCRIPT>if (a<b) x='<a href=no></p>'</script >", "<style>p>a{}</STYLE>", " 3 < 5 "],
+        *["<!-- <a href='no'> -->", "<SCRIPT>if (a<b) x='<a href=no></p>'</script >"],
+        *["<style>p>a{}</STYLE>", " 3 < 5 "],
         *["&copy;", "&amp ", "&amp;amp;", "&#39;", "&#x1F6B2;", "&nbsp;", "&unknown;", " https://x.org/a?b=1 ", '"'],
         *['<a href="/a?b=1&amp;c=2">', "<A class=x HREF='#top'>", "<a href=mailto:a@x.org>", "<a name=x>", "<a href>"],
         *['<a data-href="no" title=\'href="no"\' href = " é " href="second">', '<abbr href="no">', '<a src="no">'],

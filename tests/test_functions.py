@@ -1,4 +1,7 @@
-"""Column functions on hand-checked examples, and on inputs large enough to expose slow patterns."""
+"""Column functions on hand-checked examples, and on inputs large enough to expose slow patterns.
+
+The broken lines, headers and markup are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -75,7 +78,8 @@ def test_slugs(check):
 
 def test_percent_encoding(check):
     check(urls.percent_decode, {"a+b%20%C3%B1": "a+b ñ", "%2F%2541": "/%41", "5%": "5%", "%20%C3": "%20%C3"})
-    check(urls.percent_encode, {"a b+ñ%2B": "a%20b+%C3%B1%252B", "~!*'();/?:@&=$,#": "~!*'();/?:@&=$,#", "[]": "%5B%5D"})
+    kept = "~!*'();/?:@&=$,#"
+    check(urls.percent_encode, {"a b+ñ%2B": "a%20b+%C3%B1%252B", kept: kept, "[]": "%5B%5D"})
 
 
 def test_headers(check):
@@ -127,7 +131,8 @@ def test_html(check):
 @pytest.mark.parametrize("unit", ["word ", "line\n", "> quote\n", "`a` ", "[[a]] #b ", "<i a='b'>", " ", "\n"])
 def test_long_texts_are_processed_to_their_end(spark, unit):
     text = F.col("text")
-    long_text = spark.range(1).select(F.concat(F.repeat(F.lit(unit), F.col("id") + 50_000), F.lit("\n#end [[end]] ^end")))
+    filler = F.repeat(F.lit(unit), F.col("id") + 50_000)
+    long_text = spark.range(1).select(F.concat(filler, F.lit("\n#end [[end]] ^end")))
     ends = long_text.toDF("text").select(
         plain_text(text).endswith("#end end"),
         F.element_at(links.written_links(text), -1) == "[[end]]",

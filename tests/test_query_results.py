@@ -37,10 +37,16 @@ RANDOM_COLUMNS = {"drop_ingest": "_batch_id", "run_metrics": "id_batch"}
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    """The queries' results. They run side by side, since on small tables each mostly waits for its jobs."""
+    """The queries' results. They run side by side, since on small tables each mostly waits for its jobs.
+
+    No plan may join without a key or call Python row by row.
+    """
 
     def run(name):
-        return QUERIES[name](spark, data_dir).toArrow()
+        frame = QUERIES[name](spark, data_dir)
+        table, plan = frame.toArrow(), frame._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        return table
 
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {name: pool.submit(run, name) for name in [*SQL, *WITH_NAIVE_VERSION]}

@@ -48,7 +48,8 @@ def built(spark, content, output):
 
 def test_a_real_folder_scans_like_its_table(spark, odd_dir, tmp_path):
     tables = Tables(odd_dir)
-    folder = write_files(tmp_path / "my notes 100%", {row["file_path"]: row["body"] or "" for row in tables.vault_files})
+    bodies = {row["file_path"]: row["body"] or "" for row in tables.vault_files}
+    folder = write_files(tmp_path / "my notes 100%", bodies)
     scanned = scan_files(read_content_folder(spark, folder)).select("file_path", "kind", "source")
     assert_same_rows(tuples(scanned), naive.vault_scan(tables))
 
@@ -116,7 +117,8 @@ def test_drafts_and_ignored_files_reach_no_output(spark, built):
 def test_a_new_build_replaces_the_earlier_one(spark, built, content, output):
     build_site(spark, content, output, CLOCK, settings=SiteSettings(require_opt_in=True))
     manifest = read_site_table(spark, output, "manifest").select("kind", "output_path")
-    assert_same_rows(tuples(manifest), [("page", "index.html"), ("tag", "tags/index.html"), ("asset", "guides/map.png")])
+    expected = [("page", "index.html"), ("tag", "tags/index.html"), ("asset", "guides/map.png")]
+    assert_same_rows(tuples(manifest), expected)
 
 
 def test_a_large_sitemap_is_split_within_the_protocols_limit(spark, tmp_path):

@@ -35,7 +35,8 @@ def run(spark, tmp_path_factory, tmp_path):
     """Run the job on a fresh folder of the given drops, always against the same storage."""
 
     def start(drops, clock=CLOCK, **options):
-        return run_station_etl(spark, write_drops(tmp_path_factory.mktemp("drops"), drops), str(tmp_path), clock, **options)
+        folder = write_drops(tmp_path_factory.mktemp("drops"), drops)
+        return run_station_etl(spark, folder, str(tmp_path), clock, **options)
 
     return start
 
@@ -52,7 +53,8 @@ def test_a_run_writes_every_layer_and_the_report(run, tmp_path):
         }
     )
     assert (result.rows_read, result.rows_rejected) == (6, 1)
-    assert stored(result.lake.read_bronze(), "id", "slots_libres") == [("1", "3.7"), ("1", "6"), ("2", "-1"), ("3", "5")]
+    history = stored(result.lake.read_bronze(), "id", "slots_libres")
+    assert history == [("1", "3.7"), ("1", "6"), ("2", "-1"), ("3", "5")]
     assert stored(result.lake.read_silver(), "id", "slots_libres") == [("1", 3), ("1", 6), ("2", 9), ("3", 5)]
     assert {kind for _, kind in result.lake.bronze.read().dtypes} == {"string"}
     assert {folder.name for folder in tmp_path.glob("*/_versions/*/*=*")} == {
@@ -97,7 +99,8 @@ def test_quarantine_files_have_iso_dates_and_explicit_nulls(run, tmp_path):
     assert datetime.fromisoformat(rejected["_ingest_ts"]) == CLOCK
     assert rejected["extraction_date"] == "2025-03-01"
     assert (rejected["id"], rejected["estado"], rejected["slots_libres"]) == (None, "", None)
-    assert (rejected["_raw_slots_libres"], rejected["_quarantine_reason"]) == ("NaN", "estado_invalido;slots_no_numerico")
+    assert rejected["_raw_slots_libres"] == "NaN"
+    assert rejected["_quarantine_reason"] == "estado_invalido;slots_no_numerico"
 
 
 @pytest.mark.parametrize("drops", [{}, {FIRST: ["", "[1]"], "notes.txt": [line("1", 1)]}])
@@ -163,7 +166,8 @@ def test_a_stopped_run_leaves_readable_layers_and_is_simply_repeated(run):
 
 def test_a_history_that_pandas_wrote_is_adopted(run, tmp_path):
     row = {"id": "9", "barrio": "None", "estado": "libre", "slots_libres": "nan", "extraction_date": "2025-02-01"}
-    row |= {"_ingest_ts": "2025-02-02 06:00:00+00:00", "_source_file": "old", "_batch_id": "b", "ingest_date": "2025-02-02"}
+    row |= {"_ingest_ts": "2025-02-02 06:00:00+00:00", "_source_file": "old", "_batch_id": "b"}
+    row |= {"ingest_date": "2025-02-02"}
     pd.DataFrame([row, row]).to_parquet(tmp_path / "bronze", partition_cols=["ingest_date"])
     lake = run({FIRST: [line("1", "nan")]}).lake
     assert stored(lake.read_bronze(), "id", "barrio", "slots_libres") == [("1", "Centro", "nan"), ("9", None, None)]

@@ -26,8 +26,11 @@ def watching(spark, tmp_path):
 
 @pytest.fixture
 def event(spark):
-    schema = "change_seq long, file_path string, change_type string, body string"
-    return lambda seq, path, body: spark.createDataFrame([(seq, path, "delete" if body is None else "add", body)], schema)
+    def make(seq, path, body):
+        schema = "change_seq long, file_path string, change_type string, body string"
+        return spark.createDataFrame([(seq, path, "delete" if body is None else "add", body)], schema)
+
+    return make
 
 
 def test_late_and_repeated_batches_give_the_state_of_a_full_build(spark, odd_dir, tmp_path):
