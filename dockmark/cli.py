@@ -36,7 +36,7 @@ def _run_stations(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream_stations(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge the drops that arrived since the last call into the stored layers."""
-    lines = stream_drop_lines(spark, arguments.drops)
+    lines = stream_drop_lines(spark, arguments.drops, arguments.files_per_batch)
     lake = StationLake(spark, arguments.storage)
     stream_drops(lines, f"{arguments.storage}/progress", lake, interval=arguments.every).awaitTermination()
     lake.read_live_gold().orderBy("barrio").show(truncate=False)
@@ -94,7 +94,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("run-stations", _run_stations, [timed], "drops", "storage")
-    add("stream-stations", _stream_stations, [repeated], "drops", "storage")
+    stream = add("stream-stations", _stream_stations, [repeated], "drops", "storage")
+    stream.add_argument("--files-per-batch", type=int, metavar="N", help="work off a backlog in batches of N files")
     build = add("build-site", _build_site, [timed, of_notes], "content", "output")
     build.add_argument("--base-url", default=SiteSettings.base_url, help="the site's public address")
     build.add_argument("--title", default=SiteSettings.title, help="the title of the feed")

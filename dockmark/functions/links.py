@@ -8,10 +8,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockmark.functions.markdown import CODE, LINES, find_outside
+from dockmark.functions.markdown import CODE, LINES, anchor_of, find_outside
 from dockmark.functions.slugs import INDEX, extension, first_segments, folder_count
 from dockmark.functions.text import find_all, null_if_empty, replace_each, rewrite, trim
-from dockmark.functions.urls import has_scheme
+from dockmark.functions.urls import has_scheme, percent_decode
 
 # [[target#anchor|label]] and [label](target#anchor); a leading "!" makes either an embed.
 _WIKI_LINK = r"\[\[[^\[\]#|\n]*+(?:#[^\[\]#|\n]*+)?+(?:\|[^\[\]#\n]*+)?+\]\]"
@@ -105,6 +105,12 @@ def relative_slug(from_slug: Column, dots: Column, name: Column) -> Column:
     return F.concat_ws("/", F.when(kept_folders > 0, first_segments(from_slug, kept_folders)), name)
 
 
+def with_anchor(href: Column, anchor: Column) -> Column:
+    """``href`` with a link's anchor, if any, spelled like those of headings. A PDF's, such as ``page=3``, stays."""
+    decoded = percent_decode(anchor)
+    return F.concat_ws("#", href, F.when(href.endswith(".pdf"), decoded).otherwise(anchor_of(decoded)))
+
+
 def text_tags(content: Column) -> Column:
     """The distinct ``#tags`` in the prose outside links; runs of only digits and slashes aren't tags."""
     run = rf"[\p{{L}}0-9_\-\p{{M}}{_emoji_ranges()}]++"

@@ -108,9 +108,12 @@ def look_up_names(named: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def resolve_shortest(notes: DataFrame, listed: DataFrame) -> DataFrame:
-    """The internal links of ``notes``, resolved by file name among ``listed``, with their ``href``."""
+    """The internal links of ``notes``, resolved by file name among ``listed``.
+
+    ``href`` is the relative address of the target, and ``url`` the same with the link's anchor.
+    """
     resolved = look_up_names(_internal_links(notes), name_directory(catalog_entries(listed)))
-    return resolved.withColumn("href", slugs.href(F.col("slug"), F.col("target_slug")))
+    return _with_url(resolved.withColumn("href", slugs.href(F.col("slug"), F.col("target_slug"))))
 
 
 def resolve_by_path(
@@ -128,7 +131,11 @@ def resolve_by_path(
     resolved = _internal_links(notes).withColumn("outcome", F.explode(rows))
     resolved = resolved.withColumns({"strategy": outcome[0], "target_slug": outcome[1], "href": outcome[2]})
     known = catalog_entries(listed).select(F.col("entry").alias("target_slug"), F.lit(True).alias("found")).distinct()
-    return join_with_hot_keys(resolved, known, ["target_slug"], "left").fillna({"found": False})
+    return _with_url(join_with_hot_keys(resolved, known, ["target_slug"], "left").fillna({"found": False}))
+
+
+def _with_url(resolved: DataFrame) -> DataFrame:
+    return resolved.withColumn("url", links.with_anchor(F.col("href"), F.col("anchor")))
 
 
 def _internal_links(notes: DataFrame) -> DataFrame:

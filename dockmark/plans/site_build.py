@@ -49,8 +49,9 @@ def build_site(
     """Build the site from a content folder or a table of files, and return the folder of this build.
 
     It holds the Parquet tables ``pages``, ``folder_listings``, ``tag_listings``, ``redirects``,
-    ``manifest`` and, if wanted, ``search_index``; ``content_index`` as JSON Lines; and ``sitemap``
-    and ``feed`` as XML. Together they replace the previous build once all are complete.
+    ``manifest`` and, if wanted, ``search_index``; ``content_index`` as JSON Lines; and as XML
+    ``feed/index.xml`` and the files in ``sitemap``, which ``sitemap.xml`` lists. Together they
+    replace the previous build once all are complete.
     """
     listed = scan_files(read_content_folder(spark, content) if isinstance(content, str) else content, settings.ignored)
     parsed = records.with_page_text(records.parse_records(listed, settings.link_strategy))
@@ -68,6 +69,11 @@ def _write_outputs(parsed: DataFrame, folder: str, clock: datetime, settings: Si
     def store(name: str, table: DataFrame) -> DataFrame:
         return save_table(table, f"{folder}/{name}")
 
+    def store_sitemap() -> None:
+        feeds.write_sitemap(exports.sitemap_entries(pages, settings.base_url, clock), f"{folder}/sitemap")
+        url = f"{settings.base_url.rstrip('/')}/sitemap"
+        feeds.write_sitemap_index(parsed.sparkSession, f"{folder}/sitemap", url, f"{folder}/sitemap.xml")
+
     published, assets = parsed.where(is_published(settings.require_opt_in)), parsed.where(~is_note())
     pages, redirects = run_together(
         parsed.sparkSession,
@@ -81,7 +87,7 @@ def _write_outputs(parsed: DataFrame, folder: str, clock: datetime, settings: Si
         lambda: store("tag_listings", pages_per_tag(pages)),
         lambda: store("manifest", exports.site_manifest(published, assets, dated_redirects)),
         lambda: records.index_entries(pages).write.json(f"{folder}/content_index"),
-        lambda: feeds.write_sitemap(exports.sitemap_entries(pages, settings.base_url, clock), f"{folder}/sitemap"),
+        store_sitemap,
         lambda: feeds.write_feed(feed, f"{folder}/feed", settings.title, settings.base_url),
     ]
     if settings.search_index:

@@ -10,12 +10,15 @@ from dockmark.operators.html_pages import extract_html_links
 from dockmark.sources.tables import on_all_cores, read_table
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "pages"))
+
+
 def html_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as the same escaped plain text that notes are reduced to."""
-    documents = on_all_cores(read_table(spark, data_dir, "pages"))
-    return documents.select("page_id", visible_text(F.col("html")).alias("plain_text"))
+    return _documents(spark, data_dir).select("page_id", visible_text(F.col("html")).alias("plain_text"))
 
 
 def html_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links and media sources of each document."""
-    return extract_html_links(read_table(spark, data_dir, "pages"))
+    return extract_html_links(_documents(spark, data_dir))

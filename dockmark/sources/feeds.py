@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from xml.sax.saxutils import escape
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmark.sources import files
 
-# From the sitemap protocol: the root element, and the most addresses that one file may hold.
-_SITEMAP_ROOT = 'urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9"'
+FEED_NAME = "index.xml"
+
+# From the sitemap protocol: its namespace, and the most addresses that one file may hold.
+_SITEMAP_NAMESPACE = 'xmlns="http://www.sitemaps.org/schemas/sitemap/0.9"'
 _URLS_PER_SITEMAP = 50_000
 
 _NOT_ALLOWED_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
@@ -18,7 +22,14 @@ _AS_WRITTEN = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
 def write_sitemap(entries: DataFrame, folder: str) -> None:
     """Write ``(loc, lastmod)`` in parallel, as complete sitemap files within the protocol's size limit."""
     writer = entries.write.option("maxRecordsPerFile", _URLS_PER_SITEMAP)
-    writer.format("xml").options(rootTag=_SITEMAP_ROOT, rowTag="url").save(folder)
+    writer.format("xml").options(rootTag=f"urlset {_SITEMAP_NAMESPACE}", rowTag="url").save(folder)
+
+
+def write_sitemap_index(spark: SparkSession, folder: str, folder_url: str, path: str) -> None:
+    """Write the one file that leads crawlers to the sitemaps in ``folder``, which is served at ``folder_url``."""
+    addresses = (escape(f"{folder_url}/{name}") for name in files.find(spark, folder, "part-*"))
+    entries = "".join(f"<sitemap><loc>{address}</loc></sitemap>\n" for address in addresses)
+    files.write_new_text(spark, path, f"<sitemapindex {_SITEMAP_NAMESPACE}>\n{entries}</sitemapindex>\n")
 
 
 def read_sitemap(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +54,7 @@ def write_feed(items: DataFrame, folder: str, title: str, base_url: str) -> None
         F.sort_array(F.collect_list(F.struct("position", item.alias("item"))))["item"].alias("item"),
     )
     channel.write.format("xml").options(rootTag='rss version="2.0"', rowTag="channel").save(folder)
+    files.name_only_part(items.sparkSession, folder, FEED_NAME)
 
 
 def _xml_text(column: str) -> Column:

@@ -71,6 +71,12 @@ def move_all(spark: SparkSession, targets: dict[str, str]) -> None:
             raise OSError(f"Could not move {source} to {target}")
 
 
+def name_only_part(spark: SparkSession, folder: str, name: str) -> None:
+    """Give the one file that Spark just wrote into ``folder`` a fixed name."""
+    (part,) = find(spark, folder, "part-*")
+    move_all(spark, {f"{folder}/{part}": f"{folder}/{name}"})
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, make_path = open_file_system(spark, path)

@@ -115,8 +115,7 @@ class StationLake:
         draft = self.report.draft()
         folder = self.report.path(draft)
         lines.coalesce(1).sortWithinPartitions("section", "position").select("line").write.text(folder)
-        (part,) = files.find(self.spark, folder, "part-*")
-        files.move_all(self.spark, {f"{folder}/{part}": f"{folder}/{REPORT_NAME}"})
+        files.name_only_part(self.spark, folder, REPORT_NAME)
         return draft
 
     def report_path(self) -> str:

@@ -22,9 +22,11 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-# Spark gives a task at least 4 MB of files, while a sixteenth of that is plenty of text to parse.
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_A_TASK = _SMALLEST_SPLIT // 16
+# A Parquet file up to this size may be a single row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
+# So much compressed text takes longer to parse than a task takes to start.
+_WORTH_A_TASK = 256 * 2**10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,11 +44,10 @@ def file_bytes(table: DataFrame) -> int:
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:
-    """Deal a table with too few splits out over the idle cores, before work that is costly per row.
+    """Deal a small table out over the cores by its first column, before work that is costly per row.
 
-    A table that fills the cores by itself is never shuffled.
+    A large table has splits of its own and is never shuffled.
     """
     size = file_bytes(table)
     tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-    splits = size // _SMALLEST_SPLIT + 1
-    return table.repartition(tasks) if tasks >= 2 * splits else table
+    return table.repartition(tasks, table.columns[0]) if tasks > 1 and size <= _ROW_GROUP_BYTES else table

@@ -96,8 +96,10 @@ def test_sitemap_and_feed_are_well_formed(built):
     entries = {url.findtext(f"{SITEMAP}loc"): url.findtext(f"{SITEMAP}lastmod") for part in sitemaps for url in part}
     assert len(entries) == 4
     assert entries["https://notes.example.org/guides/A%C3%B1o-uno"] == "2024-03-01T00:00:00.000Z"
+    listed = {entry.text for entry in ElementTree.parse(built / "sitemap.xml").iter(f"{SITEMAP}loc")}
+    assert listed == {f"https://notes.example.org/sitemap/{part.name}" for part in built.glob("sitemap/part-*")}
 
-    (feed,) = [ElementTree.parse(part).getroot() for part in built.glob("feed/part-*")]
+    (feed,) = [ElementTree.parse(part).getroot() for part in built.glob("feed/*.xml")]
     assert (feed.tag, feed.get("version")) == ("rss", "2.0")
     assert [(field.tag, field.text) for field in feed.findall("channel/item")[-1]] == [
         ("title", "Home & <more>"),
@@ -109,7 +111,7 @@ def test_sitemap_and_feed_are_well_formed(built):
 
 
 def test_drafts_and_ignored_files_reach_no_output(spark, built):
-    for part in built.glob("*/part-*"):
+    for part in [*built.glob("*/part-*"), built / "feed" / feeds.FEED_NAME]:
         text = str(spark.read.parquet(str(part)).collect()) if part.suffix == ".parquet" else part.read_text("utf-8")
         assert "withheld" not in text
 
