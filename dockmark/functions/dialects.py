@@ -32,7 +32,7 @@ _OUTLINER_QUOTE = (r"\[\[>\]\] *+", "> ")
 # An exporter's shortcodes and escaped maths delimiters, in the order in which they are rewritten.
 _EXPORT_RULES = [
     (r'\[([^\]]++)\]\(\{\{< relref "([^"]++)" >\}\}\)', "[$1]($2)"),
-    (rf"{LINES} \{{#[^}}\n]*+\}}(?!.* \{{#[^}}\n]*+\}})", ""),
+    (rf"{LINES} \{{#[^}}\n]*+\}}(?!.*? \{{#[^}}\n]*+\}})", ""),
     (rf"{LINES}\{{\{{(.*)\}}\}}", "$1"),
     (r'< ?figure src="([^"\n]*+)" ?>', "![]($1)"),
     (rf"{LINES}\\\\\((.+?)\\\\\)", r"\$$1\$"),

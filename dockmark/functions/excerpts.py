@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockmark.functions.text import collapse_space, let
+from dockmark.functions.text import NON_SPACE, collapse_space, let
 
 ELLIPSIS = "..."
 _HIGHLIGHT = '<span class="highlight">$0</span>'
@@ -36,27 +36,26 @@ def leading_sentences(text: Column, target: int = 150, longest: int = 300) -> Co
     return F.aggregate(F.split(collapse_space(text), r"\. "), progress(F.lit(""), F.lit(False)), add, cut)
 
 
-def densest_window(words: Column, terms: Column, width: int) -> Column:
+def densest_window(text: Column, terms: Column, width: int) -> Column:
     """Where the ``width`` words with the most hits start, the last such place on ties.
 
     A hit is a word that starts with one of the lower-case ``terms``. The window never takes in
     the text's final word, and a text that is too short for one gives 0.
     """
 
-    def is_hit(word: Column) -> Column:
-        return let(F.lower(word), lambda lower: F.exists(terms, lambda term: lower.startswith(term)))
-
     def best(hits: Column) -> Column:
-        last_start = F.greatest(F.size(hits) - width - 1, F.lit(0))
+        def score(start: Column) -> Column:
+            return F.array(F.size(F.array_remove(F.slice(hits, start + 1, width), "")), start)
 
         # A window that doesn't start at a hit can move right for free, so only those that do compete.
-        def score(hit: Column, start: Column) -> Column:
-            count = F.size(F.array_remove(F.slice(hits, start + 1, width), False))
-            return F.when((hit & (start < last_start)) | (start == last_start), F.array(count, start))
-
-        return F.coalesce(F.array_max(F.transform(hits, score))[1], F.lit(0))
+        last_start = F.greatest(F.size(hits) - width - 1, F.lit(0))
+        at_hits = F.filter(F.sequence(F.lit(0), last_start), lambda start: F.get(hits, start) != "")
+        return F.array_max(F.transform(F.array_append(at_hits, last_start), score))[1]
 
-    return let(F.transform(words, is_hit), best)
+    # One entry per word: the term that it starts with, or an empty one.
+    any_term = F.array_join(F.transform(terms, _literally), "|")
+    word = F.concat(F.lit(f"(?={NON_SPACE})("), any_term, F.lit(f")?{NON_SPACE}*+"))
+    return let(F.regexp_extract_all(F.lower(text), word, F.lit(1)), best)
 
 
 def highlighted(words: Column, terms: Column, first: Column, length: int) -> Column:
@@ -67,10 +66,14 @@ def highlighted(words: Column, terms: Column, first: Column, length: int) -> Col
             return F.when((F.length(term) > F.length(best)) & F.lower(word).contains(term), term).otherwise(best)
 
         def wrap(term: Column) -> Column:
-            pattern = F.concat(F.lit("(?iu)"), F.regexp_replace(term, r"\p{Punct}", r"\\$0"))
+            pattern = F.concat(F.lit("(?iu)"), _literally(term))
             return F.when(term == "", word).otherwise(F.regexp_replace(word, pattern, F.lit(_HIGHLIGHT)))
 
         return F.aggregate(terms, F.lit(""), longer, wrap)
 
     passage = F.array_join(F.transform(F.slice(words, first + 1, length), mark), " ")
     return F.concat_ws("", F.when(first > 0, ELLIPSIS), passage, F.when(first + length < F.size(words), ELLIPSIS))
+
+
+def _literally(term: Column) -> Column:
+    return F.regexp_replace(term, r"\p{Punct}", r"\\$0")

@@ -76,9 +76,9 @@ def first_segments(path: Column, count: Column) -> Column:
     return F.call_function("substring_index", path, F.lit("/"), count)
 
 
-def with_parent_tags(tags: Column) -> Column:
-    """The distinct tags that a list of nested tags falls under: each tag and its prefixes."""
-    return F.array_distinct(F.flatten(F.transform(F.array_compact(tags), prefixes)))
+def implied_tags(tags: Column) -> Column:
+    """The distinct prefixes of nested ``tags`` that aren't among the tags themselves."""
+    return F.array_except(F.flatten(F.transform(F.array_compact(tags), folders_above)), tags)
 
 
 def is_index(slug: Column) -> Column:

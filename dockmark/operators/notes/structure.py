@@ -55,12 +55,14 @@ def heading_outline(notes: DataFrame, max_level: int = 3, min_headings: int = 2)
 def extract_tags(notes: DataFrame) -> DataFrame:
     """One row per note with metadata and distinct tag, saying whether the header or the text has it."""
     tagged = notes.withColumn("text_tags", text_tags(F.col("content")))
-    return tagged.withColumn("tag", F.explode(F.array_union("tags", "text_tags"))).select(
-        "file_path",
-        "tag",
-        F.array_contains("tags", F.col("tag")).alias("in_header"),
-        F.array_contains("text_tags", F.col("tag")).alias("in_text"),
+    groups = F.stack(
+        F.lit(3),
+        *(F.array_intersect("tags", "text_tags"), F.lit(True), F.lit(True)),
+        *(F.array_except("tags", "text_tags"), F.lit(True), F.lit(False)),
+        *(F.array_except("text_tags", "tags"), F.lit(False), F.lit(True)),
     )
+    grouped = tagged.select("file_path", groups.alias("group", "in_header", "in_text"))
+    return grouped.select("file_path", F.explode("group").alias("tag"), "in_header", "in_text")
 
 
 def extract_callouts(notes: DataFrame) -> DataFrame:

@@ -14,8 +14,12 @@ from dockmark.operators.relational import number_within_groups, top_per_group
 
 def under_tags(pages: DataFrame) -> DataFrame:
     """One row per page and ``tag`` that it falls under; ``is_direct`` unless only by a nested tag."""
-    tagged = pages.withColumn("tag", F.explode(slugs.with_parent_tags(F.col("tags"))))
-    return tagged.withColumn("is_direct", F.array_contains("tags", F.col("tag")).eqNullSafe(True))
+
+    def marked(tags: Column, is_direct: bool) -> Column:
+        return F.transform(tags, lambda tag: F.struct(tag.alias("tag"), F.lit(is_direct).alias("is_direct")))
+
+    direct, implied = F.array_distinct(F.array_compact("tags")), slugs.implied_tags(F.col("tags"))
+    return pages.select("*", F.inline(F.concat(marked(direct, True), marked(implied, False))))
 
 
 def tag_rollup(pages: DataFrame) -> DataFrame:

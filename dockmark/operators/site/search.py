@@ -151,7 +151,7 @@ def search_snippets(hits: DataFrame, pages: DataFrame, requests: DataFrame, wind
     texts = broadcast_if_small(asked, measured["size"]).join(pages.select("slug", "page_text"), "slug")
     # One long page can be a hit of most searches, so its copies are spread before the work on each word.
     texts = texts.repartition(shuffle_partitions(texts), "search_id", "slug")
-    first_word = F.greatest(densest_window(page_words, terms, window) - window, F.lit(0))
+    first_word = F.greatest(densest_window(F.col("page_text"), terms, window) - window, F.lit(0))
     split = computed_once(texts.withColumn("terms", tokens(F.col("search_text"))), "words", words(F.col("page_text")))
     snippet = highlighted(page_words, terms, F.col("first_word"), 2 * window)
     placed = split.withColumn("first_word", first_word)

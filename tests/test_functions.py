@@ -118,6 +118,10 @@ def test_plain_text(check):
     )
 
 
+def test_only_the_last_heading_id_of_a_long_line_is_removed(check):
+    check(dialects.exported_source, {"a" + " {#x}" * 100_000: "a" + " {#x}" * 99_999})
+
+
 def test_html(check):
     check(html_text.visible_text, {"a<!-- open": "a", "a<script>open": "a", "a<b c='>'>d": "a d"})
     huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
