@@ -9,8 +9,6 @@ empty. Repetitions are possessive, so time stays linear and long notes can't ove
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F

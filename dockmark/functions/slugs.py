@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockmark.functions.text import SPACE, replace_each, rewrite
+from dockmark.functions.text import SPACE, replace_each
 
 INDEX = "index"
 TAG_FOLDER = "tags"

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow import fs
 
 from dockmark.shipping import ship_by_value

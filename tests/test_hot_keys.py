@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dockmark.operators import graphs, relational
 from dockmark.operators.site import graph
 from dockmark.queries import readings, site
+from dockmark.sources import tables
 from tests.support import assert_same_rows, executed_plan, group, tuples
 
 
@@ -48,6 +49,15 @@ def test_only_measured_small_sides_are_broadcast(skewed):
     assert relational.broadcast_if_small(skewed, relational.BROADCAST_BYTE_LIMIT + 1) is skewed
 
 
+def test_only_small_tables_are_dealt_out_before_parsing(spark, sample_dir, monkeypatch):
+    lines = tables.read_table(spark, sample_dir, "drop_lines")
+    monkeypatch.setattr(tables, "_WORTH_A_TASK", 1)
+    per_task = dict(tuples(tables.on_all_cores(lines).groupBy(F.spark_partition_id()).count()))
+    assert (len(per_task), sum(per_task.values())) == (spark.sparkContext.defaultParallelism, lines.count())
+    monkeypatch.setattr(tables, "_ROW_GROUP_BYTES", tables.file_bytes(lines) - 1)
+    assert tables.on_all_cores(lines) is lines
+
+
 def test_the_main_figure_filters_at_the_scan_and_deduplicates_before_the_shuffle(spark, sample_dir, set_options):
     set_options({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(readings.district_availability(spark, sample_dir))
