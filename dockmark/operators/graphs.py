@@ -130,10 +130,11 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_rank = np.argsort(ranks)
         src, dst = np.split(np.argsort(by_rank)[codes], 2)
         nodes = ends.dictionary.take(by_rank)
-        yield pa.record_batch({"node": nodes, "centre": nodes.take(_smallest_connected(src, dst, len(nodes)))})
+        yield pa.record_batch({"node": nodes, "centre": nodes.take(smallest_connected(src, dst, len(nodes)))})
 
 
-def _smallest_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+def smallest_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the smallest node that the edges in one task connect it to."""
     root = np.arange(size)
     while (differs := root[src] != root[dst]).any():
         src, dst = root[src[differs]], root[dst[differs]]
