@@ -62,7 +62,7 @@ def find_similar_vectors(
     if not (-1 <= threshold <= 1 and 0 < target_recall <= 1):
         raise ValueError("threshold must be a cosine, and target_recall above 0 and at most 1")
     rows = _with_nodes(vectors, id_col, vector_col, label_col)
-    distinct = rows.where(F.col("node").isNotNull()).groupBy("node", "group", "vector").agg(F.count("*").alias("copies"))
+    distinct = rows.dropna(subset="node").groupBy("node", "group", "vector").agg(F.count("*").alias("copies"))
     nodes = save_table(distinct)
     groups = nodes.groupBy("group").agg(F.count("*").alias("members"), F.max(F.size("vector")).alias("dimensions"))
     groups, measured = save_and_measure(

@@ -135,7 +135,9 @@ def _combine(batches: Batches, ignore_ascii_case: bool, table_bytes: int) -> Bat
         contents = map(bytes.lower, contents) if ignore_ascii_case else contents
         groups = [table.group_of(content).add(doc_id, 1) for doc_id, content in zip(ids, contents)]
         digests = [hashlib.sha256(group.content).digest() for group in groups]
-        carried = [(group.content, group.rows) if group.keeps(doc_id) else (None, 0) for doc_id, group in zip(ids, groups)]
+        carried = [
+            (group.content, group.rows) if group.keeps(doc_id) else (None, 0) for doc_id, group in zip(ids, groups)
+        ]
         yield pa.record_batch([ids, digests, *zip(*carried)], schema=_RECORD)
 
 

@@ -82,7 +82,8 @@ def _fill_to_caps(sources: DataFrame, budget_ratio: float, max_epochs: float) ->
     while open_weight and (raised := (budget - spent) / open_weight) > level:
         level = raised
         is_full = weight * level > cap
-        spent, open_weight = sources.agg(F.sum(F.when(is_full, cap).otherwise(0)), F.sum(F.when(~is_full, weight))).first()
+        taken_by_full = F.sum(F.when(is_full, cap).otherwise(0))
+        spent, open_weight = sources.agg(taken_by_full, F.sum(F.when(~is_full, weight))).first()
     return sources.withColumn("target", F.least(weight * level, cap)).drop("weight")
 
 

@@ -145,7 +145,9 @@ def _single_windows(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.record_batch([*runs.columns, buckets, np.zeros(len(pieces), bool), pieces], schema=_SEGMENT)
 
 
-def _runs_within(segments: pa.RecordBatch, owners: np.ndarray, skipped: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+def _runs_within(
+    segments: pa.RecordBatch, owners: np.ndarray, skipped: np.ndarray, windows: np.ndarray
+) -> pa.RecordBatch:
     starts = numbers(segments["start"])[owners] + skipped
     return pa.record_batch([*segments.select(_DOCUMENT).take(owners).columns, starts, windows], schema=_RUN)
 
@@ -193,7 +195,8 @@ def _merge_ranges(ranges: pa.ListArray) -> pa.ListArray:
     starts, reach = numbers(flat.field("start")) + shift, np.maximum.accumulate(numbers(flat.field("end")) + shift)
     opens = np.ones(len(starts), bool)
     opens[1:] = starts[1:] > reach[:-1]
-    merged = pa.StructArray.from_arrays([(starts - shift)[opens], (reach - shift)[np.roll(opens, -1)]], ["start", "end"])
+    closes = np.roll(opens, -1)
+    merged = pa.StructArray.from_arrays([(starts - shift)[opens], (reach - shift)[closes]], ["start", "end"])
     offsets = offsets_of(np.bincount(owners[opens], minlength=len(ranges)))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), merged)
 

@@ -23,7 +23,9 @@ DICTIONARY = tuple(
 
 # Words beside a value that announce a credential, and words that announce something harmless.
 _CREDENTIAL_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
-_HARMLESS_WORDS = r"checksum|commit|digest|etag|example|hash|integrity|md5|public|revision|sha\d|uuid|version|\bid\b|_id\b"
+_HARMLESS_WORDS = (
+    r"checksum|commit|digest|etag|example|hash|integrity|md5|public|revision|sha\d|uuid|version|\bid\b|_id\b"
+)
 
 # Parts of paths where credentials are usually invented, and where they are usually real.
 _SAMPLE_PATHS = r"docs?/|example|fixture|mock|readme|sample|test|\.lock$|\.md$"

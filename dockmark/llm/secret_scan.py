@@ -92,7 +92,9 @@ def fit_secret_forest(
     sample = reviewed.where(F.pmod(draw, F.lit(reviewed.count() or 1)) < max_findings).distinct()
     measures = features(dictionary)
     examples = sample.select(
-        draw.alias("draw"), F.col("is_secret").cast("double").alias("label"), F.array(*measures.values()).alias("values")
+        draw.alias("draw"),
+        F.col("is_secret").cast("double").alias("label"),
+        F.array(*measures.values()).alias("values"),
     )
     examples, measured = save_and_measure(examples, save_table, count=F.count("*"))
     if not measured["count"]:

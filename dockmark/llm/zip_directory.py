@@ -40,7 +40,8 @@ def list_members(read: RangeReader, file_size: int) -> Iterator[Member]:
     """The members in the order of the central directory. A damaged or encrypted archive is a ``ValueError``."""
     directory, position = read(*_locate_directory(read, file_size)), 0
     while position < len(directory):
-        flags, method, size, full_size, name_size, extra_size, comment_size, header = _parse(_ENTRY, directory, position)
+        entry = _parse(_ENTRY, directory, position)
+        flags, method, size, full_size, name_size, extra_size, comment_size, header = entry
         name_end = position + _size(_ENTRY) + name_size
         name = directory[name_end - name_size : name_end].decode("utf-8" if flags & _UTF8_FLAG else "cp437")
         if flags & _ENCRYPTED_FLAG:

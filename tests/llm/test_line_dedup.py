@@ -35,7 +35,8 @@ def test_short_rare_and_differently_accented_lines_stay(spark):
 def test_nulls_and_repeated_ids(spark):
     rows = [(1, BANNER), (1, BANNER), (1, f"own\n{BANNER}"), (2, BANNER), (None, BANNER), (5, None), (6, "")]
     untouched = [(None, 1, 0, BANNER), (2, 1, 0, BANNER), (5, 1, 0, ""), (6, 1, 0, "")]
-    assert_same_rows(cleaned(spark, rows, min_documents=2), [(1, 1, 1, ""), (1, 1, 1, ""), (1, 2, 1, "own"), *untouched])
+    changed = [(1, 1, 1, ""), (1, 1, 1, ""), (1, 2, 1, "own")]
+    assert_same_rows(cleaned(spark, rows, min_documents=2), changed + untouched)
     assert {dropped for _, _, dropped, _ in cleaned(spark, rows, min_documents=3)} == {0}
 
 

@@ -42,7 +42,8 @@ def test_sources_land_within_half_a_document_however_the_rows_are_partitioned(sp
 
 
 def test_nulls_repeated_rows_and_a_very_long_text(spark):
-    rows = [(1, None, None, "blank"), (2, " \n", None, "blank"), (3, "a\xa0b c"), (3, "a\xa0b c"), (None, "w " * 500_000)]
+    rows = [(1, None, None, "blank"), (2, " \n", None, "blank"), (3, "a\xa0b c"), (3, "a\xa0b c")]
+    rows.append((None, "w " * 500_000))
     mix = mix_sources(documents(spark, rows), [1], budget_ratio=2).select("doc_id", "size", "copies")
     assert_same_rows(tuples(mix), [(1, 0, 0), (2, 0, 0), (3, 2, 2), (3, 2, 2), (None, 500_000, 2)])
 

@@ -25,7 +25,8 @@ def test_each_stage_acts_on_odd_rows(spark):
     original = words(1, 200)
     rows = [(1, None, "en", "a"), (2, "", None, None), (3, "123 456", "en", "a")]
     rows += [(4, "Plain words", "en", "a"), (5, "plain WORDS", None, "a"), (5, "plain WORDS", None, "a")]
-    rows += [(6, " ".join(original), "en", "a"), (7, edited(original, 1, 2), "en", "a"), (None, prose(2, 50), "en", "a")]
+    rows += [(6, " ".join(original), "en", "a"), (7, edited(original, 1, 2), "en", "a")]
+    rows += [(None, prose(2, 50), "en", "a")]
     rows += [(8, prose(3, 100_000), None, None)]
     identified, exact, near, mixed, encoded = ids_after_each_stage(spark, rows)
     assert identified == [None, 4, 5, 5, 6, 7, 8]
