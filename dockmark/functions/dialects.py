@@ -1,4 +1,8 @@
-"""Rewriting the markup of wikis, outliners and exporters into portable Markdown."""
+"""Rewriting the markup of wikis, outliners and exporters into portable Markdown.
+
+An opener without a closer takes the rest of its line or text along unchanged. No later opener
+there could have a closer either, so each stretch is searched once and time stays linear.
+"""
 
 from __future__ import annotations
 
@@ -25,18 +29,22 @@ _HIGHLIGHT = (r"==([^=\n]++)==", '<span class="text-highlight">$1</span>')
 
 # An outliner's italics and highlights, its {{widgets}}, and its quote marker.
 _OUTLINER_MARKS = [(f"{LINES}__(.+)__", "*$1*"), (rf"{LINES}\^\^(.+)\^\^", "==$1==")]
-_WIDGET = rf"{LINES}\{{\{{.*?\}}\}}"
+_WIDGET = LINES + r"\{\{(?:.*?\}\}|.*+)"
 _WIDGET_CHECKBOXES = {"TODO": "[ ]", "DONE": "[x]"}
 _OUTLINER_QUOTE = (r"\[\[>\]\] *+", "> ")
 
-# An exporter's shortcodes and escaped maths delimiters, in the order in which they are rewritten.
-_EXPORT_RULES = [
-    (r'\[([^\]]++)\]\(\{\{< relref "([^"]++)" >\}\}\)', "[$1]($2)"),
-    (rf"{LINES} \{{#[^}}\n]*+\}}(?!.*? \{{#[^}}\n]*+\}})", ""),
-    (rf"{LINES}\{{\{{(.*)\}}\}}", "$1"),
+# An exporter's shortcodes, in the order in which they are rewritten. A group that took no part is empty.
+_SHORTCODE_RULES = [
+    (r'(\[[^\]]++)(?:(\]\()\{\{< relref "([^"]++)" >\}\}(\)))?+', "$1$2$3$4"),
+    (LINES + r"^(.*) \{#(?:(?! \{#)[^}\n])*+\}", "$1"),
+    (LINES + r"\{\{(.*)\}\}|(\{\{.*+)", "$1$2"),
     (r'< ?figure src="([^"\n]*+)" ?>', "![]($1)"),
-    (rf"{LINES}\\\\\((.+?)\\\\\)", r"\$$1\$"),
-    (r"(?s)\\(?:begin\{equation\}|\\[(\[])(.*?)\\(?:end\{equation\}|\\[)\]])", r"\$\$$1\$\$"),
+]
+
+# An exporter's inline and then its displayed maths: the opener, the maths with its closer, and what they become.
+_ESCAPED_MATHS = [
+    (LINES + r"\\\\\(", r"(.+?)\\\\\)", r"\$$1\$"),
+    (r"(?s)\\(?:begin\{equation\}|\\[(\[])", r"(.*?)\\(?:end\{equation\}|\\[)\]])", r"\$\$$1\$\$"),
 ]
 _MATHS = rf"{LINES}\$(?:\$(?s:.*?)\$\$|.*?\$)"
 
@@ -57,7 +65,15 @@ def outliner_prose(prose: Column) -> Column:
 
 def exported_source(source: Column) -> Column:
     """An exported note with its shortcodes unwrapped and its maths between dollar signs."""
-    return replace_matches(rewrite(source, _EXPORT_RULES), _MATHS, lambda maths: replace_each(maths, {"\\_": "_"}))
+    text = rewrite(source, _SHORTCODE_RULES)
+    for rule in _ESCAPED_MATHS:
+        text = _replace_if_closed(text, *rule)
+    return replace_matches(text, _MATHS, lambda maths: replace_each(maths, {"\\_": "_"}))
+
+
+def _replace_if_closed(text: Column, opener: str, rest: str, replacement: str) -> Column:
+    closed = rf"\A{opener}{rest}"
+    return replace_matches(text, f"{opener}(?:{rest}|.*+)", lambda found: F.regexp_replace(found, closed, replacement))
 
 
 def _counted(text: Column, rewrites: Column) -> Column:
@@ -74,7 +90,8 @@ def _apply_counted(state: Column, pattern: str, replacement: str) -> Column:
 
 def _tick_widgets(before: Column) -> Column:
     def checkbox(widget: Column) -> Column:
-        return F.coalesce(*(F.when(widget.rlike(rf"\b{word}\b"), box) for word, box in _WIDGET_CHECKBOXES.items()))
+        boxes = (F.when(widget.rlike(rf"\b{word}\b"), box) for word, box in _WIDGET_CHECKBOXES.items())
+        return F.when(widget.endswith("}}"), F.coalesce(*boxes))
 
     ticked = F.size(F.array_compact(F.transform(find_all(before["text"], _WIDGET), checkbox)))
     text = replace_matches(before["text"], _WIDGET, lambda widget: F.coalesce(checkbox(widget), widget))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import datetime
 import re
+import sys
 import tomllib
+from decimal import Decimal
 from functools import reduce
-from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -38,9 +39,6 @@ _YAML_FLOAT = re.compile(r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?
 
 _YAML_LOADER = getattr(yaml, "CBaseLoader", yaml.BaseLoader)
 
-# The C loader has no limit of its own, and far deeper nesting would crash the whole process.
-_YAML_DEPTH_LIMIT = 1000
-
 
 def header_fields(source: Column) -> Column:
     """The non-null top-level fields of a note's header; empty without one, null if it is unreadable."""
@@ -84,41 +82,64 @@ def _parse_header(header: str | None) -> list[tuple[str, dict[str, Any]]] | None
         return []
     text = header[4 : header.rindex(header[:3])]
     try:
-        if header.startswith("+++"):
-            fields = tomllib.loads(text)
-        else:
-            document = _yaml_document(text)
-            fields = {} if document is None else _yaml_value(document, depth=2)
+        fields = _toml_document(text) if header.startswith("+++") else _yaml_document(text)
         if not isinstance(fields, dict):
             return None
         return [(name, _field(value)) for name, value in fields.items() if value is not None]
-    except (yaml.YAMLError, ValueError, RecursionError):
+    except (yaml.YAMLError, ValueError):
         return None
 
 
-def _yaml_document(text: str) -> yaml.Node | None:
-    def step(event: yaml.Event) -> int:
-        return isinstance(event, yaml.CollectionStartEvent) - isinstance(event, yaml.CollectionEndEvent)
-
-    depths = accumulate(map(step, yaml.parse(text, _YAML_LOADER)))
-    if len(text) > _YAML_DEPTH_LIMIT and any(depth > _YAML_DEPTH_LIMIT for depth in depths):
-        raise ValueError("a YAML header is nested too deeply")
-    return yaml.compose(text, _YAML_LOADER)
-
-
-def _yaml_value(node: yaml.Node, depth: int) -> Any:
-    """A node as a Python value. Collections below ``depth`` are never read, so they stay empty."""
-    if isinstance(node, yaml.SequenceNode):
-        return [_yaml_value(item, depth - 1) for item in node.value] if depth else []
-    if isinstance(node, yaml.MappingNode):
-        pairs = [(key.value, value) for key, value in node.value if isinstance(key, yaml.ScalarNode)]
-        if len(dict(pairs)) < len(pairs):
-            raise ValueError("a YAML mapping repeats a key")
-        return {name: _yaml_value(value, depth - 1) for name, value in pairs} if depth else {}
+def _toml_document(text: str) -> dict[str, Any]:
+    """The parser takes a few calls per level of nesting. They are Python's own, so they need no machine stack."""
+    usual_limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(usual_limit + 3 * (text.count("[") + text.count("{")))
+    try:
+        return tomllib.loads(text)
+    finally:
+        sys.setrecursionlimit(usual_limit)
+
+
+def _yaml_document(text: str) -> Any:
+    """Build the value from the parser's events. The library's loaders recurse, and crash on deep nesting."""
+    documents, anchors = [], {}
+    unfinished = [([], documents)]
+    for event in yaml.parse(text, _YAML_LOADER):
+        if isinstance(event, yaml.CollectionEndEvent):
+            _fill(*unfinished.pop())
+        elif isinstance(event, yaml.AliasEvent):
+            if event.anchor not in anchors:
+                raise ValueError("a YAML alias has no anchor")
+            unfinished[-1][1].append(anchors[event.anchor])
+        elif isinstance(event, yaml.NodeEvent):
+            node = {yaml.MappingStartEvent: {}, yaml.SequenceStartEvent: []}.get(type(event), event)
+            anchors[event.anchor] = node
+            unfinished[-1][1].append(node)
+            if node is not event:
+                unfinished.append((node, []))
+    if len(documents) > 1:
+        raise ValueError("a YAML header holds several documents")
+    return _yaml_value(documents[0]) if documents else {}
+
+
+def _fill(collection: list | dict, children: list) -> None:
+    if isinstance(collection, list):
+        collection.extend(map(_yaml_value, children))
+        return
+    pairs = [(key, value) for key, value in zip(children[::2], children[1::2]) if isinstance(key, yaml.ScalarEvent)]
+    collection.update((key.value, _yaml_value(value)) for key, value in pairs)
+    if len(collection) < len(pairs):
+        raise ValueError("a YAML mapping repeats a key")
+
+
+def _yaml_value(node: yaml.ScalarEvent | list | dict) -> Any:
+    if not isinstance(node, yaml.ScalarEvent):
+        return node
     if node.style:
         return node.value
     if _YAML_INTEGER.fullmatch(node.value):
-        return int(node.value)
+        # Unlike int, this takes any number of digits.
+        return Decimal(node.value) or 0
     return float(node.value) if _YAML_FLOAT.fullmatch(node.value) else _YAML_CONSTANTS.get(node.value, node.value)
 
 

@@ -47,3 +47,23 @@ def href(source, target):
 def prefixes(path):
     segments = path.split("/")
     return ["/".join(segments[:count]) for count in range(1, len(segments) + 1)]
+
+
+def replace_delimited(text, closers_by_opener, change, shortest=0):
+    """Replace each stretch from an opener to its nearest closer by ``change`` of its parts, unless that is None."""
+
+    def replacement_at(start):
+        for opener, closers in closers_by_opener.items():
+            if text.startswith(opener, start):
+                inside = start + len(opener)
+                ends = [(end, closer) for closer in closers if (end := text.find(closer, inside + shortest)) >= 0]
+                for end, closer in sorted(ends)[:1]:
+                    if (changed := change(opener, text[inside:end], closer)) is not None:
+                        return changed, end + len(closer)
+        return text[start], start + 1
+
+    pieces, position = [], 0
+    while position < len(text):
+        piece, position = replacement_at(position)
+        pieces.append(piece)
+    return "".join(pieces)
