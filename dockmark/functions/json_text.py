@@ -4,6 +4,9 @@
 first value, and it re-spells values that aren't strings (``1e2`` becomes ``100.0``). The
 first is undone by parsing each line as the first of two array elements. The second is
 undone by taking the spelling from the line itself, for the few lines where it can differ.
+
+Apart from :class:`UsualLayout`, the functions take the *flat* form of a line that
+:func:`dockmark.functions.json_nesting.flattened` gives, so they never meet any nesting.
 """
 
 from __future__ import annotations
@@ -31,20 +34,7 @@ _IN_BRACES = r'(?s)\A\s*+\{\s*+(?:".*)?\}\s*+\z'
 # Beside NaN and Infinity the parser would take +Infinity and INF, which no JSON writer produces.
 _NO_ODD_INFINITY = rf'(?s)\A(?:[^"+I]++|{_STRING}|\+(?!I)|I(?!NF))*+\z'
 _MAY_BE_RESPELLED = r":\s*+(?:[\[{NI+]|-[0I]|-?\d++[.eE])"
-
-# From a value nested deeper than this onwards, a line keeps the parser's spelling.
-_SPELLING_DEPTH = 24
-
-
-def _container_pattern(depth: int) -> str:
-    inner = f"|{_container_pattern(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
-
-
-_MEMBER = (
-    rf"(?s)\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+"
-    rf'({_STRING}|[^\s,"\[\]{{}}]++|{_container_pattern(_SPELLING_DEPTH)})'
-)
+_MEMBER = rf'(?s)\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({_STRING}|[^\s,"}}]++)'
 
 
 @dataclass(frozen=True)
@@ -61,21 +51,24 @@ class UsualLayout:
         """Whether ``line`` has this layout."""
         return line.rlike(rf"\A{self._pattern()}")
 
-    def read(self, line: Column, use: Callable[[Column], Column], otherwise: Column) -> Column:
-        """``use(spellings)`` for a line that fits, else ``otherwise``. The methods below take those spellings."""
+    def spellings(self, line: Column) -> Column:
+        """The values of ``line`` as written, which the methods below take."""
         # No spelling can hold a tab. A line that doesn't fit leaves every group empty.
         groups = "\t".join(f"${number + 1}" for number in range(len(self.names) + 2))
-        found = F.split(F.regexp_replace(line, rf"(?s)\A(?:{self._pattern()}|.*+)", groups), "\t")
-        return let(found, lambda spellings: F.when(spellings[0] != "", use(spellings)).otherwise(otherwise))
+        return F.split(F.regexp_replace(line, rf"(?s)\A(?:{self._pattern()}|.*+)", groups), "\t")
+
+    def has_fitted(self, spellings: Column) -> Column:
+        """Whether the line of these spellings has this layout."""
+        return spellings[0] != ""
 
     def value(self, spellings: Column, name: str) -> Column:
         """The value of one of the named fields."""
         return _scalar_value(spellings[self.names.index(name)])
 
-    def other_fields(self, spellings: Column) -> Column:
-        """The further field, if there is one, as a map."""
+    def other_fields(self, spellings: Column, except_for: Sequence[str]) -> Column:
+        """The further field, if there is one with a name that isn't excepted, as a map."""
         name, spelling = spellings[len(self.names)], spellings[len(self.names) + 1]
-        return F.when(name != "", F.create_map(name, _scalar_value(spelling))).otherwise(F.create_map())
+        return F.when(name.isin("", *except_for), F.create_map()).otherwise(F.create_map(name, _scalar_value(spelling)))
 
     def types(self, spellings: Column) -> Column:
         """Like :func:`field_types`."""
@@ -110,20 +103,30 @@ def _entry(key: Column, value: Column) -> Column:
     return F.struct(key.alias("key"), value.alias("value"))
 
 
-def is_blank(line: Column) -> Column:
-    """Whether ``line`` is null or holds nothing but JSON's white space."""
-    return F.coalesce(F.btrim(line, F.lit(" \t\r\n")) == "", F.lit(True))
+def is_blank(flat: Column) -> Column:
+    """Whether the line is null or holds nothing but JSON's white space."""
+    return F.coalesce(F.btrim(flat["line"], F.lit(" \t\r\n")) == "", F.lit(True))
 
 
-def is_json_value(line: Column) -> Column:
-    """Whether ``line`` is exactly one JSON value of any kind."""
-    pair = _parse_with_trailer(line, f'"{_END}"', "string")
+def is_json_value(flat: Column) -> Column:
+    """Whether the line is exactly one JSON value of any kind."""
+    pair = _parse_with_trailer(flat["line"], f'"{_END}"', "string")
     return F.slice(pair, 2, 2).eqNullSafe(F.array(F.lit(_END)))
 
 
-def is_json_object(line: Column) -> Column:
-    """Whether ``line`` is exactly one JSON object."""
-    return _if_object(line, lambda _: F.lit(True)).isNotNull()
+def is_json_object(flat: Column) -> Column:
+    """Whether the line is exactly one JSON object."""
+    return _if_object(flat["line"], lambda _: F.lit(True)).isNotNull()
+
+
+def _spellings(flat: Column) -> Column:
+    """The values of an object's members as the original line has them."""
+
+    def restored(spelling: Column) -> Column:
+        nested = F.get(flat["nested"], F.btrim(spelling, F.lit("[]")).try_cast("int"))
+        return F.when(spelling.startswith("["), nested).otherwise(spelling)
+
+    return F.transform(find_all(flat["line"], _MEMBER, 1), restored)
 
 
 def _if_object(line: Column, use: Callable[[Column], Column]) -> Column:
@@ -143,8 +146,8 @@ def _parse_with_trailer(line: Column, trailer: str, element_type: str) -> Column
     return F.from_json(F.when(line.rlike(_NO_ODD_INFINITY), pair), f"array<{element_type}>", _STRICT)
 
 
-def field_values(line: Column, keep_spacing: Sequence[str] = ()) -> Column:
-    """Map from field name to value; null unless ``line`` is exactly one JSON object.
+def field_values(flat: Column, keep_spacing: Sequence[str] = ()) -> Column:
+    """Map from field name to value; null unless the line is exactly one JSON object.
 
     Strings are unescaped and JSON null is null. Any other value is its text in the line, less
     the white space outside strings unless the field is among ``keep_spacing``. Of a repeated
@@ -153,27 +156,27 @@ def field_values(line: Column, keep_spacing: Sequence[str] = ()) -> Column:
 
     def as_written(member: Column, spelling: Column) -> Column:
         value = (
-            F.when(spelling.isNull() | spelling.startswith('"') | member["value"].isNull(), member["value"])
+            F.when(spelling.startswith('"') | member["value"].isNull(), member["value"])
             .when(member["key"].isin(*keep_spacing), spelling)
             .otherwise(F.regexp_replace(spelling, rf"(?s)({_STRING})|\s+", "$1"))
         )
         return _entry(member["key"], value)
 
     def to_map(members: Column) -> Column:
-        respelled = F.zip_with(members, find_all(line, _MEMBER, 1), as_written)
-        entries = F.when(line.rlike(_MAY_BE_RESPELLED), respelled).otherwise(members)
+        respelled = F.zip_with(members, _spellings(flat), as_written)
+        entries = F.when(flat["line"].rlike(_MAY_BE_RESPELLED), respelled).otherwise(members)
         return F.map_from_entries(let(entries, _last_per_key))
 
-    return _if_object(line, to_map)
+    return _if_object(flat["line"], to_map)
 
 
-def field_types(line: Column) -> Column:
+def field_types(flat: Column) -> Column:
     """``(key, value)`` pairs like those of :func:`field_values`, with each value's JSON type; ``NaN`` is a number."""
 
     def typed(member: Column, spelling: Column) -> Column:
-        return _entry(member["key"], _type_of(F.coalesce(spelling, member["value"], F.lit("null"))))
+        return _entry(member["key"], _type_of(spelling))
 
-    return _if_object(line, lambda members: let(F.zip_with(members, find_all(line, _MEMBER, 1), typed), _last_per_key))
+    return _if_object(flat["line"], lambda members: let(F.zip_with(members, _spellings(flat), typed), _last_per_key))
 
 
 def _last_per_key(entries: Column) -> Column:

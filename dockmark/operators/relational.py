@@ -97,3 +97,17 @@ def row_bytes(*texts: str | Column) -> Column:
 def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
     """Broadcast ``rows`` if their measured size, None for no rows, is small; otherwise leave the join to a shuffle."""
     return F.broadcast(rows) if (measured_bytes or 0) <= BROADCAST_BYTE_LIMIT else rows
+
+
+def split_by_keys(
+    stored: DataFrame, arriving: DataFrame, keys: Sequence[str], arriving_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that an upsert has to look at, and those that it can carry over without a shuffle.
+
+    Only hashes of the keys are broadcast. If even those are too many, all stored rows are looked at.
+    """
+    if arriving_rows * _BYTES_PER_ROW > BROADCAST_BYTE_LIMIT:
+        return stored, stored.limit(0)
+    hashes = F.broadcast(arriving.select(F.xxhash64(*keys).alias("_key_hash")))
+    is_touched = F.xxhash64(*keys) == F.col("_key_hash")
+    return stored.join(hashes, is_touched, "left_semi"), stored.join(hashes, is_touched, "left_anti")

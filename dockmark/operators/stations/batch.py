@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockmark.operators.stations.columns import EXTRA
-from dockmark.operators.stations.extra_fields import ExtraFields, discover_fields
+from dockmark.operators.stations.extra_fields import discover_fields
 from dockmark.operators.stations.quality import IS_VALID
 from dockmark.workspace import save_and_measure, save_table, scratch_folder
 
@@ -22,7 +22,8 @@ class Batch:
     """Checked readings, and what the writers need to know about them in advance."""
 
     checked: DataFrame
-    fields: ExtraFields
+    fields: list[str]
+    batch_id: str | None
     rows_read: int
     rows_rejected: int
     days: list[date]
@@ -42,6 +43,7 @@ def open_batch(checked: DataFrame) -> Iterator[Batch]:
         saved, measured = save_and_measure(
             checked,
             partial(save_table, folder=f"{folder}/readings"),
+            batch_id=F.max("_batch_id"),
             rows_read=F.count("*"),
             rows_rejected=F.count_if(~is_valid),
             days=F.collect_set(day),
@@ -49,5 +51,5 @@ def open_batch(checked: DataFrame) -> Iterator[Batch]:
             ingest_days=F.collect_set("ingest_date"),
             has_extras=F.bool_or(F.size(EXTRA) > 0),
         )
-        fields = discover_fields(saved) if measured.pop("has_extras") else ExtraFields()
+        fields = discover_fields(saved) if measured.pop("has_extras") else []
         yield Batch(saved, fields, **measured)

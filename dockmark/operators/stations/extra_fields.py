@@ -4,40 +4,23 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockmark.operators.stations.columns import EXTRA, KEY, STANDARD
 
-# A feed that puts data into its keys would otherwise make a table too wide to use.
-MAX_EXTRA_COLUMNS = 500
-
-# The JSON text column that holds the fields which got no column of their own.
-OVERFLOW = "_other_fields"
-
 _FIELD_NAME = "field"
 _PLAIN_NAME = re.compile(r"[^\W_][\w -]*")
 
 
-@dataclass(frozen=True)
-class ExtraFields:
-    """The fields that get a column, and whether a batch has more than those."""
-
-    names: tuple[str, ...] = ()
-    has_overflow: bool = False
-
-
-def discover_fields(readings: DataFrame, max_columns: int = MAX_EXTRA_COLUMNS) -> ExtraFields:
-    """Find the extra fields of ``readings``. If there are too many, the most used get the columns."""
-    usage = readings.select(F.explode(F.map_keys(EXTRA)).alias("name")).groupBy("name").count()
-    names = [row["name"] for row in usage.orderBy(F.desc("count"), "name").take(max_columns + 1)]
-    return ExtraFields(tuple(sorted(names[:max_columns])), len(names) > max_columns)
+def discover_fields(readings: DataFrame) -> list[str]:
+    """The sorted names of all extra fields of ``readings``; each will be a column."""
+    return sorted(row[0] for row in readings.select(F.explode(F.map_keys(EXTRA))).distinct().collect())
 
 
-def widen(readings: DataFrame, fields: ExtraFields, stored_columns: Collection[str] = ()) -> DataFrame:
+def widen(readings: DataFrame, fields: Sequence[str], stored_columns: Collection[str] = ()) -> DataFrame:
     """Replace the map of extra fields by text columns that line up with ``stored_columns``.
 
     Spark ignores case in column names and the library's own columns start with ``_``. A field
@@ -46,13 +29,11 @@ def widen(readings: DataFrame, fields: ExtraFields, stored_columns: Collection[s
     extra = F.col(EXTRA)
     taken = {name.lower() for name in (*STANDARD, "run_date", *stored_columns)}
     columns = []
-    for name in fields.names:
+    for name in fields:
         is_free = name in stored_columns or name.lower() not in taken
         column = name if is_free and _PLAIN_NAME.fullmatch(name) else _distinct_name(name)
         taken.add(column.lower())
         columns.append(extra[name].alias(column, metadata={_FIELD_NAME: name}))
-    if fields.has_overflow:
-        columns.append(F.to_json(F.map_filter(extra, lambda name, _: ~name.isin(*fields.names))).alias(OVERFLOW))
     return readings.select("*", *columns).drop(EXTRA)
 
 
@@ -73,8 +54,5 @@ def extra_values(table: DataFrame) -> DataFrame:
             if _FIELD_NAME in column.metadata
         )
     ).cast("array<struct<key:string,value:string>>")
-    if OVERFLOW in table.columns:
-        overflow = F.from_json(F.coalesce(OVERFLOW, F.lit("{}")), "map<string,string>")
-        entries = F.concat(entries, F.map_entries(overflow))
     values = table.select(*KEY, F.inline(entries).alias("field", "field_value"))
     return values.where(F.col("field_value").isNotNull() & ~F.col("field").rlike(rf"(?i)\A(?:{'|'.join(STANDARD)})\z"))

@@ -7,14 +7,14 @@ array of numbers that rises with a line's place in its file.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from datetime import datetime
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockmark.functions import json_text
+from dockmark.functions.json_nesting import flattened
 from dockmark.functions.text import let
 from dockmark.functions.times import as_utc, utc_date
 from dockmark.operators.relational import computed_once
@@ -24,6 +24,7 @@ from dockmark.operators.stations.columns import EXTRA, PAYLOAD, POSITION, STANDA
 DATE_IN_NAME = r"estaciones_(\d{8})"
 
 _USUAL_LAYOUT = json_text.UsualLayout(PAYLOAD)
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def new_batch_id(clock: datetime) -> str:
@@ -48,38 +49,48 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
     It is ``blank``, ``not_object`` (sound JSON of another kind) or ``bad_json``.
     """
-    text = F.col("line_text")
+    flat = F.col("_flat")
     problem = (
-        F.when(json_text.is_blank(text), "blank")
-        .when(json_text.is_json_value(text), "not_object")
+        F.when(json_text.is_blank(flat), "blank")
+        .when(json_text.is_json_value(flat), "not_object")
         .otherwise("bad_json")
     )
-    is_object = F.when(_USUAL_LAYOUT.fits(text), True).otherwise(json_text.is_json_object(text))
-    return lines.where(is_drop(F.col("source_file")) & ~is_object).withColumn("problem", problem)
+    is_usual = _USUAL_LAYOUT.fits(_text()).eqNullSafe(True)
+    unusual = _with_flat_line(lines.where(is_drop(F.col("source_file")) & ~is_usual))
+    return unusual.where(~json_text.is_json_object(flat)).select(*lines.columns, problem.alias("problem"))
 
 
 def with_payload(lines: DataFrame) -> DataFrame:
     """Add ``is_object``, the payload columns as text and a map of the extra fields; null for other lines."""
-    parsed = computed_once(lines, "_payload", _payload())
+    parsed = computed_once(_with_spellings(lines), "_payload", _payload())
     return parsed.select(*lines.columns, F.col("_payload").isNotNull().alias("is_object"), "_payload.*")
 
 
-@cache
-def _payload() -> Column:
+def _text() -> Column:
+    """A line without leading byte-order marks. Only some readers strip them, and all must parse alike."""
     text = F.col("line_text")
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.ltrim(text, F.lit(_BYTE_ORDER_MARK))).otherwise(text)
+
+
+def _with_flat_line(lines: DataFrame) -> DataFrame:
+    return computed_once(lines.withColumn("_flat", flattened(_text())), "_flat", F.col("_flat"))
 
-    def payload(value_of: Callable[[str], Column], fields: Column) -> Column:
-        extra = F.map_filter(fields, lambda name, _: ~name.isin(*STANDARD))
-        return F.struct(*(value_of(name).alias(name) for name in PAYLOAD), extra.alias(EXTRA))
 
-    def from_spellings(spellings: Column) -> Column:
-        return payload(partial(_USUAL_LAYOUT.value, spellings), _USUAL_LAYOUT.other_fields(spellings))
+def _with_spellings(lines: DataFrame) -> DataFrame:
+    return computed_once(_with_flat_line(lines), "_spellings", _USUAL_LAYOUT.spellings(F.col("_flat.line")))
 
+
+@cache
+def _payload() -> Column:
     def from_fields(fields: Column) -> Column:
-        return F.when(fields.isNotNull(), payload(fields.getItem, fields))
+        extra = F.map_filter(fields, lambda name, _: ~name.isin(*STANDARD))
+        return F.when(fields.isNotNull(), F.struct(*(fields[name].alias(name) for name in PAYLOAD), extra.alias(EXTRA)))
 
-    parsed = let(json_text.field_values(text, keep_spacing=PAYLOAD), from_fields)
-    return _USUAL_LAYOUT.read(text, from_spellings, otherwise=parsed)
+    spellings = F.col("_spellings")
+    values = [_USUAL_LAYOUT.value(spellings, name).alias(name) for name in PAYLOAD]
+    usual = F.struct(*values, _USUAL_LAYOUT.other_fields(spellings, except_for=STANDARD).alias(EXTRA))
+    unusual = let(json_text.field_values(F.col("_flat"), keep_spacing=PAYLOAD), from_fields)
+    return F.when(_USUAL_LAYOUT.has_fitted(spellings), usual).otherwise(unusual)
 
 
 def with_lineage(lines: DataFrame, ingest_ts: Column, batch_id: str, date_pattern: str = DATE_IN_NAME) -> DataFrame:
@@ -103,10 +114,10 @@ def parse_readings(lines: DataFrame, ingest_ts: Column, batch_id: str, date_patt
 
 def discover_schema(lines: DataFrame) -> DataFrame:
     """Every top-level field of the drops with each JSON type it arrives in, and since when."""
-    text = F.col("line_text")
-    types = _USUAL_LAYOUT.read(text, _USUAL_LAYOUT.types, otherwise=json_text.field_types(text))
+    spellings, unusual = F.col("_spellings"), json_text.field_types(F.col("_flat"))
+    types = F.when(_USUAL_LAYOUT.has_fitted(spellings), _USUAL_LAYOUT.types(spellings)).otherwise(unusual)
     return (
-        lines.where(is_drop(F.col("source_file")))
+        _with_spellings(lines.where(is_drop(F.col("source_file"))))
         .select(F.inline(types).alias("field", "json_type"), "source_file", "arrived_at")
         .groupBy("field", "json_type")
         .agg(

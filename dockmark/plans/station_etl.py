@@ -61,6 +61,7 @@ def run_station_etl(
     with open_batch(validate(readings, more_rules)) as batch:
         _store_readings(lake, batch, clock)
     facts = _store_figures(lake, batch, clock, batch_id) if batch.valid_days else None
+    lake.retire()
     return RunResult(lake, batch_id, batch.rows_read, batch.rows_rejected, facts)
 
 
@@ -69,7 +70,7 @@ def _store_readings(lake: StationLake, batch: Batch, clock: datetime) -> None:
     if batch.rows_read:
         drafters[lake.bronze] = lambda: lake.draft_bronze(batch)
     if batch.rows_rejected:
-        rejected = widen(rejected_readings(batch.checked), batch.fields)
+        rejected = widen(rejected_readings(batch.checked), batch.fields, lake.quarantine.stored_schema().names)
         drafters[lake.quarantine] = lambda: lake.draft_quarantine(rejected, as_utc(clock).date())
     if batch.valid_days:
         drafters[lake.silver] = lambda: lake.draft_silver(widen(clean_readings(batch.checked), batch.fields))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockmark.operators.relational import shuffle_partitions
 from dockmark.sources import files
+from dockmark.sources.drops import PARTS_SUFFIX
 from dockmark.sources.tables import file_bytes, on_all_cores
 from dockmark.workspace import new_work_folder
 
@@ -22,7 +23,7 @@ def restore_drop_folder(lines: DataFrame) -> str:
     """Write archived lines back into a new drop folder, in ``line_id`` order, and return its path.
 
     The lines are range-partitioned, so a huge drop is written by many tasks and ends up as a
-    folder of numbered parts. A drop that one task wrote becomes a plain file.
+    marked folder of numbered parts. A drop that one task wrote becomes a plain file.
     """
     spark = lines.sparkSession
     work = new_work_folder(spark, "drops")
@@ -42,19 +43,22 @@ def restore_drop_folder(lines: DataFrame) -> str:
     written = defaultdict(list)
     for path in files.find(spark, parts, "source_file=*/part-*"):
         written[path.partition("/")[0]].append(path)
-    targets = {
-        f"{parts}/{paths[0] if len(paths) == 1 else partition}": f"{folder}/{files.partition_value(partition)}"
-        for partition, paths in written.items()
-        if _stays_inside(files.partition_value(partition))
-    }
+    names, targets = set(map(files.partition_value, written)), {}
+    for partition, paths in written.items():
+        if _can_restore(name := files.partition_value(partition), names):
+            source, target = (paths[0], name) if len(paths) == 1 else (partition, name + PARTS_SUFFIX)
+            targets[f"{parts}/{source}"] = f"{folder}/{target}"
     files.make_folder(spark, folder)
     files.move_all(spark, targets)
     return folder
 
 
-def _stays_inside(relative_path: str) -> bool:
-    """A name like ``../x.json`` is no drop, and must not place a file outside the folder."""
-    return not {"", ".", ".."} & set(relative_path.split("/"))
+def _can_restore(path: str, all_paths: set[str]) -> bool:
+    """Every drop can. Other files can't if they would lie outside the folder, below a file or among a drop's parts."""
+    segments = path.split("/")
+    folders = ("/".join(segments[:depth]) for depth in range(1, len(segments)))
+    is_misplaced = any(folder in all_paths or folder.endswith(PARTS_SUFFIX) for folder in folders)
+    return not is_misplaced and not {"", ".", ".."} & set(segments)
 
 
 def replay_as_stream(rows: DataFrame, sequence: str, start: Callable[[DataFrame, str], StreamingQuery]) -> None:

@@ -1,12 +1,14 @@
 """The drop folder: JSON Lines files, one per snapshot, as a table of lines.
 
-A drop is a top-level ``NAME.json``. One that is too large for a single writer may instead be
-a folder of that name with numbered parts, ``NAME.json/part-00000...``, as Spark writes them.
-Either way a large drop is read by many tasks.
+A drop is a top-level file ``NAME.json``, whatever its first character. Nothing in a subfolder is read,
+with one exception: this library restores a drop that is too large for one writer as numbered parts in
+``NAME.json.dockmark-parts``. Either way a large drop is read by many tasks.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Iterator
 from itertools import batched
 
@@ -23,8 +25,10 @@ from dockmark.sources.task_files import open_folder
 
 ship_by_value(__name__)
 
+PARTS_SUFFIX = ".dockmark-parts"
+
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_LINE_SCHEMA = "source_file string, arrived_at timestamp, line_text string, _position array<bigint>"
+_LINE_SCHEMA = "source_file string, arrived_at timestamp, line_text string, _part long, _split_start long, _row long"
 _SPLIT_SCHEMA = "name string, path string, part bigint, start bigint, arrived_at timestamp"
 _BYTES_PER_SPLIT = 128 * 2**20
 _LINES_PER_BATCH = 10_000
@@ -36,26 +40,42 @@ def read_drop_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``arrived_at`` is the file's modification time.
     """
     if not files.exists(spark, folder):
-        return spark.createDataFrame([], _LINE_SCHEMA)
+        return with_line_positions(spark.createDataFrame([], _LINE_SCHEMA))
     folder = files.qualified(spark, folder)
     scan = spark.read.schema("value string").options(**_TEXT_OPTIONS).text(files.escape_glob(folder))
-    lines = with_line_positions(_drop_lines(scan, folder))
-    hidden = files.find(spark, folder, "{[_.]*.json,.json}")
-    return lines.unionByName(_read_hidden_drops(spark, folder, hidden)) if hidden else lines
+    lines, hidden = _drop_lines(scan, folder), _hidden_drops(spark, folder)
+    return with_line_positions(lines.unionByName(_read_hidden_drops(spark, folder, hidden)) if hidden else lines)
 
 
-def stream_drop_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_drop_lines(
+    spark: SparkSession, folder: str, spool_folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of drops as they appear in ``folder``; each batch still needs :func:`with_line_positions`.
 
-    A file is read once, so a correction needs a name of its own. Names that start with ``_`` or
-    ``.`` are taken for uploads in progress.
+    A file is read once, so a correction needs a name of its own, and an upload in progress one that doesn't
+    end in ``.json``. A query that keeps running needs :func:`spool_hidden_drops` called now and then.
     """
     folder = files.qualified(spark, folder)
-    # By default the source ignores files a week older than its newest, but no drop is too late.
-    reader = spark.readStream.schema("value string").options(**_TEXT_OPTIONS, maxFileAge="36500d")
+    spool_hidden_drops(spark, folder, spool_folder)
+    # By default a source ignores files a week older than its newest, but no drop is too late.
+    options = _TEXT_OPTIONS | {"maxFileAge": "36500d"}
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _drop_lines(reader.text(files.escape_glob(folder)), folder)
+        options["maxFilesPerTrigger"] = files_per_batch
+    scan = spark.readStream.schema("value string").options(**options).text(files.escape_glob(folder))
+    spooled = spark.readStream.schema(_LINE_SCHEMA).options(**options).parquet(files.escape_glob(spool_folder))
+    return _drop_lines(scan, folder).unionByName(spooled)
+
+
+def spool_hidden_drops(spark: SparkSession, folder: str, spool_folder: str) -> None:
+    """Copy the lines of each new drop that Spark's file sources can't see to where the stream finds them, once."""
+    folder = files.qualified(spark, folder)
+    files.make_folder(spark, spool_folder)
+    spooled = set(files.find(spark, spool_folder, "*"))
+    for name in _hidden_drops(spark, folder):
+        if (copy := hashlib.sha256(name.encode()).hexdigest()) not in spooled:
+            draft = f"{spool_folder}/_{uuid.uuid4().hex}"
+            _read_hidden_drops(spark, folder, [name]).write.parquet(draft)
+            files.move_all(spark, {draft: f"{spool_folder}/{copy}"})
 
 
 def with_line_positions(lines: DataFrame) -> DataFrame:
@@ -63,37 +83,44 @@ def with_line_positions(lines: DataFrame) -> DataFrame:
     if "line_id" in lines.columns:
         return lines.withColumn(POSITION, F.array("line_id"))
     # A task reads a split from start to end, so its row counter follows the lines within the split.
-    position = F.array("_part", "_split_start", F.monotonically_increasing_id())
-    return lines.withColumn(POSITION, position).drop("_part", "_split_start")
+    position = F.array("_part", "_split_start", F.coalesce("_row", F.monotonically_increasing_id()))
+    return lines.withColumn(POSITION, position).drop("_part", "_split_start", "_row")
 
 
 def _drop_lines(scan: DataFrame, folder: str) -> DataFrame:
     # Spark evaluates these for every line, so they avoid regular expressions over the whole path.
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     drop_path, part_path = (F.substring_index(path, "/", folder.count("/") + depth) for depth in (2, 3))
-    is_whole = path == drop_path
-    is_part = name.startswith("part-") & (path == part_path)
-    part_number = F.regexp_extract(name, r"\d+", 0).try_cast("long")
+    is_whole = (path == drop_path) & name.endswith(".json")
+    is_part = (path == part_path) & name.startswith("part-") & drop_path.endswith(f".json{PARTS_SUFFIX}")
+    entry, part_number = F.substring_index(drop_path, "/", -1), F.regexp_extract(name, r"\d+", 0).try_cast("long")
     # The filter is on file metadata alone, so Spark never opens the files that it excludes.
-    lines = scan.where(drop_path.endswith(".json") & (is_whole | is_part)).select(
-        F.substring_index(drop_path, "/", -1).alias("source_file"),
+    # Spark lists a few hidden names after all, such as ``_a=b.json``; they are read with the others.
+    lines = scan.where((is_whole | is_part) & ~entry.startswith("_")).select(
+        F.when(is_whole, entry).otherwise(F.left(entry, F.length(entry) - len(PARTS_SUFFIX))).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line_text"),
         F.when(is_whole, 0).otherwise(part_number).alias("_part"),
         F.col("_metadata.file_block_start").alias("_split_start"),
+        F.lit(None).cast("long").alias("_row"),
     )
     return computed_once(lines, "source_file", percent_decode(F.col("source_file")))
 
 
+def _hidden_drops(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.find(spark, folder, "[_.]*") if name.removesuffix(PARTS_SUFFIX).endswith(".json")]
+
+
 def _read_hidden_drops(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     """Read the drops that Spark's file sources skip because of their first character, also in splits."""
 
     def list_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = open_folder(folder)
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            for part, info in enumerate(storage.parts_of(name)):
+            drop = name.removesuffix(PARTS_SUFFIX)
+            for part, info in enumerate(storage.file_at(name) if drop == name else storage.parts_in(name)):
                 for start in range(0, info.size, _BYTES_PER_SPLIT):
-                    split = {"name": name, "path": info.path, "part": part, "start": start, "arrived_at": info.mtime}
+                    split = {"name": drop, "path": info.path, "part": part, "start": start, "arrived_at": info.mtime}
                     yield pa.RecordBatch.from_pylist([split])
 
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +133,9 @@ def _read_hidden_drops(spark: SparkSession, folder: str, names: list[str]) -> Da
                         "source_file": [split["name"]] * len(chunk),
                         "arrived_at": [split["arrived_at"]] * len(chunk),
                         "line_text": [line for _, line in chunk],
-                        POSITION: [[split["part"], split["start"], number] for number, _ in chunk],
+                        "_part": [split["part"]] * len(chunk),
+                        "_split_start": [split["start"]] * len(chunk),
+                        "_row": [number for number, _ in chunk],
                     }
                 )
 

@@ -48,6 +48,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(make_path(path))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just made itself."""
+    file_system, make_path = open_file_system(spark, path)
+    file_system.delete(make_path(path), True)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder``, relative to it, that match the glob ``pattern``."""
     file_system, make_path = open_file_system(spark, folder)

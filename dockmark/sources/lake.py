@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from dockmark.operators.relational import split_by_keys
 from dockmark.operators.stations import history
 from dockmark.operators.stations.batch import Batch
-from dockmark.operators.stations.columns import POSITION, STANDARD
+from dockmark.operators.stations.columns import KEY, POSITION, STANDARD
 from dockmark.operators.stations.extra_fields import widen
 from dockmark.operators.stations.quality import raw_readings
 from dockmark.sources import files
+from dockmark.sources.batch_log import BatchLog
 from dockmark.sources.versioned import Commit, VersionedFolder, VersionedTable, empty_table
 
 REPORT_NAME = "reporte.md"
@@ -55,7 +58,7 @@ class StationLake:
         self.silver = table("silver", "extraction_date")
         self.gold = table("gold", "run_date")
         self.report = VersionedFolder(spark, f"{root}/report", hook("report"))
-        self.stream_quarantine = table("stream_quarantine", "_batch_id", "json")
+        self.stream_quarantine = BatchLog(spark, f"{root}/stream_quarantine")
         self.daily_totals = table("daily_totals")
         self.live_gold = table("live_gold")
 
@@ -83,20 +86,48 @@ class StationLake:
         merge rewrites all of them, because an adopted history may repeat keys. A stream, which
         may get one file in several batches, needs ``keep_positions`` to settle later ties.
         """
-        touched: set[date | None] = set(batch.ingest_days)
+        touched = {*map(str, batch.ingest_days), *self._bronze_partitions_with(batch.days)}
         if self.bronze.exists():
-            holding_days = self.bronze.read().where(F.col("extraction_date").isin(*map(str, batch.days)))
-            touched |= {row[0] for row in holding_days.select(F.to_date("ingest_date")).distinct().collect()}
-            stored, is_adopted = history.from_text(self.bronze.read(touched)), False
+            current = history.from_text(self.bronze.read(touched))
+            (stored, untouched), is_adopted = split_by_keys(current, batch.checked, KEY, batch.rows_read), False
         else:
             stored, is_adopted = self.read_bronze(), self._has_plain_history()
+            untouched = stored.limit(0)
         merged = history.merge_history(stored, widen(raw_readings(batch.checked), batch.fields, stored.columns))
         if is_adopted or len(touched) > _FEW_PARTITIONS:
             # The newest partition can hold most of the rows, so only the others are gathered.
             lane = F.when(F.col("ingest_date") == max(batch.ingest_days, default=None), F.hash("id"))
             merged = merged.withColumn("_lane", lane).hint("rebalance", "ingest_date", "_lane").drop("_lane")
-        kept = merged if keep_positions else merged.drop(POSITION)
-        return self.bronze.draft_partitions(history.to_text(kept), touched)
+        rows = merged.unionByName(untouched, allowMissingColumns=True)
+        return self._draft_bronze_partitions(history.to_text(rows if keep_positions else rows.drop(POSITION)), touched)
+
+    def _bronze_days(self) -> list[list[str | None]]:
+        """The distinct ``[partition, snapshot day]`` of the history. Its commit records them to save a scan."""
+        commit = self.bronze.current()
+        if "days" in commit.properties or not commit.number:
+            return commit.properties.get("days", [])
+        return self.bronze.read().agg(_partition_days()).first()[0]
+
+    def _bronze_partitions_with(self, days: Collection[date]) -> set[str | None]:
+        wanted = set(map(str, days))
+        return {partition for partition, day in self._bronze_days() if day in wanted}
+
+    def _draft_bronze_partitions(self, rows: DataFrame, touched: set[str | None]) -> Commit:
+        kept, seen = [pair for pair in self._bronze_days() if pair[0] not in touched], Observation()
+        draft = self.bronze.draft_partitions(rows.observe(seen, _partition_days().alias("days")), touched)
+        return replace(draft, properties=draft.properties | {"days": kept + seen.get["days"]})
+
+    def retire(self) -> None:
+        """Take all replaced data out of the layers; see :meth:`VersionedOutput.retire`.
+
+        An adopted history leaves too, so that a plain read of the bronze folder can't return its stale rows.
+        """
+        bronze = self.bronze
+        if bronze.exists() and (adopted := files.find(self.spark, bronze.root, "[^_.]*")):
+            kept_in = f"{bronze.retired_folder()}/adopted"
+            files.move_all(self.spark, {f"{bronze.root}/{name}": f"{kept_in}/{name}" for name in adopted})
+        for layer in (bronze, self.quarantine, self.silver, self.gold, self.report, self.daily_totals, self.live_gold):
+            layer.retire()
 
     def draft_quarantine(self, rejected: DataFrame, run_date: date) -> Commit:
         """The quarantine with these rejected rows for ``run_date``, in place of those of an earlier run that day."""
@@ -128,7 +159,8 @@ class StationLake:
 
     def read_stream_quarantine(self) -> DataFrame:
         """The rows that the stream rejected."""
-        return self._read(self.stream_quarantine, _EMPTY_QUARANTINE)
+        log = self.stream_quarantine
+        return log.read() if log.exists() else empty_table(self.spark, StructType.fromDDL(_EMPTY_QUARANTINE))
 
     def read_silver(self, days: Collection[date] | None = None) -> DataFrame:
         """The clean readings, or those of the given snapshot days."""
@@ -146,5 +178,9 @@ class StationLake:
         return layer.read(partitions) if layer.exists() else empty_table(self.spark, StructType.fromDDL(empty_schema))
 
 
+def _partition_days() -> Column:
+    return F.collect_set(F.array("ingest_date", "extraction_date"))
+
+
 def _text_schema(names: Collection[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])

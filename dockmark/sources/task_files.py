@@ -30,11 +30,12 @@ class Folder:
         """The files and folders directly in ``path``."""
         return self.storage.get_file_info(fs.FileSelector(path))
 
-    def parts_of(self, path: str) -> list[fs.FileInfo]:
-        """The file at ``path``, or its numbered parts in order if it is a folder."""
-        info = self.storage.get_file_info(path)
-        if info.is_file:
-            return [info]
+    def file_at(self, path: str) -> list[fs.FileInfo]:
+        """The file at ``path``, or nothing if that is a folder."""
+        return [info for info in self.storage.get_file_info([path]) if info.is_file]
+
+    def parts_in(self, path: str) -> list[fs.FileInfo]:
+        """The numbered parts in the folder at ``path``, in order."""
         parts = (child for child in self.children(path) if child.base_name.startswith("part-"))
         return sorted(parts, key=lambda part: (len(part.path), part.path))
 

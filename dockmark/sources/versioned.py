@@ -7,8 +7,8 @@ fresh folder and is then published by one small commit file::
     silver/_versions/__version=00000002-9f3c61aa/extraction_date=2025-03-01/part-....parquet
     silver/_commits/00000002.json
 
-Readers follow the newest commit. Nothing is ever deleted; ``superseded_folders`` tells a
-retention job what may go. One writer per output is assumed.
+Readers follow the newest commit; ``current_paths`` gives its folders to other tools. ``retire``
+takes what was replaced out of the output. One writer per output is assumed.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from dockmark.functions.names import quoted
 from dockmark.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FORMAT_OPTIONS = {
+FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"},
 }
@@ -39,6 +39,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).where(F.lit(False)).select(*columns)
 
 
+def widened(stored: StructType, arriving: StructType) -> StructType:
+    """The columns of both. Names that differ only in case are refused, since Spark couldn't read them back."""
+    schema = StructType([*arriving, *(column for column in stored if column.name not in arriving.names)])
+    if len({name.lower() for name in schema.names}) < len(schema):
+        raise ValueError(f"Some of these columns differ only in case: {schema.names}")
+    return schema
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of an output; a *draft* until it is published. ``folders`` are relative to ``_versions``."""
@@ -60,6 +68,7 @@ class VersionedOutput:
         self._commits = f"{self.root}/_commits"
         self._before_commit = before_commit
         self._last_seen = Commit()
+        self._own_versions: set[str] = set()
 
     def current(self) -> Commit:
         """The newest commit; its number is 0 if nothing was published yet."""
@@ -84,6 +93,14 @@ class VersionedOutput:
             self._before_commit()
         files.write_new_text(self.spark, self._commit_path(draft.number), json.dumps(asdict(draft)))
 
+    def stored_schema(self) -> StructType:
+        """The columns of the current state, without listing any data; none if nothing was published."""
+        return StructType.fromJson(self.current().schema or {"fields": []})
+
+    def current_paths(self) -> list[str]:
+        """The folders that hold the current state and nothing else."""
+        return [f"{self._data}/{folder}" for folder in self.current().folders]
+
     def superseded_folders(self) -> list[str]:
         """Data folders of earlier or failed writes that the current state doesn't use."""
         commit = self.current()
@@ -92,6 +109,22 @@ class VersionedOutput:
         written = files.find(self.spark, self._data, "__version=*")
         return [f"{self._data}/{name}" for name in written if name not in live and name < upcoming]
 
+    def retire(self, retired_folder: str | None = None) -> None:
+        """Take the superseded folders out of the output, once nothing needs to read them any more.
+
+        Those that this object wrote are removed. What earlier runs wrote isn't this run's to destroy,
+        so it is kept in ``retired_folder``, by default ``ROOT.retired`` beside the output.
+        """
+        for folder in self.superseded_folders():
+            if (name := folder.rpartition("/")[2]) in self._own_versions:
+                files.remove_own_folder(self.spark, folder)
+            else:
+                files.move_all(self.spark, {folder: f"{retired_folder or self.retired_folder()}/{name}"})
+
+    def retired_folder(self) -> str:
+        """Where the replaced states of earlier runs are kept by default."""
+        return f"{files.qualified(self.spark, self.root)}.retired"
+
     def _commit_path(self, number: int) -> str:
         return f"{self._commits}/{number:08d}.json"
 
@@ -101,9 +134,10 @@ class VersionedOutput:
             raise FileNotFoundError(f"Nothing was published at {self.root}")
         return commit
 
-    @staticmethod
-    def _next_version(previous: Commit) -> str:
-        return f"{_version_prefix(previous.number + 1)}-{uuid.uuid4().hex[:8]}"
+    def _next_version(self, previous: Commit) -> str:
+        version = f"{_version_prefix(previous.number + 1)}-{uuid.uuid4().hex[:8]}"
+        self._own_versions.add(version)
+        return version
 
 
 class VersionedFolder(VersionedOutput):
@@ -147,7 +181,7 @@ class VersionedTable(VersionedOutput):
             folders = [folder for folder in folders if files.partition_value(folder) in wanted]
         if not folders:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format], basePath=self._data)
+        reader = self.spark.read.format(self._format).options(**FORMAT_OPTIONS[self._format], basePath=self._data)
         rows = reader.schema(schema).load([files.escape_glob(f"{self._data}/{folder}") for folder in folders])
         return rows.select(*map(quoted, schema.names))
 
@@ -169,12 +203,10 @@ class VersionedTable(VersionedOutput):
 
         Columns that only the stored rows have stay in the schema, and earlier properties stay set.
         """
-        previous = self.current()
+        previous, schema = self.current(), widened(self.stored_schema(), rows.schema)
         written = self._write(rows, previous)
         replaced = set(map(files.partition_value, written)) | _partition_texts(also_clear)
         kept = [folder for folder in previous.folders if files.partition_value(folder) not in replaced]
-        stored = StructType.fromJson(previous.schema) if previous.schema else StructType()
-        schema = StructType([*rows.schema, *(column for column in stored if column.name not in rows.columns)])
         return Commit(previous.number + 1, kept + written, schema.jsonValue(), previous.properties | properties)
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
@@ -192,7 +224,7 @@ class VersionedTable(VersionedOutput):
     def _write(self, rows: DataFrame, previous: Commit) -> list[str]:
         version = self._next_version(previous)
         columns = [self.partition_by] if self.partition_by else []
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
+        writer = rows.write.format(self._format).options(**FORMAT_OPTIONS[self._format])
         writer.partitionBy(*columns).save(f"{self._data}/{version}")
         return files.find(self.spark, self._data, f"{version}/{self.partition_by}=*") if columns else [version]
 

@@ -2,31 +2,35 @@
 
 A correction may come any time later, so there is no watermark and the state is the tables
 themselves. Each sink gives the same result when a batch is replayed, and rewrites only the
-partitions that its batch touches.
+partitions that its batch touches. Of those, only the rows with a key of the batch are shuffled.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockmark.concurrency import run_together
+from dockmark.operators.relational import split_by_keys
 from dockmark.operators.stations.availability import mean_by_district, slot_totals
 from dockmark.operators.stations.batch import Batch, open_batch
+from dockmark.operators.stations.columns import KEY
 from dockmark.operators.stations.extra_fields import widen
 from dockmark.operators.stations.ingest import DATE_IN_NAME, parse_readings
 from dockmark.operators.stations.quality import Rule, latest_readings, rejected_readings, valid_readings, validate
-from dockmark.sources.drops import with_line_positions
+from dockmark.sources.drops import spool_hidden_drops, stream_drop_lines, with_line_positions
 from dockmark.sources.lake import StationLake
 from dockmark.streaming.triggers import start_batches
 
 Sink = Callable[[StationLake, Batch], None]
 
+_SECONDS_BETWEEN_LISTINGS = 10
+
 
 def update_bronze(lake: StationLake, batch: Batch) -> None:
     """Upsert every reading, valid or not, into the history."""
@@ -37,9 +41,8 @@ def update_bronze(lake: StationLake, batch: Batch) -> None:
 def update_quarantine(lake: StationLake, batch: Batch) -> None:
     """Store the rejected readings under their batch's id, which a replay of the batch shares."""
     if batch.rows_rejected:
-        stored_columns = lake.read_stream_quarantine().columns
-        rejected = widen(rejected_readings(batch.checked), batch.fields, stored_columns)
-        lake.stream_quarantine.replace_partitions(rejected)
+        rejected = widen(rejected_readings(batch.checked), batch.fields, lake.stream_quarantine.stored_schema().names)
+        lake.stream_quarantine.append(batch.batch_id, rejected)
 
 
 def update_silver(lake: StationLake, batch: Batch) -> None:
@@ -47,8 +50,9 @@ def update_silver(lake: StationLake, batch: Batch) -> None:
     if batch.valid_days:
         stored = lake.read_silver(batch.valid_days)
         arrived = widen(valid_readings(batch.checked), batch.fields, stored.columns).drop("ingest_date")
-        merged = latest_readings(stored.unionByName(arrived, allowMissingColumns=True))
-        lake.silver.replace_partitions(lake.silver.gathered(merged))
+        contested, untouched = split_by_keys(stored, arrived, KEY, batch.rows_read)
+        merged = lake.silver.gathered(latest_readings(contested.unionByName(arrived, allowMissingColumns=True)))
+        lake.silver.replace_partitions(merged.unionByName(untouched, allowMissingColumns=True))
 
 
 def update_silver_and_gold(lake: StationLake, batch: Batch) -> None:
@@ -89,12 +93,30 @@ def stream_drops(
     See :func:`start_batches` for ``progress_folder`` and ``interval``, and :func:`run_station_etl`
     for ``date_pattern`` and ``more_rules``.
     """
-    stream_id = f"stream_{zlib.crc32(progress_folder.rstrip('/').encode()):08x}"
 
-    def process(arrived: DataFrame, number: int) -> None:
-        batch_id = f"{stream_id}_{number:08d}"
+    def process(arrived: DataFrame, batch_id: str) -> None:
         readings = parse_readings(with_line_positions(arrived), F.col("arrived_at"), batch_id, date_pattern)
         with open_batch(validate(readings, more_rules)) as batch:
             run_together(lake.spark, *(partial(sink, lake, batch) for sink in sinks))
+        lake.retire()
 
     return start_batches(lines, process, progress_folder, interval)
+
+
+def follow_drop_folder(
+    folder: str,
+    progress_folder: str,
+    lake: StationLake,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    **options: Any,
+) -> None:
+    """Run :func:`stream_drops`, with its ``options``, over the same files that the batch job would read.
+
+    This returns when the stream has caught up or, with an ``interval``, when it is stopped.
+    """
+    spool_folder = f"{progress_folder}/hidden-drops"
+    lines = stream_drop_lines(lake.spark, folder, spool_folder, files_per_batch)
+    query = stream_drops(lines, progress_folder, lake, interval=interval, **options)
+    while not query.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
+        spool_hidden_drops(lake.spark, folder, spool_folder)

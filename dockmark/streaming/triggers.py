@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def start_batches(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], progress_folder: str, interval: str | None
+    stream: DataFrame, process: Callable[[DataFrame, str], None], progress_folder: str, interval: str | None
 ) -> StreamingQuery:
     """Call ``process`` for each batch of ``stream``, resuming from what ``progress_folder`` records.
 
+    It also gets an id for the batch, which only a replay of that batch shares.
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it ends when
     it has caught up, which suits a scheduler.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_folder)
-    return writer.trigger(**trigger).start()
+    stream_id = f"stream_{zlib.crc32(progress_folder.rstrip('/').encode()):08x}"
+    writer = stream.writeStream.foreachBatch(lambda batch, number: process(batch, f"{stream_id}_{number:08d}"))
+    return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()

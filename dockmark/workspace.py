@@ -48,17 +48,16 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder on shared storage, and remove it again when the block ends."""
     folder = new_work_folder(spark, label)
-    file_system, make_path = files.open_file_system(spark, folder)
-    file_system.mkdirs(make_path(folder))
+    files.make_folder(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(make_path(folder), True)
+        files.remove_own_folder(spark, folder)
 
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write in the block when it ends, not at some later garbage collection."""
+    """Have Spark free the shuffle files of each write in the block when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:

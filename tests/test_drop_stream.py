@@ -9,11 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from dockmark.sources.drops import stream_drop_lines
+from dockmark.plans.station_etl import run_station_etl
+from dockmark.queries import drops
+from dockmark.queries.clock import RUN_TIME
 from dockmark.sources.lake import StationLake
 from dockmark.sources.tables import read_table
-from dockmark.streaming.drops import stream_drops
+from dockmark.streaming.drops import follow_drop_folder, stream_drops
 from tests.naive import drops as naive
+from tests.odd_tables import write_table
 from tests.support import Tables, assert_same_rows, line, tuples, write_drops
 
 
@@ -33,7 +36,7 @@ def deliver(tmp_path):
 def catch_up(spark, tmp_path):
     def run(before_commit=None):
         lake = StationLake(spark, f"{tmp_path}/lake", before_commit)
-        stream_drops(stream_drop_lines(spark, f"{tmp_path}/drops"), f"{tmp_path}/progress", lake).awaitTermination()
+        follow_drop_folder(f"{tmp_path}/drops", f"{tmp_path}/progress", lake)
         return lake
 
     return run
@@ -69,6 +72,42 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(deliver, catch_up):
     assert (lake.read_bronze().count(), lake.read_silver().count()) == (4, 2)
 
 
+def test_batch_stream_and_audits_choose_the_same_files_and_lines(spark, tmp_path, deliver, catch_up):
+    marked = "\N{BYTE ORDER MARK}"
+    folder = {
+        "a.json": [marked + line("1", 1), "{broken"],
+        "_x.json": [marked + line("2", 1)],
+        "_a=b.json": [line("3", 1)],
+        "copia.json/part-0001.json": [line("4", 1)],
+        "_copia.json/part-0001.json": [line("5", 1)],
+    }
+    write_drops(tmp_path / "drops", folder)
+    lines = [(name, RUN_TIME, text) for name, texts in folder.items() for text in texts]
+    write_table(tmp_path, "drop_lines", [(at, *archived) for at, archived in enumerate(lines)])
+
+    batch = run_station_etl(spark, f"{tmp_path}/drops", f"{tmp_path}/batch", RUN_TIME)
+    for readings in (batch.lake.read_silver(), catch_up().read_silver(), drops.drop_ingest(spark, str(tmp_path))):
+        assert sorted(tuples(readings.select("id"))) == [("1",), ("2",), ("3",)]
+    assert batch.rows_read == drops.run_metrics(spark, str(tmp_path)).first()["total_leidos"] == 3
+    assert tuples(drops.malformed_lines(spark, str(tmp_path)).select("line_text")) == [("{broken",)]
+
+    deliver(".late.json", 2, line("6", -1))
+    catch_up()
+    assert tuples(catch_up().read_stream_quarantine().select("id")) == [("6",)]
+
+
+def test_a_batch_opens_no_unrelated_history(tmp_path, deliver, catch_up):
+    deliver("estaciones_20250101.json", 1, line("1", 4), line("2", -1))
+    catch_up()
+    # Deliberately corrupted for the test, so that reading any of them would fail the batch.
+    for part in [*tmp_path.glob("lake/bronze/**/part-*"), *tmp_path.glob("lake/stream_quarantine/**/part-*")]:
+        part.write_text("unreadable")
+    deliver("estaciones_20250102.json", 2, line("1", 6), line("2", -2))
+    lake = catch_up()
+    assert tuples(lake.read_live_gold()) == [("Centro", 5.0, 2)]
+    assert lake.stream_quarantine.current().number == 1
+
+
 def test_delivery_order_and_batch_boundaries_do_not_matter(spark, odd_dir, tmp_path):
     archive = read_table(spark, odd_dir, "drop_lines")
     archive.repartition(3, "line_id").write.parquet(f"{tmp_path}/inbox")

@@ -5,14 +5,17 @@ The broken lines, headers and markup are made up for the tests.
 
 from __future__ import annotations
 
+import time
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockmark.functions import dialects, front_matter, html_text, json_text, links, markdown, slugs, times, urls
+from dockmark.functions.json_nesting import flattened
 from dockmark.functions.numbers import parse_number, to_hundredths
 from dockmark.functions.plain_text import plain_text
+from dockmark.workspace import checkpoint
 from tests.support import tuples
 
 
@@ -43,19 +46,33 @@ def test_times(check):
     check(lambda text: times.format_instant(times.parse_instant(text)), {text: text for text in instants})
 
 
-def test_json_values_keep_their_spelling(check):
-    deep = "[" * 200 + "1" + "]" * 200
-    check(
-        lambda line: json_text.field_values(line)["a"],
-        {
-            '{"a": 1e2}': "1e2",
-            '{"a": NaN}': "NaN",
-            '{"a": [1.50, {"b c": -0}]}': '[1.50,{"b c":-0}]',
-            '{"a": 1, "b": {"a": 2}, "a": "x\\ty"}': "x\ty",
-            f'{{"a": {deep}}}': deep,
-            '{"a": 1} {"a": 2}': None,
-        },
-    )
+def flat_lines(spark, lines):
+    texts = spark.createDataFrame([(text,) for text in lines], "text string")
+    return texts.withColumn("flat", flattened(F.col("text")))
+
+
+def test_json_values_keep_their_spelling(spark):
+    examples = {
+        '{"a": 1e2}': "1e2",
+        '{"a": NaN}': "NaN",
+        '{"a": [1.50, {"b c": -0}]}': '[1.50,{"b c":-0}]',
+        '{"a": 1, "b": {"a": 2}, "a": "x\\ty"}': "x\ty",
+        '{"b": [], "a": "[0]"}': "[0]",
+        f'{{"b": [{"9" * 5000}], "a": 1}}': "1",
+        '{"a": 1} {"a": 2}': None,
+        '{"a": 1, "b": [[1 2]]}': None,
+    }
+    lines = checkpoint(flat_lines(spark, examples))
+    assert dict(tuples(lines.select("text", json_text.field_values(F.col("flat"))["a"]))) == examples
+
+
+@pytest.mark.parametrize("depth", [25, 200, 50_000])
+def test_fields_after_a_deeply_nested_value_keep_spelling_and_type(spark, depth):
+    deep = '{"k":[' * depth + "1.50" + "]}" * depth
+    lines = checkpoint(flat_lines(spark, [f'{{"deep": {deep}, "id": 1e2, "barrio": "Norte"}}']))
+    values, types = lines.select(json_text.field_values(F.col("flat")), json_text.field_types(F.col("flat"))).first()
+    assert values == {"deep": deep, "id": "1e2", "barrio": "Norte"}
+    assert dict(types) == {"deep": "object", "id": "number", "barrio": "string"}
 
 
 def test_slugs(check):
@@ -94,7 +111,10 @@ def test_headers(check):
             "+++\na = 2024-01-02T03:04:05Z\n+++": "2024-01-02T03:04:05+00:00",
             "---\na: b\n----": None,
             f"---\na: long\nb: [{'[x], ' * 2000}]\n---": "long",
-            f"---\na: too deep\nb:\n{'- ' * 200_000}x\n---": None,
+            f"---\nb:\n{'- ' * 200_000}&x deep\na: *x\n---": "deep",
+            f"+++\nb = {'[' * 20_000}{']' * 20_000}\na = 'deep'\n+++": "deep",
+            f"---\nb: {'9' * 5000}\na: +007\n---": "7",
+            "---\nb: *unknown\na: 1\n---": None,
         },
     )
 
@@ -122,6 +142,15 @@ def test_only_the_last_heading_id_of_a_long_line_is_removed(check):
     check(dialects.exported_source, {"a" + " {#x}" * 100_000: "a" + " {#x}" * 99_999})
 
 
+@pytest.mark.parametrize("opener", ["{{", "[", "\\\\(", "\\\\[\n", " {#", "\\begin{equation}", '< figure src="'])
+def test_a_megabyte_of_unclosed_markup_is_kept_and_searched_once(spark, opener):
+    texts = spark.range(1).select(F.repeat(F.lit(opener), F.col("id") + 2**20 // len(opener)).alias("text"))
+    text, started = F.col("text"), time.monotonic()
+    unchanged = texts.select(dialects.exported_source(text) == text, dialects.outliner_prose(text)["text"] == text)
+    assert all(unchanged.first())
+    assert time.monotonic() - started < 30
+
+
 def test_html(check):
     check(html_text.visible_text, {"a<!-- open": "a", "a<script>open": "a", "a<b c='>'>d": "a d"})
     huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"

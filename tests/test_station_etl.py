@@ -16,12 +16,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dockmark.functions.times import instant
-from dockmark.operators.stations.extra_fields import discover_fields, extra_values, widen
+from dockmark.operators.stations.extra_fields import extra_values
 from dockmark.operators.stations.ingest import parse_readings
 from dockmark.operators.stations.quality import NUMBER, Rule, check_range, clean_readings, validate
 from dockmark.plans.station_etl import run_station_etl
 from dockmark.sources.archive import restore_drop_folder
-from dockmark.sources.drops import read_drop_lines
+from dockmark.sources.drops import PARTS_SUFFIX, read_drop_lines
 from dockmark.sources.lake import StationLake
 from tests.support import assert_same_rows, line, tuples, write_drops
 
@@ -132,6 +132,7 @@ def test_later_runs_add_to_bronze_replace_silver_and_keep_other_days(run, tmp_pa
     run({SECOND: [line("1", 8, bateria=90), line("7", -7)]}, NEXT_DAY + timedelta(hours=1))
 
     assert stored(lake.read_bronze().where("id = 1"), "slots_libres", "bateria") == [("4", None), ("8", "90")]
+    assert len(list(tmp_path.glob("silver/_versions/*"))) == 1
     assert set(first_partition) < set(lake.bronze.current().folders)
     assert stored(lake.read_silver(), "extraction_date", "slots_libres") == [(date(2025, 3, 2), 8)]
     assert stored(lake.read_gold(), "run_date", "disponibilidad_media") == [(CLOCK.date(), 4), (NEXT_DAY.date(), 8)]
@@ -171,6 +172,9 @@ def test_a_history_that_pandas_wrote_is_adopted(run, tmp_path):
     pd.DataFrame([row, row]).to_parquet(tmp_path / "bronze", partition_cols=["ingest_date"])
     lake = run({FIRST: [line("1", "nan")]}).lake
     assert stored(lake.read_bronze(), "id", "barrio", "slots_libres") == [("1", "Centro", "nan"), ("9", None, None)]
+    assert not list(tmp_path.glob("bronze/ingest_date=*"))
+    assert len(pd.read_parquet(tmp_path / "bronze.retired" / "adopted")) == 2
+    assert sum(len(pd.read_parquet(path)) for path in lake.bronze.current_paths()) == 2
 
 
 def test_unreadable_history_fails_the_run(spark, run, tmp_path):
@@ -203,17 +207,22 @@ def test_a_huge_archived_drop_is_restored_by_many_tasks_in_order(spark):
     archive = spark.range(2000).select(F.col("id").alias("line_id"), names.alias("source_file"))
     folder = restore_drop_folder(archive.withColumn("line_text", F.col("line_id").cast("string")).repartition(3))
     local = Path(folder.removeprefix("file:"))
-    assert len(list((local / FIRST).glob("part-*"))) > 1
+    assert len(list((local / f"{FIRST}{PARTS_SUFFIX}").glob("part-*"))) > 1
     assert (local / SECOND).read_text() == "1\n"
     assert not (local.parent / "escape.json").exists()
     restored = read_drop_lines(spark, folder).where(F.col("source_file") == FIRST).orderBy("_position")
     assert tuples(restored.select("line_text")) == [(str(number),) for number in range(2, 2000)]
 
 
-def test_fields_beyond_the_column_limit_are_kept_in_one_column(spark, tmp_path):
-    folder = write_drops(tmp_path, {FIRST: [line(str(at), 1, common=at, **{f"key{at}": "x"}) for at in range(5)]})
-    readings = parse_readings(read_drop_lines(spark, folder), instant(CLOCK), "batch")
-    wide = widen(readings, discover_fields(readings, max_columns=2))
-    assert wide.columns[-3:] == ["common", "key0", "_other_fields"]
-    expected = [(str(at), *field) for at in range(5) for field in (("common", str(at)), (f"key{at}", "x"))]
-    assert_same_rows(tuples(extra_values(wide).drop("extraction_date")), expected)
+def test_every_extra_field_gets_a_column(run):
+    many = {f"key{at}": at for at in range(600)}
+    lake = run({FIRST: [line("1", 1, **many), line("2", 1, operador="ACME")]}).lake
+    assert {*many, "operador"} <= set(lake.read_silver().columns)
+    assert stored(lake.read_bronze(), "id", "operador", "key599") == [("1", None, "599"), ("2", "ACME", None)]
+
+
+def test_the_quarantine_stays_readable_when_a_field_changes_case(run):
+    run({FIRST: [line("1", -1, nota="small")]})
+    lake = run({SECOND: [line("2", -1, Nota="large")]}, NEXT_DAY).lake
+    values = extra_values(lake.read_quarantine()).drop("extraction_date")
+    assert_same_rows(tuples(values), [("1", "nota", "small"), ("2", "Nota", "large")])
