@@ -6,6 +6,7 @@ stay short and a lost executor costs one pass at most.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched, count
@@ -59,7 +60,33 @@ def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """``(src, dst, hops)`` for every pair joined by a directed path of one or more edges.
+    """``(src, dst, hops)`` for every pair joined by a directed path of one or more edges."""
+    return deque(_growing_paths(edges), maxlen=1)[0]
+
+
+def edges_on_cycles(edges: DataFrame) -> DataFrame:
+    """The distinct ``(src, dst)`` whose ends lie in one strongly connected component, loops included.
+
+    Paths are grown until two nodes are seen to reach each other. Such nodes are merged and the search
+    starts again on the smaller graph, so a dense component collapses long before all its pairs are listed.
+    """
+    ends, is_inside = ("from_group", "to_group"), F.col("from_group") == F.col("to_group")
+    grouped = edges.select("src", "dst").distinct().withColumns(dict(zip(ends, (F.col("src"), F.col("dst")))))
+    while True:
+        grouped = checkpoint(grouped)
+        for paths in _growing_paths(grouped.where(~is_inside).select(*ends).toDF("src", "dst")):
+            pairs = paths.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).count()
+            mutual, found = checkpoint_and_count(pairs.where(F.col("count") == 2))
+            if found:
+                break
+        else:
+            return grouped.where(is_inside).select("src", "dst")
+        merged = checkpoint(connected_components(mutual))
+        grouped = _relabel(_relabel(grouped, ends[0], merged), ends[1], merged)
+
+
+def _growing_paths(edges: DataFrame) -> Iterator[DataFrame]:
+    """Ever more of the shortest paths ``(src, dst, hops)``, and at last all of them.
 
     Every longer shortest path starts with one of exactly the length covered so far. Continuing
     those by all known paths doubles that length, so a chain of a thousand edges takes ten passes.
@@ -70,8 +97,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths, covered = edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)), 1
     while True:
         paths, measured = save_and_measure(paths, known=F.count("*"), at_limit=F.count_if(hops == covered))
+        yield paths
         if not measured["at_limit"]:
-            return paths
+            return
         first_legs = paths.where(hops == covered).select("src", F.col("dst").alias("via"))
         second_legs = paths.withColumnRenamed("src", "via")
         budget = _JOIN_ROWS_PER_PATH * measured["known"] + _TRIVIAL_JOIN_ROWS

@@ -8,14 +8,12 @@ of a section, the id of a block, or ``''`` for a whole page).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockmark.functions import links, markdown, slugs
 from dockmark.functions.text import replace_each, trim
-from dockmark.operators.graphs import shortest_paths
+from dockmark.operators.graphs import edges_on_cycles, shortest_paths
 from dockmark.operators.notes import linking
 from dockmark.operators.notes.metadata import is_published
 from dockmark.operators.relational import broadcast_if_small, join_with_hot_keys, row_bytes
@@ -24,6 +22,9 @@ from dockmark.workspace import checkpoint, checkpoint_and_count, save_and_measur
 _WANTED = ["target_slug", "scope", "key"]
 _EMBED_OPENING = "![["
 
+# What is wanted of one note is a set of hashes below this, so it stays small however many embeds point there.
+_FRAGMENT_HASHES = 1024
+
 
 def resolve_transclusions(listed: DataFrame, contents: DataFrame) -> DataFrame:
     """One row per such embed in a published note, with ``embedded_path`` and ``embedded_text`` if it exists."""
@@ -58,18 +59,17 @@ def expand_transclusions(listed: DataFrame) -> DataFrame:
     """Each published note's content with its embeds replaced by what they pull in, to any depth.
 
     Links in the pulled-in text are rewritten to lead to the same place from the embedding note.
-    An embed stays an embed if its target is missing, and becomes a plain link if expanding it
-    would repeat a fragment inside itself; ``cycles_cut`` counts those.
+    An embed stays an embed if its target is missing. It becomes a plain link if it lies on a cycle,
+    that is if embeds lead from its target back to it; ``cycles_cut`` counts those. So a fragment
+    expands alike wherever it is pulled in, and notes that all embed each other only link each other.
 
     Here ``listed`` needs ``content`` too. Notes without embeds pass through unshuffled.
     """
     published, has_embeds = listed.where(is_published()), F.col("content").contains(_EMBED_OPENING)
     hosts = published.where(has_embeds)
-    pieces = save_table(_pieces(listed, hosts))
+    pieces = _with_cycles_cut(save_table(_pieces(listed, hosts)))
     placed = join_with_hot_keys(_placements(hosts, pieces), pieces, ["fragment"])
-    depth = F.size("place")
-    is_cut = F.coalesce(F.array_contains("trail", F.col("pulls_in")), F.lit(False))
-    is_expanded = F.col("pulls_in").isNotNull() & ~is_cut
+    depth, is_cut, is_expanded = F.size("place"), F.col("is_cut"), F.col("pulls_in").isNotNull()
     rebased = F.concat("link_head", slugs.path_to_root(F.col("slug")), "link_tail")
     link = F.coalesce(F.when(depth > 0, rebased), F.col("link"))
     shown = F.when(is_cut, F.substr(link, F.lit(2))).when(is_expanded, "").otherwise(link)
@@ -118,9 +118,11 @@ def _owners(listed: DataFrame) -> DataFrame:
 
 
 def _fragments(listed: DataFrame, contents: DataFrame, embeds: DataFrame) -> DataFrame:
-    """All fragments of the notes that ``embeds`` point to. A hub is taken apart once, however popular."""
-    wanted = _owners(listed).join(embeds.select("target_slug").distinct(), "target_slug")
-    wanted, measured = save_and_measure(wanted, size=F.sum(row_bytes("target_slug", "embedded_path")))
+    """The fragments that ``embeds`` point to, and a few others. A hub is taken apart once, however popular."""
+    fragment_hash = F.pmod(F.hash("scope", "key"), F.lit(_FRAGMENT_HASHES))
+    asked = embeds.groupBy("target_slug").agg(F.collect_set(fragment_hash).alias("hashes"))
+    size = F.sum(row_bytes("target_slug", "embedded_path") + 4 * F.size("hashes"))
+    wanted, measured = save_and_measure(_owners(listed).join(asked, "target_slug"), size=size)
     content = F.col("content")
 
     def fragment(scope: str, key: Column, text: Column) -> Column:
@@ -137,8 +139,9 @@ def _fragments(listed: DataFrame, contents: DataFrame, embeds: DataFrame) -> Dat
         contents.select(F.col("file_path").alias("embedded_path"), content)
         .join(broadcast_if_small(wanted, measured["size"]), "embedded_path")
         .withColumn("anchors", markdown.unique_anchors(markdown.heading_lines(content)))
-        .select("target_slug", "embedded_path", F.posexplode(fragments).alias("at", "found"))
-        .select("target_slug", "embedded_path", "at", "found.*")
+        .select("target_slug", "embedded_path", "hashes", F.posexplode(fragments).alias("at", "found"))
+        .select("target_slug", "embedded_path", "hashes", "at", "found.*")
+        .where(F.array_contains("hashes", fragment_hash))
         .groupBy(*_WANTED, "embedded_path")
         .agg(F.min_by("text", "at").alias("embedded_text"))
     )
@@ -192,25 +195,30 @@ def _restated_link() -> tuple[Column, Column]:
     return F.concat_ws("", F.when(F.col("is_embed"), "!"), opening), F.when(is_wiki, wiki_tail).otherwise(inline_tail)
 
 
+def _with_cycles_cut(pieces: DataFrame) -> DataFrame:
+    """Add ``is_cut`` for the embeds that lie on a cycle; they no longer pull anything in."""
+    embed = ["fragment", "pulls_in"]
+    cyclic = edges_on_cycles(pieces.select(*embed).dropna().toDF("src", "dst")).toDF(*embed)
+    cyclic, measured = save_and_measure(cyclic.withColumn("is_cut", F.lit(True)), size=F.sum(row_bytes(*embed)))
+    marked = pieces.join(broadcast_if_small(cyclic, measured["size"]), embed, "left").fillna({"is_cut": False})
+    return marked.withColumn("pulls_in", F.when(~F.col("is_cut"), F.col("pulls_in")))
+
+
 def _placements(hosts: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Where each fragment appears in each note, found level by level without moving any text.
+    """Where each fragment appears in each note: ``place`` lists the positions of the embeds that lead to it.
 
-    ``place`` lists the positions of the embeds that lead to it and ``trail`` the fragments on the way.
+    No text moves. Each pass continues the longest known chains of embeds by all known chains,
+    which doubles the depth and finds every chain exactly once.
     """
-    slots = pieces.where(F.col("pulls_in").isNotNull()).select("fragment", "at", "pulls_in")
-    notes = hosts.select("file_path", "slug", _page_id().alias("fragment"))
-    levels = [notes.withColumns({"place": F.array().cast("array<int>"), "trail": F.array("fragment")})]
+    slots = pieces.where(F.col("pulls_in").isNotNull())
+    chains, depth = slots.select("fragment", "pulls_in", F.array("at")).toDF("top", "fragment", "place"), 1
     while True:
-        opened = join_with_hot_keys(levels[-1], slots, ["fragment"])
-        deeper, count = checkpoint_and_count(
-            opened.where(~F.array_contains("trail", F.col("pulls_in"))).select(
-                "file_path",
-                "slug",
-                F.col("pulls_in").alias("fragment"),
-                F.array_append("place", F.col("at")).alias("place"),
-                F.array_append("trail", F.col("pulls_in")).alias("trail"),
-            )
-        )
-        if not count:
-            return reduce(DataFrame.unionByName, levels)
-        levels.append(deeper)
+        chains, at_limit = checkpoint_and_count(chains, F.size("place") == depth)
+        if not at_limit:
+            break
+        longest, onward = chains.where(F.size("place") == depth), chains.toDF("fragment", "end", "rest")
+        longer = join_with_hot_keys(longest, onward, ["fragment"]).select("top", "end", F.concat("place", "rest"))
+        chains, depth = chains.union(longer), 2 * depth
+    notes = hosts.select("file_path", "slug", _page_id().alias("top"))
+    itself = notes.withColumns({"fragment": F.col("top"), "place": F.array().cast("array<int>")})
+    return itself.unionByName(join_with_hot_keys(chains, notes, ["top"]))
