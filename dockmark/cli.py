@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dockmark.operators.notes.records import LinkStrategy
 from dockmark.plans.site_build import SiteSettings, build_site, search_site
 from dockmark.plans.station_etl import run_station_etl
 from dockmark.session import build_session
 from dockmark.sources.content_folder import read_content_folder
-from dockmark.sources.drops import stream_drop_lines
 from dockmark.sources.lake import StationLake
 from dockmark.sources.tables import SCHEMAS
-from dockmark.streaming.drops import stream_drops
+from dockmark.sources.versioned import VersionedOutput
+from dockmark.streaming.drops import follow_drop_folder
+from dockmark.streaming.site import SiteWatch
 from dockmark.streaming.watch import ContentWatch
 
 
@@ -36,31 +39,44 @@ def _run_stations(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream_stations(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge the drops that arrived since the last call into the stored layers."""
-    lines = stream_drop_lines(spark, arguments.drops, arguments.files_per_batch)
     lake = StationLake(spark, arguments.storage)
-    stream_drops(lines, f"{arguments.storage}/progress", lake, interval=arguments.every).awaitTermination()
+    progress_folder = f"{arguments.storage}/progress"
+    follow_drop_folder(arguments.drops, progress_folder, lake, arguments.every, arguments.files_per_batch)
     lake.read_live_gold().orderBy("barrio").show(truncate=False)
 
 
 def _build_site(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build pages, listings, redirects, content index, sitemap and feed from a content folder."""
-    settings = SiteSettings(
+    settings = replace(_site_settings(arguments), use_gitignore=arguments.gitignore)
+    commits = _commits(spark, arguments)
+    print(f"Built: {build_site(spark, arguments.content, arguments.output, arguments.clock, commits, settings)}")
+
+
+def _site_settings(arguments: argparse.Namespace) -> SiteSettings:
+    return SiteSettings(
         base_url=arguments.base_url,
         title=arguments.title,
         ignored=tuple(arguments.ignore),
         require_opt_in=arguments.opt_in,
         link_strategy=arguments.links,
         search_index=arguments.search_index,
+        retired_folder=arguments.retired,
     )
-    commits = spark.read.parquet(arguments.commits) if arguments.commits else None
-    print(f"Built: {build_site(spark, arguments.content, arguments.output, arguments.clock, commits, settings)}")
+
+
+def _commits(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(arguments.commits) if arguments.commits else None
 
 
 def _watch_site(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Apply new file events to the stored state and to its tag, folder and backlink counts."""
-    watch = ContentWatch(spark, arguments.storage, ignored=arguments.ignore, link_strategy=arguments.links)
+    """Apply new file events to the stored state, and to its tag, folder and backlink counts or to a built site."""
+    if arguments.output:
+        now, commits = partial(datetime.now, UTC), _commits(spark, arguments)
+        watch = SiteWatch(spark, arguments.storage, arguments.output, now, commits, _site_settings(arguments))
+    else:
+        watch = ContentWatch(spark, arguments.storage, ignored=arguments.ignore, link_strategy=arguments.links)
     if not watch.is_initialised():
-        watch.initialise(read_content_folder(spark, arguments.content), arguments.buckets)
+        watch.initialise(read_content_folder(spark, arguments.content))
     events = spark.readStream.schema(SCHEMAS["vault_changes"]).json(arguments.events, mode="FAILFAST")
     watch.start(events, f"{arguments.storage}/progress", arguments.every).awaitTermination()
     print(f"{watch.files().count()} files are tracked")
@@ -73,6 +89,11 @@ def _search_site(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"{arguments.searches[hit.search_id]}\t{hit.position}\t{hit.slug}\t{hit.field}")
 
 
+def _current_paths(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print the folders that hold the current data of a layer or a site, for other tools to read."""
+    print(*VersionedOutput(spark, arguments.output).current_paths(), sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockmark", description="Spark jobs for station snapshots and linked notes.")
     parser.add_argument("--local-cores", type=int, metavar="N", help="run on this machine with N threads")
@@ -85,6 +106,12 @@ def _parser() -> argparse.ArgumentParser:
     of_notes = argparse.ArgumentParser(add_help=False)
     of_notes.add_argument("--ignore", nargs="*", default=SiteSettings.ignored, metavar="GLOB", help="what to leave out")
     of_notes.add_argument("--links", choices=get_args(LinkStrategy), default="shortest", help="where links start")
+    of_notes.add_argument("--base-url", default=SiteSettings.base_url, help="the site's public address")
+    of_notes.add_argument("--title", default=SiteSettings.title, help="the title of the feed")
+    of_notes.add_argument("--commits", help="a Parquet table with file_path and committed_at")
+    of_notes.add_argument("--opt-in", action="store_true", help="publish only notes with 'publish: true'")
+    of_notes.add_argument("--search-index", action="store_true", help="also store an index for search-site")
+    of_notes.add_argument("--retired", metavar="FOLDER", help="where replaced builds are kept; OUTPUT.retired if unset")
 
     def add(name, command, shared, *folders) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
@@ -97,12 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream-stations", _stream_stations, [repeated], "drops", "storage")
     stream.add_argument("--files-per-batch", type=int, metavar="N", help="work off a backlog in batches of N files")
     build = add("build-site", _build_site, [timed, of_notes], "content", "output")
-    build.add_argument("--base-url", default=SiteSettings.base_url, help="the site's public address")
-    build.add_argument("--title", default=SiteSettings.title, help="the title of the feed")
-    build.add_argument("--commits", help="a Parquet table with file_path and committed_at")
-    build.add_argument("--opt-in", action="store_true", help="publish only notes with 'publish: true'")
-    build.add_argument("--search-index", action="store_true", help="also store an index for search-site")
+    build.add_argument("--gitignore", action="store_true", help="leave out what the folder's .gitignore files exclude")
     watch = add("watch-site", _watch_site, [repeated, of_notes], "content", "events", "storage")
-    watch.add_argument("--buckets", type=int, default=8, help="parts of a new state; about one per 100 MB of notes")
+    watch.add_argument("--output", help="build the site into this folder and keep it current")
+    add("current-paths", _current_paths, [], "output")
     add("search-site", _search_site, [], "output").add_argument("searches", nargs="+", metavar="search")
     return parser

@@ -25,6 +25,11 @@ def has_scheme(target: Column) -> Column:
     return target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*+:")
 
 
+def address_class(address: Column) -> Column:
+    """``external``, ``in_page`` (an anchor alone) or ``internal``, for an address that includes its anchor."""
+    return F.when(has_scheme(address), "external").when(address.startswith("#"), "in_page").otherwise("internal")
+
+
 def percent_decode(text: Column) -> Column:
     """Decode percent escapes; ``+`` stays, and so does all of a text that can't be decoded."""
     decoded = F.try_url_decode(replace_each(text, {"+": "%2B"}))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockmark.functions import html_text
-from dockmark.functions.urls import has_scheme
+from dockmark.functions.urls import address_class
 
 
 def extract_html_links(documents: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
@@ -19,5 +19,4 @@ def extract_html_links(documents: DataFrame, key: str = "page_id", html: str = "
         html_text.tag_name(tag).alias("element"),
         html_text.tag_target(tag).alias("target"),
     )
-    link_class = F.when(has_scheme(target), "external").when(target.startswith("#"), "in_page").otherwise("internal")
-    return found.withColumn("link_class", link_class)
+    return found.withColumn("link_class", address_class(target))

@@ -27,6 +27,9 @@ SYNONYMS = {
 
 DATE_SOURCES = ("header", "history", "file")
 
+# The columns that a note's dates are settled from.
+DATE_INPUTS = ("created", "modified", "published", "born_at", "saved_at")
+
 
 def extract_metadata(listed: DataFrame) -> DataFrame:
     """Add the header's properties as uniform columns, and all its fields as the map ``header``.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockmark.functions import slugs
 from dockmark.functions.times import format_iso_millis, format_rfc_1123, instant
 from dockmark.functions.urls import percent_encode
+from dockmark.operators.relational import join_with_hot_keys
 from dockmark.operators.site.listings import newest_pages, under_tags, with_summaries
 
 
@@ -76,3 +77,23 @@ def site_manifest(pages: DataFrame, assets: DataFrame, redirects: DataFrame) ->
     merged = claims.toDF("claim").select("claim.*").groupBy("kind", "output_path")
     merged = merged.agg(F.bool_or("is_wanted").alias("is_wanted"), F.max("source").alias("source"))
     return merged.where("is_wanted").select("kind", "output_path", "source.*")
+
+
+def manifest_changes(earlier: DataFrame, later: DataFrame, touched_files: DataFrame) -> DataFrame:
+    """Every output of either manifest with its ``status``, which tells a renderer what to redo or withdraw.
+
+    It is ``added``, ``removed``, ``kept``, or ``source_changed`` if another file now supplies the output
+    or its file is among the ``file_path`` values of ``touched_files``.
+    """
+    output, source = ["kind", "output_path"], F.struct("source_path", "modified_at")
+    both = earlier.select(*output, source.alias("old")).join(later.select(*output, source.alias("new")), output, "full")
+    touched = touched_files.select(F.col("file_path").alias("source_path"), F.lit(True).alias("is_touched")).distinct()
+    status = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(~F.col("old.source_path").eqNullSafe(F.col("new.source_path")) | F.col("is_touched"), "source_changed")
+        .otherwise("kept")
+    )
+    shown = both.withColumn("shown", F.coalesce("new", "old")).select("*", "shown.*")
+    marked = join_with_hot_keys(shown, touched, ["source_path"], "left")
+    return marked.select(*output, status.alias("status"), "source_path", "modified_at")

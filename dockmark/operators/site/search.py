@@ -3,13 +3,13 @@
 Requests have ``search_id`` and ``search_text``, which is ``words``, ``#tag`` or ``#tag words``.
 Each word must be the beginning of some token of the same field.
 
-The work is split by page and never by token, so a common word is no heavier than a rare one.
+The work is never split by token alone, so a common word is no heavier than a rare one.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
+import sys
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from dockmark.operators.relational import (
     broadcast_if_small,
     computed_once,
     join_with_hot_keys,
+    number_within_groups,
     row_bytes,
     shuffle_partitions,
     top_per_group,
@@ -30,8 +31,8 @@ from dockmark.workspace import save_and_measure
 # join keys per token instead of one per letter, and leaves few false candidates to filter out.
 _PREFIX_LENGTHS = (1, 2, 4, 8, 16)
 
-# Up to this many terms become a filter with which Parquet skips most of a stored index.
-_FEW_TERMS = 32
+# The terms of all searches are merged into so many ranges of tokens, by which Parquet skips the rest of an index.
+_TOKEN_RANGES = 128
 
 _BITS_PER_LONG = 64
 
@@ -44,8 +45,8 @@ def tokens(text: Column) -> Column:
 def token_positions(pages: DataFrame) -> DataFrame:
     """Every occurrence of a token in the fields ``title``, ``content`` and ``tags``.
 
-    For a single batch of searches this can stand in for the index. The pages are shuffled by slug
-    while they are still compact, so grouping their many tokens or matches by page moves no row.
+    The pages are shuffled by slug while they are still compact, so grouping their many
+    tokens or matches by page moves no row.
     """
     texts = {"title": F.col("title"), "content": F.col("page_text"), "tags": F.array_join("tags", " ")}
     fields = F.stack(F.lit(len(texts)), *(part for name, text in texts.items() for part in (F.lit(name), text)))
@@ -56,12 +57,16 @@ def token_positions(pages: DataFrame) -> DataFrame:
 
 
 def search_index(pages: DataFrame) -> DataFrame:
-    """The inverted index: one posting per field, token and page, in token order within each partition."""
+    """The inverted index: one posting per field, token and page.
+
+    It is sorted by token and page across its partitions, so each stored file covers a narrow
+    range of tokens, and the postings of a common word are spread over many.
+    """
     return (
         token_positions(pages)
         .groupBy("field", "token", "slug")
         .agg(F.min("first_position").alias("first_position"), F.count("*").alias("occurrences"))
-        .sortWithinPartitions("token")
+        .orderBy("token", "slug")
     )
 
 
@@ -70,27 +75,60 @@ def is_tag_search() -> Column:
     return F.col("search_text").startswith("#")
 
 
-def search(postings: DataFrame, pages: DataFrame, requests: DataFrame, hits_per_field: int = 8) -> DataFrame:
+def search(index: DataFrame, pages: DataFrame, requests: DataFrame, hits_per_field: int = 8) -> DataFrame:
     """The numbered hits of each request: the best title hits, then the other best content hits.
 
     ``#tag`` searches the tag field instead, and ``#tag words`` only the pages with exactly that tag.
     Searches that differ only in case, word order or repeats run once.
     """
+    return _search(lambda terms: index.where(_in_ranges(_token_ranges(terms))), pages, requests, hits_per_field)
+
+
+def search_without_index(pages: DataFrame, requests: DataFrame, hits_per_field: int = 8) -> DataFrame:
+    """The hits of :func:`search` straight from the pages, which is cheaper for a single batch of searches."""
+    return _search(lambda _: token_positions(pages), pages, requests, hits_per_field)
+
+
+def _token_ranges(terms: DataFrame) -> list[tuple[str, str | None]]:
+    """Ascending ``(first, beyond)`` that cover every token which starts with one of the terms."""
+    term = F.col("term")
+    numbered = number_within_groups(terms.select(term).distinct().withColumn("all", F.lit(0)), "all", [term])
+    # No UTF-8 holds this byte, so with it a term sorts after all that continue it.
+    widest = F.max_by(term, F.concat(term.cast("binary"), F.lit(b"\xff")))
+    merged = numbered.groupBy(F.floor((F.col("position") - 1) / F.col("group_size") * _TOKEN_RANGES))
+    return [(first, _beyond(last)) for _, first, last in sorted(merged.agg(F.min(term), widest).collect())]
+
+
+def _beyond(prefix: str) -> str | None:
+    """The least text above all that start with ``prefix``, if there is one."""
+    if not (stem := prefix.rstrip(chr(sys.maxunicode))):
+        return None
+    return stem[:-1] + ("\ue000" if stem[-1] == "\ud7ff" else chr(ord(stem[-1]) + 1))
+
+
+def _in_ranges(ranges: Sequence[tuple[str, str | None]]) -> Column:
+    """Plain comparisons, which reach the scan, nested like a binary search so that a row meets few of them."""
+    if not ranges:
+        return F.lit(False)
+    token, ends, half = F.col("token"), [end for _, end in ranges], len(ranges) // 2
+    is_within = (token >= ranges[0][0]) & (F.lit(True) if None in ends else token < max(ends))
+    return is_within & (_in_ranges(ranges[:half]) | _in_ranges(ranges[half:])) if half else is_within
+
+
+def _search(
+    postings_for: Callable[[DataFrame], DataFrame], pages: DataFrame, requests: DataFrame, hits_per_field: int
+) -> DataFrame:
     searches = requests.select("search_id", _query().alias("query"))
     term_count = F.array_size("query.terms")
     queries, measured = save_and_measure(
         searches.groupBy("query").agg(F.min("search_id").alias("query_id")),
         size=F.sum(term_count * row_bytes("query.tag") + row_bytes(F.array_join("query.terms", ""))),
-        all_terms=F.zeroifnull(F.sum(term_count)),
         most_terms=F.zeroifnull(F.max(term_count)),
         with_tag=F.count("query.tag"),
     )
     each_term = F.posexplode("query.terms").alias("at", "term")
     terms = queries.select("query_id", "query.tag", "query.in_tags", term_count.alias("terms"), each_term)
-    if measured["all_terms"] <= _FEW_TERMS:
-        wanted = (F.col("token").startswith(row["term"]) for row in terms.collect())
-        postings = postings.where(reduce(operator.or_, wanted, F.lit(False)))
-    matches = _matches(postings, broadcast_if_small(terms, measured["size"]), measured["most_terms"])
+    matches = _matches(postings_for(terms), broadcast_if_small(terms, measured["size"]), measured["most_terms"])
     if measured["with_tag"]:
         has_tag = F.col("tag").isNull() | F.array_contains("tags", F.col("tag"))
         matches = matches.join(pages.select("slug", "tags"), "slug").where(has_tag)

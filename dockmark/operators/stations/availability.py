@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockmark.functions.numbers import to_hundredths
-from dockmark.functions.times import hour_in_zone
 from dockmark.operators.relational import top_per_group
 
 
@@ -88,34 +87,6 @@ def rebalancing_lists(clean: DataFrame, length: int = 10) -> DataFrame:
     return ranked.select("barrio", "need", "position", "id", "mean_slots", "days")
 
 
-def emptying_by_hour(valid: DataFrame, observed_at: Column, time_zone: str = "UTC") -> DataFrame:
-    """How often stations are out of bikes, per district and hour of the day.
-
-    The feed has no capacities, so a station counts as empty when it shows the most free docks
-    it ever showed. Each station, day and hour is one observation, however often it reported.
-    ``position`` ranks a district's hours, the worst first.
-    """
-    observations = (
-        valid.where(F.col("id").isNotNull())
-        .groupBy("id", "barrio", "extraction_date", hour_in_zone(observed_at, time_zone).alias("hour"))
-        .agg(F.max("slots_libres").alias("free_docks"))
-    )
-    capacity = F.max("free_docks").over(Window.partitionBy("id"))
-    hours = (
-        observations.withColumn("is_empty", (F.col("free_docks") == capacity) & (F.col("free_docks") > 0))
-        .where(F.col("barrio").isNotNull())
-        .groupBy("barrio", "hour")
-        .agg(
-            F.count("*").alias("observations"),
-            F.count_if("is_empty").alias("empty_observations"),
-            F.count_distinct(F.when(F.col("is_empty"), F.col("id"))).alias("emptied_stations"),
-        )
-        .withColumn("empty_share", F.col("empty_observations") / F.col("observations"))
-    )
-    worst_first = Window.partitionBy("barrio").orderBy(F.desc("empty_share"), "hour")
-    return hours.withColumn("position", F.row_number().over(worst_first))
-
-
 def reporting_stations(valid: DataFrame, log_sketch_size: int = 14) -> DataFrame:
     """Estimated distinct stations per district and week, and per district (null ``week_start``).
 

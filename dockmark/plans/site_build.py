@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockmark.concurrency import run_together
 from dockmark.operators.notes import records
+from dockmark.operators.notes.gitignore import without_gitignored
 from dockmark.operators.notes.linking import alias_redirects
-from dockmark.operators.notes.metadata import DATE_SOURCES, is_published, resolve_dates
+from dockmark.operators.notes.metadata import DATE_INPUTS, DATE_SOURCES, is_published, resolve_dates
 from dockmark.operators.notes.scan import IGNORED, is_note, scan_files
 from dockmark.operators.site import exports, search
 from dockmark.operators.site.listings import pages_per_tag
@@ -23,19 +24,24 @@ from dockmark.workspace import save_table, scratch_folder
 _DATES = ("created_at", "modified_at", "published_at")
 _PAGE_COLUMNS = ("slug", "file_path", "title", "description", "tags", "links", "page_text", *_DATES)
 
+# All that the outputs need to know about a file.
+SITE_RECORD = (*records.RECORD_COLUMNS, "description", "page_text", *DATE_INPUTS)
+
 
 @dataclass(frozen=True)
 class SiteSettings:
-    """How a site is published."""
+    """How a site is published. Replaced builds go to ``retired_folder``, by default ``OUTPUT.retired``."""
 
     base_url: str = "https://notes.example.org"
     title: str = "Notes"
     ignored: tuple[str, ...] = IGNORED
+    use_gitignore: bool = False
     require_opt_in: bool = False
     link_strategy: records.LinkStrategy = "shortest"
     date_priority: tuple[str, ...] = DATE_SOURCES
     feed_length: int = 10
     search_index: bool = False
+    retired_folder: str | None = None
 
 
 def build_site(
@@ -51,21 +57,40 @@ def build_site(
     It holds the Parquet tables ``pages``, ``folder_listings``, ``tag_listings``, ``redirects``,
     ``manifest`` and, if wanted, ``search_index``; ``content_index`` as JSON Lines; and as XML
     ``feed/index.xml`` and the files in ``sitemap``, which ``sitemap.xml`` lists. Together they
-    replace the previous build once all are complete.
+    replace the previous build once all are complete, and nothing of that stays in ``output_folder``.
     """
-    listed = scan_files(read_content_folder(spark, content) if isinstance(content, str) else content, settings.ignored)
-    parsed = records.with_page_text(records.parse_records(listed, settings.link_strategy))
-    dated = resolve_dates(parsed, commits, clock, settings.date_priority)
-    output = VersionedFolder(spark, output_folder)
+    found = read_content_folder(spark, content) if isinstance(content, str) else content
+    parsed = parse_site_files(without_gitignored(found) if settings.use_gitignore else found, settings)
+    return publish_site(parsed, output_folder, clock, commits, settings)
+
+
+def parse_site_files(found: DataFrame, settings: SiteSettings) -> DataFrame:
+    """The files that count, with the columns of ``SITE_RECORD`` among others."""
+    return records.with_page_text(records.parse_records(scan_files(found, settings.ignored), settings.link_strategy))
+
+
+def publish_site(
+    parsed: DataFrame,
+    output: str | VersionedFolder,
+    clock: datetime,
+    commits: DataFrame | None,
+    settings: SiteSettings,
+) -> str:
+    """The second half of :func:`build_site`, for files that are already parsed."""
+    output = VersionedFolder(parsed.sparkSession, output) if isinstance(output, str) else output
     draft = output.draft()
-    with scratch_folder(spark, "site") as scratch:
-        kept = dated.select(*records.RECORD_COLUMNS, "description", "page_text", *_DATES)
-        _write_outputs(save_table(kept, f"{scratch}/records"), output.path(draft), clock, settings)
+    with scratch_folder(parsed.sparkSession, "site") as scratch:
+        saved = save_table(parsed.select(*SITE_RECORD), f"{scratch}/records")
+        # Dates are settled on narrow rows, so that the texts go through one shuffle only.
+        dated = resolve_dates(saved, commits, clock, settings.date_priority).select(*records.RECORD_COLUMNS, *_DATES)
+        dated = save_table(dated.drop("link_names"), f"{scratch}/dates")
+        _write_outputs(saved, dated, output.path(draft), clock, settings)
     output.publish(draft)
+    output.retire(settings.retired_folder)
     return output.path(draft)
 
 
-def _write_outputs(parsed: DataFrame, folder: str, clock: datetime, settings: SiteSettings) -> None:
+def _write_outputs(parsed: DataFrame, dated: DataFrame, folder: str, clock: datetime, settings: SiteSettings) -> None:
     def store(name: str, table: DataFrame) -> DataFrame:
         return save_table(table, f"{folder}/{name}")
 
@@ -74,13 +99,15 @@ def _write_outputs(parsed: DataFrame, folder: str, clock: datetime, settings: Si
         url = f"{settings.base_url.rstrip('/')}/sitemap"
         feeds.write_sitemap_index(parsed.sparkSession, f"{folder}/sitemap", url, f"{folder}/sitemap.xml")
 
-    published, assets = parsed.where(is_published(settings.require_opt_in)), parsed.where(~is_note())
+    published, assets = dated.where(is_published(settings.require_opt_in)), dated.where(~is_note())
+    dates = records.published_pages(dated, settings.require_opt_in).select("slug", *_DATES)
+    index = records.content_index(parsed, settings.require_opt_in).join(dates, "slug")
     pages, redirects = run_together(
         parsed.sparkSession,
-        lambda: store("pages", records.content_index(parsed, settings.require_opt_in).select(*_PAGE_COLUMNS)),
+        lambda: store("pages", index.select(*_PAGE_COLUMNS)),
         lambda: store("redirects", alias_redirects(published)),
     )
-    dated_redirects = redirects.join(parsed.select("file_path", "modified_at"), "file_path")
+    dated_redirects = redirects.join(dated.select("file_path", "modified_at"), "file_path")
     feed = exports.feed_items(pages, settings.base_url, clock, settings.feed_length)
     writers = [
         lambda: store("folder_listings", folder_listing(pages, clock)),
@@ -106,4 +133,4 @@ def search_site(spark: SparkSession, output_folder: str, requests: DataFrame) ->
     pages, index = spark.read.parquet(files.escape_glob(f"{folder}/pages")), f"{folder}/search_index"
     if files.exists(spark, index):
         return search.search(spark.read.parquet(files.escape_glob(index)), pages, requests)
-    return search.search(search.token_positions(pages), pages, requests)
+    return search.search_without_index(pages, requests)

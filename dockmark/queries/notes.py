@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmark.functions.plain_text import plain_text
-from dockmark.operators.notes import cleanup, linking, metadata, records, scan, structure, transclusion
+from dockmark.operators.notes import cleanup, linking, metadata, other_links, records, scan, structure, transclusion
+from dockmark.operators.site.exports import manifest_changes
 from dockmark.plans.site_build import build_site, read_site_table
 from dockmark.queries.clock import RUN_TIME
 from dockmark.sources.archive import replay_as_stream
-from dockmark.sources.tables import file_bytes, on_all_cores, read_table
+from dockmark.sources.tables import on_all_cores, read_table
 from dockmark.sources.versioned import VersionedTable
 from dockmark.streaming import watch
+from dockmark.streaming.site import SiteWatch
 from dockmark.workspace import new_work_folder, save_table
 
-_FILE_BYTES_PER_BUCKET = 64 * 2**20
-
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vault_files")
@@ -161,6 +161,11 @@ def unused_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.unused_assets(_link_records(spark, data_dir))
 
 
+def asset_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many published notes use each asset in each link syntax, so that one shown by raw HTML isn't deleted."""
+    return other_links.asset_usage(_link_records(spark, data_dir, "content"))
+
+
 def alias_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the redirects from old names and permalinks to their notes, and read them back."""
     table = VersionedTable(spark, new_work_folder(spark, "redirects"))
@@ -203,8 +208,7 @@ def site_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _watched(spark: SparkSession, data_dir: str, *kept: watch.Rollup) -> watch.ContentWatch:
     content = watch.ContentWatch(spark, new_work_folder(spark, "watch"), kept)
-    files = _files(spark, data_dir)
-    content.initialise(on_all_cores(files), buckets=file_bytes(files) // _FILE_BYTES_PER_BUCKET + 1)
+    content.initialise(on_all_cores(_files(spark, data_dir)))
     replay_as_stream(read_table(spark, data_dir, "vault_changes"), "change_seq", content.start)
     return content
 
@@ -227,3 +231,14 @@ def watch_refresh_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_refresh_backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlinks per page, kept current through the stream of changes."""
     return _watched(spark, data_dir, watch.BACKLINKS).backlinks()
+
+
+def watch_site_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the site, keep it current through the stream of changes, and say what became of each output file."""
+    output, events = new_work_folder(spark, "site"), read_table(spark, data_dir, "vault_changes")
+    commits = read_table(spark, data_dir, "vault_commits")
+    site = SiteWatch(spark, new_work_folder(spark, "watch"), output, lambda: RUN_TIME, commits)
+    site.initialise(on_all_cores(_files(spark, data_dir)))
+    first = save_table(read_site_table(spark, output, "manifest"))
+    replay_as_stream(events, "change_seq", site.start)
+    return manifest_changes(first, read_site_table(spark, output, "manifest"), events)

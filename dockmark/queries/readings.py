@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmark.functions.times import utc_date
-from dockmark.operators.stations import audits, availability, health, models, quality
+from dockmark.operators.stations import audits, availability, health, models, quality, shortages
 from dockmark.operators.stations.columns import LINEAGE, PAYLOAD, POSITION, REASON
 from dockmark.queries.clock import RUN_TIME
 from dockmark.sources.lake import StationLake
@@ -77,13 +77,9 @@ def rebalancing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.rebalancing_lists(_clean(spark, data_dir))
 
 
-def hourly_emptying(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours at which each district's stations are out of bikes.
-
-    Snapshots carry no time of day, so the ingest time stands in for it. The result can only
-    tell apart the hours at which the feed was ingested.
-    """
-    return availability.emptying_by_hour(quality.valid_readings(_checked(spark, data_dir)), F.col("_ingest_ts"))
+def weekday_emptying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the week on which each district's stations run out of bikes, by the register's capacities."""
+    return shortages.emptying_by_weekday(_clean(spark, data_dir), read_table(spark, data_dir, "station_register"))
 
 
 def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:

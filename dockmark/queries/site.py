@@ -137,7 +137,7 @@ def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search(spark: SparkSession, data_dir: str, is_chosen: Column) -> DataFrame:
     pages, requests = _pages(spark, data_dir), read_table(spark, data_dir, "search_requests")
-    return search.search(search.token_positions(pages), pages, requests.where(is_chosen))
+    return search.search_without_index(pages, requests.where(is_chosen))
 
 
 def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,14 @@
-WITH capacities AS (
-    SELECT id, max(slots) AS capacity FROM checked_readings GROUP BY id),
-observed AS (
-    SELECT id, barrio, extraction_date, CAST(hour(timezone('UTC', _ingest_ts)) AS INTEGER) AS "hour",
-        bool_or(slots = capacity AND slots > 0) AS is_empty
-    FROM checked_readings JOIN capacities USING (id)
-    WHERE is_valid AND barrio IS NOT NULL
-    GROUP BY ALL),
-by_hour AS (
-    SELECT barrio, "hour", count(*) AS observations, count(*) FILTER (is_empty) AS empty_observations,
-        count(DISTINCT id) FILTER (is_empty) AS emptied_stations, count(*) FILTER (is_empty) / count(*) AS empty_share
-    FROM observed
+WITH compared AS (
+    SELECT station_id, barrio, CAST(hour(timezone('UTC', observed_at)) AS INTEGER) AS hour_of_day,
+        lacks = 'bikes' AS is_empty,
+        lacks = 'bikes' AND lag(lacks) OVER (PARTITION BY station_id ORDER BY observed_at) <> 'bikes' AS is_emptying
+    FROM station_states),
+counted AS (
+    SELECT barrio, hour_of_day, count(*) AS observations, count(*) FILTER (is_empty) AS empty_observations,
+        count(*) FILTER (is_emptying) AS emptyings, count(DISTINCT station_id) FILTER (is_emptying) AS stations_emptied,
+        count(*) FILTER (is_empty) / count(*) AS empty_share
+    FROM compared
+    WHERE barrio IS NOT NULL
     GROUP BY ALL)
-SELECT *, CAST(row_number() OVER (PARTITION BY barrio ORDER BY empty_share DESC, "hour") AS INTEGER) AS position
-FROM by_hour
+SELECT *, CAST(row_number() OVER (PARTITION BY barrio ORDER BY emptyings DESC, hour_of_day) AS INTEGER) AS position
+FROM counted

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockmark.operators.notes.gitignore import RULE_FILE, is_rule_file
 from dockmark.operators.notes.scan import NOTE_EXTENSION
 from dockmark.shipping import ship_by_value
 from dockmark.sources import files
@@ -22,12 +24,14 @@ from dockmark.workspace import checkpoint_and_count
 ship_by_value(__name__)
 
 _ENTRY_SCHEMA = "file_path string, is_file boolean, saved_at timestamp"
+_ENTRIES_PER_BATCH = 10_000
 
 
 def read_content_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, ``body``, ``born_at`` and ``saved_at`` of every file outside hidden folders.
 
-    Only notes get a body. Object stores keep no creation time, so ``born_at`` is the last write too.
+    Only notes and ``.gitignore`` files get a body. Object stores keep no creation time,
+    so ``born_at`` is the last write too.
     """
     folder = files.qualified(spark, folder)
     tasks = spark.sparkContext.defaultParallelism
@@ -36,12 +40,13 @@ def read_content_folder(spark: SparkSession, folder: str) -> DataFrame:
         storage = open_folder(folder)
         schema = pa.schema({"file_path": pa.string(), "is_file": pa.bool_(), "saved_at": pa.timestamp("us", "UTC")})
         for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            children = [
+            children = (
                 {"file_path": child.path, "is_file": child.is_file, "saved_at": child.mtime}
                 for child in storage.children(parent)
-                if not child.base_name.startswith(".")
-            ]
-            yield pa.RecordBatch.from_pylist(children, schema)
+                if not child.base_name.startswith(".") or child.base_name == RULE_FILE
+            )
+            for chunk in batched(children, _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(chunk), schema)
 
     def read_notes(paths: pa.Array) -> pa.Array:
         storage = open_folder(folder)
@@ -55,6 +60,6 @@ def read_content_folder(spark: SparkSession, folder: str) -> DataFrame:
         levels.append(entries.where("is_file"))
         parents = entries.where(~F.col("is_file"))
     path = F.col("file_path")
-    body = F.arrow_udf(read_notes, "string")(F.when(path.endswith(NOTE_EXTENSION), path))
+    body = F.arrow_udf(read_notes, "string")(F.when(path.endswith(NOTE_EXTENSION) | is_rule_file(path), path))
     found = reduce(DataFrame.union, levels).repartition(tasks, path)
     return found.select(path, body.alias("body"), F.col("saved_at").alias("born_at"), "saved_at")

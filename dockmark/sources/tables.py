@@ -10,6 +10,8 @@ SCHEMAS = {
         "seq bigint, id string, barrio string, estado string, slots_libres string, extraction_date date, "
         "_ingest_ts timestamp, _source_file string, _batch_id string"
     ),
+    "station_observations": "seq bigint, station_id bigint, observed_at timestamp, estado string, slots_libres string",
+    "station_register": "station_id bigint, barrio string, docks int",
     "vault_files": "file_path string, body string, born_at timestamp, saved_at timestamp",
     "vault_commits": "commit_id string, file_path string, committed_at timestamp",
     "vault_changes": "change_seq bigint, file_path string, change_type string, body string, changed_at timestamp",

@@ -2,7 +2,8 @@
 
 An event has ``change_seq`` (the true order), ``file_path``, ``change_type`` and the whole new
 ``body``. The state remembers the deciding sequence number of every file, deleted ones included,
-so late and repeated events change nothing. Only added and changed notes are parsed.
+so late and repeated events change nothing. Only added and changed notes are parsed, only the
+stored rows that they touch are shuffled, and only the rows that come out different are written.
 """
 
 from __future__ import annotations
@@ -21,35 +22,42 @@ from dockmark.operators.notes import rollups
 from dockmark.operators.notes.records import LinkStrategy, parse_records
 from dockmark.operators.notes.scan import IGNORED, is_note, scan_files
 from dockmark.operators.relational import broadcast_if_small, dedup_latest, row_bytes
-from dockmark.sources.bucketed import BucketedTable
+from dockmark.sources.keyed import KeyedTable
 from dockmark.streaming.triggers import start_batches
-from dockmark.workspace import save_and_measure
+from dockmark.workspace import checkpoint, save_and_measure
 
 _STATE_COLUMNS = ("file_path", "kind", "slug", "title", "is_draft", "source_chars", "last_seq", "is_deleted")
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """A stored table of counts by ``key``, the record columns that it ``needs``, and how it follows changes."""
+    """A stored table of counts, the record columns that it ``needs``, and how it follows changes.
+
+    A row is named by its ``keys``. Rows that share the first of them are refreshed together.
+    """
 
     name: str
-    key: str
+    keys: tuple[str, ...]
     needs: tuple[str, ...]
     differences: Callable[[DataFrame], DataFrame]
     apply: Callable[[DataFrame, DataFrame], DataFrame]
 
 
-TAGS = Rollup("tags", "tag", ("tags",), rollups.tag_differences, rollups.add_counts)
-FOLDERS = Rollup("folders", "folder", (), rollups.folder_differences, rollups.add_folder_counts)
+TAGS = Rollup("tags", ("tag",), ("tags",), rollups.tag_differences, rollups.add_counts)
+FOLDERS = Rollup("folders", ("folder",), (), rollups.folder_differences, rollups.add_folder_counts)
 BACKLINKS = Rollup(
-    "backlinks", "name", ("aliases", "link_names"), rollups.backlink_differences, rollups.add_backlink_counts
+    "backlinks",
+    ("name", "target"),
+    ("aliases", "link_names"),
+    rollups.backlink_differences,
+    rollups.add_backlink_counts,
 )
 
 
 class ContentWatch:
     """The state of one content folder and the chosen rollups, stored below ``root``.
 
-    Every rollup records the commit of the state that it reflects. If a run stops between two
+    Every rollup records the batch of the state that it reflects. If a run stops between two
     commits, the next start rebuilds the rollups that are out of step from the stored state.
     """
 
@@ -64,18 +72,17 @@ class ContentWatch:
         self._spark = spark
         self._ignored = ignored
         self._link_strategy = link_strategy
-        # Files that compete for a slug lie in the same bucket.
-        self._state = BucketedTable(spark, f"{root}/files", "slug")
-        self._rollups = {rollup: BucketedTable(spark, f"{root}/{rollup.name}", rollup.key) for rollup in kept}
-
-    def initialise(self, files: DataFrame, buckets: int) -> None:
-        """Store the state of ``files``, with only the columns that the chosen rollups need.
+        self._state = KeyedTable(spark, f"{root}/files", ["file_path"])
+        self._rollups = {rollup: KeyedTable(spark, f"{root}/{rollup.name}", rollup.keys) for rollup in kept}
 
-        A batch rewrites the buckets that it touches, so aim at one per hundred megabytes of notes.
-        """
-        needed = dict.fromkeys(column for rollup in self._rollups for column in rollup.needs)
+    def initialise(self, files: DataFrame) -> None:
+        """Store the state of ``files``, with only the columns that are needed later."""
         untouched = files.withColumns({"last_seq": F.lit(None).cast("long"), "is_deleted": F.lit(False)})
-        self._state.replace(self._parse(untouched).select(*_STATE_COLUMNS, *needed), buckets)
+        state = self._parse(untouched).select(*dict.fromkeys(self._needed_columns()))
+        self._state.replace(state, batch=self._batches_applied() + 1)
+
+    def _needed_columns(self) -> list[str]:
+        return [*_STATE_COLUMNS, *(column for rollup in self._rollups for column in rollup.needs)]
 
     def is_initialised(self) -> bool:
         """Whether there is a stored state."""
@@ -89,48 +96,41 @@ class ContentWatch:
     def apply_changes(self, events: DataFrame) -> None:
         """Merge one batch of events into the state and refresh the rollup rows that it touches."""
         self._rebuild_stale_rollups()
-        versions = events.select(
-            "file_path",
-            F.col("change_seq").alias("last_seq"),
-            (F.col("change_type") == "delete").alias("is_deleted"),
-            "body",
-        )
-        arrived, measured = save_and_measure(
-            self._parse(_latest(versions)).select(self._state.columns()),
-            buckets=self._state.touched_buckets(),
-            size=F.sum(row_bytes("slug")),
-        )
-        if not measured["buckets"]:
-            return
-        touched = broadcast_if_small(arrived.select("slug"), measured["size"])
-        stored = self._state.read(measured["buckets"])
-        before, others = (stored.join(touched, "slug", how) for how in ("left_semi", "left_anti"))
-        after = _latest(before.unionByName(arrived))
+        versions = events.withColumns({"last_seq": F.col("change_seq"), "is_deleted": F.col("change_type") == "delete"})
+        arrived = self._parse(_latest(versions)).select(self._state.columns())
+        # Files that compete for a slug are looked at together.
+        arrived, before = _with_stored_rows(arrived, self._state, "slug")
+        after = self._merge(before.unionByName(arrived))
         changes = _signed(before, -1).unionByName(_signed(after, 1))
-        next_commit = self._state.versions.current().number + 1
+        batch = self._batches_applied() + 1
         run_together(
             self._spark,
-            lambda: self._state.replace_buckets(after.unionByName(others), measured["buckets"]),
-            *(partial(self._refresh, rollup, changes, next_commit) for rollup in self._rollups),
+            partial(self._state.update, before, after, batch=batch),
+            *(partial(self._refresh, rollup, changes, batch) for rollup in self._rollups),
         )
+        for table in (self._state, *self._rollups.values()):
+            table.compact()
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return _latest(versions)
+
+    def _batches_applied(self) -> int:
+        return self._state.versions.current().properties.get("batch", 0)
 
     def _parse(self, files: DataFrame) -> DataFrame:
         parsed = parse_records(scan_files(files, self._ignored), self._link_strategy)
         return parsed.withColumn("source_chars", F.length("source"))
 
-    def _refresh(self, rollup: Rollup, changes: DataFrame, state_commit: int) -> None:
-        table = self._rollups[rollup]
-        differences, measured = save_and_measure(rollup.differences(changes), buckets=table.touched_buckets())
-        rows = rollup.apply(table.read(measured["buckets"]), differences)
-        table.replace_buckets(rows, measured["buckets"], state_commit=state_commit)
+    def _refresh(self, rollup: Rollup, changes: DataFrame, batch: int) -> None:
+        differences, before = _with_stored_rows(rollup.differences(changes), self._rollups[rollup], rollup.keys[0])
+        self._rollups[rollup].update(before, rollup.apply(before, differences), batch=batch)
 
     def _rebuild_stale_rollups(self) -> None:
-        state_commit = self._state.versions.current().number
+        batch = self._batches_applied()
         for rollup, table in self._rollups.items():
-            if table.versions.current().properties.get("state_commit") != state_commit:
+            if table.versions.current().properties.get("batch") != batch:
                 everything = rollup.differences(_signed(self._state.read(), 1))
-                rows = rollup.apply(everything.limit(0), everything)
-                table.replace(rows, self._state.bucket_count(), state_commit=state_commit)
+                table.replace(rollup.apply(everything.limit(0), everything), batch=batch)
 
     def files(self) -> DataFrame:
         """The files that exist now. ``last_seq`` is null if no event touched them."""
@@ -150,6 +150,13 @@ class ContentWatch:
         return rollups.backlink_counts(self._rollups[BACKLINKS].read())
 
 
+def _with_stored_rows(rows: DataFrame, table: KeyedTable, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows``, and the rows of ``table`` that share their ``key``, both computed once."""
+    rows, measured = save_and_measure(rows, size=F.sum(row_bytes(key)))
+    touched = broadcast_if_small(rows.select(key), measured["size"])
+    return rows, checkpoint(table.read(lambda stored: stored.join(touched, key, "left_semi")))
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     return dedup_latest(versions, ["file_path"], ["last_seq"])
 

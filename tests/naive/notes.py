@@ -6,10 +6,12 @@ import re
 from collections import Counter
 from contextlib import suppress
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 from dockmark.queries.clock import RUN_TIME
 from tests.naive.markdown import LINK, LIST_ITEM, File, Link, anchor_of, rewrite_prose
-from tests.naive.text import href, is_index, prefixes, simple, site_path, trim
+from tests.naive.syntaxes import resolved_other_links
+from tests.naive.text import href, is_index, prefixes, replace_delimited, simple, site_path, trim
 from tests.support import Tables, group
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -92,8 +94,8 @@ def note_dates(tables: Tables):
         created, modified, published = note.header_dates
         committed = max((commit["committed_at"] for commit in commits.get(note.path, [])), default=EPOCH)
         offers = {"header": modified, "history": committed != EPOCH and committed, "file": note.row["saved_at"]}
-        source = next(name for name, value in offers.items() if value)
-        yield note.path, read(created or note.row["born_at"]), read(offers[source]), read(published), source
+        source = next((name for name, value in offers.items() if value), None)
+        yield note.path, read(created or note.row["born_at"]), read(offers.get(source)), read(published), source
 
 
 def publish_filter(tables: Tables):
@@ -118,9 +120,22 @@ def note_tags(tables: Tables):
 
 
 def note_callouts(tables: Tables):
-    groups = "abstract summary tldr,tip hint important,success check done,question help faq,"
-    groups += "warning attention caution,failure missing fail,danger error,quote cite"
-    types = {name: names.split()[0] for names in groups.split(",") for name in names.split()}
+    types = {
+        "summary": "abstract",
+        "tldr": "abstract",
+        "hint": "tip",
+        "important": "tip",
+        "check": "success",
+        "done": "success",
+        "help": "question",
+        "faq": "question",
+        "attention": "warning",
+        "caution": "warning",
+        "missing": "failure",
+        "fail": "failure",
+        "error": "danger",
+        "cite": "quote",
+    }
     for note in notes_of(tables):
         position = depth_before = 0
         for line in note.text_lines:
@@ -172,14 +187,35 @@ def export_markup_cleanup(tables: Tables):
         start, end = line.find("{{"), line.rfind("}}")
         return line[:start] + line[start + 2 : end] + line[end + 2 :] if 0 <= start < end else line
 
+    def without_last_id(line):
+        start = line.rfind(" {#", 0, max(line.rfind("}"), 0))
+        return line if start < 0 else line[:start] + line[line.index("}", start) + 1 :]
+
+    def figure(opener, inside, closer):
+        return None if '"' in inside or "\n" in inside else f"![]({inside})"
+
+    def inline_maths(opener, inside, closer):
+        return None if "\n" in inside else f"${inside}$"
+
+    def unescaped(opener, inside, closer):
+        return None if opener == "$" and "\n" in inside else opener + inside.replace("\\_", "_") + closer
+
+    def without_relrefs(text):
+        pieces = text.split('{{< relref "')
+        done = pieces[0]
+        for piece in pieces[1:]:
+            path, _, rest = piece.partition('"')
+            has_label = done.endswith("](") and "[" in done[:-2].rpartition("]")[2][:-1]
+            done += path + rest[4:] if has_label and path and rest.startswith(" >}})") else '{{< relref "' + piece
+        return done
+
+    displayed = dict.fromkeys(["\\begin{equation}", "\\\\(", "\\\\["], ["\\end{equation}", "\\\\)", "\\\\]"])
     for note in notes_of(tables):
-        text = re.sub(r'\[([^]]+)\]\(\{\{< relref "([^"]+)" >\}\}\)', r"[\1](\2)", note.source)
-        text = "\n".join(unwrap(re.sub(r"^(.*) \{#[^}]*\}", r"\1", line)) for line in text.split("\n"))
-        text = re.sub('< ?figure src="([^"\n]*)" ?>', r"![](\1)", text)
-        text = re.sub(r"\\\\\((.+?)\\\\\)", r"$\1$", text)
-        opening, closing = r"\\begin\{equation\}|\\\\\(|\\\\\[", r"\\end\{equation\}|\\\\\)|\\\\\]"
-        text = re.sub(f"(?s)(?:{opening})(.*?)(?:{closing})", r"$$\1$$", text)
-        text = re.sub(r"\$\$[\s\S]*?\$\$|\$.*?\$", lambda maths: maths[0].replace("\\_", "_"), text)
+        text = "\n".join(unwrap(without_last_id(line)) for line in without_relrefs(note.source).split("\n"))
+        text = replace_delimited(text, dict.fromkeys(['<figure src="', '< figure src="'], ['">', '" >']), figure)
+        text = replace_delimited(text, {"\\\\(": ["\\\\)"]}, inline_maths, shortest=1)
+        text = replace_delimited(text, displayed, lambda opener, inside, closer: f"$${inside}$$")
+        text = replace_delimited(text, {"$$": ["$$"], "$": ["$"]}, unescaped)
         yield note.path, text, text != note.source
 
 
@@ -259,6 +295,17 @@ def unused_assets(tables: Tables):
             yield asset.path, asset.slug, len(users)
 
 
+def asset_usage(tables: Tables):
+    vault = Vault(tables.vault_files)
+    uses = {(note.path, link.syntax, vault.resolve(link)) for note, _, link in vault.internal_links(vault.published)}
+    others = (row for note in vault.published for row in resolved_other_links(vault, note, note.content))
+    uses |= {(path, syntax, slug) for path, _, syntax, *_, slug, _ in others}
+    notes = Counter(use[1:] for use in uses)
+    for asset in (file for file in vault.files if not file.is_note):
+        counts = [notes[syntax, asset.slug] for syntax in ("wiki", "inline", "html", "reference")]
+        yield asset.path, asset.slug, *counts, any(counts)
+
+
 def alias_redirects(tables: Tables):
     def resolve(note, alias):
         if not alias.startswith(("./", "../")):
@@ -315,22 +362,39 @@ def transclusion_expand(tables: Tables):
             return "!" * link.is_embed + f"[[{'|'.join(filter(None, [address, link.label]))}]]"
         return "!" * link.is_embed + f"[{link.label or ''}]({address.replace('(', '%28').replace(')', '%29')})"
 
-    def expand(text, slug, trail):
+    def embedded(fragment):
+        slug, _, _, text = fragment
+        found = []
+        rewrite_prose(text, lambda prose: found.extend(Link.parse(link[0]) for link in LINK.finditer(prose)) or prose)
+        embeds = (link for link in found if link.is_embed and link.media_type == "transclusion")
+        fragments = (vault.fragment(slug, link) for link in embeds)
+        return {fragment for fragment in fragments if fragment[3] is not None}
+
+    def reachable(start):
+        seen, waiting = set(), {start}
+        while waiting:
+            seen |= waiting
+            waiting = set().union(*map(embedded, waiting)) - seen
+        return seen
+
+    def expand(fragment, depth):
+        slug, _, _, text = fragment
+
         def replace(found):
             link = Link.parse(found[0])
-            target, scope, key, pulled_in = vault.fragment(slug, link)
-            written = found[0] if len(trail) == 1 or link.kind == "external" else restate(link, target)
-            if not link.is_embed or link.media_type != "transclusion" or pulled_in is None:
+            target = vault.fragment(slug, link)
+            written = found[0] if depth == 1 or link.kind == "external" else restate(link, target[0])
+            if not link.is_embed or link.media_type != "transclusion" or target[3] is None:
                 return written
-            fragment = vault.embeddable[target].path, scope, key
-            depths.append(None if fragment in trail else len(trail))
-            return written[1:] if fragment in trail else expand(pulled_in, target, [*trail, fragment])
+            is_cycle = fragment in reachable(target)
+            depths.append(None if is_cycle else depth)
+            return written[1:] if is_cycle else expand(target, depth + 1)
 
         return rewrite_prose(text, lambda prose: LINK.sub(replace, prose))
 
     for host in vault.published:
         depths = []
-        text = expand(trim(host.content), host.slug, [(host.path, "page", "")])
+        text = expand((host.slug, "page" if vault.embeddable[host.slug] is host else "twin", "", trim(host.content)), 1)
         cut = depths.count(None)
         yield host.path, text, len(depths) - cut, cut, max(filter(None, depths), default=0)
 
@@ -392,3 +456,21 @@ def watch_refresh_backlinks(tables: Tables):
     vault = after_changes(tables)
     counts = Counter(target for note in vault.pages.values() for target in vault.targets(note))
     return [(slug, counts[simple(slug)]) for slug in vault.pages]
+
+
+def files_after_changes(tables):
+    born = {row["file_path"]: row["born_at"] for row in tables.vault_files}
+    rows = [file.row for file in after_changes(tables).files]
+    return [{"born_at": born.get(row["file_path"]), "saved_at": row.get("changed_at")} | row for row in rows]
+
+
+def watch_site_build(tables: Tables):
+    changed = SimpleNamespace(vault_files=files_after_changes(tables), vault_commits=tables.vault_commits)
+    first, final = ({row[:2]: row[2:] for row in site_build(state)} for state in (tables, changed))
+    touched = {event["file_path"] for event in tables.vault_changes}
+    for output, (path, modified) in (first | final).items():
+        if output not in first or output not in final:
+            status = "added" if output in final else "removed"
+        else:
+            status = "source_changed" if path != first[output][0] or path in touched else "kept"
+        yield *output, status, path, modified

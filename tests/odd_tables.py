@@ -25,6 +25,7 @@ DISTRICTS = ["Centro", "Centro", "centro", "Úrsimo", "U\N{COMBINING ACUTE ACCEN
 STATUSES = ["libre", "ocupado"] * 4 + ["Libre", " libre", "", None]
 COUNTS = ["0", "3", "12", "25", "40", " 12 ", "\t5\n", "+5", ".5", "5.", "007", "1e2", "3.7", "-0", "-3", "-0.5"]
 COUNTS += ["", "NaN", "inf", "true", "1d", "1_0", "0x1A", "3,5", "1e30", "٣", f"{NBSP}4", None]
+DOCKS = [None, 0, -1, *[3, 12] * 4]
 
 DROP_NAMES = [
     "estaciones_20250220.json",
@@ -164,6 +165,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> Path:
         "search_requests": list(enumerate([*SEARCHES, "ru"])),
         "graph_requests": _graph_requests(random, pages),
         "pages": _web_pages(random),
+        "station_register": [(at, random.choice(DISTRICTS), docks) for at, docks in enumerate(DOCKS)],
+        "station_observations": _station_observations(random),
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)
@@ -204,6 +207,15 @@ def _station_readings(random):
     return [reading(seq) for seq in random.sample(range(-200_000, 200_000), 1500)]
 
 
+def _station_observations(random):
+    def observation(seq):
+        station = random.choice([7, 7, None, *range(13)])
+        moment = datetime(2024, 11, 1, tzinfo=UTC) + timedelta(minutes=90 * random.randrange(100))
+        return seq, station, random.choice([moment] * 20 + [None]), random.choice(STATUSES), random.choice(COUNTS)
+
+    return [observation(seq) for seq in random.sample(range(9000), 2500)]
+
+
 def _bronze_history(random):
     times = ["2025-02-24 04:59:59.999999+00:00", "2025-02-21 06:00:00+00:00", "2025-04-01 08:00:00+02:00"]
     times += ["2025-04-02 00:00:00.5-05:00", "2025-02-30 06:00:00+00:00", "NaT"]

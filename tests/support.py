@@ -36,6 +36,20 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run ``frame`` and count the rows that its file scans produced."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply("numOutputRows").value() if name.startswith("Scan parquet") else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def line(station: str | None, slots: object, **fields: object) -> str:
     """A drop line that is valid unless the arguments say otherwise."""
     return json.dumps({"id": station, "barrio": "Centro", "estado": "libre", "slots_libres": slots} | fields)

@@ -39,3 +39,6 @@ def test_site_commands(command, tmp_path):
     added = {"change_seq": 1, "file_path": "Bell.md", "change_type": "add", "body": "[[Brakes]]"}
     events = write_files(tmp_path / "events", {"1.json": json.dumps(added)})
     assert command("watch-site", content, events, tmp_path / "state") == "3 files are tracked\n"
+    command("watch-site", content, events, tmp_path / "site-state", "--output", tmp_path / "site")
+    assert command("search-site", tmp_path / "site", "bell") == "bell\t1\tBell\ttitle\n"
+    assert Path(command("current-paths", tmp_path / "site").strip(), "sitemap.xml").exists()

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from dockmark.queries import drops, notes, readings, site, web_pages
+from dockmark.queries import drops, notes, observations, readings, site, web_pages
 from dockmark.queries.sql import statements
 from tests.naive import drops as naive_drops
 from tests.naive import notes as naive_notes
@@ -28,7 +28,7 @@ def functions_of(*modules):
     }
 
 
-QUERIES = functions_of(drops, readings, notes, site, web_pages)
+QUERIES = functions_of(drops, readings, observations, notes, site, web_pages)
 NAIVE = functions_of(naive_drops, naive_notes, naive_site, naive_web_pages)
 SQL = statements()
 WITH_NAIVE_VERSION = sorted(QUERIES.keys() & NAIVE.keys())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockmark.operators import relational
 from dockmark.operators.site import search
@@ -10,7 +11,7 @@ from dockmark.queries import site
 from dockmark.sources.tables import SCHEMAS
 from dockmark.workspace import save_table
 from tests.naive import site as naive
-from tests.support import Tables, assert_same_rows, executed_plan, tuples
+from tests.support import Tables, assert_same_rows, executed_plan, rows_scanned, tuples
 
 WORDS = [f"w{number:03d}" for number in range(130)]
 
@@ -29,19 +30,38 @@ def asking(spark):
 
 @pytest.mark.parametrize("length", [64, 65, 130])
 def test_every_term_of_a_long_search_must_match(pages, asking, length):
-    hits = search.search(search.token_positions(pages), pages, asking(" ".join(WORDS[:length])))
+    hits = search.search_without_index(pages, asking(" ".join(WORDS[:length])))
     assert tuples(hits) == [(0, 1, "all", "content")]
 
 
 def test_searches_without_terms_have_no_hits(pages, asking):
-    assert tuples(search.search(search.token_positions(pages), pages, asking(None, " ", "#"))) == []
-
-
-def test_a_few_terms_are_pushed_down_to_the_stored_index(pages, asking, set_options):
-    set_options({"spark.sql.maxMetadataStringLength": "1000"})
-    hits = search.search(save_table(search.search_index(pages)), pages, asking("W063"))
-    assert "StringStartsWith(token,w063)" in executed_plan(hits)
-    assert tuples(hits) == [(0, 1, "all", "content")]
+    assert tuples(search.search_without_index(pages, asking(None, " ", "#"))) == []
+
+
+@pytest.mark.parametrize("token_ranges", [1, 2, 128])
+def test_merging_terms_into_ranges_loses_no_hit(spark, asking, monkeypatch, token_ranges):
+    monkeypatch.setattr(search, "_TOKEN_RANGES", token_ranges)
+    words = ["a", "ab", "az", "a🚲", "b", "\ud7ffx", "\U0010ffff", "\U0010ffffx"]
+    schema = "slug string, title string, tags array<string>, page_text string"
+    pages = spark.createDataFrame([(word, "", [], word) for word in words], schema)
+    index = save_table(search.search_index(pages))
+    for requests in (asking("a", "ab"), asking(None), asking("AB", "\ud7ff", "\U0010ffff")):
+        expected = tuples(search.search_without_index(pages, requests))
+        assert_same_rows(tuples(search.search(index, pages, requests)), expected)
+
+
+def test_a_hundred_rare_terms_read_a_small_part_of_a_stored_index(spark, asking, tmp_path):
+    common = F.lit(" ".join(f"{letter}common" for letter in "abcdefghijklmnopqrstuvwxyz"))
+    rare = F.format_string("%srare%05d", F.when(F.col("id") % 2 == 0, "c").otherwise("t"), "id")
+    columns = {"slug": F.col("id").cast("string"), "title": F.lit(""), "tags": F.array(F.lit(""))}
+    pages = spark.range(4000).withColumns(columns | {"page_text": F.concat_ws(" ", common, rare)})
+    search.search_index(pages).write.option("maxRecordsPerFile", 2000).parquet(f"{tmp_path}/index")
+    index = spark.read.parquet(f"{tmp_path}/index")
+
+    numbers = range(0, 3700, 37)
+    hits = search.search(index, pages, asking(*(f"{'ct'[number % 2]}rare{number:05d}" for number in numbers)))
+    assert rows_scanned(hits) < index.count() / 8
+    assert_same_rows(tuples(hits), [(at, 1, str(number), "content") for at, number in enumerate(numbers)])
 
 
 def test_searches_too_large_to_broadcast_get_the_same_hits(spark, odd_dir, set_options, monkeypatch):

@@ -9,7 +9,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from dockmark.operators.notes.records import content_index, parse_records
+from dockmark.operators.notes.records import content_index, parse_records, with_page_text
 from dockmark.operators.notes.scan import scan_files
 from dockmark.plans.site_build import SiteSettings, build_site, read_site_table
 from dockmark.sources import feeds
@@ -123,6 +123,43 @@ def test_a_new_build_replaces_the_earlier_one(spark, built, content, output):
     assert_same_rows(tuples(manifest), expected)
 
 
+def test_a_rebuild_withdraws_a_new_draft_and_a_failed_one_changes_nothing(spark, tmp_path, monkeypatch):
+    def build(body):
+        content = write_files(tmp_path / "content", {"plan.md": body, "other.md": "Stays."})
+        build_site(spark, content, str(output), CLOCK)
+
+    def files_with_the_text():
+        return [path for path in output.rglob("*") if path.is_file() and b"embargoed" in path.read_bytes()]
+
+    output, draft = tmp_path / "site", "---\ndraft: true\n---\nThe embargoed plan."
+    build("The embargoed plan.")
+    assert files_with_the_text()
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(feeds, "write_feed", lambda *_: 1 / 0)
+        build(draft)
+    assert read_site_table(spark, str(output), "pages").count() == 2
+    build(draft)
+    assert tuples(read_site_table(spark, str(output), "pages").select("slug")) == [("other",)]
+    assert not files_with_the_text() and len(list(output.glob("_versions/*"))) == 1
+
+
+def test_a_build_can_obey_gitignore_and_prefer_the_history_for_dates(spark, tmp_path):
+    bodies = {".gitignore": "local/", "local/a.md": "", "b.md": "---\ndate: 2024-01-01\n---"}
+    committed = datetime(2025, 2, 2, tzinfo=UTC)
+    commits = spark.createDataFrame([("b.md", committed)], "file_path string, committed_at timestamp")
+    settings = SiteSettings(use_gitignore=True, date_priority=("history", "header"))
+    build_site(spark, write_files(tmp_path / "content", bodies), f"{tmp_path}/site", CLOCK, commits, settings)
+    pages = read_site_table(spark, f"{tmp_path}/site", "pages").select("slug", "created_at", "modified_at")
+    assert tuples(pages) == [("b", datetime(2024, 1, 1, tzinfo=UTC), committed)]
+
+
+def test_empty_notes_can_be_left_out_of_the_content_index(spark):
+    files = spark.createDataFrame([("full.md", "Text."), ("empty.md", "%%only a comment%%")], ["file_path", "body"])
+    parsed = with_page_text(parse_records(scan_files(files)))
+    assert content_index(parsed).count() == 2
+    assert tuples(content_index(parsed, include_empty=False).select("slug")) == [("full",)]
+
+
 def test_a_large_sitemap_is_split_within_the_protocols_limit(spark, tmp_path):
     entries = spark.range(50_001, numPartitions=1).selectExpr("string(id) AS loc", "'2025' AS lastmod")
     feeds.write_sitemap(entries, f"{tmp_path}/sitemap")

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dockmark.sources import files
+from dockmark.sources.keyed import KeyedTable
 from dockmark.sources.versioned import VersionedFolder, VersionedTable
 from tests.support import assert_same_rows, tuples, write_files
 
@@ -37,6 +38,37 @@ def test_columns_of_kept_partitions_survive(spark, tmp_path, rows):
     assert_same_rows(tuples(table.read().select("day", "amount", "other")), [("old", 1, None), ("new", None, 2)])
 
 
+def test_columns_that_differ_only_in_case_are_refused(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), "day")
+    table.replace(rows(("old", 1)))
+    with pytest.raises(ValueError, match="only in case"):
+        table.replace_partitions(rows(("new", 2)).withColumnRenamed("amount", "Amount"))
+    assert tuples(table.read()) == [("old", 1)]
+
+
+def test_retiring_removes_only_what_the_same_writer_wrote(spark, tmp_path, rows):
+    earlier, later = (VersionedTable(spark, f"{tmp_path}/table") for _ in range(2))
+    earlier.replace(rows(("a", 1)))
+    later.replace(rows(("a", 2)))
+    later.replace(rows(("a", 3)))
+    later.retire()
+    assert [str(path) for path in tmp_path.glob("table/_versions/*")] == later.current_paths()
+    assert tuples(spark.read.parquet(*later.current_paths())) == [("a", 3)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/table.retired").select("amount")) == [(1,)]
+
+
+def test_a_keyed_table_merges_its_small_layers_and_leaves_the_large_one(spark, tmp_path, rows):
+    table, expected = KeyedTable(spark, f"{tmp_path}/table", ["day"]), {str(day): 0 for day in range(100)}
+    table.replace(rows(*expected.items()))
+    for step in range(7):
+        before = table.read(lambda stored, step=step: stored.where(F.col("day").isin(str(step), "99")))
+        table.update(before, rows(("99", step + 1)))
+        table.compact()
+        expected = {day: amount for day, amount in expected.items() if day != str(step)} | {"99": step + 1}
+    assert_same_rows(tuples(table.read()), expected.items())
+    assert table.layer_rows() == [100, 6, 2, 2]
+
+
 def test_a_write_that_fails_midway_is_never_read(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(3))

@@ -7,18 +7,21 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from dockmark.sources.bucketed import BucketedTable
-from dockmark.sources.tables import read_table
-from dockmark.streaming.watch import BACKLINKS, TAGS, ContentWatch
+from dockmark.plans.site_build import build_site, read_site_table
+from dockmark.queries.clock import RUN_TIME
+from dockmark.sources.keyed import KeyedTable
+from dockmark.sources.tables import SCHEMAS, read_table
+from dockmark.streaming.site import SiteWatch
+from dockmark.streaming.watch import BACKLINKS, FOLDERS, TAGS, ContentWatch
 from tests.naive import notes as naive
 from tests.support import Tables, assert_same_rows, tuples
 
 
 @pytest.fixture
 def watching(spark, tmp_path):
-    def start(bodies, *kept, buckets=2):
+    def start(bodies, *kept):
         watch = ContentWatch(spark, str(tmp_path), kept)
-        watch.initialise(spark.createDataFrame(list(bodies.items()), "file_path string, body string"), buckets)
+        watch.initialise(spark.createDataFrame(list(bodies.items()), "file_path string, body string"))
         return watch
 
     return start
@@ -35,7 +38,7 @@ def event(spark):
 
 def test_late_and_repeated_batches_give_the_state_of_a_full_build(spark, odd_dir, tmp_path):
     watch = ContentWatch(spark, str(tmp_path))
-    watch.initialise(read_table(spark, odd_dir, "vault_files"), buckets=3)
+    watch.initialise(read_table(spark, odd_dir, "vault_files"))
     events, seq = read_table(spark, odd_dir, "vault_changes"), F.col("change_seq")
     for batch in (seq > 90, seq < 40, seq > 90, seq.between(30, 100)):
         watch.apply_changes(events.where(batch))
@@ -59,13 +62,29 @@ def test_other_files_mend_and_break_the_link_of_an_untouched_note(watching, even
     assert linked() == [("b/Guide", 1)]
 
 
-def test_a_change_rewrites_only_the_buckets_it_touches(spark, tmp_path, watching, event):
-    watch = watching({f"{number}.md": f"#tag{number}" for number in range(60)}, TAGS, buckets=8)
-    watch.apply_changes(event(1, "7.md", "#tag7 #tag8"))
-    for name, key, most in (("files", "slug", 1), ("tags", "tag", 2)):
-        kept, rewritten = BucketedTable(spark, f"{tmp_path}/{name}", key).versions.partitions_by_age(1)
-        assert 1 <= len(rewritten) <= most and len(kept) + len(rewritten) == 8
-    assert tuples(watch.tags().where("note_count > 1")) == [("tag8", 2, 2)]
+def test_the_rows_written_follow_the_change_and_not_the_state(spark, tmp_path, watching):
+    notes = {f"{at % 50}/{at}.md": f"#all #tag{at} [[{at + 1}]]" for at in range(2000)}
+    watch = watching(notes, TAGS, FOLDERS, BACKLINKS)
+    changed = [(at, f"{at % 50}/{at}.md", "change", f"#all #new [[{at + 1}]] [[0]]") for at in range(0, 1980, 33)]
+    watch.apply_changes(spark.createDataFrame(changed, ["change_seq", "file_path", "change_type", "body"]))
+    written = {table.name: KeyedTable(spark, str(table), []).layer_rows()[1:] for table in tmp_path.iterdir()}
+    # A tag in the text also links to the tag's page.
+    assert written == {"files": [60], "tags": [61], "folders": [], "backlinks": [63]}
+    assert_same_rows(tuples(watch.tags().where("note_count > 1")), [("all", 2000, 2000), ("new", 60, 60)])
+
+
+def test_a_watched_site_equals_a_fresh_build_of_the_final_files(spark, odd_dir, tmp_path):
+    def watch():
+        return SiteWatch(spark, f"{tmp_path}/state", f"{tmp_path}/watched", lambda: RUN_TIME)
+
+    watch().initialise(read_table(spark, odd_dir, "vault_files"))
+    for batch in ("change_seq > 70", "change_seq < 90"):
+        watch().apply_changes(read_table(spark, odd_dir, "vault_changes").where(batch))
+    final_files = spark.createDataFrame(naive.files_after_changes(Tables(odd_dir)), SCHEMAS["vault_files"])
+    build_site(spark, final_files, f"{tmp_path}/fresh", RUN_TIME)
+    for name in ("pages", "folder_listings", "tag_listings", "redirects", "manifest"):
+        assert_same_rows(*(tuples(read_site_table(spark, f"{tmp_path}/{site}", name)) for site in ("watched", "fresh")))
+    assert len(list(tmp_path.glob("watched/_versions/*"))) == 1
 
 
 def test_a_rollup_that_missed_a_commit_is_rebuilt(spark, tmp_path, watching, event):
