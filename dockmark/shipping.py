@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
+from dataclasses import dataclass
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_by_value(module_name: str) -> None:
     """Have tasks carry the code of this module's functions instead of importing it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_with_code[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object of a shipped class. A plain broadcast would only name the class."""
+    return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(value)))
+
+
+@dataclass(frozen=True)
+class _Packed:
+    pickled: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)

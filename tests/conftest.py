@@ -13,6 +13,8 @@ from tests.odd_tables import write_odd_tables
 def spark():
     # A zone with a half-hour offset and daylight saving shows up anything that assumes a UTC session.
     settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.driver.memory": "4g"}
+    # Tasks don't find the package in the working folder, as on executors that don't have it installed.
+    settings["spark.executorEnv.PYTHONSAFEPATH"] = "1"
     # On tables this small the JVM's optimising compiler costs more time than it saves.
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     # As on a cluster, a task that fails is tried again.
