@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,9 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | Path | None = None, chunk_chars: int = 2**15):
-        self._ranks = spark.sparkContext.broadcast(read_ranks(rank_file or default_file(DEFAULT_VOCABULARY)))
-        self._chunk_chars = chunk_chars
+        ranks = spark.sparkContext.broadcast(read_ranks(rank_file or default_file(DEFAULT_VOCABULARY)))
+        self._encode = partial(_encode_batches, ranks=ranks, chunk_chars=chunk_chars)
+        self._decode = partial(_decode_batches, ranks=ranks)
 
     def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``(doc_id, token_ids)``. A null or empty text has no tokens; bytes that aren't UTF-8 count as U+FFFD.
@@ -58,34 +60,38 @@ class BytePairCodec:
         A null list is empty and null ids are skipped. An id outside the vocabulary is an error.
         """
         ids = F.array_compact(F.coalesce(column(tokens_col), F.array()).cast("array<int>"))
-        return tokens.select(column(id_col).cast("long").alias("doc_id"), ids.alias("token_ids")).mapInArrow(
-            lambda batches: (batch.drop_columns("token_ids") for batch in self._decode(batches)),
+        rows, decode = tokens.select(column(id_col).cast("long").alias("doc_id"), ids.alias("token_ids")), self._decode
+        return rows.mapInArrow(
+            lambda batches: (batch.drop_columns("token_ids") for batch in decode(batches)),
             "doc_id long, decoded binary",
         )
 
     def round_trip(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``(doc_id, token_ids, decoded)``: :meth:`encode` and then :meth:`decode`, in one Python worker."""
+        encode, decode = self._encode, self._decode
         return _contents(docs, id_col, text_col).mapInArrow(
-            lambda batches: self._decode(self._encode(batches)), "doc_id long, token_ids array<int>, decoded binary"
+            lambda batches: decode(encode(batches)), "doc_id long, token_ids array<int>, decoded binary"
         )
 
-    def _encode(self, batches: Batches) -> Batches:
-        encoder = _Encoder(self._ranks.value, self._chunk_chars)
-        for batch in slices(batches, "content", _BATCH_BYTES):
-            ids = [encoder.encode(content.decode(errors="replace")) for content in batch["content"].to_pylist()]
-            offsets = offsets_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
-            token_ids = pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
-
-    def _decode(self, batches: Batches) -> Batches:
-        by_rank = {rank: piece for piece, rank in self._ranks.value.items()}
-        pieces = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        for batch in batches:
-            found = pieces.take(batch["token_ids"].flatten())
-            if found.null_count:
-                raise IndexError("A token id isn't in the vocabulary")
-            offsets = offsets_of(numbers(batch["token_ids"].value_lengths())).astype(np.int32)
-            yield batch.append_column("decoded", pc.binary_join(pa.ListArray.from_arrays(offsets, found), b""))
+
+def _encode_batches(batches: Batches, ranks: Broadcast[dict[bytes, int]], chunk_chars: int) -> Batches:
+    encoder = _Encoder(ranks.value, chunk_chars)
+    for batch in slices(batches, "content", _BATCH_BYTES):
+        ids = [encoder.encode(content.decode(errors="replace")) for content in batch["content"].to_pylist()]
+        offsets = offsets_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
+        token_ids = pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
+
+
+def _decode_batches(batches: Batches, ranks: Broadcast[dict[bytes, int]]) -> Batches:
+    by_rank = {rank: piece for piece, rank in ranks.value.items()}
+    pieces = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+    for batch in batches:
+        found = pieces.take(batch["token_ids"].flatten())
+        if found.null_count:
+            raise IndexError("A token id isn't in the vocabulary")
+        offsets = offsets_of(numbers(batch["token_ids"].value_lengths())).astype(np.int32)
+        yield batch.append_column("decoded", pc.binary_join(pa.ListArray.from_arrays(offsets, found), b""))
 
 
 def _contents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

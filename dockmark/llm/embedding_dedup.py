@@ -23,7 +23,7 @@ from dockmark.llm.links import components_of, tiles, with_component_id
 from dockmark.llm.multi_index import MultiIndex, unit_rows
 from dockmark.operators.graphs import smallest_connected
 from dockmark.operators.relational import join_with_hot_keys
-from dockmark.shipping import ship_by_value
+from dockmark.shipping import broadcast_with_code, ship_by_value
 from dockmark.workspace import save_and_measure, save_table
 
 ship_by_value(__name__)
@@ -70,7 +70,7 @@ def find_similar_vectors(
     )
     sample = _sample(nodes, measured["dimensions"] or 1, sample_rows, seed)
     codes = max(min(isqrt((measured["members"] or 0) // _ROWS_PER_CELL), len(sample) // _SAMPLES_PER_CODE), 1)
-    index = vectors.sparkSession.sparkContext.broadcast(MultiIndex.fit(sample, codes, threshold, target_recall, seed))
+    index = broadcast_with_code(vectors.sparkSession, MultiIndex.fit(sample, codes, threshold, target_recall, seed))
 
     sized = join_with_hot_keys(nodes, groups.drop("dimensions"), ["group"])
     schema = sized.withColumn("cells", F.lit(None).cast("array<int>")).schema

@@ -23,7 +23,7 @@ from dockmark.llm.batches import Batches, numbers, offsets_of, slices, split_wor
 from dockmark.llm.corpus import column, id_and_text
 from dockmark.llm.lattice import MIN_PROBABILITY, PieceTrie, lattices, log_likelihoods
 from dockmark.llm.vocabulary import default_file, read_ranks
-from dockmark.shipping import ship_by_value
+from dockmark.shipping import broadcast_with_code, ship_by_value
 from dockmark.workspace import save_table, scratch_folder
 
 ship_by_value(__name__)
@@ -100,7 +100,7 @@ def fit_language_model(
     nothing, repeated rows count each time, and a table without usable rows gives a model without languages.
     """
     spark = docs.sparkSession
-    broadcast = spark.sparkContext.broadcast
+    broadcast = partial(broadcast_with_code, spark)
     trie = broadcast(PieceTrie(list(read_ranks(vocabulary_file or default_file(DEFAULT_VOCABULARY)))))
     labelled = id_and_text(docs, id_col, text_col, column(language_col).cast("string").alias("language"))
     examples = _sample(labelled.where(F.col("language").isNotNull()), sample_per_language)

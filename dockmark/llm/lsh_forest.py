@@ -78,19 +78,20 @@ class Forest:
             "sketch_b": sketches[:, 1],
         }
 
-    def candidates(self, placed: DataFrame) -> DataFrame:
-        """``(src, dst)`` for neighbours among the distinct ``node`` values of ``placed``: a few per node and tree.
-
-        A region above ``rows_per_region`` is dealt into parts, differently in each tree, so that
-        no task gets all of it and its documents still end up connected.
-        """
-        entries = placed.select("node", "sketch_a", "sketch_b", F.inline(F.arrays_zip("regions", "paths")))
-        entries = entries.withColumnsRenamed({"regions": "region", "paths": "path"})
-        shared = entries.groupBy("region").count().where(F.col("count") > 1)
-        part = F.pmod(F.xxhash64("region", "node"), F.ceil(F.col("count") / self.rows_per_region))
-        parts = join_with_hot_keys(entries, shared, ["region"]).withColumn("region", F.xxhash64("region", part))
-        ordered = parts.drop("count").repartition("region").sortWithinPartitions("region", "path", "node")
-        return ordered.mapInArrow(partial(_neighbours, forest=self), "src string, dst string")
+
+def candidate_pairs(placed: DataFrame, forest: Forest) -> DataFrame:
+    """``(src, dst)`` for neighbours among the distinct ``node`` values of ``placed``: a few per node and tree.
+
+    A region above ``rows_per_region`` is dealt into parts, differently in each tree, so that
+    no task gets all of it and its documents still end up connected.
+    """
+    entries = placed.select("node", "sketch_a", "sketch_b", F.inline(F.arrays_zip("regions", "paths")))
+    entries = entries.withColumnsRenamed({"regions": "region", "paths": "path"})
+    shared = entries.groupBy("region").count().where(F.col("count") > 1)
+    part = F.pmod(F.xxhash64("region", "node"), F.ceil(F.col("count") / forest.rows_per_region))
+    parts = join_with_hot_keys(entries, shared, ["region"]).withColumn("region", F.xxhash64("region", part))
+    ordered = parts.drop("count").repartition("region").sortWithinPartitions("region", "path", "node")
+    return ordered.mapInArrow(partial(_neighbours, forest=forest), "src string, dst string")
 
 
 def common_prefixes(regions: np.ndarray, paths: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dockmark.llm.batches import Batches, numbers, slices
 from dockmark.llm.corpus import id_and_text
 from dockmark.llm.links import components_of, tiles, with_component_id
-from dockmark.llm.lsh_forest import PLACES_SCHEMA, Forest
+from dockmark.llm.lsh_forest import PLACES_SCHEMA, Forest, candidate_pairs
 from dockmark.llm.shingles import hashed_sets, min_hashes, overlaps
 from dockmark.operators.graphs import smallest_connected
 from dockmark.operators.relational import join_with_hot_keys, top_per_group
@@ -65,7 +65,7 @@ def find_near_duplicates(
 
     has_words = F.col("n_shingles") > 0
     nodes = save_table(top_per_group(signed.where(has_words), ["node"], [F.asc_nulls_last("doc_id")], 1))
-    families = components_of(forest.candidates(nodes)).withColumnRenamed("component", "family")
+    families = components_of(candidate_pairs(nodes, forest)).withColumnRenamed("component", "family")
     # With the id in the key, copies of one text neither crowd a partition nor come along.
     row = F.zeroifnull("doc_id").alias("row")
     members = texts.select("node", row, "text").join(nodes.select("node", row).join(families, "node"), ["node", "row"])
@@ -141,7 +141,7 @@ class _Verifier:
         own = F.zeroifnull("private")
         least_union = F.greatest("n_shingles", F.col("smallest") + own)
         bounded = join_with_hot_keys(outsiders, smallest, ["family"]).join(private, "node", "left")
-        return bounded.where(self._is_similar(F.col("n_shingles") - own, least_union)).select("node")
+        return bounded.where(_is_similar(F.col("n_shingles") - own, least_union, self.threshold)).select("node")
 
     def _probe(self, members: DataFrame, chosen: DataFrame) -> DataFrame:
         """Edges with the connectivity of all links between the ``chosen`` nodes and their families."""
@@ -152,23 +152,26 @@ class _Verifier:
     def _weight(self) -> Column:
         return F.greatest(F.octet_length("text"), F.lit(self.block_bytes // _DOCUMENTS_PER_BLOCK))
 
-    def _is_similar[T: (Column, np.ndarray)](self, intersection: T, union: T) -> T:
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return intersection * ratio.denominator >= union * ratio.numerator
-
     def _link(self, groups: GroupedData) -> DataFrame:
-        """Compare the probes of each group with all its rows, and give each node its component in the group."""
-
-        def link_group(group: pa.Table) -> pa.Table:
-            probes = np.flatnonzero(numbers(group["is_probe"]))
-            common, union = overlaps(group["text"].combine_chunks(), self.shingle_words, probes)
-            from_probe, to_row = np.nonzero(self._is_similar(common, union))
-            found = {name: group[name] for name in ("node", "family", "blocks")} | {
-                "component": group["node"].take(smallest_connected(probes[from_probe], to_row, len(group))),
-                "linked_share": np.bincount(to_row, minlength=len(group)) / len(group),
-                "n_shingles": common.max(axis=0, initial=0),
-            }
-            return pa.table(found).take(np.unique(numbers(group["node"]), return_index=True)[1])
-
+        link = partial(_link_group, shingle_words=self.shingle_words, threshold=self.threshold)
         schema = "node string, family string, blocks long, component string, linked_share double, n_shingles long"
-        return groups.applyInArrow(link_group, schema)
+        return groups.applyInArrow(lambda group: link(group), schema)
+
+
+def _is_similar[T: (Column, np.ndarray)](intersection: T, union: T, threshold: float) -> T:
+    """In whole numbers, so that a pair exactly at the threshold is never lost to rounding."""
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    return intersection * ratio.denominator >= union * ratio.numerator
+
+
+def _link_group(group: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
+    """Compare the probes of a group with all its rows, and give each node its component in the group."""
+    probes = np.flatnonzero(numbers(group["is_probe"]))
+    common, set_sizes = overlaps(group["text"].combine_chunks(), shingle_words, probes)
+    from_probe, to_row = np.nonzero(_is_similar(common, set_sizes[probes, None] + set_sizes - common, threshold))
+    found = {name: group[name] for name in ("node", "family", "blocks")} | {
+        "component": group["node"].take(smallest_connected(probes[from_probe], to_row, len(group))),
+        "linked_share": np.bincount(to_row, minlength=len(group)) / len(group),
+        "n_shingles": set_sizes,
+    }
+    return pa.table(found).take(np.unique(numbers(group["node"]), return_index=True)[1])

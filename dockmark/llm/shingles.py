@@ -58,7 +58,7 @@ def min_hashes(hashes: np.ndarray, set_sizes: np.ndarray, functions: int) -> np.
 
 
 def overlaps(texts: pa.Array, size: int, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The exact sizes of the intersection and union of each probe's set (rows) with each text's (columns)."""
+    """The exact number of shingles that each probe (rows) shares with each text (columns), and that each text has."""
     words, codes, counts = split_words(texts)
     columns, shingles = _word_columns(codes, counts, size)
     ids = np.zeros(shingles.sum(), np.int64)
@@ -78,4 +78,4 @@ def overlaps(texts: pa.Array, size: int, probes: np.ndarray) -> tuple[np.ndarray
         holds[owners[part], shared_ids[part] - first] = 1
         common += (holds[probes] @ holds.T).astype(np.int64)
     common[np.arange(len(probes)), probes] = set_sizes[probes]
-    return common, set_sizes[probes, None] + set_sizes - common
+    return common, set_sizes

@@ -44,9 +44,9 @@ def test_an_empty_table(spark):
 def test_overlaps_are_those_of_the_sets():
     texts = ["a b c d e", "A b c d", "a b", "", "e d c b a a b c"]
     sets = [brute_force.shingle_set(text, 3) for text in texts]
-    common, union = overlaps(pa.array(texts), 3, np.arange(len(texts)))
+    common, sizes = overlaps(pa.array(texts), 3, np.arange(len(texts)))
     assert common.tolist() == [[len(one & other) for other in sets] for one in sets]
-    assert union.tolist() == [[len(one | other) for other in sets] for one in sets]
+    assert sizes.tolist() == list(map(len, sets))
 
 
 def test_pairs_at_the_threshold_share_regions_as_often_as_predicted():
