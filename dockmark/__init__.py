@@ -1,3 +1,3 @@
-"""Spark jobs for bike-station snapshots and for large collections of linked notes."""
+"""Spark jobs for bike-station snapshots, large collections of linked notes and training corpora."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
