@@ -39,6 +39,11 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """A column of lists that take consecutive ``values``."""
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
 def joined_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``strings`` end to end, without copying them, and the length of each."""
     strings = strings.cast(pa.large_binary())

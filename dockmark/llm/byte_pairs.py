@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockmark.llm.batches import Batches, numbers, offsets_of, slices
+from dockmark.llm.batches import Batches, as_lists, numbers, slices
 from dockmark.llm.corpus import column, id_and_text
 from dockmark.llm.vocabulary import default_file, read_ranks
 from dockmark.shipping import ship_by_value
@@ -78,8 +78,7 @@ def _encode_batches(batches: Batches, ranks: Broadcast[dict[bytes, int]], chunk_
     encoder = _Encoder(ranks.value, chunk_chars)
     for batch in slices(batches, "content", _BATCH_BYTES):
         ids = [encoder.encode(content.decode(errors="replace")) for content in batch["content"].to_pylist()]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
-        token_ids = pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
+        token_ids = as_lists(np.concatenate(ids).astype(np.int32), np.fromiter(map(len, ids), np.int64))
         yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
 
 
@@ -90,8 +89,8 @@ def _decode_batches(batches: Batches, ranks: Broadcast[dict[bytes, int]]) -> Bat
         found = pieces.take(batch["token_ids"].flatten())
         if found.null_count:
             raise IndexError("A token id isn't in the vocabulary")
-        offsets = offsets_of(numbers(batch["token_ids"].value_lengths())).astype(np.int32)
-        yield batch.append_column("decoded", pc.binary_join(pa.ListArray.from_arrays(offsets, found), b""))
+        by_row = as_lists(found, numbers(batch["token_ids"].value_lengths()))
+        yield batch.append_column("decoded", pc.binary_join(by_row, b""))
 
 
 def _contents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

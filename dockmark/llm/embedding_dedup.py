@@ -3,6 +3,9 @@
 Every vector lives in one cell of an inverted multi-index and visits the cells nearest to it. The cells
 of a label are cut into shards, and a visitor travels once to each shard that it has cells in. There it
 is compared with the residents of those cells. Only counts and spanning edges leave a task, never all pairs.
+
+A group of near copies that would crowd its cell beyond one block is set apart as a dense ball. Its members
+are linked by counting them, and only the vectors at its rim are compared with them.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockmark.llm.batches import Batches, numbers
+from dockmark.llm.batches import Batches, as_lists, numbers
 from dockmark.llm.corpus import column, hash_pair
+from dockmark.llm.dense_balls import NO_BALL, DenseBalls
 from dockmark.llm.links import components_of, tiles, with_component_id
 from dockmark.llm.multi_index import MultiIndex, unit_rows
 from dockmark.operators.graphs import smallest_connected
@@ -62,23 +66,21 @@ def find_similar_vectors(
     if not (-1 <= threshold <= 1 and 0 < target_recall <= 1):
         raise ValueError("threshold must be a cosine, and target_recall above 0 and at most 1")
     rows = _with_nodes(vectors, id_col, vector_col, label_col)
-    distinct = rows.dropna(subset="node").groupBy("node", "group", "vector").agg(F.count("*").alias("copies"))
-    nodes = save_table(distinct)
+    nodes = save_table(rows.dropna(subset="node").groupBy("node", "group", "vector").agg(F.count("*").alias("copies")))
     groups = nodes.groupBy("group").agg(F.count("*").alias("members"), F.max(F.size("vector")).alias("dimensions"))
-    groups, measured = save_and_measure(
-        groups, save_table, members=F.max("members"), dimensions=F.max(F.struct("members", "dimensions"))["dimensions"]
-    )
-    sample = _sample(nodes, measured["dimensions"] or 1, sample_rows, seed)
-    codes = max(min(isqrt((measured["members"] or 0) // _ROWS_PER_CELL), len(sample) // _SAMPLES_PER_CODE), 1)
-    index = broadcast_with_code(vectors.sparkSession, MultiIndex.fit(sample, codes, threshold, target_recall, seed))
-
-    sized = join_with_hot_keys(nodes, groups.drop("dimensions"), ["group"])
-    schema = sized.withColumn("cells", F.lit(None).cast("array<int>")).schema
-    placed = save_table(sized.mapInArrow(partial(_with_cells, index=index), schema))
-    compared = tiles(_in_shards(placed, codes**2, block_rows), "shard", F.lit(1), block_rows).applyInArrow(
-        lambda tile: _link_tile(tile, threshold), "node string, centre string, links long"
-    )
-    compared = save_table(compared)
+    groups, measured = save_and_measure(groups, save_table, largest=F.max(F.struct("members", "dimensions")))
+    members, dimensions = measured["largest"] or (1, 1)
+
+    sample, population = _sample(nodes, dimensions, sample_rows, seed)
+    balls = DenseBalls.find(sample, threshold, min_share=block_rows / population)
+    is_indexed = balls.place(sample)[0] == NO_BALL
+    sample = sample[is_indexed] if is_indexed.any() else sample
+    codes = max(min(isqrt(members // _ROWS_PER_CELL), len(sample) // _SAMPLES_PER_CODE), 1)
+    index = MultiIndex.fit(sample, codes, threshold, target_recall, seed)
+
+    placed = _place(join_with_hot_keys(nodes, groups.drop("dimensions"), ["group"]), index, balls)
+    meetings = _in_shards(placed, codes**2, block_rows).unionByName(_at_balls(placed))
+    compared = save_table(_compare(meetings, threshold, block_rows).unionByName(_links_within_balls(placed)))
 
     among_copies = nodes.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("links"))
     links = compared.select("node", "links").union(among_copies).groupBy("node").agg(F.sum("links").alias("links"))
@@ -87,6 +89,31 @@ def find_similar_vectors(
     return with_component_id(counted, components_of(compared.select("node", "centre")), "vec_id").drop("node")
 
 
+def measure_recall(
+    vectors: DataFrame,
+    found: DataFrame,
+    *,
+    threshold: float = 0.95,
+    query_step: int = 50,
+    block_rows: int = 2048,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    label_col: str | None = None,
+) -> float:
+    """The share of true links that the result ``found`` of :func:`find_similar_vectors` has; 1 if there are none.
+
+    The rows whose id is divisible by ``query_step`` are compared with all rows by brute force, in blocks.
+    """
+    rows = _with_nodes(vectors, id_col, vector_col, label_col).dropna(subset="node").withColumn("copies", F.lit(1))
+    rows = rows.withColumns({"shard": F.col("group"), "node": F.concat_ws("#", "node", "vec_id")})
+    is_query = F.col("vec_id") % query_step == 0
+    # A query weighs nothing, so only queries are credited with links. Each also finds its own row.
+    queries = _in_one_cell(rows.where(is_query).withColumn("copies", F.lit(0)), is_probe=True)
+    met = _compare(queries.unionByName(_in_one_cell(rows, is_probe=False)), threshold, block_rows)
+    true_links = (met.agg(F.sum("links")).first()[0] or 0) - queries.count()
+    return found.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
+
+
 def _with_nodes(vectors: DataFrame, id_col: str, vector_col: str, label_col: str | None) -> DataFrame:
     """``(vec_id, vector, group, node)``. Equal vectors of a group share a node; unusable ones have none."""
     vector, label = column(vector_col), column(label_col).cast("string") if label_col else F.lit("")
@@ -103,30 +130,42 @@ def _unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(numbers(pc.list_flatten(vectors)).reshape(len(vectors), -1))
 
 
-def _sample(nodes: DataFrame, dimensions: int, rows: int, seed: int) -> np.ndarray:
-    """A seeded sample of the vectors of one length, as unit rows. It is the same for any partitioning."""
+def _sample(nodes: DataFrame, dimensions: int, rows: int, seed: int) -> tuple[np.ndarray, int]:
+    """A seeded sample of the vectors of one length as unit rows, alike for any partitioning, and their number."""
     eligible = nodes.where(F.size("vector") == dimensions).withColumn("draw", F.xxhash64("node", F.lit(seed)))
-    rows, total = max(min(rows, _MAX_SAMPLE_VALUES // dimensions), 1), eligible.count()
-    drawn = eligible.where(F.pmod("draw", F.lit(total or 1)) < rows).orderBy("draw").limit(rows)
+    rows, total = max(min(rows, _MAX_SAMPLE_VALUES // dimensions), 1), max(eligible.count(), 1)
+    drawn = eligible.where(F.pmod("draw", F.lit(total)) < rows).orderBy("draw").limit(rows)
     vectors = drawn.select("vector").toArrow()["vector"]
-    return _unit_matrix(vectors) if len(vectors) else np.eye(1, dimensions)
-
-
-def _with_cells(batches: Batches, index: Broadcast[MultiIndex]) -> Batches:
-    """Add the cells to visit. Vectors of another length than the index's share one cell, so all of them meet."""
-    grid = index.value
-    for batch in batches:
-        for rows in pa.table(batch).to_batches(_ROWS_PER_STEP):
-            fits = numbers(rows["vector"].value_lengths()) == grid.dimensions
-            cells = np.zeros((len(rows), grid.visits), np.int32)
-            if fits.any():
-                cells[fits] = grid.cells_to_visit(_unit_matrix(rows["vector"].filter(fits)))
-            offsets = np.arange(len(rows) + 1, dtype=np.int32) * grid.visits
-            yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+    return _unit_matrix(vectors) if len(vectors) else np.eye(1, dimensions), total
+
+
+def _place(nodes: DataFrame, index: MultiIndex, balls: DenseBalls) -> DataFrame:
+    """Add the ``cells`` to visit, the ``ball`` that holds the vector, and the other ``balls`` to visit."""
+    added = {"cells": "array<int>", "ball": "int", "balls": "array<int>"}
+    schema = nodes.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
+    models = broadcast_with_code(nodes.sparkSession, (index, balls))
+    return save_table(nodes.mapInArrow(partial(_place_batches, models=models), schema))
+
+
+def _place_batches(batches: Batches, models: Broadcast[tuple[MultiIndex, DenseBalls]]) -> Batches:
+    """Vectors of another length than the index's share one cell, so all of them meet."""
+    index, balls = models.value
+    for rows in (rows for batch in batches for rows in pa.table(batch).to_batches(_ROWS_PER_STEP)):
+        cells, own = np.zeros((len(rows), index.visits), np.int32), np.full(len(rows), NO_BALL, np.int32)
+        is_near = np.zeros((len(rows), len(balls.centres)), bool)
+        if (fits := numbers(rows["vector"].value_lengths()) == index.dimensions).any():
+            units = _unit_matrix(rows["vector"].filter(fits))
+            cells[fits], (own[fits], is_near[fits]) = index.cells_to_visit(units), balls.place(units)
+        added = {
+            "cells": as_lists(cells.ravel(), np.full(len(rows), index.visits)),
+            "ball": own,
+            "balls": as_lists(np.nonzero(is_near)[1].astype(np.int32), is_near.sum(axis=1)),
+        }
+        yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
 
 def _in_shards(placed: DataFrame, cells: int, block_rows: int) -> DataFrame:
-    """Each vector once as a resident of its own shard, and once as a probe of every shard that it visits."""
+    """Each vector outside the balls as a resident of its own shard, and as a probe of every shard that it visits."""
 
     def role(cell: Column, is_probe: bool) -> Column:
         number = F.floor(cell * F.ceil(F.col("members") / block_rows) / cells)
@@ -134,7 +173,33 @@ def _in_shards(placed: DataFrame, cells: int, block_rows: int) -> DataFrame:
 
     visits = F.array_distinct(F.transform("cells", lambda cell: role(cell, True)))
     roles = F.array_append(visits, role(F.col("cells")[0], False))
-    return placed.select("node", "vector", "copies", "cells", F.inline(roles))
+    return placed.where(F.col("ball") == NO_BALL).select("node", "vector", "copies", "cells", F.inline(roles))
+
+
+def _at_balls(placed: DataFrame) -> DataFrame:
+    """The members of each ball as its residents, and the vectors near it as its probes."""
+    shard = F.concat_ws("/", F.lit("ball"), "ball", "group")
+    members, near = placed.where(F.col("ball") != NO_BALL), placed.withColumn("ball", F.explode("balls"))
+    residents = _in_one_cell(members.withColumn("shard", shard), is_probe=False)
+    return residents.unionByName(_in_one_cell(near.withColumn("shard", shard), is_probe=True))
+
+
+def _in_one_cell(rows: DataFrame, is_probe: bool) -> DataFrame:
+    """Have all probes of a shard meet all its residents: they visit these from a cell that nobody visits back."""
+    cells = F.array(F.lit(int(is_probe)), F.lit(0))
+    return rows.select("node", "vector", "copies", cells.alias("cells"), "shard", F.lit(is_probe).alias("is_probe"))
+
+
+def _links_within_balls(placed: DataFrame) -> DataFrame:
+    members, ball = placed.where(F.col("ball") != NO_BALL), ["group", "ball"]
+    totals = members.groupBy(*ball).agg(F.sum("copies").alias("total"), F.min("node").alias("centre"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return join_with_hot_keys(members, totals, ball).select("node", "centre", links)
+
+
+def _compare(meetings: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    tiled = tiles(meetings, "shard", F.lit(1), block_rows)
+    return tiled.applyInArrow(lambda tile: _link_tile(tile, threshold), "node string, centre string, links long")
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockmark.llm.batches import Batches, numbers, scramble, whole_groups
+from dockmark.llm.batches import Batches, as_lists, numbers, scramble, whole_groups
 from dockmark.operators.relational import join_with_hot_keys
 from dockmark.shipping import ship_by_value
 
@@ -70,10 +70,10 @@ class Forest:
             regions = scramble(regions + levels[:, :, level])
         paths = levels[:, :, self.min_depth :].astype(np.uint8).view(">i8")
         sketches = np.packbits(signatures[:, -_SKETCH_BITS:] >> np.uint64(63) > 0, axis=1).view(np.int64)
-        offsets = np.arange(len(signatures) + 1, dtype=np.int32) * self.trees
+        lengths = np.full(len(signatures), self.trees)
         return {
-            "regions": pa.ListArray.from_arrays(offsets, regions.astype(np.int64).ravel()),
-            "paths": pa.ListArray.from_arrays(offsets, paths.astype(np.int64).ravel()),
+            "regions": as_lists(regions.astype(np.int64).ravel(), lengths),
+            "paths": as_lists(paths.astype(np.int64).ravel(), lengths),
             "sketch_a": sketches[:, 0],
             "sketch_b": sketches[:, 1],
         }

@@ -2,17 +2,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from dockmark.llm.embedding_dedup import find_similar_vectors
+from dockmark.llm.dense_balls import NO_BALL, DenseBalls
+from dockmark.llm.embedding_dedup import find_similar_vectors, measure_recall
 from dockmark.llm.multi_index import MultiIndex, unit_rows
 from tests.llm import brute_force
 from tests.llm.corpora import table
 from tests.support import assert_same_rows, tuples
 
 
+def embeddings(spark, rows):
+    return table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()), label=pa.int32())
+
+
 def similar(spark, rows, **options):
-    vectors = table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()), label=pa.int32())
-    return tuples(find_similar_vectors(vectors, threshold=0.93, label_col="label", **options))
+    return tuples(find_similar_vectors(embeddings(spark, rows), threshold=0.93, label_col="label", **options))
 
 
 def test_recall_against_brute_force_with_many_links_near_the_threshold(spark):
@@ -20,22 +25,37 @@ def test_recall_against_brute_force_with_many_links_near_the_threshold(spark):
     centres = random.normal(size=(600, 64))
     vectors = (centres[random.integers(600, size=4000)] + random.normal(scale=0.27, size=(4000, 64))).astype("f4")
     labels = random.integers(2, size=len(vectors))
-    found = sorted(similar(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), block_rows=500))
-    links, true_links = (np.array(rows)[:, 1] for rows in (found, brute_force.similar_vectors(vectors, labels, 0.93)))
+    rows = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+    found = find_similar_vectors(rows, threshold=0.93, label_col="label", block_rows=500)
+    links = np.array(sorted(tuples(found)))[:, 1]
+    true_links = np.array(brute_force.similar_vectors(vectors, labels, 0.93))[:, 1]
     assert true_links.sum() > 5000
     assert (links <= true_links).all()
     assert links.sum() >= 0.95 * true_links.sum()
+    measured = measure_recall(rows, found, threshold=0.93, label_col="label", query_step=5, block_rows=500)
+    assert measured == pytest.approx(links[::5].sum() / true_links[::5].sum())
 
 
-def test_a_dense_cluster_over_many_tiles_counts_each_link_once(spark):
+@pytest.mark.parametrize("spread", [0.05, 0.2], ids=["tight", "loose"])
+def test_touching_dense_clusters_over_many_tiles_count_each_link_once(spark, spread):
     random = np.random.default_rng(1)
-    cluster = random.normal(size=16) + random.normal(scale=0.05, size=(300, 16))
-    vectors = np.concatenate([random.normal(size=(600, 16)), cluster, cluster[:40]]).astype("f4")
-    rows = [(row, vector, 0) for row, vector in enumerate(vectors.tolist())]
-    expected = brute_force.similar_vectors(vectors, np.zeros(len(vectors)), 0.93)
+    centres = np.ones(16) + random.normal(scale=0.25, size=(2, 16))
+    clusters = centres.repeat(250, axis=0) + random.normal(scale=spread, size=(500, 16))
+    vectors = np.concatenate([random.normal(size=(600, 16)), clusters, clusters[:40]]).astype("f4")
+    labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
+    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
+    expected = brute_force.similar_vectors(vectors, labels, 0.93)
     assert_same_rows(similar(spark, rows, block_rows=100, target_recall=1), expected)
 
 
+def test_a_third_of_all_rows_as_near_copies_is_one_ball_that_nobody_visits():
+    random = np.random.default_rng(3)
+    is_copy = np.arange(3000) % 3 == 0
+    sample = unit_rows(random.normal(size=(3000, 64)) + 10 * is_copy[:, None])
+    own, visits = DenseBalls.find(sample, threshold=0.93, min_share=0.1).place(sample)
+    assert np.array_equal(own, np.where(is_copy, 0, NO_BALL)) and not visits.any()
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
