@@ -2,8 +2,8 @@
 
 The neighbours in an LSH forest chain the documents into families. Only the members of families
 are fetched again, and their links are decided on full sets. Nearly every family fits in one block.
-A larger one is first linked around its best-connected members; whoever is then still outside its
-main component is compared with all members, in tiles, so no link within a family is lost.
+A larger one is first linked around its best-connected members. Whoever is then still outside its main
+component is compared, in tiles, with all members that it could be linked with, so no link in a family is lost.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from dockmark.llm.batches import Batches, numbers, slices
@@ -34,6 +34,9 @@ _BATCH_BYTES = 2**20
 _DOCUMENTS_PER_BLOCK = 1024
 _HUBS_PER_FAMILY = 32
 
+# Up to so many outsiders cost less to compare with their whole families than it costs to narrow these down.
+_FEW_OUTSIDERS = 1024
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -53,6 +56,7 @@ def find_near_duplicates(
 
     A null text, or one without words, is linked with nothing. Repeated rows each get the same result.
     A row without an id is linked like any other, but is kept only if no row of its component has one.
+    Long texts are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -69,7 +73,7 @@ def find_near_duplicates(
     # With the id in the key, copies of one text neither crowd a partition nor come along.
     row = F.zeroifnull("doc_id").alias("row")
     members = texts.select("node", row, "text").join(nodes.select("node", row).join(families, "node"), ["node", "row"])
-    components = verifier.components(save_table(members.drop("row")))
+    components = verifier.components(save_table(members.dropDuplicates(["node", "row"]).drop("row")))
 
     rows = signed.select("doc_id", "n_shingles", F.when(has_words, F.col("node")).alias("node"))
     return with_component_id(rows, components, "doc_id").drop("node")
@@ -87,11 +91,10 @@ def _sign(batches: Batches, shingle_words: int, forest: Forest) -> Batches:
 
 
 def _list_shingles(batches: Batches, shingle_words: int) -> Batches:
-    """Each shingle of a batch once, with its node if only one text of the batch holds it."""
     for batch, hashes, sizes in _with_sets(batches, shingle_words):
-        shingles, firsts, holders = np.unique(hashes.view(np.int64), return_index=True, return_counts=True)
-        owners = pa.array(np.repeat(np.arange(len(batch)), sizes)[firsts], mask=holders > 1)
-        yield pa.record_batch({"shingle": shingles, "node": batch["node"].take(owners)})
+        owners = np.repeat(np.arange(len(batch)), sizes)
+        nodes = batch["node"].take(owners)
+        yield pa.record_batch({"shingle": hashes.view(np.int64), "node": nodes, "n": sizes[owners]})
 
 
 @dataclass(frozen=True)
@@ -121,27 +124,36 @@ class _Verifier:
         placed = save_table(linked.drop("component").join(components, "node"))
         sizes = placed.groupBy("family", "component").count()
         main = top_per_group(sizes, ["family"], [F.desc("count"), F.col("component")], 1).select("component")
-        outsiders = self._linkable(join_with_hot_keys(placed, main, ["component"], "left_anti"), placed, members)
+        outsiders = join_with_hot_keys(placed, main, ["component"], "left_anti").select("node")
         outsiders, measured = save_and_measure(outsiders, save_table, count=F.count("*"))
         if not measured["count"]:
             return placed.select("node", "component")
+        if measured["count"] > _FEW_OUTSIDERS:
+            members = save_table(members.drop("family").join(self._narrowed_families(members), "node"))
         return components_of(placed.select("node", "component").union(self._probe(members, outsiders)))
 
-    def _linkable(self, outsiders: DataFrame, placed: DataFrame, members: DataFrame) -> DataFrame:
-        """The outsiders that share enough shingles with anyone at all to reach the threshold.
+    def _narrowed_families(self, members: DataFrame) -> DataFrame:
+        """``(node, family)`` by prefix filtering (Xiao and others, 2008), which never parts a linked pair.
 
-        This spares a family of pages that only share a template from being compared pair by pair.
+        With all sets in the order rarest first, two sets can have in common at most what is left of either
+        from their first common shingle on. Only a shingle that comes early enough can so tie its holders
+        together, and pages that merely share a template fall apart.
         """
         listed = members.select("node", "text").mapInArrow(
-            partial(_list_shingles, shingle_words=self.shingle_words), "shingle long, node string"
+            partial(_list_shingles, shingle_words=self.shingle_words), "shingle long, node string, n long"
         )
-        holders = listed.groupBy("shingle").agg(F.count("*").alias("batches"), F.min("node").alias("node"))
-        private = holders.where(F.col("batches") == 1).groupBy("node").agg(F.count("*").alias("private"))
-        smallest = placed.groupBy("family").agg(F.min("n_shingles").alias("smallest"))
-        own = F.zeroifnull("private")
-        least_union = F.greatest("n_shingles", F.col("smallest") + own)
-        bounded = join_with_hot_keys(outsiders, smallest, ["family"]).join(private, "node", "left")
-        return bounded.where(_is_similar(F.col("n_shingles") - own, least_union, self.threshold)).select("node")
+        counted = join_with_hot_keys(listed, listed.groupBy("shingle").count(), ["shingle"])
+        rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle")) - 1
+
+        def could_link(partner_size: Column) -> Column:
+            return _is_similar(F.col("n") - F.col("rarer"), F.col("rarer") + partner_size, self.threshold)
+
+        early = save_table(counted.withColumn("rarer", rarer).where(could_link(F.col("n") - F.col("rarer"))))
+        # The smaller set of a linked pair meets a partner of at least its own size.
+        of_smaller = early.where(could_link(F.col("n"))).groupBy("shingle")
+        ties = of_smaller.agg(F.min("node").alias("centre"), F.min("n").alias("smallest"))
+        tied = join_with_hot_keys(early, ties, ["shingle"]).where(could_link(F.col("smallest")))
+        return components_of(tied.select("node", "centre").distinct()).withColumnRenamed("component", "family")
 
     def _probe(self, members: DataFrame, chosen: DataFrame) -> DataFrame:
         """Edges with the connectivity of all links between the ``chosen`` nodes and their families."""
@@ -154,7 +166,7 @@ class _Verifier:
 
     def _link(self, groups: GroupedData) -> DataFrame:
         link = partial(_link_group, shingle_words=self.shingle_words, threshold=self.threshold)
-        schema = "node string, family string, blocks long, component string, linked_share double, n_shingles long"
+        schema = "node string, family string, blocks long, component string, linked_share double"
         return groups.applyInArrow(lambda group: link(group), schema)
 
 
@@ -172,6 +184,5 @@ def _link_group(group: pa.Table, shingle_words: int, threshold: float) -> pa.Tab
     found = {name: group[name] for name in ("node", "family", "blocks")} | {
         "component": group["node"].take(smallest_connected(probes[from_probe], to_row, len(group))),
         "linked_share": np.bincount(to_row, minlength=len(group)) / len(group),
-        "n_shingles": set_sizes,
     }
     return pa.table(found).take(np.unique(numbers(group["node"]), return_index=True)[1])

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dockmark.llm.lsh_forest import Forest, common_prefixes, leaf_depths
+from dockmark.llm import near_dedup
+from dockmark.llm.lsh_forest import Forest, candidate_pairs, common_prefixes, leaf_depths
 from dockmark.llm.near_dedup import find_near_duplicates
 from dockmark.llm.shingles import hashed_sets, min_hashes, overlaps
 from tests.llm import brute_force
@@ -23,20 +24,39 @@ def test_odd_texts_chains_and_the_threshold_itself(spark):
     assert_same_rows(tuples(found), brute_force.near_duplicates(dict(enumerate(texts)), 3, 85))
 
 
-def test_no_link_is_lost_in_families_of_many_blocks(spark):
+@pytest.mark.parametrize("few_outsiders", [1024, 0], ids=["whole families", "narrowed families"])
+def test_no_link_is_lost_in_families_of_many_blocks(spark, monkeypatch, few_outsiders):
+    monkeypatch.setattr(near_dedup, "_FEW_OUTSIDERS", few_outsiders)
     original, template = words(1, 150), prose(2, 170)
     texts = [edited(original, seed, seed % 6) for seed in range(300)]
     texts += [f"{template} {prose(seed // 2, 30)} {seed}" for seed in range(1000, 1200)]
+    texts += [" ".join(original[:length]) for length in (124, 100, 81, 50)]
     found = find_near_duplicates(documents(spark, enumerate(texts)), block_bytes=40_000)
     assert_same_rows(tuples(found), brute_force.near_duplicates(dict(enumerate(texts)), 5, 80))
 
 
+def test_a_crowded_region_stays_connected_when_it_is_dealt_into_parts(spark):
+    forest, original = Forest(0.8, rows_per_region=40), words(1, 200)
+    texts = pa.array([edited(original, seed, 1) for seed in range(600)])
+    places = forest.places(min_hashes(*hashed_sets(texts, 5), forest.hash_functions))
+    placed = spark.createDataFrame(pa.table({"node": list(map(str, range(len(texts))))} | places))
+    pairs = [tuple(map(int, pair)) for pair in tuples(candidate_pairs(placed, forest))]
+    assert set(brute_force.smallest_reachable(range(len(texts)), pairs).values()) == {0}
+    assert len(pairs) < 2 * forest.trees * len(texts)
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(2, "a b"), (2, "a b"), (None, "A b"), (None, "c"), (None, None)]
     expected = [(2, 1, 2, True), (2, 1, 2, True), (None, 1, 2, False), (None, 1, None, True), (None, 0, None, True)]
     assert_same_rows(tuples(find_near_duplicates(documents(spark, rows))), expected)
 
 
+def test_a_row_that_is_repeated_very_often_is_compared_once(spark):
+    rows = [(1, prose(1, 30))] * 30_000 + [(2, prose(1, 31))]
+    found = find_near_duplicates(documents(spark, rows)).groupBy("doc_id", "component_id").count()
+    assert_same_rows(tuples(found), [(1, 1, 30_000), (2, 1, 1)])
+
+
 def test_an_empty_table(spark):
     assert tuples(find_near_duplicates(documents(spark, []))) == []
 
