@@ -56,7 +56,8 @@ def write_archives(
     succeeded reach the manifest, which is stored in ``folder/manifest``. Read the packages that it lists.
 
     Null HTML is an empty payload and a null or empty address is ``about:blank``. Repeated rows give equal
-    records. A row without an id is always a response, and nothing refers to it.
+    records. A row without an id is always a response, and nothing refers to it. A page larger than
+    ``package_bytes`` is stored whole, other columns are ignored, and an empty table gives no package.
     """
     folder = files.qualified(pages.sparkSession, folder)
     files.make_folder(pages.sparkSession, folder)

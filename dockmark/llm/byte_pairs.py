@@ -39,7 +39,8 @@ class BytePairCodec:
     """Encodes texts to token ids and back, without special tokens.
 
     The rank file is read where the session runs and is broadcast, so executors don't need a copy.
-    Rows are handled one by one without a shuffle: null ids and repeated rows come back as they are.
+    Rows are handled one by one without a shuffle: null ids and repeated rows come back as they are,
+    other columns are ignored, and an empty table gives no rows.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | Path | None = None, chunk_chars: int = 2**15):

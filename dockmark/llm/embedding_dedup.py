@@ -15,7 +15,6 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +22,9 @@ from pyspark.sql import functions as F
 from dockmark.llm.batches import Batches, as_lists, numbers
 from dockmark.llm.corpus import column, hash_pair
 from dockmark.llm.dense_balls import NO_BALL, DenseBalls
-from dockmark.llm.links import components_of, tiles, with_component_id
-from dockmark.llm.multi_index import MultiIndex, unit_rows
-from dockmark.operators.graphs import smallest_connected
+from dockmark.llm.links import components_of, with_component_id
+from dockmark.llm.multi_index import MultiIndex
+from dockmark.llm.vector_tiles import compare_in_tiles, in_one_cell, unit_matrix
 from dockmark.operators.relational import join_with_hot_keys
 from dockmark.shipping import broadcast_with_code, ship_by_value
 from dockmark.workspace import save_and_measure, save_table
@@ -61,7 +60,8 @@ def find_similar_vectors(
 
     A vector that is null, empty or zero, that holds a null or non-finite value, or whose label is null is
     linked with nothing. Repeated rows are linked with each other. A row without an id is linked like any
-    other, but is kept only if no row of its component has one.
+    other, but is kept only if no row of its component has one. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if not (-1 <= threshold <= 1 and 0 < target_recall <= 1):
         raise ValueError("threshold must be a cosine, and target_recall above 0 and at most 1")
@@ -80,7 +80,7 @@ def find_similar_vectors(
 
     placed = _place(join_with_hot_keys(nodes, groups.drop("dimensions"), ["group"]), index, balls)
     meetings = _in_shards(placed, codes**2, block_rows).unionByName(_at_balls(placed))
-    compared = save_table(_compare(meetings, threshold, block_rows).unionByName(_links_within_balls(placed)))
+    compared = save_table(compare_in_tiles(meetings, threshold, block_rows).unionByName(_links_within_balls(placed)))
 
     among_copies = nodes.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("links"))
     links = compared.select("node", "links").union(among_copies).groupBy("node").agg(F.sum("links").alias("links"))
@@ -108,8 +108,8 @@ def measure_recall(
     rows = rows.withColumns({"shard": F.col("group"), "node": F.concat_ws("#", "node", "vec_id")})
     is_query = F.col("vec_id") % query_step == 0
     # A query weighs nothing, so only queries are credited with links. Each also finds its own row.
-    queries = _in_one_cell(rows.where(is_query).withColumn("copies", F.lit(0)), is_probe=True)
-    met = _compare(queries.unionByName(_in_one_cell(rows, is_probe=False)), threshold, block_rows)
+    queries = in_one_cell(rows.where(is_query).withColumn("copies", F.lit(0)), is_probe=True)
+    met = compare_in_tiles(queries.unionByName(in_one_cell(rows, is_probe=False)), threshold, block_rows)
     true_links = (met.agg(F.sum("links")).first()[0] or 0) - queries.count()
     return found.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
 
@@ -126,17 +126,13 @@ def _with_nodes(vectors: DataFrame, id_col: str, vector_col: str, label_col: str
     )
 
 
-def _unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return unit_rows(numbers(pc.list_flatten(vectors)).reshape(len(vectors), -1))
-
-
 def _sample(nodes: DataFrame, dimensions: int, rows: int, seed: int) -> tuple[np.ndarray, int]:
     """A seeded sample of the vectors of one length as unit rows, alike for any partitioning, and their number."""
     eligible = nodes.where(F.size("vector") == dimensions).withColumn("draw", F.xxhash64("node", F.lit(seed)))
     rows, total = max(min(rows, _MAX_SAMPLE_VALUES // dimensions), 1), max(eligible.count(), 1)
     drawn = eligible.where(F.pmod("draw", F.lit(total)) < rows).orderBy("draw").limit(rows)
     vectors = drawn.select("vector").toArrow()["vector"]
-    return _unit_matrix(vectors) if len(vectors) else np.eye(1, dimensions), total
+    return unit_matrix(vectors) if len(vectors) else np.eye(1, dimensions), total
 
 
 def _place(nodes: DataFrame, index: MultiIndex, balls: DenseBalls) -> DataFrame:
@@ -154,7 +150,7 @@ def _place_batches(batches: Batches, models: Broadcast[tuple[MultiIndex, DenseBa
         cells, own = np.zeros((len(rows), index.visits), np.int32), np.full(len(rows), NO_BALL, np.int32)
         is_near = np.zeros((len(rows), len(balls.centres)), bool)
         if (fits := numbers(rows["vector"].value_lengths()) == index.dimensions).any():
-            units = _unit_matrix(rows["vector"].filter(fits))
+            units = unit_matrix(rows["vector"].filter(fits))
             cells[fits], (own[fits], is_near[fits]) = index.cells_to_visit(units), balls.place(units)
         added = {
             "cells": as_lists(cells.ravel(), np.full(len(rows), index.visits)),
@@ -180,14 +176,8 @@ def _at_balls(placed: DataFrame) -> DataFrame:
     """The members of each ball as its residents, and the vectors near it as its probes."""
     shard = F.concat_ws("/", F.lit("ball"), "ball", "group")
     members, near = placed.where(F.col("ball") != NO_BALL), placed.withColumn("ball", F.explode("balls"))
-    residents = _in_one_cell(members.withColumn("shard", shard), is_probe=False)
-    return residents.unionByName(_in_one_cell(near.withColumn("shard", shard), is_probe=True))
-
-
-def _in_one_cell(rows: DataFrame, is_probe: bool) -> DataFrame:
-    """Have all probes of a shard meet all its residents: they visit these from a cell that nobody visits back."""
-    cells = F.array(F.lit(int(is_probe)), F.lit(0))
-    return rows.select("node", "vector", "copies", cells.alias("cells"), "shard", F.lit(is_probe).alias("is_probe"))
+    residents = in_one_cell(members.withColumn("shard", shard), is_probe=False)
+    return residents.unionByName(in_one_cell(near.withColumn("shard", shard), is_probe=True))
 
 
 def _links_within_balls(placed: DataFrame) -> DataFrame:
@@ -195,45 +185,3 @@ def _links_within_balls(placed: DataFrame) -> DataFrame:
     totals = members.groupBy(*ball).agg(F.sum("copies").alias("total"), F.min("node").alias("centre"))
     links = (F.col("total") - F.col("copies")).alias("links")
     return join_with_hot_keys(members, totals, ball).select("node", "centre", links)
-
-
-def _compare(meetings: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    tiled = tiles(meetings, "shard", F.lit(1), block_rows)
-    return tiled.applyInArrow(lambda tile: _link_tile(tile, threshold), "node string, centre string, links long")
-
-
-def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each linked row, the number of vectors that it is linked with here, and the centre of its component."""
-    units, copies, is_probe = _unit_matrix(tile["vector"]), numbers(tile["copies"]), numbers(tile["is_probe"])
-    ranks = numbers(pc.rank(tile["node"], tiebreaker="dense"))
-    homes, visits = _visits(numbers(pc.list_flatten(tile["cells"])).reshape(len(tile), -1))
-    links, centres = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for cell in np.unique(homes[~is_probe]):
-        probes, residents = np.flatnonzero(is_probe & visits[cell]), np.flatnonzero(~is_probe & (homes == cell))
-        # Two vectors that visit each other's cells meet twice, and only one of the meetings may count.
-        counts = ~visits[np.ix_(homes[probes], residents)] | (ranks[probes, None] < ranks[residents])
-        is_linked = counts & (units[probes] @ units[residents].T >= threshold)
-        if is_linked.any():
-            links[probes] += is_linked @ copies[residents]
-            links[residents] += copies[probes] @ is_linked
-            centres = _merge(centres, probes, residents, is_linked)
-    return pa.table({"node": tile["node"], "centre": tile["node"].take(centres), "links": links}).filter(links > 0)
-
-
-def _visits(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the cells that the rows live in. Returns each row's own, and for each of them which rows visit it."""
-    inhabited, homes = np.unique(cells[:, 0], return_inverse=True)
-    rows, columns = np.nonzero(np.isin(cells, inhabited))
-    visits = np.zeros((len(inhabited), len(cells)), bool)
-    visits[np.searchsorted(inhabited, cells[rows, columns]), rows] = True
-    return homes, visits
-
-
-def _merge(centres: np.ndarray, probes: np.ndarray, residents: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
-    """Join the components of linked rows, a few probes at a time, since a dense cell has millions of links."""
-    step = _ROWS_PER_STEP // 4
-    for first in range(0, len(probes), step):
-        from_probe, to_resident = np.nonzero(is_linked[first : first + step])
-        ends = centres[probes[first + from_probe]], centres[residents[to_resident]]
-        centres = smallest_connected(*ends, len(centres))[centres]
-    return centres

@@ -56,7 +56,7 @@ def find_exact_duplicates(
     a longer text gets a table to itself.
 
     Null equals the empty text. Repeated rows all count, and exactly one row of each group is kept.
-    A null id loses against any other.
+    A null id loses against any other. Other columns are ignored, and an empty table gives no rows.
 
     Map tasks send each text on once per batch, so a huge group of copies never meets in one task.
     """

@@ -53,6 +53,7 @@ class LanguageModel:
 
         All languages are equally likely beforehand, and the first by code point wins a tie. A text that is
         null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
+        The result depends on ``text`` alone, so repeated rows agree and no other column matters.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))

@@ -23,7 +23,8 @@ def remove_common_lines(
     the document with the largest id, however often that holds it.
 
     A null or empty text is one empty line. Rows that share an id count as one document and each gets
-    its own result. A row without an id isn't counted and comes back unchanged.
+    its own result. A row without an id isn't counted and comes back unchanged. A text may have any number
+    of lines, other columns are ignored whatever their names, and an empty table gives no rows.
 
     Lines travel as 128-bit hashes and are counted on the map side; the texts are shuffled once, by id.
     """

@@ -37,7 +37,8 @@ def mix_sources(
     that is dealt out in turn to the sources in code point order.
 
     Null is a source like any other and comes last. A null text has size 0, and a source without words is
-    never taken. Rows with a null or repeated id are sampled like all others.
+    never taken. Rows with a null or repeated id are sampled like all others, and a long text is never cut.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if budget_ratio < 0 or max_epochs <= 0:
         raise ValueError("budget_ratio must not be negative, and max_epochs must be positive")

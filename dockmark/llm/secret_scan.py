@@ -128,6 +128,8 @@ def scan_for_secrets(
     """``(doc_id, start, length, probability, is_secret)`` for every candidate of :func:`find_candidates`.
 
     The result says where a secret is and never repeats it, so it can be shared more widely than the texts.
+    A candidate exactly at ``min_probability`` is a secret. Other columns are ignored, and a table without
+    candidates, such as an empty one, gives no rows.
     """
     return forest.score(find_candidates(docs, id_col, text_col, path_col)).select(
         "doc_id",
