@@ -24,9 +24,10 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters and projections read instead of recomputing.
 
     The optimizer copies an ordinary column's expression into every filter on it, but it
-    leaves a generator alone.
+    leaves a generator alone. The value is projected first, since a generator would interpret
+    all of an expression if any part of it, such as a lambda, can't be compiled.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def top_per_group(

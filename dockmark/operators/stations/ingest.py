@@ -73,7 +73,7 @@ def _text() -> Column:
 
 
 def _with_flat_line(lines: DataFrame) -> DataFrame:
-    return computed_once(lines.withColumn("_flat", flattened(_text())), "_flat", F.col("_flat"))
+    return computed_once(lines, "_flat", flattened(_text()))
 
 
 def _with_spellings(lines: DataFrame) -> DataFrame:
