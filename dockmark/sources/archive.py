@@ -57,7 +57,7 @@ def _can_restore(path: str, all_paths: set[str]) -> bool:
     """Every drop can. Other files can't if they would lie outside the folder, below a file or among a drop's parts."""
     segments = path.split("/")
     folders = ("/".join(segments[:depth]) for depth in range(1, len(segments)))
-    is_misplaced = any(folder in all_paths or folder.endswith(PARTS_SUFFIX) for folder in folders)
+    is_misplaced = segments[0].endswith(PARTS_SUFFIX) or not all_paths.isdisjoint(folders)
     return not is_misplaced and not {"", ".", ".."} & set(segments)
 
 
