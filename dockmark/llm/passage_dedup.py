@@ -4,6 +4,9 @@ One suffix array over the corpus would need it on one machine. Instead, texts ar
 segments whose windows share a minimizer, so that equal windows always fall into one bucket.
 A segment that is alone in its bucket holds no repeat and never leaves its document. The others are
 shuffled by bucket, and suffix arrays over whole buckets find the windows that aren't the first of their kind.
+
+A bucket that is too crowded for one task is thinned first: of equal segments only the earliest goes on.
+If a common phrase in ever new surroundings still crowds it, its windows are grouped one by one.
 """
 
 from __future__ import annotations
@@ -17,13 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest
 
-from dockmark.llm.batches import Batches, cut_at, numbers, offsets_of, places_within, slices, starts_run, whole_groups
+from dockmark.llm.batches import Batches, as_lists, cut_at, numbers, offsets_of, slices, starts_run, whole_groups
 from dockmark.llm.corpus import id_and_text
 from dockmark.llm.minimizers import SHORTEST_WINDOW, minimizer_runs
 from dockmark.llm.suffix_array import SuffixArray
-from dockmark.operators.relational import join_with_hot_keys
+from dockmark.operators.relational import join_with_hot_keys, top_per_group, with_group_size
 from dockmark.shipping import ship_by_value
 from dockmark.workspace import releasing_shuffles, save_table, scratch_folder
 
@@ -32,11 +34,10 @@ ship_by_value(__name__)
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "start"]
 
-# A run is ``windows`` consecutive windows from ``start``. A segment is a run with its bytes;
-# one without them is already known to be a repeat.
+# A run is ``windows`` consecutive windows from ``start``. A segment is a run with its bytes.
 _RUN = pa.schema({"doc_id": pa.int64(), "version": pa.int32(), "start": pa.int64(), "windows": pa.int64()})
 _BUCKETED_RUN = pa.schema([*_RUN, ("bucket", pa.int64()), ("loops", pa.bool_())])
-_SEGMENT = pa.schema([*_BUCKETED_RUN, ("content", pa.binary())])
+_SEGMENT = pa.schema([*_BUCKETED_RUN, ("is_crowded", pa.bool_()), ("content", pa.binary())])
 
 _BATCH_BYTES = 4 * 2**20
 _SUFFIX_ARRAY_BYTES = 2**18
@@ -54,11 +55,12 @@ def remove_repeated_passages(
 
     A byte goes if it lies in ``min_bytes`` bytes of UTF-8 that also start earlier in the input: in a document
     with a smaller id, or further up in its own. Matches never cross documents. ``removed`` lists the maximal
-    ranges ``(start, end)``; as they may end within a character, ``content`` is binary. The result is exact:
-    a bucket above ``segments_per_bucket`` is spread out window by window.
+    ranges ``(start, end)``; as they may end within a character, ``content`` is binary. The result is exact,
+    and the same for any ``segments_per_bucket``, which bounds what one suffix array must hold together.
 
     A null text is empty. Repeated rows are one document and each gets its result. Different texts under one id
-    are ordered by their hash. A row without an id isn't compared and comes back unchanged.
+    are ordered by their hash. A row without an id isn't compared and comes back unchanged. Long texts are
+    searched whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < SHORTEST_WINDOW:
         raise ValueError(f"min_bytes must be at least {SHORTEST_WINDOW}")
@@ -66,13 +68,10 @@ def remove_repeated_passages(
     contents = id_and_text(docs, id_col, text_col).select(
         "doc_id", F.hash("text").alias("version"), F.col("text").cast("binary").alias("content")
     )
-    with releasing_shuffles(spark):
-        shared = _runs_in_shared_buckets(contents, min_bytes, segments_per_bucket)
-        segments = contents.join(shared, _DOCUMENT).mapInArrow(
-            partial(_cut_segments, window=min_bytes), from_arrow_schema(_SEGMENT)
-        )
-        by_bucket = segments.repartition("bucket").sortWithinPartitions("bucket")
-        repeats = save_table(by_bucket.mapInArrow(partial(_find_repeats, window=min_bytes), from_arrow_schema(_RUN)))
+    with releasing_shuffles(spark), scratch_folder(spark, "segments") as folder:
+        shared = contents.join(_runs_in_shared_buckets(contents, min_bytes, segments_per_bucket), _DOCUMENT)
+        segments = shared.mapInArrow(partial(_cut_segments, window=min_bytes), from_arrow_schema(_SEGMENT))
+        repeats = save_table(_repeated_runs(segments, min_bytes, segments_per_bucket, folder))
     covered = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("end"))
     ranges = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(covered)).alias("ranges"))
     return contents.join(ranges, _DOCUMENT, "left").mapInArrow(
@@ -92,6 +91,37 @@ def _runs_in_shared_buckets(contents: DataFrame, window: int, segments_per_bucke
         return save_table(shared.groupBy(*_DOCUMENT).agg(F.collect_set(run).alias("runs")))
 
 
+def _repeated_runs(segments: DataFrame, window: int, segments_per_bucket: int, folder: str) -> DataFrame:
+    """The runs of windows that also occur earlier."""
+    segments, is_crowded = save_table(segments, f"{folder}/all"), F.col("is_crowded")
+    crowded = segments.where(is_crowded)
+    distinct = save_table(_earliest_of_each_kind(crowded), f"{folder}/distinct")
+    thinned = with_group_size(distinct, "bucket", "size").withColumn("is_crowded", F.col("size") > segments_per_bucket)
+    windows = _single_windows(thinned.where(is_crowded), window)
+    sortable = segments.unionByName(thinned.drop("size")).where(~is_crowded)
+    found = sortable.repartition("bucket").sortWithinPartitions("bucket")
+    found = found.mapInArrow(partial(_find_repeats, window=window), from_arrow_schema(_RUN))
+    return found.union(_runs_except(crowded, distinct)).union(_runs_except(windows, _earliest_of_each_kind(windows)))
+
+
+def _earliest_of_each_kind(segments: DataFrame) -> DataFrame:
+    return top_per_group(segments, ["content"], [F.col(name) for name in _PLACE], 1, "rank").drop("rank")
+
+
+def _runs_except(segments: DataFrame, earliest: DataFrame) -> DataFrame:
+    return segments.select(_RUN.names).join(earliest.select(_PLACE), _PLACE, "left_anti")
+
+
+def _single_windows(segments: DataFrame, window: int) -> DataFrame:
+    skipped = F.col("skipped")
+    return segments.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))).select(
+        *_DOCUMENT,
+        (F.col("start") + skipped).alias("start"),
+        F.lit(1).cast("long").alias("windows"),
+        F.substring("content", skipped.cast("int") + 1, window).alias("content"),
+    )
+
+
 def _list_runs(batches: Batches, window: int) -> Batches:
     for batch in slices(batches, "content", _BATCH_BYTES):
         runs = [minimizer_runs(content, window) for content in batch["content"].to_pylist()]
@@ -101,67 +131,37 @@ def _list_runs(batches: Batches, window: int) -> Batches:
 
 
 def _cut_segments(batches: Batches, window: int) -> Batches:
-    """The segments of the listed runs. Copies within a batch are settled here, before they can crowd a task."""
-    for batch in slices(batches, "content", _BATCH_BYTES // 2):
+    for batch in slices(batches, "content", _BATCH_BYTES):
         runs, owners = pa.RecordBatch.from_struct_array(batch["runs"].flatten()), _owners(batch["runs"])
-        pieces = _substrings(batch["content"], owners, numbers(runs["start"]), numbers(runs["windows"]) + window - 1)
-        columns = [*batch.select(_DOCUMENT).take(owners).columns, *runs.drop_columns("is_crowded").columns, pieces]
-        segments, is_crowded = pa.record_batch(columns, schema=_SEGMENT), numbers(runs["is_crowded"])
-        yield from _firsts_and_copies(segments.filter(~is_crowded))
-        crowded, copies = _firsts_and_copies(segments.filter(is_crowded))
-        yield copies
-        for part in slices([crowded], "content", _SUFFIX_ARRAY_BYTES):
-            yield from _firsts_and_copies(_single_windows(part, window))
+        contents, starts = batch["content"].to_pylist(), numbers(runs["start"])
+        bounds = np.transpose([owners, starts, starts + numbers(runs["windows"]) + window - 1]).tolist()
+        pieces = [contents[row][start:end] for row, start, end in bounds]
+        yield pa.record_batch([*batch.select(_DOCUMENT).take(owners).columns, *runs.columns, pieces], schema=_SEGMENT)
 
 
 def _owners(lists: pa.ListArray) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), numbers(lists.value_lengths().fill_null(0)))
 
 
-def _substrings(contents: pa.Array, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> list[bytes]:
-    whole = contents.to_pylist()
-    return [whole[row][start:end] for row, start, end in np.transpose([rows, starts, starts + lengths]).tolist()]
+def _find_repeats(batches: Batches, window: int) -> Batches:
+    """Segments arrive sorted by bucket. Sorting suffixes is spared for copies and for what is then left alone."""
+    for rows in whole_groups(batches, "bucket"):
+        segments, copies = _firsts_and_copies(rows)
+        yield copies.select(_RUN.names)
+        opens_bucket = starts_run(numbers(segments["bucket"]))
+        may_repeat = ~(opens_bucket & np.roll(opens_bucket, -1)) | numbers(segments["loops"])
+        for block in _blocks_of_buckets(segments.filter(may_repeat)):
+            yield _repeats_in_block(block.sort_by([(name, "ascending") for name in _PLACE]), window)
 
 
 def _firsts_and_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The earliest of each set of equal segments, and the later ones without bytes and bucketed by document."""
+    """The earliest of each set of equal segments, with the buckets still together, and the later ones."""
     kinds = numbers(segments["content"].dictionary_encode().indices)
     keys = [kinds, *(numbers(segments[name]) for name in _PLACE)]
     order = np.lexsort(keys[::-1])
     order = order[starts_run(*(key[order] for key in keys))]
     is_first = starts_run(kinds[order])
-    copies = segments.drop_columns("content").take(order[~is_first])
-    columns = [*copies.select(_RUN.names).columns, copies["doc_id"], copies["loops"], pa.nulls(len(copies), "binary")]
-    return segments.take(order[is_first]), pa.record_batch(columns, schema=_SEGMENT)
-
-
-def _single_windows(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Every window as a segment of its own, bucketed by its whole content."""
-    counts = numbers(segments["windows"])
-    owners, skipped = np.repeat(np.arange(len(segments)), counts), places_within(counts)
-    pieces = _substrings(segments["content"], owners, skipped, window)
-    buckets = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64).view(np.int64)
-    runs = _runs_within(segments, owners, skipped, np.ones_like(skipped))
-    return pa.record_batch([*runs.columns, buckets, np.zeros(len(pieces), bool), pieces], schema=_SEGMENT)
-
-
-def _runs_within(
-    segments: pa.RecordBatch, owners: np.ndarray, skipped: np.ndarray, windows: np.ndarray
-) -> pa.RecordBatch:
-    starts = numbers(segments["start"])[owners] + skipped
-    return pa.record_batch([*segments.select(_DOCUMENT).take(owners).columns, starts, windows], schema=_RUN)
-
-
-def _find_repeats(batches: Batches, window: int) -> Batches:
-    """The runs of windows that also occur earlier, from segments that arrive sorted by bucket."""
-    for rows in whole_groups(batches, "bucket"):
-        yield rows.filter(rows["content"].is_null()).select(_RUN.names)
-        segments, copies = _firsts_and_copies(rows.filter(rows["content"].is_valid()))
-        yield copies.select(_RUN.names)
-        opens_bucket = starts_run(numbers(segments["bucket"]))
-        may_repeat = ~(opens_bucket & np.roll(opens_bucket, -1)) | numbers(segments["loops"])
-        for block in _blocks_of_buckets(segments.filter(may_repeat)):
-            yield _repeats_in_block(block.sort_by([(name, "ascending") for name in _PLACE]), window)
+    return segments.take(order[is_first]), segments.take(order[~is_first])
 
 
 def _blocks_of_buckets(segments: pa.RecordBatch) -> Batches:
@@ -176,7 +176,9 @@ def _repeats_in_block(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     positions, offsets = suffixes.later_repeats(window), offsets_of(suffixes.lengths)
     firsts = np.flatnonzero(starts_run(positions - np.arange(len(positions))))
     owners = np.searchsorted(offsets, positions[firsts], side="right") - 1
-    return _runs_within(segments, owners, positions[firsts] - offsets[owners], np.diff(firsts, append=len(positions)))
+    starts = numbers(segments["start"])[owners] + positions[firsts] - offsets[owners]
+    windows = np.diff(firsts, append=len(positions))
+    return pa.record_batch([*segments.select(_DOCUMENT).take(owners).columns, starts, windows], schema=_RUN)
 
 
 def _cut_out(batches: Batches) -> Batches:
@@ -197,8 +199,7 @@ def _merge_ranges(ranges: pa.ListArray) -> pa.ListArray:
     opens[1:] = starts[1:] > reach[:-1]
     closes = np.roll(opens, -1)
     merged = pa.StructArray.from_arrays([(starts - shift)[opens], (reach - shift)[closes]], ["start", "end"])
-    offsets = offsets_of(np.bincount(owners[opens], minlength=len(ranges)))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), merged)
+    return as_lists(merged, np.bincount(owners[opens], minlength=len(ranges)))
 
 
 def _outside(content: bytes, ranges: list[dict[str, int]]) -> Iterator[bytes]:
