@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dockmark.operators.graphs import connected_components
-from dockmark.operators.relational import join_with_hot_keys
+from dockmark.operators.relational import join_with_hot_keys, shuffle_partitions
 from dockmark.workspace import save_and_measure, save_table
 
 _EDGES_PER_TASK = 500_000
@@ -33,7 +33,12 @@ def tiles(rows: DataFrame, key: str, weight: Column, capacity: int) -> GroupedDa
         F.explode(F.sequence(F.lit(0), by_side("other_blocks", "probe_blocks") - 1)).alias("facing"),
     )
     placed = dealt.select(*rows.columns, by_side("own", "facing").alias("across"), by_side("facing", "own").alias("up"))
-    return placed.groupBy(key, "across", "up")
+    return spread_groups(placed, key, "across", "up")
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group for work that is costly per byte. Left alone, Spark would pack the groups into few tasks by their size."""
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
 def components_of(edges: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dockmark.llm.batches import Batches, numbers, slices
 from dockmark.llm.corpus import id_and_text
-from dockmark.llm.links import components_of, tiles, with_component_id
+from dockmark.llm.links import components_of, spread_groups, tiles, with_component_id
 from dockmark.llm.lsh_forest import PLACES_SCHEMA, Forest, candidate_pairs
 from dockmark.llm.shingles import hashed_sets, min_hashes, overlaps
 from dockmark.operators.graphs import smallest_connected
@@ -111,7 +111,7 @@ class _Verifier:
         members = join_with_hot_keys(members, sizes, ["family"])
         blocks = members.withColumns({"block": F.pmod(F.xxhash64("node"), "blocks"), "is_probe": F.lit(True)})
         is_split = F.col("blocks") > 1
-        linked = self._link(blocks.groupBy("family", "block"))
+        linked = self._link(spread_groups(blocks, "family", "block"))
         linked, measured = save_and_measure(linked, save_table, split=F.count_if(is_split))
         settled = linked.where(~is_split).select("node", "component")
         if not measured["split"]:
