@@ -1,7 +1,7 @@
 """Cutting a text into runs of windows that share a minimizer (Roberts and others, 2004).
 
-A window's minimizer is the smallest hash among its short substrings. It depends on nothing but the
-window's bytes, so equal windows anywhere have the same one, and it changes only every few dozen bytes.
+A window's minimizer is the smallest hash among its grams, the substrings of one length. It depends on
+nothing but the window's bytes, so equal windows anywhere have the same one, and neighbours mostly do too.
 """
 
 from __future__ import annotations
@@ -20,18 +20,23 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_PER_STEP = 2**16
 
 
-def minimizer_runs(content: bytes, window: int) -> np.ndarray:
+def gram_lengths(window: int) -> list[int]:
+    """From coarse to fine. A longer gram makes shorter runs, and fewer different windows share it; at last none."""
+    return sorted({max(length, SHORTEST_WINDOW) for length in (window // 24 * 8, window - 7, window)})
+
+
+def minimizer_runs(content: bytes, window: int, gram: int) -> np.ndarray:
     """Rows of ``(minimizer, first start, windows, loops)`` that cover each window of ``content`` once.
 
     ``loops`` is 1 if the minimizer recurs within the run; only then can two of its windows be equal.
     """
     starts = range(0, len(content) - window + 1, _WINDOWS_PER_STEP)
-    steps = [_runs(content[start : start + _WINDOWS_PER_STEP + window - 1], window, start) for start in starts]
+    steps = [_runs(content[start : start + _WINDOWS_PER_STEP + window - 1], window, gram, start) for start in starts]
     return np.concatenate(steps) if steps else np.empty((0, 4), np.int64)
 
 
-def _runs(content: bytes, window: int, offset: int) -> np.ndarray:
-    hashes, gram = _gram_hashes(content, window // 3)
+def _runs(content: bytes, window: int, gram: int, offset: int) -> np.ndarray:
+    hashes = _gram_hashes(content, gram)
     grams_per_window = window - gram + 1
     minima = _sliding_minimum(hashes, grams_per_window)
     is_new = starts_run(minima)
@@ -48,14 +53,15 @@ def _runs(content: bytes, window: int, offset: int) -> np.ndarray:
     return runs if runs[:, 2].max() <= grams_per_window else _cut_long_runs(runs, grams_per_window)
 
 
-def _gram_hashes(content: bytes, longest: int) -> tuple[np.ndarray, int]:
-    """The hash at every position of a gram of 8 bytes, doubled while that stays within ``longest``."""
-    hashes, gram = eight_bytes_at(content) * _MULTIPLIER, SHORTEST_WINDOW
-    while 2 * gram <= longest:
-        left = hashes[:-gram]
-        hashes = ((left ^ (left >> np.uint64(29))) * _MULTIPLIER + hashes[gram:]) * _MULTIPLIER
-        gram *= 2
-    return hashes, gram
+def _gram_hashes(content: bytes, gram: int) -> np.ndarray:
+    """The hash of the ``gram`` bytes at every position, built up from those of 8 bytes by doubling."""
+    hashes, covered = eight_bytes_at(content) * _MULTIPLIER, SHORTEST_WINDOW
+    while covered < gram:
+        step = min(covered, gram - covered)
+        left = hashes[:-step]
+        hashes = ((left ^ (left >> np.uint64(29))) * _MULTIPLIER + hashes[step:]) * _MULTIPLIER
+        covered += step
+    return hashes
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

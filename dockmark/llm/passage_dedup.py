@@ -5,14 +5,14 @@ segments whose windows share a minimizer, so that equal windows always fall into
 A segment that is alone in its bucket holds no repeat and never leaves its document. The others are
 shuffled by bucket, and suffix arrays over whole buckets find the windows that aren't the first of their kind.
 
-A bucket that is too crowded for one task is thinned first: of equal segments only the earliest goes on.
-If a common phrase in ever new surroundings still crowds it, its windows are grouped one by one.
+A bucket that is too crowded for one task is thinned: of equal segments only the earliest goes on. These are
+then cut again like texts, with longer grams, which tell a common phrase's different surroundings apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +23,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockmark.llm.batches import Batches, as_lists, cut_at, numbers, offsets_of, slices, starts_run, whole_groups
 from dockmark.llm.corpus import id_and_text
-from dockmark.llm.minimizers import SHORTEST_WINDOW, minimizer_runs
+from dockmark.llm.minimizers import SHORTEST_WINDOW, gram_lengths, minimizer_runs
 from dockmark.llm.suffix_array import SuffixArray
-from dockmark.operators.relational import join_with_hot_keys, top_per_group, with_group_size
+from dockmark.operators.relational import join_with_hot_keys, top_per_group
 from dockmark.shipping import ship_by_value
-from dockmark.workspace import releasing_shuffles, save_table, scratch_folder
+from dockmark.workspace import releasing_shuffles, save_and_measure, save_table, scratch_folder
 
 ship_by_value(__name__)
 
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "start"]
 
-# A run is ``windows`` consecutive windows from ``start``. A segment is a run with its bytes.
+# A piece is a document's ``content`` from ``offset`` on. A run is ``windows`` consecutive windows from ``start``.
+# A segment is a run with its bytes; one without them is already known to be a repeat.
+_PIECE = [*_DOCUMENT, "offset"]
 _RUN = pa.schema({"doc_id": pa.int64(), "version": pa.int32(), "start": pa.int64(), "windows": pa.int64()})
-_BUCKETED_RUN = pa.schema([*_RUN, ("bucket", pa.int64()), ("loops", pa.bool_())])
-_SEGMENT = pa.schema([*_BUCKETED_RUN, ("is_crowded", pa.bool_()), ("content", pa.binary())])
+_BUCKET = pa.schema({"bucket": pa.int64(), "loops": pa.bool_()})
+_RUN_OF_PIECE = pa.schema([*_RUN, *_BUCKET, ("offset", pa.int64())])
+_SEGMENT = pa.schema([*_RUN, *_BUCKET, ("is_crowded", pa.bool_()), ("content", pa.binary())])
 
 _BATCH_BYTES = 4 * 2**20
 _SUFFIX_ARRAY_BYTES = 2**18
@@ -68,10 +71,9 @@ def remove_repeated_passages(
     contents = id_and_text(docs, id_col, text_col).select(
         "doc_id", F.hash("text").alias("version"), F.col("text").cast("binary").alias("content")
     )
+    pieces = contents.dropna(subset="doc_id").withColumn("offset", F.lit(0).cast("long"))
     with releasing_shuffles(spark), scratch_folder(spark, "segments") as folder:
-        shared = contents.join(_runs_in_shared_buckets(contents, min_bytes, segments_per_bucket), _DOCUMENT)
-        segments = shared.mapInArrow(partial(_cut_segments, window=min_bytes), from_arrow_schema(_SEGMENT))
-        repeats = save_table(_repeated_runs(segments, min_bytes, segments_per_bucket, folder))
+        repeats = save_table(_repeated_runs(pieces, min_bytes, segments_per_bucket, folder))
     covered = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("end"))
     ranges = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(covered)).alias("ranges"))
     return contents.join(ranges, _DOCUMENT, "left").mapInArrow(
@@ -79,64 +81,61 @@ def remove_repeated_passages(
     )
 
 
-def _runs_in_shared_buckets(contents: DataFrame, window: int, segments_per_bucket: int) -> DataFrame:
-    """For each document, the list of its runs whose minimizer occurs more than once in the corpus."""
-    comparable = contents.where(F.col("doc_id").isNotNull())
-    with scratch_folder(contents.sparkSession, "minimizers") as folder:
-        runs = comparable.mapInArrow(partial(_list_runs, window=window), from_arrow_schema(_BUCKETED_RUN))
+def _repeated_runs(pieces: DataFrame, window: int, segments_per_bucket: int, folder: str) -> DataFrame:
+    """The runs of windows that also occur earlier."""
+    sortable, copies = [], []
+    has_bytes, is_crowded = F.col("content").isNotNull(), F.col("is_crowded")
+    for gram in gram_lengths(window):
+        shared = pieces.join(_runs_in_shared_buckets(pieces, window, gram, segments_per_bucket), _PIECE)
+        segments, measured = save_and_measure(
+            shared.mapInArrow(partial(_cut_segments, window=window), from_arrow_schema(_SEGMENT)),
+            partial(save_table, folder=f"{folder}/{gram}"),
+            crowded=F.count_if(is_crowded),
+        )
+        sortable.append(segments.where(has_bytes & ~is_crowded))
+        copies.append(segments.where(~has_bytes).select(_RUN.names))
+        if not measured["crowded"]:
+            break
+        crowded = segments.where(has_bytes & is_crowded)
+        earliest = save_table(top_per_group(crowded, ["content"], list(map(F.col, _PLACE)), 1), f"{folder}/{gram}-rest")
+        copies.append(crowded.select(_RUN.names).join(earliest, _PLACE, "left_anti"))
+        pieces = earliest.select(*_DOCUMENT, "content", F.col("start").alias("offset"))
+    by_bucket = reduce(DataFrame.union, sortable).repartition("bucket").sortWithinPartitions("bucket")
+    found = by_bucket.mapInArrow(partial(_find_repeats, window=window), from_arrow_schema(_RUN))
+    return reduce(DataFrame.union, copies, found)
+
+
+def _runs_in_shared_buckets(pieces: DataFrame, window: int, gram: int, segments_per_bucket: int) -> DataFrame:
+    """For each piece, the list of its runs whose minimizer occurs more than once among all pieces."""
+    with scratch_folder(pieces.sparkSession, "minimizers") as folder:
+        runs = pieces.mapInArrow(partial(_list_runs, window=window, gram=gram), from_arrow_schema(_RUN_OF_PIECE))
         runs = save_table(runs, f"{folder}/runs")
         sizes = runs.groupBy("bucket").agg((F.count("*") + F.count_if("loops")).alias("size"))
         shared = join_with_hot_keys(runs, sizes.where(F.col("size") > 1), ["bucket"])
         run = F.struct("start", "windows", "bucket", "loops", (F.col("size") > segments_per_bucket).alias("is_crowded"))
-        return save_table(shared.groupBy(*_DOCUMENT).agg(F.collect_set(run).alias("runs")))
-
-
-def _repeated_runs(segments: DataFrame, window: int, segments_per_bucket: int, folder: str) -> DataFrame:
-    """The runs of windows that also occur earlier."""
-    segments, is_crowded = save_table(segments, f"{folder}/all"), F.col("is_crowded")
-    crowded = segments.where(is_crowded)
-    distinct = save_table(_earliest_of_each_kind(crowded), f"{folder}/distinct")
-    thinned = with_group_size(distinct, "bucket", "size").withColumn("is_crowded", F.col("size") > segments_per_bucket)
-    windows = _single_windows(thinned.where(is_crowded), window)
-    sortable = segments.unionByName(thinned.drop("size")).where(~is_crowded)
-    found = sortable.repartition("bucket").sortWithinPartitions("bucket")
-    found = found.mapInArrow(partial(_find_repeats, window=window), from_arrow_schema(_RUN))
-    return found.union(_runs_except(crowded, distinct)).union(_runs_except(windows, _earliest_of_each_kind(windows)))
-
-
-def _earliest_of_each_kind(segments: DataFrame) -> DataFrame:
-    return top_per_group(segments, ["content"], [F.col(name) for name in _PLACE], 1, "rank").drop("rank")
-
-
-def _runs_except(segments: DataFrame, earliest: DataFrame) -> DataFrame:
-    return segments.select(_RUN.names).join(earliest.select(_PLACE), _PLACE, "left_anti")
-
-
-def _single_windows(segments: DataFrame, window: int) -> DataFrame:
-    skipped = F.col("skipped")
-    return segments.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))).select(
-        *_DOCUMENT,
-        (F.col("start") + skipped).alias("start"),
-        F.lit(1).cast("long").alias("windows"),
-        F.substring("content", skipped.cast("int") + 1, window).alias("content"),
-    )
+        return save_table(shared.groupBy(*_PIECE).agg(F.collect_set(run).alias("runs")))
 
 
-def _list_runs(batches: Batches, window: int) -> Batches:
+def _list_runs(batches: Batches, window: int, gram: int) -> Batches:
     for batch in slices(batches, "content", _BATCH_BYTES):
-        runs = [minimizer_runs(content, window) for content in batch["content"].to_pylist()]
-        owners = batch.select(_DOCUMENT).take(np.repeat(np.arange(len(batch)), [len(found) for found in runs]))
+        runs = [minimizer_runs(content, window, gram) for content in batch["content"].to_pylist()]
+        *document, offsets = batch.select(_PIECE).take(np.repeat(np.arange(len(batch)), list(map(len, runs)))).columns
         buckets, starts, windows, loops = np.concatenate(runs).T
-        yield pa.record_batch([*owners.columns, starts, windows, buckets, loops > 0], schema=_BUCKETED_RUN)
+        columns = [*document, starts + numbers(offsets), windows, buckets, loops > 0, offsets]
+        yield pa.record_batch(columns, schema=_RUN_OF_PIECE)
 
 
 def _cut_segments(batches: Batches, window: int) -> Batches:
+    """The segments of the listed runs. Copies within a batch are settled here and so travel without their bytes."""
     for batch in slices(batches, "content", _BATCH_BYTES):
         runs, owners = pa.RecordBatch.from_struct_array(batch["runs"].flatten()), _owners(batch["runs"])
-        contents, starts = batch["content"].to_pylist(), numbers(runs["start"])
+        contents, starts = batch["content"].to_pylist(), numbers(runs["start"]) - numbers(batch["offset"])[owners]
         bounds = np.transpose([owners, starts, starts + numbers(runs["windows"]) + window - 1]).tolist()
-        pieces = [contents[row][start:end] for row, start, end in bounds]
-        yield pa.record_batch([*batch.select(_DOCUMENT).take(owners).columns, *runs.columns, pieces], schema=_SEGMENT)
+        cut = [contents[row][start:end] for row, start, end in bounds]
+        segments = pa.record_batch([*batch.select(_DOCUMENT).take(owners).columns, *runs.columns, cut], schema=_SEGMENT)
+        firsts, copies = _firsts_and_copies(segments)
+        yield firsts
+        yield copies.drop_columns("content").append_column("content", pa.nulls(len(copies), pa.binary()))
 
 
 def _owners(lists: pa.ListArray) -> np.ndarray:
@@ -155,7 +154,7 @@ def _find_repeats(batches: Batches, window: int) -> Batches:
 
 
 def _firsts_and_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The earliest of each set of equal segments, with the buckets still together, and the later ones."""
+    """The earliest of each set of equal segments, in the order in which the sets first appear, and the later ones."""
     kinds = numbers(segments["content"].dictionary_encode().indices)
     keys = [kinds, *(numbers(segments[name]) for name in _PLACE)]
     order = np.lexsort(keys[::-1])

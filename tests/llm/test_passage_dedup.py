@@ -34,10 +34,10 @@ def test_the_suffix_array_is_the_sorted_suffixes(strings):
 
 
 @settings(deadline=None, database=None)
-@given(REPETITIVE_BYTES, st.integers(8, 60))
-def test_equal_windows_share_a_bucket_and_only_looping_runs_hold_them_twice(content, window):
+@given(REPETITIVE_BYTES, st.integers(8, 60), st.integers(8, 60))
+def test_equal_windows_share_a_bucket_and_only_looping_runs_hold_them_twice(content, window, gram):
     starts, buckets = [], {}
-    for bucket, first, count, loops in minimizer_runs(content, window).tolist():
+    for bucket, first, count, loops in minimizer_runs(content, window, min(gram, window)).tolist():
         starts += range(first, first + count)
         windows = {content[start : start + window] for start in range(first, first + count)}
         assert loops or len(windows) == count
