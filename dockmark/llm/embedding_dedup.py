@@ -4,7 +4,7 @@ Every vector lives in one cell of an inverted multi-index and visits the cells n
 of a label are cut into shards, and a visitor travels once to each shard that it has cells in. There it
 is compared with the residents of those cells. Only counts and spanning edges leave a task, never all pairs.
 
-A group of near copies that would crowd its cell beyond one block is set apart as a dense ball. Its members
+A group of near copies that would crowd its cell is set apart as a dense ball. Its members
 are linked by counting them, and only the vectors at its rim are compared with them.
 """
 
@@ -24,7 +24,7 @@ from dockmark.llm.corpus import column, hash_pair
 from dockmark.llm.dense_balls import NO_BALL, DenseBalls
 from dockmark.llm.links import components_of, with_component_id
 from dockmark.llm.multi_index import MultiIndex
-from dockmark.llm.vector_tiles import compare_in_tiles, in_one_cell, unit_matrix
+from dockmark.llm.vector_tiles import compare_in_tiles, in_one_cell, unit_matrix, vector_bytes
 from dockmark.operators.relational import join_with_hot_keys
 from dockmark.shipping import broadcast_with_code, ship_by_value
 from dockmark.workspace import save_and_measure, save_table
@@ -35,6 +35,10 @@ _ROWS_PER_CELL = 32
 _SAMPLES_PER_CODE = 16
 _ROWS_PER_STEP = 1024
 
+# The shares of a block that an average shard fills, so that few need a second one, and that make a dense ball.
+_SHARD_FILL = 0.75
+_BALL_FILL = 0.125
+
 # The sample that the codebooks are fitted to never has more components than this, however long the vectors.
 _MAX_SAMPLE_VALUES = 2**23
 
@@ -45,7 +49,7 @@ def find_similar_vectors(
     threshold: float = 0.95,
     target_recall: float = 0.97,
     sample_rows: int = 50_000,
-    block_rows: int = 2048,
+    block_bytes: int = 8 * 2**20,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -56,7 +60,7 @@ def find_similar_vectors(
     Vectors of the same length, and of the same label if ``label_col`` is given, are linked if their cosine in
     double precision is ``threshold`` or more. No link is false. About ``target_recall`` of the links right at
     the threshold are found, and more of the closer ones. The codebooks are fitted to at most ``sample_rows``
-    vectors, and every row is indexed. ``block_rows`` is how many vectors a task compares at once.
+    vectors, and every row is indexed. ``block_bytes`` bounds the vectors that a task compares at once.
 
     A vector that is null, empty or zero, that holds a null or non-finite value, or whose label is null is
     linked with nothing. Repeated rows are linked with each other. A row without an id is linked like any
@@ -68,19 +72,20 @@ def find_similar_vectors(
     rows = _with_nodes(vectors, id_col, vector_col, label_col)
     nodes = save_table(rows.dropna(subset="node").groupBy("node", "group", "vector").agg(F.count("*").alias("copies")))
     groups = nodes.groupBy("group").agg(F.count("*").alias("members"), F.max(F.size("vector")).alias("dimensions"))
-    groups, measured = save_and_measure(groups, save_table, largest=F.max(F.struct("members", "dimensions")))
-    members, dimensions = measured["largest"] or (1, 1)
+    largest = F.max(F.struct("members", "dimensions", vector_bytes(F.col("dimensions"))))
+    groups, measured = save_and_measure(groups, save_table, largest=largest)
+    members, dimensions, row_bytes = measured["largest"] or (1, 1, 1)
 
     sample, population = _sample(nodes, dimensions, sample_rows, seed)
-    balls = DenseBalls.find(sample, threshold, min_share=block_rows / population)
+    balls = DenseBalls.find(sample, threshold, min_share=_BALL_FILL * block_bytes / row_bytes / population)
     is_indexed = balls.place(sample)[0] == NO_BALL
     sample = sample[is_indexed] if is_indexed.any() else sample
     codes = max(min(isqrt(members // _ROWS_PER_CELL), len(sample) // _SAMPLES_PER_CODE), 1)
     index = MultiIndex.fit(sample, codes, threshold, target_recall, seed)
 
     placed = _place(join_with_hot_keys(nodes, groups.drop("dimensions"), ["group"]), index, balls)
-    meetings = _in_shards(placed, codes**2, block_rows).unionByName(_at_balls(placed))
-    compared = save_table(compare_in_tiles(meetings, threshold, block_rows).unionByName(_links_within_balls(placed)))
+    meetings = _in_shards(placed, codes**2, block_bytes).unionByName(_at_balls(placed))
+    compared = save_table(compare_in_tiles(meetings, threshold, block_bytes).unionByName(_links_within_balls(placed)))
 
     among_copies = nodes.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("links"))
     links = compared.select("node", "links").union(among_copies).groupBy("node").agg(F.sum("links").alias("links"))
@@ -95,7 +100,7 @@ def measure_recall(
     *,
     threshold: float = 0.95,
     query_step: int = 50,
-    block_rows: int = 2048,
+    block_bytes: int = 8 * 2**20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str | None = None,
@@ -109,7 +114,7 @@ def measure_recall(
     is_query = F.col("vec_id") % query_step == 0
     # A query weighs nothing, so only queries are credited with links. Each also finds its own row.
     queries = in_one_cell(rows.where(is_query).withColumn("copies", F.lit(0)), is_probe=True)
-    met = compare_in_tiles(queries.unionByName(in_one_cell(rows, is_probe=False)), threshold, block_rows)
+    met = compare_in_tiles(queries.unionByName(in_one_cell(rows, is_probe=False)), threshold, block_bytes)
     true_links = (met.agg(F.sum("links")).first()[0] or 0) - queries.count()
     return found.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
 
@@ -160,11 +165,12 @@ def _place_batches(batches: Batches, models: Broadcast[tuple[MultiIndex, DenseBa
         yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
 
-def _in_shards(placed: DataFrame, cells: int, block_rows: int) -> DataFrame:
+def _in_shards(placed: DataFrame, cells: int, block_bytes: int) -> DataFrame:
     """Each vector outside the balls as a resident of its own shard, and as a probe of every shard that it visits."""
+    shards = F.ceil(F.col("members") * vector_bytes(F.size("vector")) / (_SHARD_FILL * block_bytes))
 
     def role(cell: Column, is_probe: bool) -> Column:
-        number = F.floor(cell * F.ceil(F.col("members") / block_rows) / cells)
+        number = F.floor(cell * shards / cells)
         return F.struct(F.concat_ws("/", number, "group").alias("shard"), F.lit(is_probe).alias("is_probe"))
 
     visits = F.array_distinct(F.transform("cells", lambda cell: role(cell, True)))

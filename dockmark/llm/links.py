@@ -27,7 +27,8 @@ def tiles(rows: DataFrame, key: str, weight: Column, capacity: int) -> GroupedDa
         F.ceil(F.sum(F.when(is_probe, weight)) / capacity).alias("probe_blocks"),
         F.ceil(F.sum(F.when(~is_probe, weight)) / capacity).alias("other_blocks"),
     )
-    dealt = join_with_hot_keys(rows, blocks.dropna(), [key]).select(
+    # Saved, the counts have a known size, so Spark spares the rows a shuffle if they are few.
+    dealt = join_with_hot_keys(rows, save_table(blocks.dropna()), [key]).select(
         *rows.columns,
         F.pmod(F.xxhash64("node"), by_side("probe_blocks", "other_blocks")).alias("own"),
         F.explode(F.sequence(F.lit(0), by_side("other_blocks", "probe_blocks") - 1)).alias("facing"),

@@ -6,13 +6,15 @@ that it visits with its own first, the ``shard`` that it is sent to, and ``is_pr
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockmark.llm.batches import numbers
+from dockmark.llm.batches import numbers, starts_run
 from dockmark.llm.links import tiles
 from dockmark.llm.multi_index import unit_rows
 from dockmark.operators.graphs import smallest_connected
@@ -20,12 +22,20 @@ from dockmark.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-_PROBES_PER_MERGE = 256
+_PAIRS_PER_STEP = 2**17
+
+# Shorter vectors count as this long, which bounds the rows of a block.
+_FEWEST_DIMENSIONS = 64
+
 
+def vector_bytes(dimensions: Column) -> Column:
+    """What a vector takes of a block."""
+    return 8 * F.greatest(dimensions, F.lit(_FEWEST_DIMENSIONS))
 
-def compare_in_tiles(meetings: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+
+def compare_in_tiles(meetings: DataFrame, threshold: float, block_bytes: int) -> DataFrame:
     """``(node, centre, links)`` per tile and linked node: an edge into its component, and its links found there."""
-    tiled = tiles(meetings, "shard", F.lit(1), block_rows)
+    tiled = tiles(meetings, "shard", vector_bytes(F.size("vector")), block_bytes)
     return tiled.applyInArrow(lambda tile: _link_tile(tile, threshold), "node string, centre string, links long")
 
 
@@ -44,33 +54,29 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked row, the number of vectors that it is linked with here, and the centre of its component."""
     units, copies, is_probe = unit_matrix(tile["vector"]), numbers(tile["copies"]), numbers(tile["is_probe"])
     ranks = numbers(pc.rank(tile["node"], tiebreaker="dense"))
-    homes, visits = _visits(numbers(pc.list_flatten(tile["cells"])).reshape(len(tile), -1))
+    cells = numbers(pc.list_flatten(tile["cells"])).reshape(len(tile), -1)
     links, centres = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for cell in np.unique(homes[~is_probe]):
-        probes, residents = np.flatnonzero(is_probe & visits[cell]), np.flatnonzero(~is_probe & (homes == cell))
+    for probes, residents in _meetings(cells, is_probe):
+        from_probe, to_resident = np.nonzero(units[probes] @ units[residents].T >= threshold)
+        one, other = probes[from_probe], residents[to_resident]
         # Two vectors that visit each other's cells meet twice, and only one of the meetings may count.
-        counts = ~visits[np.ix_(homes[probes], residents)] | (ranks[probes, None] < ranks[residents])
-        is_linked = counts & (units[probes] @ units[residents].T >= threshold)
-        if is_linked.any():
-            links[probes] += is_linked @ copies[residents]
-            links[residents] += copies[probes] @ is_linked
-            centres = _merge(centres, probes, residents, is_linked)
+        counts = (ranks[one] < ranks[other]) | (cells[other] != cells[one, :1]).all(axis=1)
+        one, other = one[counts], other[counts]
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        if (centres[one] != centres[other]).any():
+            centres = smallest_connected(centres[one], centres[other], len(tile))[centres]
     return pa.table({"node": tile["node"], "centre": tile["node"].take(centres), "links": links}).filter(links > 0)
 
 
-def _visits(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the cells that the rows live in. Returns each row's own, and for each of them which rows visit it."""
-    inhabited, homes = np.unique(cells[:, 0], return_inverse=True)
-    rows, columns = np.nonzero(np.isin(cells, inhabited))
-    visits = np.zeros((len(inhabited), len(cells)), bool)
-    visits[np.searchsorted(inhabited, cells[rows, columns]), rows] = True
-    return homes, visits
-
-
-def _merge(centres: np.ndarray, probes: np.ndarray, residents: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
-    """Join the components of linked rows, a few probes at a time, since a dense cell has millions of links."""
-    for first in range(0, len(probes), _PROBES_PER_MERGE):
-        from_probe, to_resident = np.nonzero(is_linked[first : first + _PROBES_PER_MERGE])
-        ends = centres[probes[first + from_probe]], centres[residents[to_resident]]
-        centres = smallest_connected(*ends, len(centres))[centres]
-    return centres
+def _meetings(cells: np.ndarray, is_probe: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The probes that visit each cell with its residents; a few at a time where there are many."""
+    size, probes, residents = len(cells), np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+    visits = np.sort(cells[probes].astype(np.int64) * size + probes[:, None], axis=None)
+    visited, visitors = np.divmod(visits[starts_run(visits)], size)
+    residents = residents[np.argsort(cells[residents, 0])]
+    for of_cell in np.split(residents, np.flatnonzero(starts_run(cells[residents, 0])))[1:]:
+        cell, step = cells[of_cell[0], 0], max(_PAIRS_PER_STEP // len(of_cell), 1)
+        first, end = np.searchsorted(visited, [cell, cell + 1])
+        for start in range(first, end, step):
+            yield visitors[start : min(start + step, end)], of_cell

@@ -26,13 +26,13 @@ def test_recall_against_brute_force_with_many_links_near_the_threshold(spark):
     vectors = (centres[random.integers(600, size=4000)] + random.normal(scale=0.27, size=(4000, 64))).astype("f4")
     labels = random.integers(2, size=len(vectors))
     rows = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    found = find_similar_vectors(rows, threshold=0.93, label_col="label", block_rows=500)
+    found = find_similar_vectors(rows, threshold=0.93, label_col="label", block_bytes=256_000)
     links = np.array(sorted(tuples(found)))[:, 1]
     true_links = np.array(brute_force.similar_vectors(vectors, labels, 0.93))[:, 1]
     assert true_links.sum() > 5000
     assert (links <= true_links).all()
     assert links.sum() >= 0.95 * true_links.sum()
-    measured = measure_recall(rows, found, threshold=0.93, label_col="label", query_step=5, block_rows=500)
+    measured = measure_recall(rows, found, threshold=0.93, label_col="label", query_step=5, block_bytes=256_000)
     assert measured == pytest.approx(links[::5].sum() / true_links[::5].sum())
 
 
@@ -45,7 +45,7 @@ def test_touching_dense_clusters_over_many_tiles_count_each_link_once(spark, spr
     labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
     expected = brute_force.similar_vectors(vectors, labels, 0.93)
-    assert_same_rows(similar(spark, rows, block_rows=100, target_recall=1), expected)
+    assert_same_rows(similar(spark, rows, block_bytes=51_200, target_recall=1), expected)
 
 
 def test_a_third_of_all_rows_as_near_copies_is_one_ball_that_nobody_visits():
