@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dockmark.llm.batches import Batches, numbers, offsets_of, slices, split_words
 from dockmark.llm.corpus import column, id_and_text
-from dockmark.llm.lattice import MIN_PROBABILITY, PieceTrie, lattices, log_likelihoods
+from dockmark.llm.lattice import MIN_PROBABILITY, PieceTrie, Segmentations
 from dockmark.llm.vocabulary import default_file, read_ranks
 from dockmark.shipping import broadcast_with_code, ship_by_value
 from dockmark.workspace import save_table, scratch_folder
@@ -39,6 +39,9 @@ _SMOOTHING = 1e-3
 
 _BATCH_BYTES = 8 * 2**20
 
+# Scoring holds a number per word and language, so batches shrink as the languages grow beyond this many.
+_LANGUAGES_PER_FULL_BATCH = 8
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -57,17 +60,18 @@ class LanguageModel:
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+        batch_bytes = min(_BATCH_BYTES, _BATCH_BYTES * _LANGUAGES_PER_FULL_BATCH // len(self.languages))
 
         def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                parts = slices([pa.record_batch({"text": texts})], "text", _BATCH_BYTES)
+                parts = slices([pa.record_batch({"text": texts})], "text", batch_bytes)
                 yield pa.concat_arrays([self._classify(part["text"]) for part in parts])
 
         return F.arrow_udf(classify, "language string, score double")(F.when(has_letter(text), text).otherwise(""))
 
     def _classify(self, texts: pa.Array) -> pa.StructArray:
         words, codes, counts = split_words(texts)
-        by_word = log_likelihoods(self.trie.value, self.probabilities.value, words)
+        by_word = Segmentations(self.trie.value, words).log_likelihoods(self.probabilities.value)
         has_words = counts > 0
         starts = offsets_of(counts)[:-1][has_words]
         by_text = np.zeros((len(self.languages), len(texts)))
@@ -151,8 +155,7 @@ def _expected_counts(batches: Batches, model: LanguageModel) -> Batches:
     counts = np.zeros_like(model.probabilities.value)
     for batch in batches:
         for language, rows in _by_language(batch):
-            index, weights = model.languages.index(language), numbers(rows["n"])
-            for owners, lattice in lattices(model.trie.value, rows["word"]):
-                counts[:, index] += lattice.expected_counts(model.probabilities.value[:, index], weights[owners])
+            index, words = model.languages.index(language), Segmentations(model.trie.value, rows["word"])
+            counts[:, index] += words.expected_counts(model.probabilities.value[:, index], numbers(rows["n"]))
     pieces, languages = np.nonzero(counts)
     yield pa.record_batch({"piece": pieces, "language": languages, "n": counts[pieces, languages]})

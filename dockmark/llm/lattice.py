@@ -1,20 +1,27 @@
-"""Sums over all the ways to cut words into the pieces of a vocabulary, for many words at once."""
+"""Sums over all the ways to cut words into the pieces of a vocabulary, for many words at once.
+
+The forward algorithm runs on two levels, so that a word of any length is summed exactly and still in bulk.
+Short stretches are summed side by side, once from each place at which a segmentation can enter them. Their sums
+are then chained in logarithms. Most words are one stretch; text in a script without spaces has many.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dockmark.llm.batches import joined_bytes, offsets_of, places_within
+from dockmark.llm.batches import joined_bytes, offsets_of, starts_run
 from dockmark.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-# Longer words are scored in stretches of this many bytes, so that no product of probabilities underflows.
+# No product of this many probabilities of at least MIN_PROBABILITY underflows.
 STRETCH_BYTES = 32
 MIN_PROBABILITY = 1e-9
 
@@ -32,31 +39,41 @@ class PieceTrie:
         nodes = {prefix: node for node, prefix in enumerate(complete | prefixes)}
         self._steps = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in list(nodes)[256:]], dtype=np.int64)
 
-    def step(self, nodes: np.ndarray, next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``nodes`` continue with their next byte, and the nodes that those reach."""
-        found = self._steps.get_indexer(nodes * 256 + next_bytes)
-        continuing = np.flatnonzero(found >= 0)
-        return continuing, found[continuing] + 256
+    def matches(
+        self, data: np.ndarray, starts: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size in turn: which of ``starts`` begin a piece of that size within their ``room``, and which."""
+        rows, nodes, size = np.arange(len(starts)), data[starts].astype(np.int64), 1
+        while len(rows):
+            is_piece = nodes < len(self.pieces)
+            yield size, rows[is_piece], nodes[is_piece]
+            has_room = room[rows] > size
+            rows = rows[has_room]
+            found = self._steps.get_indexer(nodes[has_room] * 256 + data[starts[rows] + size])
+            continuing = np.flatnonzero(found >= 0)
+            rows, nodes, size = rows[continuing], found[continuing] + 256, size + 1
 
 
 class Lattice:
-    """Every occurrence of a piece in some stretches of bytes, as ``(start, end, stretches, pieces)`` by start."""
+    """Every piece that starts in one of some stretches of bytes. It may run on past the stretch, within ``room``.
+
+    The i-th way out leaves stretch ``rows[i]`` after ``exits[i]`` bytes.
+    """
 
-    def __init__(self, trie: PieceTrie, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-        self._lengths, self._arcs = lengths, []
+    def __init__(self, trie: PieceTrie, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, room: np.ndarray):
+        self._arcs = []
         for start in range(lengths.max()):
             rows = np.flatnonzero(lengths > start)
-            nodes, end = data[starts[rows] + start].astype(np.int64), start + 1
-            while len(rows):
-                is_piece = nodes < len(trie.pieces)
-                self._arcs.append((start, end, rows[is_piece], nodes[is_piece]))
-                has_more = lengths[rows] > end
-                rows = rows[has_more]
-                continuing, nodes = trie.step(nodes[has_more], data[starts[rows] + end])
-                rows, end = rows[continuing], end + 1
+            for size, found, pieces in trie.matches(data, starts[rows] + start, room[rows] - start):
+                self._arcs.append((start, start + size, rows[found], pieces))
+        self._shape = (max(end for _, end, _, _ in self._arcs) + 1, len(starts))
+        is_reached = np.zeros(self._shape, bool)
+        for _, end, rows, _ in self._arcs:
+            is_reached[end][rows] = True
+        self.rows, self.exits = np.nonzero(is_reached.T & (np.arange(len(is_reached)) >= lengths[:, None]))
 
     def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        reach = np.zeros((self._lengths.max() + 1, len(self._lengths), *probabilities.shape[1:]))
+        reach = np.zeros((*self._shape, *probabilities.shape[1:]))
         reach[0] = 1
         for start, end, rows, pieces in self._arcs:
             arriving = reach[start].take(rows, axis=0) * probabilities.take(pieces, axis=0)
@@ -64,14 +81,14 @@ class Lattice:
         return reach
 
     def likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """The probability of each stretch over all its segmentations, for each column of piece probabilities."""
-        return self._forward(probabilities)[self._lengths, np.arange(len(self._lengths))]
+        """The probability of each way out over all segmentations up to it, for each column of piece probabilities."""
+        return self._forward(probabilities)[self.exits, self.rows]
 
     def expected_counts(self, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is used in expectation if each stretch occurs ``weights`` times."""
-        reach, whole = self._forward(probabilities), (self._lengths, np.arange(len(self._lengths)))
+        """How often each piece is used in expectation if each way out is taken ``weights`` times."""
+        reach, ways_out = self._forward(probabilities), (self.exits, self.rows)
         remaining, counts = np.zeros_like(reach), np.zeros_like(probabilities)
-        remaining[whole] = weights / reach[whole]
+        remaining[ways_out] = weights / reach[ways_out]
         for start, end, rows, pieces in reversed(self._arcs):
             leaving = probabilities[pieces] * remaining[end][rows]
             remaining[start][rows] += leaving
@@ -79,21 +96,80 @@ class Lattice:
         return counts
 
 
-def lattices(trie: PieceTrie, words: pa.Array, languages: int = 1) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices that cover ``words``, each after a space, with the word that each of their stretches is from."""
-    data, lengths = joined_bytes(pc.binary_replace_slice(words, 0, 0, b" "))
-    stretches = -(-lengths // STRETCH_BYTES)
-    owners, skipped = np.repeat(np.arange(len(words)), stretches), places_within(stretches) * STRETCH_BYTES
-    starts, sizes = offsets_of(lengths)[owners] + skipped, np.minimum(lengths[owners] - skipped, STRETCH_BYTES)
-    by_size, step = np.argsort(sizes, kind="stable"), max(_LATTICE_CELLS // languages, 1024)
-    for first in range(0, len(by_size), step):
-        chosen = by_size[first : first + step]
-        yield owners[chosen], Lattice(trie, data, starts[chosen], sizes[chosen])
-
-
-def log_likelihoods(trie: PieceTrie, probabilities: np.ndarray, words: pa.Array) -> np.ndarray:
-    """The log probability of each word (rows) under each column of piece ``probabilities``."""
-    totals = np.zeros((len(words), probabilities.shape[1]))
-    for owners, lattice in lattices(trie, words, probabilities.shape[1]):
-        np.add.at(totals, owners, np.log(lattice.likelihoods(probabilities)))
-    return totals
+class _Legs(NamedTuple):
+    """A lattice's ways out as edges between nodes, in ``steps`` of which each depends only on earlier ones."""
+
+    lattice: Lattice
+    sources: np.ndarray
+    targets: np.ndarray
+    steps: list[slice]
+
+
+class Segmentations:
+    """All segmentations of ``words``, each after a space. The nodes are the entries of stretches, then word ends."""
+
+    def __init__(self, trie: PieceTrie, words: pa.Array):
+        self._trie = trie
+        self._data, lengths = joined_bytes(pc.binary_replace_slice(words, 0, 0, b" "))
+        self._bounds = offsets_of(lengths)
+        self._entries = self._find_entries()
+        self._owners, self._depths, self._lengths, self._room = self._locate(self._entries)
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """The log probability of each word (rows) under each column of piece ``probabilities``."""
+        return self._forward(probabilities)[len(self._entries) :]
+
+    def expected_counts(self, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often each piece is used in expectation if each word occurs ``weights`` times."""
+        reach, counts = self._forward(probabilities), np.zeros_like(probabilities)
+        remaining, word_ends = np.full_like(reach, -np.inf), slice(len(self._entries), None)
+        remaining[word_ends] = np.log(weights) - reach[word_ends]
+        for lattice, sources, targets, steps in map(self._legs, reversed(self._blocks(languages=1))):
+            logs = np.log(lattice.likelihoods(probabilities))
+            for step in reversed(steps):
+                np.logaddexp.at(remaining, sources[step], logs[step] + remaining[targets[step]])
+            counts += lattice.expected_counts(probabilities, np.exp(reach[sources] + logs + remaining[targets]))
+        return counts
+
+    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
+        word_starts = np.searchsorted(self._entries, self._bounds[:-1])
+        reach = np.full((len(self._entries) + len(word_starts), *probabilities.shape[1:]), -np.inf)
+        reach[word_starts] = 0
+        for lattice, sources, targets, steps in map(self._legs, self._blocks(languages=probabilities[0].size)):
+            logs = np.log(lattice.likelihoods(probabilities))
+            for step in steps:
+                np.logaddexp.at(reach, targets[step], reach[sources[step]] + logs[step])
+        return reach
+
+    def _locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each place's word, its stretch's number in that word, and the bytes left of the stretch and of the word."""
+        owners = np.searchsorted(self._bounds, places, "right") - 1
+        depths, passed = np.divmod(places - self._bounds[owners], STRETCH_BYTES)
+        room = self._bounds[owners + 1] - places
+        return owners, depths, np.minimum(STRETCH_BYTES - passed, room), room
+
+    def _find_entries(self) -> np.ndarray:
+        """The starts of the words, and the places where a piece that began in an earlier stretch ends."""
+        is_entry, lengths = np.zeros(len(self._data) + 1, bool), np.diff(self._bounds)
+        is_entry[self._bounds] = True
+        in_long_words = np.flatnonzero(np.repeat(lengths > STRETCH_BYTES, lengths))
+        for places in _in_parts(in_long_words, _LATTICE_CELLS):
+            _, _, left, room = self._locate(places)
+            for size, found, _ in self._trie.matches(self._data, places, room):
+                is_entry[places[found[left[found] <= size]] + size] = True
+        return np.flatnonzero(is_entry[:-1])
+
+    def _blocks(self, languages: int) -> list[np.ndarray]:
+        return _in_parts(np.lexsort([self._lengths, self._depths]), max(_LATTICE_CELLS // languages, 1024))
+
+    def _legs(self, block: np.ndarray) -> _Legs:
+        lattice = Lattice(self._trie, self._data, self._entries[block], self._lengths[block], self._room[block])
+        sources = block[lattice.rows]
+        targets, goes_on = len(self._entries) + self._owners[sources], lattice.exits < self._room[sources]
+        targets[goes_on] = np.searchsorted(self._entries, self._entries[sources[goes_on]] + lattice.exits[goes_on])
+        cuts = [*np.flatnonzero(starts_run(self._depths[sources])), len(sources)]
+        return _Legs(lattice, sources, targets, [slice(*step) for step in pairwise(cuts)])
+
+
+def _in_parts(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return [values[first : first + size] for first in range(0, len(values), size)]

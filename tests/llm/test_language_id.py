@@ -10,16 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockmark.llm.language_id import fit_language_model
-from dockmark.llm.lattice import PieceTrie, lattices, log_likelihoods
+from dockmark.llm.lattice import PieceTrie, Segmentations
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, tuples
 
 # Three made-up languages.
 SYLLABLES = {"ka": "ka ki ku to na mi".split(), "ro": "ro ré sch ung na".split(), "zh": list("山水火木金")}
 
-TRIE = PieceTrie([b" a", b"ab", b"aba", b"ba", b" abab", b"zzzz"])
+TRIE = PieceTrie([b" a", b"ab", b"aba", b"ba", b" abab", b"zzzz", b"x" * 70])
 PROBABILITIES = np.random.default_rng(0).dirichlet(np.ones(len(TRIE.pieces)))
 
+SHORT_WORDS = [b"ababa", b"b", b"zzz", b"abab"]
+# Pieces straddle the ends of the stretches at every offset, and one piece spans two whole stretches.
+LONG_WORDS = [b"c" * lead + b"ababa" + b"c" * 25 + b"zzzzzz" for lead in range(24, 36)] + [b"c" * 20 + b"x" * 73]
+
 
 def text_in(language: str, seed: int, words: int = 12) -> str:
     random = Random(seed)
@@ -43,19 +47,33 @@ def model(spark, vocabularies):
     return fit_language_model(documents(spark, rows + rows[:5] + odd), sample_per_language=40)
 
 
-def test_the_forward_algorithm_sums_all_segmentations():
-    words = [b"ababa", b"b", b"zzz", b"abab"]
+@pytest.mark.parametrize("words", [SHORT_WORDS, LONG_WORDS + SHORT_WORDS, []])
+def test_the_forward_algorithm_sums_all_segmentations(words):
     expected = [log(sum(prod(PROBABILITIES[cut]) for cut in segmentations(b" " + word))) for word in words]
-    assert log_likelihoods(TRIE, PROBABILITIES[:, None], pa.array(words))[:, 0] == pytest.approx(expected)
-
-
-def test_expected_counts_weigh_each_segmentation_by_its_probability():
-    cuts, expected = segmentations(b" ababa"), Counter()
+    found = Segmentations(TRIE, pa.array(words, pa.binary())).log_likelihoods(PROBABILITIES[:, None])
+    assert found[:, 0] == pytest.approx(expected)
+
+
+def test_a_word_of_many_lattices_is_summed_as_if_byte_by_byte():
+    length, logs = 300_000, np.log(PROBABILITIES)
+    one, four = logs[ord("z")], logs[TRIE.pieces.index(b"zzzz")]
+    reach = [logs[ord(" ")] + one * size for size in range(4)]
+    while len(reach) <= length:
+        reach.append(np.logaddexp(reach[-1] + one, reach[-4] + four))
+    word = Segmentations(TRIE, pa.array([b"z" * length]))
+    assert word.log_likelihoods(PROBABILITIES[:, None])[0, 0] == pytest.approx(reach[-1], rel=1e-10)
+    counts = word.expected_counts(PROBABILITIES, np.array([1]))
+    assert counts @ list(map(len, TRIE.pieces)) == pytest.approx(length + 1)
+
+
+@pytest.mark.parametrize("word", SHORT_WORDS + LONG_WORDS)
+def test_expected_counts_weigh_each_segmentation_by_its_probability(word):
+    cuts, expected = segmentations(b" " + word), Counter()
+    total = sum(prod(PROBABILITIES[cut]) for cut in cuts)
     for cut in cuts:
         for piece in cut:
-            expected[piece] += 3 * prod(PROBABILITIES[cut]) / sum(prod(PROBABILITIES[other]) for other in cuts)
-    ((_, lattice),) = lattices(TRIE, pa.array([b"ababa"]))
-    counts = lattice.expected_counts(PROBABILITIES, np.array([3]))
+            expected[piece] += 3 * prod(PROBABILITIES[cut]) / total
+    counts = Segmentations(TRIE, pa.array([word])).expected_counts(PROBABILITIES, np.array([3]))
     assert counts == pytest.approx([expected[piece] for piece in range(len(counts))])
 
 
