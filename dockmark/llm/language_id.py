@@ -110,8 +110,10 @@ def fit_language_model(
     labelled = id_and_text(docs, id_col, text_col, column(language_col).cast("string").alias("language"))
     examples = _sample(labelled.where(F.col("language").isNotNull()), sample_per_language)
     counted = examples.where(has_letter(F.col("text"))).mapInArrow(_count_words, "language string, word binary, n long")
+    counted = counted.groupBy("language", "word").agg(F.sum("n").alias("n"))
     with scratch_folder(spark, "words") as folder:
-        words = save_table(counted.groupBy("language", "word").agg(F.sum("n").alias("n")), f"{folder}/counts")
+        # In this order a batch is one lattice, of words that are about equally long.
+        words = save_table(counted.sortWithinPartitions("language", F.length("word")), f"{folder}/counts")
         languages = tuple(sorted(row.language for row in words.select("language").distinct().collect()))
         shape = (len(trie.value.pieces), len(languages))
         model = LanguageModel(languages, trie, broadcast(np.full(shape, 1 / shape[0])))

@@ -7,7 +7,8 @@ are then chained in logarithms. Most words are one stretch; text in a script wit
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -102,6 +103,7 @@ class _Legs(NamedTuple):
     lattice: Lattice
     sources: np.ndarray
     targets: np.ndarray
+    log_likelihoods: np.ndarray
     steps: list[slice]
 
 
@@ -117,26 +119,28 @@ class Segmentations:
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """The log probability of each word (rows) under each column of piece ``probabilities``."""
-        return self._forward(probabilities)[len(self._entries) :]
+        legs = (self._legs(block, probabilities) for block in self._blocks(languages=probabilities.shape[1]))
+        return self._forward(legs, probabilities.shape[1:])[len(self._entries) :]
 
     def expected_counts(self, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used in expectation if each word occurs ``weights`` times."""
-        reach, counts = self._forward(probabilities), np.zeros_like(probabilities)
+        blocks = self._blocks(languages=1)
+        # The way back begins with the last block, which is mostly the only one.
+        legs, numbers = lru_cache(1)(lambda number: self._legs(blocks[number], probabilities)), range(len(blocks))
+        reach, counts = self._forward(map(legs, numbers)), np.zeros_like(probabilities)
         remaining, word_ends = np.full_like(reach, -np.inf), slice(len(self._entries), None)
         remaining[word_ends] = np.log(weights) - reach[word_ends]
-        for lattice, sources, targets, steps in map(self._legs, reversed(self._blocks(languages=1))):
-            logs = np.log(lattice.likelihoods(probabilities))
+        for lattice, sources, targets, logs, steps in map(legs, reversed(numbers)):
             for step in reversed(steps):
                 np.logaddexp.at(remaining, sources[step], logs[step] + remaining[targets[step]])
             counts += lattice.expected_counts(probabilities, np.exp(reach[sources] + logs + remaining[targets]))
         return counts
 
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
+    def _forward(self, legs: Iterable[_Legs], columns: tuple[int, ...] = ()) -> np.ndarray:
         word_starts = np.searchsorted(self._entries, self._bounds[:-1])
-        reach = np.full((len(self._entries) + len(word_starts), *probabilities.shape[1:]), -np.inf)
+        reach = np.full((len(self._entries) + len(word_starts), *columns), -np.inf)
         reach[word_starts] = 0
-        for lattice, sources, targets, steps in map(self._legs, self._blocks(languages=probabilities[0].size)):
-            logs = np.log(lattice.likelihoods(probabilities))
+        for _, sources, targets, logs, steps in legs:
             for step in steps:
                 np.logaddexp.at(reach, targets[step], reach[sources[step]] + logs[step])
         return reach
@@ -162,13 +166,14 @@ class Segmentations:
     def _blocks(self, languages: int) -> list[np.ndarray]:
         return _in_parts(np.lexsort([self._lengths, self._depths]), max(_LATTICE_CELLS // languages, 1024))
 
-    def _legs(self, block: np.ndarray) -> _Legs:
+    def _legs(self, block: np.ndarray, probabilities: np.ndarray) -> _Legs:
         lattice = Lattice(self._trie, self._data, self._entries[block], self._lengths[block], self._room[block])
         sources = block[lattice.rows]
         targets, goes_on = len(self._entries) + self._owners[sources], lattice.exits < self._room[sources]
         targets[goes_on] = np.searchsorted(self._entries, self._entries[sources[goes_on]] + lattice.exits[goes_on])
         cuts = [*np.flatnonzero(starts_run(self._depths[sources])), len(sources)]
-        return _Legs(lattice, sources, targets, [slice(*step) for step in pairwise(cuts)])
+        steps = [slice(*step) for step in pairwise(cuts)]
+        return _Legs(lattice, sources, targets, np.log(lattice.likelihoods(probabilities)), steps)
 
 
 def _in_parts(values: np.ndarray, size: int) -> list[np.ndarray]:
