@@ -1,26 +1,19 @@
 """Setting aside the nested values of a JSON line, however deep they go.
 
-Patterns can't count brackets and parsers limit their depth, so a small Python loop with
-a stack does this. It is given only the lines that have more than one opening bracket.
+Patterns can't count brackets, but no stack is needed either: the depth at a bracket is the number of opening
+brackets before it less the closing ones. Only lines with more than one opening bracket pay for the count.
 """
 
 from __future__ import annotations
 
-import json
-import re
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockmark.shipping import ship_by_value
-
-ship_by_value(__name__)
+from dockmark.functions.json_text import STRING, parse_strictly
+from dockmark.functions.text import find_all, let
 
-# The text up to the next bracket outside strings, and that bracket.
-_UP_TO_BRACKET = re.compile(r'((?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+)([\[\]{}])', re.DOTALL)
-
-_BROKEN = {"line": "broken", "nested": []}
+# A bracket, the text between two brackets, or a string that never ends.
+_TOKEN = rf'(?s)[\[\]{{}}]|(?:[^"\[\]{{}}]++|{STRING})++|".*+'
 
 
 def flattened(line: Column) -> Column:
@@ -29,41 +22,49 @@ def flattened(line: Column) -> Column:
     The flat line is sound JSON exactly if the original is.
     """
 
-    def flatten_all(lines: pa.Array) -> pa.Array:
-        flat = pa.struct({"line": pa.string(), "nested": pa.list_(pa.string())})
-        return pa.array([text and _flatten(text.decode(errors="replace")) for text in lines.to_pylist()], flat)
+    def set_aside(tokens: Column) -> Column:
+        return let(_pieces(tokens), _flat_form)
 
     may_nest = line.contains("[") | (F.substring_index(line, "{", 2) != line)
-    flat = F.arrow_udf(flatten_all, "line string, nested array<string>")(F.when(may_nest, line.cast("binary")))
-    return F.struct(F.coalesce(flat["line"], line).alias("line"), flat["nested"].alias("nested"))
-
-
-def _flatten(line: str) -> dict:
-    """Each container is checked when it closes, with its own containers already replaced."""
-    open_texts, starts, nested, position = [[]], [], [], 0
-    while found := _UP_TO_BRACKET.match(line, position):
-        (text, bracket), position = found.groups(), found.end()
-        open_texts[-1].append(text)
-        if bracket in "[{":
-            open_texts.append([bracket])
-            starts.append(position - 1)
-            continue
-        container = "".join(open_texts.pop()) + bracket
-        if not starts or not _is_sound(container):
-            return _BROKEN
-        start = starts.pop()
-        open_texts[-1].append(f"[{len(nested)}]" if starts else container)
-        if len(starts) == 1:
-            nested.append(line[start:position])
-    return _BROKEN if starts else {"line": "".join(open_texts[0]) + line[position:], "nested": nested}
-
-
-def _is_sound(container: str) -> bool:
-    try:
-        json.loads(container)
-    except json.JSONDecodeError:
-        return False
-    except ValueError:
-        # Python refuses to convert an integer of thousands of digits, and a shorter one is just as sound.
-        return _is_sound(re.sub(r"(\d{9})\d+", r"\1", container))
-    return True
+    return F.when(may_nest, let(find_all(line, _TOKEN), set_aside)).otherwise(_form(line, F.array()))
+
+
+def _pieces(tokens: Column) -> Column:
+    """The line cut where the depth passes between 1 and 2, so that every second piece is an inner container."""
+
+    def cuts(brackets: Column) -> Column:
+        opening = F.filter(brackets, lambda bracket: tokens[bracket["at"]].isin(*"[{"))
+        closing = F.filter(brackets, lambda bracket: tokens[bracket["at"]].isin(*"]}"))
+        starts = F.filter(opening, lambda bracket, opened: opened - (bracket["before"] - opened) == 1)["at"]
+        ends = F.filter(closing, lambda bracket, closed: (bracket["before"] - closed) - closed == 2)["at"]
+        return F.sort_array(F.concat(F.array(F.lit(0), F.size(tokens)), starts, F.transform(ends, lambda at: at + 1)))
+
+    def between(places: Column) -> Column:
+        def piece(end: Column, number: Column) -> Column:
+            return F.array_join(_part(tokens, places[number], end), "")
+
+        return F.transform(F.slice(places, 2, F.size(places)), piece)
+
+    found = F.array_compact(F.transform(tokens, lambda token, at: F.when(token.isin(*"[]{}"), at)))
+    numbered = F.transform(found, lambda at, before: F.struct(at.alias("at"), before.alias("before")))
+    return let(let(numbered, cuts), between)
+
+
+def _part(values: Column, start: Column, end: Column) -> Column:
+    """``values[start:end]`` and a null. Inside a lambda, ``slice`` would copy the whole array for each part."""
+    return F.transform(F.sequence(start, end), lambda at: F.when(at < end, values[at]))
+
+
+def _flat_form(pieces: Column) -> Column:
+    def flat_piece(piece: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, piece).otherwise(F.concat(F.lit("["), F.shiftright(at, 1), F.lit("]")))
+
+    nested = F.filter(pieces, lambda _, at: at % 2 == 1)
+    # The parser checks a field that the schema lacks while passing over it, and needs no recursion for that.
+    probe = F.concat(F.lit('{"nested":['), F.array_join(nested, ","), F.lit('],"is_sound":true}'))
+    is_sound = (F.size(pieces) % 2 == 1) & parse_strictly(probe, "is_sound boolean")["is_sound"]
+    return _form(F.when(is_sound, F.array_join(F.transform(pieces, flat_piece), "")).otherwise("broken"), nested)
+
+
+def _form(line: Column, nested: Column) -> Column:
+    return F.struct(line.alias("line"), nested.alias("nested"))

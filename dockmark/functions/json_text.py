@@ -20,21 +20,21 @@ from pyspark.sql import functions as F
 from dockmark.functions.text import find_all, let
 
 _NO_LIMIT = str(2**31 - 1)
-_STRICT = {"allowSingleQuotes": "false", "maxStringLen": _NO_LIMIT, "maxNumLen": _NO_LIMIT}
+_STRICT = {"allowSingleQuotes": "false"} | dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), _NO_LIMIT)
 
 # A Unicode noncharacter: reserved for a program's own use, so no line brings it along as a key.
 _END = "\ufdef"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR = (
     r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
     r"|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null|NaN"
 )
 _IN_BRACES = r'(?s)\A\s*+\{\s*+(?:".*)?\}\s*+\z'
 # Beside NaN and Infinity the parser would take +Infinity and INF, which no JSON writer produces.
-_NO_ODD_INFINITY = rf'(?s)\A(?:[^"+I]++|{_STRING}|\+(?!I)|I(?!NF))*+\z'
+_NO_ODD_INFINITY = rf'(?s)\A(?:[^"+I]++|{STRING}|\+(?!I)|I(?!NF))*+\z'
 _MAY_BE_RESPELLED = r":\s*+(?:[\[{NI+]|-[0I]|-?\d++[.eE])"
-_MEMBER = rf'(?s)\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({_STRING}|[^\s,"}}]++)'
+_MEMBER = rf'(?s)\G\s*+[{{,]\s*+{STRING}\s*+:\s*+({STRING}|[^\s,"}}]++)'
 
 
 @dataclass(frozen=True)
@@ -142,8 +142,12 @@ def _if_object(line: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _parse_with_trailer(line: Column, trailer: str, element_type: str) -> Column:
-    pair = F.concat(F.lit("["), line, F.lit(f",{trailer}]"))
-    return F.from_json(F.when(line.rlike(_NO_ODD_INFINITY), pair), f"array<{element_type}>", _STRICT)
+    return parse_strictly(F.concat(F.lit("["), line, F.lit(f",{trailer}]")), f"array<{element_type}>")
+
+
+def parse_strictly(text: Column, schema: str) -> Column:
+    """``from_json`` without its limits, and without its tolerance for what isn't JSON."""
+    return F.from_json(F.when(text.rlike(_NO_ODD_INFINITY), text), schema, _STRICT)
 
 
 def field_values(flat: Column, keep_spacing: Sequence[str] = ()) -> Column:
@@ -158,7 +162,7 @@ def field_values(flat: Column, keep_spacing: Sequence[str] = ()) -> Column:
         value = (
             F.when(spelling.startswith('"') | member["value"].isNull(), member["value"])
             .when(member["key"].isin(*keep_spacing), spelling)
-            .otherwise(F.regexp_replace(spelling, rf"(?s)({_STRING})|\s+", "$1"))
+            .otherwise(F.regexp_replace(spelling, rf"(?s)({STRING})|\s+", "$1"))
         )
         return _entry(member["key"], value)
 

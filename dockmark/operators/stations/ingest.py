@@ -56,7 +56,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_json")
     )
     is_usual = _USUAL_LAYOUT.fits(_text()).eqNullSafe(True)
-    unusual = _with_flat_line(lines.where(is_drop(F.col("source_file")) & ~is_usual))
+    unusual = computed_once(lines.where(is_drop(F.col("source_file")) & ~is_usual), "_flat", flattened(_text()))
     return unusual.where(~json_text.is_json_object(flat)).select(*lines.columns, problem.alias("problem"))
 
 
@@ -72,12 +72,8 @@ def _text() -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.ltrim(text, F.lit(_BYTE_ORDER_MARK))).otherwise(text)
 
 
-def _with_flat_line(lines: DataFrame) -> DataFrame:
-    return computed_once(lines, "_flat", flattened(_text()))
-
-
 def _with_spellings(lines: DataFrame) -> DataFrame:
-    return computed_once(_with_flat_line(lines), "_spellings", _USUAL_LAYOUT.spellings(F.col("_flat.line")))
+    return computed_once(lines, "_spellings", _USUAL_LAYOUT.spellings(_text()))
 
 
 @cache
@@ -89,7 +85,7 @@ def _payload() -> Column:
     spellings = F.col("_spellings")
     values = [_USUAL_LAYOUT.value(spellings, name).alias(name) for name in PAYLOAD]
     usual = F.struct(*values, _USUAL_LAYOUT.other_fields(spellings, except_for=STANDARD).alias(EXTRA))
-    unusual = let(json_text.field_values(F.col("_flat"), keep_spacing=PAYLOAD), from_fields)
+    unusual = let(let(flattened(_text()), lambda flat: json_text.field_values(flat, keep_spacing=PAYLOAD)), from_fields)
     return F.when(_USUAL_LAYOUT.has_fitted(spellings), usual).otherwise(unusual)
 
 
@@ -114,7 +110,7 @@ def parse_readings(lines: DataFrame, ingest_ts: Column, batch_id: str, date_patt
 
 def discover_schema(lines: DataFrame) -> DataFrame:
     """Every top-level field of the drops with each JSON type it arrives in, and since when."""
-    spellings, unusual = F.col("_spellings"), json_text.field_types(F.col("_flat"))
+    spellings, unusual = F.col("_spellings"), let(flattened(_text()), json_text.field_types)
     types = F.when(_USUAL_LAYOUT.has_fitted(spellings), _USUAL_LAYOUT.types(spellings)).otherwise(unusual)
     return (
         _with_spellings(lines.where(is_drop(F.col("source_file"))))
