@@ -12,18 +12,19 @@ import uuid
 from collections.abc import Iterable
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
+from functools import cached_property, partial
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from dockmark.llm.batches import Batches, slices
+from dockmark.llm.batches import Batches, numbers, slices
 from dockmark.llm.corpus import id_and_text
 from dockmark.operators.relational import join_with_hot_keys
 from dockmark.shipping import ship_by_value
@@ -41,6 +42,9 @@ _VERDICT = pa.schema(
 _SPILL_FILES = 16
 _BYTES_PER_ENTRY = 160
 
+# Held texts are hashed again with every batch. Any others just travel once per batch.
+_HELD_TEXTS = 256
+
 
 def find_exact_duplicates(
     docs: DataFrame,
@@ -58,10 +62,10 @@ def find_exact_duplicates(
     Null equals the empty text. Repeated rows all count, and exactly one row of each group is kept.
     A null id loses against any other. Other columns are ignored, and an empty table gives no rows.
 
-    Map tasks send each text on once per batch, so a huge group of copies never meets in one task.
+    A map task sends a much-repeated text on only once, so a huge group of copies never meets in one task.
     """
     contents = id_and_text(docs, id_col, text_col).select("doc_id", F.col("text").cast("binary").alias("content"))
-    combine = partial(_combine, ignore_ascii_case=ignore_ascii_case, table_bytes=table_bytes)
+    combine = partial(combine_copies, ignore_ascii_case=ignore_ascii_case, table_bytes=table_bytes)
     records = contents.mapInArrow(combine, from_arrow_schema(_RECORD))
     shuffled = records.repartition("digest", F.when(F.col("content").isNull(), F.col("doc_id")))
     with scratch_folder(docs.sparkSession, "spill") as folder:
@@ -82,6 +86,10 @@ class _Group:
     rows: int = 0
     has_keeper: bool = False
 
+    @cached_property
+    def digest(self) -> bytes:
+        return hashlib.sha256(self.content).digest()
+
     def add(self, doc_id: int | None, rows: int) -> _Group:
         self.rows += rows
         if doc_id is not None and (self.keep_id is None or doc_id > self.keep_id):
@@ -127,18 +135,39 @@ class ContentTable:
             self._slots[self._find(group.content)] = group
 
 
-def _combine(batches: Batches, ignore_ascii_case: bool, table_bytes: int) -> Batches:
-    """Turn rows into records, leaving the text only with the best row of those that are equal in a batch."""
+def combine_copies(batches: Batches, ignore_ascii_case: bool, table_bytes: int) -> Batches:
+    """Turn rows ``(doc_id, content)`` into records, leaving the text only with the best of the rows that have it.
+
+    The most repeated texts are held back to meet the next batch, so they leave the task only once.
+    """
+    held = pa.RecordBatch.from_pylist([], _RECORD)
     for batch in slices(batches, "content", table_bytes // 4):
-        table, ids = ContentTable(), batch["doc_id"].to_pylist()
         contents = batch["content"].to_pylist()
-        contents = map(bytes.lower, contents) if ignore_ascii_case else contents
-        groups = [table.group_of(content).add(doc_id, 1) for doc_id, content in zip(ids, contents)]
-        digests = [hashlib.sha256(group.content).digest() for group in groups]
-        carried = [
-            (group.content, group.rows) if group.keeps(doc_id) else (None, 0) for doc_id, group in zip(ids, groups)
-        ]
-        yield pa.record_batch([ids, digests, *zip(*carried)], schema=_RECORD)
+        records = _as_records(
+            ids=held["doc_id"].to_pylist() + batch["doc_id"].to_pylist(),
+            contents=chain(held["content"].to_pylist(), map(bytes.lower, contents) if ignore_ascii_case else contents),
+            counts=chain(held["rows"].to_pylist(), repeat(1)),
+        )
+        is_held = _most_repeated(records, table_bytes // 4)
+        held = records.filter(is_held)
+        yield records.filter(~is_held)
+    yield held
+
+
+def _as_records(ids: list[int | None], contents: Iterable[bytes], counts: Iterable[int]) -> pa.RecordBatch:
+    table = ContentTable()
+    groups = [table.group_of(content).add(doc_id, rows) for doc_id, content, rows in zip(ids, contents, counts)]
+    carried = [(group.content, group.rows) if group.keeps(doc_id) else (None, 0) for doc_id, group in zip(ids, groups)]
+    return pa.record_batch([ids, [group.digest for group in groups], *zip(*carried)], schema=_RECORD)
+
+
+def _most_repeated(records: pa.RecordBatch, max_bytes: int) -> np.ndarray:
+    """Which records stand for the most rows, and for two at least, as far as they fit in ``max_bytes``."""
+    rows, sizes = numbers(records["rows"]), numbers(pc.binary_length(records["content"]).fill_null(0))
+    order, fits = np.argsort(-rows, kind="stable"), np.empty(len(records), bool)
+    fits[order] = np.cumsum(sizes[order] + _BYTES_PER_ENTRY) <= max_bytes
+    fits[order[_HELD_TEXTS:]] = False
+    return fits & (rows > 1)
 
 
 def _settle_partition(batches: Batches, spill_folder: str, table_bytes: int) -> Batches:

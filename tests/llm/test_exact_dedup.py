@@ -1,9 +1,10 @@
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from dockmark.llm import exact_dedup
-from dockmark.llm.exact_dedup import ContentTable, find_exact_duplicates
+from dockmark.llm.exact_dedup import ContentTable, combine_copies, find_exact_duplicates
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, group, tuples
@@ -40,3 +41,13 @@ def test_colliding_hashes_do_not_merge_different_contents(monkeypatch):
 
 def test_an_empty_table(spark):
     assert tuples(find_exact_duplicates(documents(spark, []))) == []
+
+
+def test_a_text_in_a_third_of_the_rows_leaves_its_task_once():
+    ids = list(range(3000))
+    contents = [b"text %d" % (number // 3) if number % 3 else b"Hot text" for number in ids]
+    batches = pa.table({"doc_id": ids, "content": contents}).to_batches(50)
+    sent = pa.Table.from_batches(combine_copies(batches, ignore_ascii_case=True, table_bytes=4000)).to_pylist()
+    assert [(row["doc_id"], row["rows"]) for row in sent if row["content"] == b"hot text"] == [(2997, 1000)]
+    assert sorted(row["doc_id"] for row in sent) == ids
+    assert sum(row["rows"] for row in sent) == len(ids)
