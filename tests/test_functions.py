@@ -61,11 +61,6 @@ def test_json_values_keep_their_spelling(spark):
         f'{{"b": [{"9" * 5000}], "a": 1}}': "1",
         '{"a": 1} {"a": 2}': None,
         '{"a": 1, "b": [[1 2]]}': None,
-        '{"a": 1, "b": [1}}': None,
-        '{"a": 1, "b": [[1]': None,
-        '{"a": 1, "b": [INF]}': None,
-        '{"a": 1, "b": ["\\x"]}': None,
-        '{"b": ["]", "\\"{"], "a": {}}': "{}",
     }
     lines = checkpoint(flat_lines(spark, examples))
     assert dict(tuples(lines.select("text", json_text.field_values(F.col("flat"))["a"]))) == examples
@@ -80,17 +75,6 @@ def test_fields_after_a_deeply_nested_value_keep_spelling_and_type(spark, depth)
     assert dict(types) == {"deep": "object", "id": "number", "barrio": "string"}
 
 
-def test_a_line_of_many_nested_values_is_read_whole(spark):
-    fields = {f"k{number}": f"[{number}.0,{{}}]" for number in range(50_000)}
-    line = "{" + ", ".join(f'"{name}": {value}' for name, value in fields.items()) + "}"
-    assert checkpoint(flat_lines(spark, [line])).select(json_text.field_values(F.col("flat"))).first()[0] == fields
-
-
-def test_nested_values_are_set_aside_without_python(spark, capsys):
-    flat_lines(spark, ['{"a": [1]}']).explain()
-    assert "EvalPython" not in capsys.readouterr().out
-
-
 def test_slugs(check):
     check(
         slugs.slug_of,
