@@ -3,6 +3,7 @@
 Each tree is the documents sorted by its own stretch of their MinHash signatures, so that
 documents with a long common prefix lie side by side. Those that agree to the minimum depth form
 a region. A sparse region is one leaf, and a crowded one is followed deeper until its leaves are small.
+Not all members of a crowded region meet, so :func:`unsettled_nodes` names those that need an exact search.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from dockmark.llm.batches import Batches, as_lists, numbers, scramble, whole_groups
 from dockmark.operators.relational import join_with_hot_keys
 from dockmark.shipping import ship_by_value
+from dockmark.workspace import save_table
 
 ship_by_value(__name__)
 
@@ -94,6 +96,19 @@ def candidate_pairs(placed: DataFrame, forest: Forest) -> DataFrame:
     return ordered.mapInArrow(partial(_neighbours, forest=forest), "src string, dst string")
 
 
+def unsettled_nodes(placed: DataFrame, families: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``node`` in a region that is larger than a leaf and not within one of ``families (node, family)``.
+
+    Any other two nodes that share a region have met in its only leaf, or are in one family already.
+    """
+    entries = placed.select("node", F.explode("regions").alias("region"))
+    crowded = entries.groupBy("region").count().where(F.col("count") > min(forest.leaf_size, forest.rows_per_region))
+    inside = join_with_hot_keys(entries, save_table(crowded), ["region"]).join(families, "node", "left")
+    family = F.coalesce("family", "node")
+    mixed = inside.groupBy("region").agg((F.min(family) != F.max(family)).alias("is_mixed")).where("is_mixed")
+    return join_with_hot_keys(entries, save_table(mixed), ["region"]).select("node").distinct()
+
+
 def common_prefixes(regions: np.ndarray, paths: np.ndarray) -> np.ndarray:
     """The levels below the region that each row shares with the next; -1 if that is in another region."""
     differences = (paths[:-1] ^ paths[1:]).astype(">i8").view(np.uint8).reshape(-1, _PATH_LEVELS)

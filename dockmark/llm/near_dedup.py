@@ -1,6 +1,7 @@
 """Near-duplicate documents, by the Jaccard similarity of their word shingles.
 
-The neighbours in an LSH forest chain the documents into families. Only the members of families
+The neighbours in an LSH forest chain the documents into families. Where a crowded region is not one family,
+an exact prefix filter over all its members ties those that could still be linked. Only the members of families
 are fetched again, and their links are decided on full sets. Nearly every family fits in one block.
 A larger one is first linked around its best-connected members. Whoever is then still outside its main
 component is compared, in tiles, with all members that it could be linked with, so no link in a family is lost.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from dockmark.llm.batches import Batches, numbers, slices
 from dockmark.llm.corpus import id_and_text
 from dockmark.llm.links import components_of, spread_groups, tiles, with_component_id
-from dockmark.llm.lsh_forest import PLACES_SCHEMA, Forest, candidate_pairs
+from dockmark.llm.lsh_forest import PLACES_SCHEMA, Forest, candidate_pairs, unsettled_nodes
 from dockmark.llm.shingles import hashed_sets, min_hashes, overlaps
 from dockmark.operators.graphs import smallest_connected
 from dockmark.operators.relational import join_with_hot_keys, top_per_group
@@ -69,16 +70,30 @@ def find_near_duplicates(
 
     has_words = F.col("n_shingles") > 0
     nodes = save_table(top_per_group(signed.where(has_words), ["node"], [F.asc_nulls_last("doc_id")], 1))
-    families = components_of(candidate_pairs(nodes, forest)).withColumnRenamed("component", "family")
-    # With the id in the key, copies of one text neither crowd a partition nor come along.
-    row = F.zeroifnull("doc_id").alias("row")
-    members = texts.select("node", row, "text").join(nodes.select("node", row).join(families, "node"), ["node", "row"])
-    components = verifier.components(save_table(members.dropDuplicates(["node", "row"]).drop("row")))
+    families = _families_of(candidate_pairs(nodes, forest))
+    unsettled, measured = save_and_measure(unsettled_nodes(nodes, families, forest), save_table, count=F.count("*"))
+    if measured["count"]:
+        ties = verifier.ties(_with_texts(unsettled, nodes, texts)).where(F.col("node") != F.col("centre"))
+        families = _families_of(families.union(ties))
+    components = verifier.components(_with_texts(families, nodes, texts))
 
     rows = signed.select("doc_id", "n_shingles", F.when(has_words, F.col("node")).alias("node"))
     return with_component_id(rows, components, "doc_id").drop("node")
 
 
+def _families_of(edges: DataFrame) -> DataFrame:
+    return components_of(edges).withColumnRenamed("component", "family")
+
+
+def _with_texts(chosen: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    # With the id in the key, copies of one text neither crowd a partition nor come along.
+    row = F.zeroifnull("doc_id").alias("row")
+    # Saved, the keys have a known size, so Spark spares the texts a shuffle if they are few.
+    wanted = save_table(nodes.select("node", row).join(chosen, "node"))
+    fetched = texts.select("node", row, "text").join(wanted, ["node", "row"])
+    return save_table(fetched.dropDuplicates(["node", "row"]).drop("row"))
+
+
 def _with_sets(batches: Batches, shingle_words: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in slices(batches, "text", _BATCH_BYTES):
         yield batch, *hashed_sets(batch["text"], shingle_words)
@@ -129,11 +144,11 @@ class _Verifier:
         if not measured["count"]:
             return placed.select("node", "component")
         if measured["count"] > _FEW_OUTSIDERS:
-            members = save_table(members.drop("family").join(self._narrowed_families(members), "node"))
+            members = save_table(members.drop("family").join(_families_of(self.ties(members)), "node"))
         return components_of(placed.select("node", "component").union(self._probe(members, outsiders)))
 
-    def _narrowed_families(self, members: DataFrame) -> DataFrame:
-        """``(node, family)`` by prefix filtering (Xiao and others, 2008), which never parts a linked pair.
+    def ties(self, members: DataFrame) -> DataFrame:
+        """Edges ``(node, centre)`` by prefix filtering (Xiao and others, 2008), which never parts a linked pair.
 
         With all sets in the order rarest first, two sets can have in common at most what is left of either
         from their first common shingle on. Only a shingle that comes early enough can so tie its holders
@@ -153,7 +168,7 @@ class _Verifier:
         of_smaller = early.where(could_link(F.col("n"))).groupBy("shingle")
         ties = of_smaller.agg(F.min("node").alias("centre"), F.min("n").alias("smallest"))
         tied = join_with_hot_keys(early, ties, ["shingle"]).where(could_link(F.col("smallest")))
-        return components_of(tied.select("node", "centre").distinct()).withColumnRenamed("component", "family")
+        return tied.select("node", "centre").distinct()
 
     def _probe(self, members: DataFrame, chosen: DataFrame) -> DataFrame:
         """Edges with the connectivity of all links between the ``chosen`` nodes and their families."""

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from dockmark.llm import near_dedup
-from dockmark.llm.lsh_forest import Forest, candidate_pairs, common_prefixes, leaf_depths
+from dockmark.llm.lsh_forest import Forest, candidate_pairs, common_prefixes, leaf_depths, unsettled_nodes
 from dockmark.llm.near_dedup import find_near_duplicates
 from dockmark.llm.shingles import hashed_sets, min_hashes, overlaps
 from tests.llm import brute_force
@@ -35,6 +35,16 @@ def test_no_link_is_lost_in_families_of_many_blocks(spark, monkeypatch, few_outs
     assert_same_rows(tuples(found), brute_force.near_duplicates(dict(enumerate(texts)), 5, 80))
 
 
+def test_short_near_copies_are_linked_among_many_longer_holders_of_their_passage(spark):
+    passage = prose(1, 50)
+    # The first two share 48 of 56 shingles, but no chain of forest neighbours leads from one to the other.
+    texts = [f"{passage} {prose(seed, 4)}" for seed in (6988, 6989)]
+    texts += [f"{passage} {prose(seed, 50)}" for seed in range(1000, 2000)]
+    found = tuples(find_near_duplicates(documents(spark, enumerate(texts)), shingle_words=3, threshold=0.85))
+    assert (1, 52, 0, False) in found
+    assert_same_rows(found, brute_force.near_duplicates(dict(enumerate(texts)), 3, 85))
+
+
 def test_a_crowded_region_stays_connected_when_it_is_dealt_into_parts(spark):
     forest, original = Forest(0.8, rows_per_region=40), words(1, 200)
     texts = pa.array([edited(original, seed, 1) for seed in range(600)])
@@ -45,6 +55,15 @@ def test_a_crowded_region_stays_connected_when_it_is_dealt_into_parts(spark):
     assert len(pairs) < 2 * forest.trees * len(texts)
 
 
+def test_a_crowded_region_is_unsettled_in_all_its_parts_unless_it_is_one_family(spark):
+    members = {1: "ab", 2: "cde", 3: "fgh", 4: "ijklmnopq"}
+    rows = [(node, [region]) for region, nodes in members.items() for node in nodes]
+    placed = spark.createDataFrame(rows, "node string, regions array<long>")
+    families = spark.createDataFrame(list(zip("cdefg", "cccff")), "node string, family string")
+    found = unsettled_nodes(placed, families, Forest(0.8, leaf_size=2, rows_per_region=4))
+    assert_same_rows(tuples(found), [(node,) for node in members[3] + members[4]])
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(2, "a b"), (2, "a b"), (None, "A b"), (None, "c"), (None, None)]
     expected = [(2, 1, 2, True), (2, 1, 2, True), (None, 1, 2, False), (None, 1, None, True), (None, 0, None, True)]
