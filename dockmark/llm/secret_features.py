@@ -22,7 +22,7 @@ DICTIONARY = tuple(
 )
 
 # Words beside a value that announce a credential, and words that announce something harmless.
-_CREDENTIAL_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
+CREDENTIAL_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
 _HARMLESS_WORDS = (
     r"checksum|commit|digest|etag|example|hash|integrity|md5|public|revision|sha\d|uuid|version|\bid\b|_id\b"
 )
@@ -43,6 +43,8 @@ def features(dictionary: Sequence[str]) -> dict[str, Column]:
     before, after, path = (F.lower(F.coalesce(name, F.lit(""))) for name in ("before", "after", "path"))
     length = F.greatest(F.length(candidate), F.lit(1))
     last_word = F.regexp_extract(before, r"([\w.-]+)\W*$", 1)
+    # In a URL, the place between user and host announces a password as a word does elsewhere.
+    is_url_password = before.endswith(":") & after.startswith("@")
 
     def share(pattern: str, text: Column = candidate) -> Column:
         return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))) / length
@@ -59,9 +61,9 @@ def features(dictionary: Sequence[str]) -> dict[str, Column]:
         "in_sample_path": path.rlike(_SAMPLE_PATHS),
         "in_settings_path": path.rlike(_SETTINGS_PATHS),
         "is_assigned": before.rlike(r"""[=:]\s*["']?$"""),
-        "named_as_credential": last_word.rlike(_CREDENTIAL_WORDS),
+        "named_as_credential": last_word.rlike(CREDENTIAL_WORDS) | is_url_password,
         "named_as_harmless": last_word.rlike(_HARMLESS_WORDS),
-        "credential_word_nearby": F.concat_ws(" ", before, after).rlike(_CREDENTIAL_WORDS),
+        "credential_word_nearby": F.concat_ws(" ", before, after).rlike(CREDENTIAL_WORDS) | is_url_password,
         "harmless_word_nearby": F.concat_ws(" ", before, after).rlike(_HARMLESS_WORDS),
     }
     return {name: value.cast("double") for name, value in found.items()}

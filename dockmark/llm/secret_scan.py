@@ -11,13 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockmark.functions.text import find_all
 from dockmark.llm.corpus import id_and_text, text_or_empty
-from dockmark.llm.secret_features import DICTIONARY, features
-from dockmark.operators.relational import computed_once
+from dockmark.llm.secret_features import CREDENTIAL_WORDS, DICTIONARY, features
+from dockmark.operators.relational import computed_once, dedup_latest
 from dockmark.workspace import save_and_measure, save_table
 
 CONTEXT_CHARS = 40
@@ -26,7 +26,25 @@ CONTEXT_CHARS = 40
 # or a run of 16 or more of the characters in keys that holds a digit or changes to upper case.
 _ASSIGNED_VALUE = r"""(?<=["'])(?<=[=:]\s{0,3}.)[^\s"']{8,}+(?=["'])"""
 _KEY_LIKE_RUN = r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++"
-CANDIDATE = f"{_ASSIGNED_VALUE}|{_KEY_LIKE_RUN}"
+
+# So is an unquoted value of any length that is assigned to a name with a credential word in it.
+# It ends at white space, at closing punctuation, or where the next assignment of a list begins.
+_CREDENTIAL_NAME = rf"""(?<![\w.-])(?=[\w.-]++["'\]]*+\h*+[=:])(?=[\w.-]*?(?i:{CREDENTIAL_WORDS}))[\w.-]++["'\]]*+"""
+_ASSIGNMENT = r"\h*+(?:[=:]++>?\h++|[=:])"
+_FURTHER_LABELS = rf"(?:(?<=\h)(?:{_CREDENTIAL_NAME}:|(?i:basic|bearer))\h++(?=\S))*+"
+_UNQUOTED_VALUE = r"""[^\s"'](?:(?!["'](?!\w)|[,;](?![^\s"'])|[,;&][\w.-]++=)\S)*+"""
+
+# And so is the password in a URL, which ends at the last @ before the host. A port before a path is none.
+_URL_USER = r"""://[^\s"/:]*+:"""
+_URL_PASSWORD = r"""(?!\d++/)[^\s"](?:(?!://)[^\s"@])*+(?:@[^\s"/@]*+(?=@))*+(?=@)"""
+
+# The candidate is the group with which a match ends. Each pattern is searched by itself, so that none hides
+# a match of another.
+CANDIDATE_PATTERNS = (
+    f"({_ASSIGNED_VALUE}|{_KEY_LIKE_RUN})",
+    f"(?>{_CREDENTIAL_NAME}{_ASSIGNMENT}){_FURTHER_LABELS}({_UNQUOTED_VALUE})",
+    f"{_URL_USER}({_URL_PASSWORD})",
+)
 
 
 def find_candidates(
@@ -35,27 +53,47 @@ def find_candidates(
     """``(doc_id, start, candidate, before, after, path)`` for every candidate in the whole texts.
 
     ``start`` counts code points from 0. ``before`` and ``after`` are its neighbours on the same line, up to
-    the next candidate. A null text has no candidates, a null path is empty, a null id is passed on,
-    and repeated rows are reported once.
+    the next match of the same pattern. Candidates of different patterns may overlap, but a span is reported once,
+    and so are repeated rows. A null text has no candidates, a null path is empty, and a null id is passed on.
     """
     path = text_or_empty(path_col) if path_col else F.lit("")
     texts = id_and_text(docs, id_col, text_col, path.alias("path"))
-    texts = computed_once(texts, "found", find_all(F.col("text"), CANDIDATE)).where(F.size("found") > 0)
-    texts = computed_once(texts, "gaps", F.split("text", CANDIDATE))
-    surrounded = F.transform(
-        "found",
-        lambda candidate, number: F.struct(
-            number.alias("number"),
-            candidate.alias("candidate"),
-            F.length(F.get("gaps", number)).alias("gap"),
-            F.substring_index(F.right(F.get("gaps", number), F.lit(CONTEXT_CHARS)), "\n", -1).alias("before"),
-            F.substring_index(F.left(F.get("gaps", number + 1), F.lit(CONTEXT_CHARS)), "\n", 1).alias("after"),
-        ),
+    text = F.col("text")
+    texts = computed_once(texts, "found", F.array(*(find_all(text, pattern) for pattern in CANDIDATE_PATTERNS)))
+    searches = (
+        F.when(
+            F.size(F.get("found", number)) > 0,
+            F.struct(
+                F.lit(number).alias("pattern"),
+                F.get("found", number).alias("matches"),
+                find_all(text, pattern, 1).alias("candidates"),
+                F.split(text, pattern).alias("gaps"),
+            ),
+        )
+        for number, pattern in enumerate(CANDIDATE_PATTERNS)
     )
+    texts = computed_once(texts.where(F.size(F.flatten("found")) > 0), "searches", F.array(*searches))
     document = ["doc_id", "path", "version"]
-    found = texts.withColumn("version", F.xxhash64("text")).select(*document, F.inline(surrounded)).distinct()
-    end = F.sum(F.col("gap") + F.length("candidate")).over(Window.partitionBy(*document).orderBy("number"))
-    return found.select("doc_id", (end - F.length("candidate")).alias("start"), "candidate", "before", "after", "path")
+    searched = texts.withColumn("version", F.xxhash64("text")).select(*document, F.inline("searches"))
+    found = searched.select(*document, "pattern", F.inline(F.transform("matches", _surrounded))).distinct()
+    end = F.sum("advance").over(Window.partitionBy(*document, "pattern").orderBy("number"))
+    located = found.withColumn("start", end - F.length("candidate"))
+    # A later pattern keeps the value's name in ``before`` even if that name looks like a key itself.
+    distinct = dedup_latest(located, [*document, "start", "candidate"], ["pattern"])
+    return distinct.select("doc_id", "start", "candidate", "before", "after", "path")
+
+
+def _surrounded(match: Column, number: Column) -> Column:
+    """A match's candidate with its neighbours, and how far its end lies beyond that of the match before."""
+    candidate, gap = F.get("candidates", number), F.get("gaps", number)
+    before = F.concat(F.right(gap, F.lit(CONTEXT_CHARS)), F.left(match, F.length(match) - F.length(candidate)))
+    return F.struct(
+        number.alias("number"),
+        candidate.alias("candidate"),
+        (F.length(gap) + F.length(match)).alias("advance"),
+        F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1).alias("before"),
+        F.substring_index(F.left(F.get("gaps", number + 1), F.lit(CONTEXT_CHARS)), "\n", 1).alias("after"),
+    )
 
 
 @dataclass(frozen=True)

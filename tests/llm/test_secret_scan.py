@@ -63,6 +63,32 @@ def test_candidates_and_their_neighbours(spark):
     assert tuples(found) == [("hunter2!x", "pwd: '", "' end")]
 
 
+def test_unquoted_credentials_and_passwords_in_urls_are_candidates(spark):
+    # Every credential here is made up for the test.
+    cases = {
+        "DB_PASSWORD=S3cr3t!pw9": ["S3cr3t!pw9"],
+        "😀 pwd: x\ntoken := a#1, next": ["x", "a#1"],
+        f"secret_{'of_' * 30}it{' ' * 50}= it's$1": ["it's$1"],
+        'run -e "PASS=a&b;c" Server=db;Pwd=q!7;Database=app': ["a&b;c", "q!7"],
+        "Authorization: Bearer ab!12 bad token: password: cd!34": ["ab!12", "cd!34"],
+        "postgres://app:p4ssw0rd@db redis://:p@s:s@cache/0": ["p4ssw0rd", "p@s:s"],
+        "AUTH_DB=mysql://me@corp:a/b@c@db/x": ["mysql://me@corp:a/b@c@db/x", "a/b@c"],
+        f"token={key(1)} key={key(2)}!tail": [key(1), key(2), f"{key(2)}!tail"],
+        f"https://{key(3)}:pw1@host": [f"//{key(3)}", "pw1"],
+        f"password={'z!' * 100_000}": ["z!" * 100_000],
+        "colour=red!1 http://host:8080/@me ssh://git@host password:\nnext key = ''": [],
+    }
+    found = find_candidates(documents(spark, enumerate(cases))).select("doc_id", "start", "candidate")
+    expected = [(number, text.index(value), value) for number, text in enumerate(cases) for value in cases[text]]
+    assert_same_rows(tuples(found), expected)
+
+
+def test_a_value_keeps_its_name_as_a_neighbour_if_that_looks_like_a_key(spark):
+    # The password is made up for the test.
+    found = find_candidates(documents(spark, [(1, "S3_BACKUP_PASSWORD=pw!1 end")])).where("start > 0")
+    assert tuples(found.select("candidate", "before", "after")) == [("pw!1", "S3_BACKUP_PASSWORD=", " end")]
+
+
 def test_without_findings_no_candidate_is_dismissed(spark):
     untrained = fit_secret_forest(findings(spark, []))
     assert tuples(scan_for_secrets(documents(spark, [(1, key(1))]), untrained)) == [(1, 0, 25, 1.0, True)]
