@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockmark.llm.batches import Batches, as_lists, numbers, scramble, whole_groups
-from dockmark.operators.relational import join_with_hot_keys
+from dockmark.operators.relational import join_with_hot_keys, join_without_broadcast
 from dockmark.shipping import ship_by_value
 from dockmark.workspace import save_table
 
@@ -91,7 +91,7 @@ def candidate_pairs(placed: DataFrame, forest: Forest) -> DataFrame:
     entries = entries.withColumnsRenamed({"regions": "region", "paths": "path"})
     shared = entries.groupBy("region").count().where(F.col("count") > 1)
     part = F.pmod(F.xxhash64("region", "node"), F.ceil(F.col("count") / forest.rows_per_region))
-    parts = join_with_hot_keys(entries, shared, ["region"]).withColumn("region", F.xxhash64("region", part))
+    parts = join_without_broadcast(entries, shared, ["region"]).withColumn("region", F.xxhash64("region", part))
     ordered = parts.drop("count").repartition("region").sortWithinPartitions("region", "path", "node")
     return ordered.mapInArrow(partial(_neighbours, forest=forest), "src string, dst string")
 

@@ -25,7 +25,7 @@ from dockmark.llm.links import components_of, spread_groups, tiles, with_compone
 from dockmark.llm.lsh_forest import PLACES_SCHEMA, Forest, candidate_pairs, unsettled_nodes
 from dockmark.llm.shingles import hashed_sets, min_hashes, overlaps
 from dockmark.operators.graphs import smallest_connected
-from dockmark.operators.relational import join_with_hot_keys, top_per_group
+from dockmark.operators.relational import join_with_hot_keys, join_without_broadcast, top_per_group
 from dockmark.shipping import ship_by_value
 from dockmark.workspace import save_and_measure, save_table
 
@@ -144,7 +144,8 @@ class _Verifier:
         if not measured["count"]:
             return placed.select("node", "component")
         if measured["count"] > _FEW_OUTSIDERS:
-            members = save_table(members.drop("family").join(_families_of(self.ties(members)), "node"))
+            narrowed = _families_of(self.ties(members))
+            members = save_table(join_without_broadcast(members.drop("family"), narrowed, ["node"]))
         return components_of(placed.select("node", "component").union(self._probe(members, outsiders)))
 
     def ties(self, members: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ class _Verifier:
         listed = members.select("node", "text").mapInArrow(
             partial(_list_shingles, shingle_words=self.shingle_words), "shingle long, node string, n long"
         )
-        counted = join_with_hot_keys(listed, listed.groupBy("shingle").count(), ["shingle"])
+        counted = join_without_broadcast(listed, listed.groupBy("shingle").count(), ["shingle"])
         rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle")) - 1
 
         def could_link(partner_size: Column) -> Column:
@@ -167,7 +168,7 @@ class _Verifier:
         # The smaller set of a linked pair meets a partner of at least its own size.
         of_smaller = early.where(could_link(F.col("n"))).groupBy("shingle")
         ties = of_smaller.agg(F.min("node").alias("centre"), F.min("n").alias("smallest"))
-        tied = join_with_hot_keys(early, ties, ["shingle"]).where(could_link(F.col("smallest")))
+        tied = join_without_broadcast(early, ties, ["shingle"]).where(could_link(F.col("smallest")))
         return tied.select("node", "centre").distinct()
 
     def _probe(self, members: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -84,6 +84,15 @@ def join_with_hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], h
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def join_without_broadcast(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`join_with_hot_keys` for sides that can be far larger than Spark takes them to be.
+
+    Spark judges a side by its compressed files, however many rows are made from each stored one.
+    A few megabytes of similar texts would so have all their shingles collected on the driver.
+    """
+    return join_with_hot_keys(rows, other.hint("merge"), keys)
+
+
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's ``key``, without gathering a group in one task."""
     sizes = rows.groupBy(key).agg(F.count("*").alias(name))

@@ -8,9 +8,10 @@ from dockmark.llm import near_dedup
 from dockmark.llm.lsh_forest import Forest, candidate_pairs, common_prefixes, leaf_depths, unsettled_nodes
 from dockmark.llm.near_dedup import find_near_duplicates
 from dockmark.llm.shingles import hashed_sets, min_hashes, overlaps
+from dockmark.workspace import save_table
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, words
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, executed_plan, tuples
 
 
 def test_odd_texts_chains_and_the_threshold_itself(spark):
@@ -76,6 +77,20 @@ def test_a_row_that_is_repeated_very_often_is_compared_once(spark):
     assert_same_rows(tuples(found), [(1, 1, 30_000), (2, 1, 1)])
 
 
+def test_the_shingles_of_a_small_file_of_texts_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def save_and_note_plan(rows):
+        plans.append(executed_plan(rows))
+        return save_table(rows)
+
+    monkeypatch.setattr(near_dedup, "save_table", save_and_note_plan)
+    members = save_table(spark.createDataFrame([(str(at), prose(1, 100 + at)) for at in range(10)], ["node", "text"]))
+    ties = near_dedup._Verifier(shingle_words=5, threshold=0.8, block_bytes=2**20).ties(members)
+    assert not [plan for plan in (*plans, executed_plan(ties)) if "Broadcast" in plan]
+    assert {node for node, centre in tuples(ties) if centre == "0"} == set("0123456789")
+
+
 def test_an_empty_table(spark):
     assert tuples(find_near_duplicates(documents(spark, []))) == []
 
