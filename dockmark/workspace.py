@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dockmark.sources import files
+from dockmark.sources.tables import file_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Only a long series of joins gets an estimated size above this.
+_RUNAWAY_BYTES = 2**256
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -67,9 +71,19 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a copy on shared storage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and continue from a copy on shared storage.
+
+    A checkpoint inherits Spark's estimate of its size, which for a join is the product of both sides.
+    In a loop of self-joins that number doubles its digits with every pass, until the driver
+    can no longer multiply or hold it. Such a copy starts afresh, as a table of unknown size.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    saved = rows.checkpoint()
+    if file_bytes(saved) <= _RUNAWAY_BYTES:
+        return saved
+    # This is ``createDataFrame(saved.rdd, saved.schema)`` without sending the rows through Python.
+    return DataFrame(spark._jsparkSession.createDataFrame(saved._jdf.rdd(), saved._jdf.schema()), spark)
 
 
 def save_table(rows: DataFrame, folder: str | None = None) -> DataFrame:

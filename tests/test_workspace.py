@@ -9,7 +9,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from dockmark.sources.tables import file_bytes
 from dockmark.workspace import checkpoint, save_and_measure, save_table, scratch_folder, shared_folder
+from tests.support import assert_same_rows, tuples
 
 
 class StubContext:
@@ -63,3 +65,11 @@ def test_a_task_that_is_lost_midway_neither_loses_nor_doubles_rows(spark, set_op
     rows = spark.range(100_000, numPartitions=2).mapInArrow(fail_once, "id long")
     saved, measured = save_and_measure(rows, save, rows_seen=F.count("*"))
     assert measured["rows_seen"] == saved.count() == saved.distinct().count() == 100_000
+
+
+def test_the_estimated_size_stays_a_short_number_in_a_loop_of_self_joins(spark):
+    steps = spark.range(7).select(F.col("id").alias("src"), ((F.col("id") + 1) % 7).alias("dst"))
+    for _ in range(10):
+        steps = checkpoint(steps.toDF("src", "via").join(steps.toDF("via", "dst"), "via").drop("via"))
+        assert file_bytes(steps).bit_length() < 1000
+    assert_same_rows(tuples(steps), [(at, (at + 2**10) % 7) for at in range(7)])
