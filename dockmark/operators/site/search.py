@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ _PREFIX_LENGTHS = (1, 2, 4, 8, 16)
 # The terms of all searches are merged into so many ranges of tokens, by which Parquet skips the rest of an index.
 _TOKEN_RANGES = 128
 
+# What one task groups in memory: the tokens of so much text, or so many pairs of a posting and a term.
+_TEXT_BYTES_PER_TASK = 4 * 2**20
+_CANDIDATES_PER_TASK = 1_000_000
+
 _BITS_PER_LONG = 64
 
 
@@ -42,31 +47,48 @@ def tokens(text: Column) -> Column:
     return words(F.lower(text))
 
 
-def token_positions(pages: DataFrame) -> DataFrame:
+def token_positions(pages: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every occurrence of a token in the fields ``title``, ``content`` and ``tags``.
 
     The pages are shuffled by slug while they are still compact, so grouping their many
-    tokens or matches by page moves no row.
+    tokens or matches by page moves no row. They go to at least ``tasks`` tasks, by default
+    as many as the size of their texts calls for.
     """
-    texts = {"title": F.col("title"), "content": F.col("page_text"), "tags": F.array_join("tags", " ")}
+    texts = _field_texts()
     fields = F.stack(F.lit(len(texts)), *(part for name, text in texts.items() for part in (F.lit(name), text)))
     # Without a stated number, Spark would merge partitions by their size before the split into tokens.
-    by_page = pages.repartition(shuffle_partitions(pages), "slug")
+    by_page = pages.repartition(max(tasks or _tasks_for_texts(pages), shuffle_partitions(pages)), "slug")
     by_field = by_page.select("slug", fields.alias("field", "text"))
     return by_field.select("field", "slug", F.posexplode(tokens(F.col("text"))).alias("first_position", "token"))
 
 
+def _field_texts() -> dict[str, Column]:
+    return {"title": F.col("title"), "content": F.col("page_text"), "tags": F.array_join("tags", " ")}
+
+
+def _tasks_for_texts(pages: DataFrame) -> int:
+    return _tasks_for(pages, row_bytes(*_field_texts().values()), _TEXT_BYTES_PER_TASK)
+
+
+def _tasks_for(rows: DataFrame, weight: Column, per_task: int) -> int:
+    """Enough tasks to use all cores and to give each no more than ``per_task`` of the summed ``weight``."""
+    (total,) = rows.agg(F.zeroifnull(F.sum(weight))).first()
+    return max(total // per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def search_index(pages: DataFrame) -> DataFrame:
     """The inverted index: one posting per field, token and page.
 
     It is sorted by token and page across its partitions, so each stored file covers a narrow
     range of tokens, and the postings of a common word are spread over many.
     """
+    tasks = _tasks_for_texts(pages)
     return (
-        token_positions(pages)
+        token_positions(pages, tasks)
         .groupBy("field", "token", "slug")
         .agg(F.min("first_position").alias("first_position"), F.count("*").alias("occurrences"))
-        .orderBy("token", "slug")
+        .repartitionByRange(tasks, "token", "slug")
+        .sortWithinPartitions("token", "slug")
     )
 
 
@@ -81,7 +103,7 @@ def search(index: DataFrame, pages: DataFrame, requests: DataFrame, hits_per_fie
     ``#tag`` searches the tag field instead, and ``#tag words`` only the pages with exactly that tag.
     Searches that differ only in case, word order or repeats run once.
     """
-    return _search(lambda terms: index.where(_in_ranges(_token_ranges(terms))), pages, requests, hits_per_field)
+    return _search(partial(_postings_by_page, index), pages, requests, hits_per_field)
 
 
 def search_without_index(pages: DataFrame, requests: DataFrame, hits_per_field: int = 8) -> DataFrame:
@@ -89,6 +111,17 @@ def search_without_index(pages: DataFrame, requests: DataFrame, hits_per_field:
     return _search(lambda _: token_positions(pages), pages, requests, hits_per_field)
 
 
+def _postings_by_page(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """The postings that ``terms`` may match, shuffled by page before each is repeated for all its searches.
+
+    As they are stored, one task would hold a match for every page and every search with a common word.
+    """
+    postings = index.where(_in_ranges(_token_ranges(terms)))
+    per_token = _candidates(postings.groupBy("field", "token").count(), terms)
+    tasks = _tasks_for(per_token, F.col("count"), _CANDIDATES_PER_TASK)
+    return postings.repartition(max(tasks, shuffle_partitions(index)), "slug")
+
+
 def _token_ranges(terms: DataFrame) -> list[tuple[str, str | None]]:
     """Ascending ``(first, beyond)`` that cover every token which starts with one of the terms."""
     term = F.col("term")
@@ -148,18 +181,23 @@ def _query() -> Column:
     )
 
 
-def _matches(postings: DataFrame, terms: DataFrame, most_terms: int) -> DataFrame:
-    """The fields of pages in which every term of a query matches, with the first position of a match."""
+def _candidates(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each posting with each term that begins its token and is looked for in its field."""
     term, token = F.col("term"), F.col("token")
     keyed_terms = terms.withColumn("prefix", F.coalesce(*reversed(_prefix_hashes(term))))
     candidates = postings.withColumn("prefix", F.explode(F.array(_prefix_hashes(token)))).join(keyed_terms, "prefix")
     # As numbers, this and the prefix pack into the one long that Spark looks up fastest.
     is_wanted_field = (F.col("field") == "tags").cast("int") == F.col("in_tags").cast("int")
+    return candidates.where(token.startswith(term) & is_wanted_field)
+
+
+def _matches(postings: DataFrame, terms: DataFrame, most_terms: int) -> DataFrame:
+    """The fields of pages in which every term of a query matches, with the first position of a match."""
     # One bit per term counts the distinct terms without a second grouping.
     as_bits = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))))
     terms_found = as_bits if most_terms <= _BITS_PER_LONG else F.count_distinct("at")
     return (
-        candidates.where(token.startswith(term) & is_wanted_field)
+        _candidates(postings, terms)
         .groupBy("query_id", "tag", "terms", "field", "slug")
         .agg(terms_found.alias("terms_found"), F.min("first_position").alias("first_position"))
         .where(F.col("terms_found") == F.col("terms"))

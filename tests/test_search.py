@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,28 @@ def test_a_hundred_rare_terms_read_a_small_part_of_a_stored_index(spark, asking,
     assert_same_rows(tuples(hits), [(at, 1, str(number), "content") for at, number in enumerate(numbers)])
 
 
+@pytest.fixture
+def alike_pages(spark):
+    columns = {"slug": F.format_string("%03d", "id"), "title": F.lit(""), "tags": F.array(F.lit(""))}
+    return spark.range(200).withColumns(columns | {"page_text": F.lit("common " * 100)})
+
+
+def test_the_matches_of_a_common_word_are_dealt_out_by_page(alike_pages, asking, monkeypatch):
+    monkeypatch.setattr(search, "_CANDIDATES_PER_TASK", 50, raising=False)
+    hits = search.search(save_table(search.search_index(alike_pages)), alike_pages, asking("c", "com", "common"))
+    dealt = re.search(r"Exchange hashpartitioning\(slug#\d+, (\d+)\)", executed_plan(hits))
+    assert dealt and int(dealt[1]) >= 3 * 200 / 50
+    expected = [(asked, at + 1, f"{at:03d}", "content") for asked in range(3) for at in range(8)]
+    assert_same_rows(tuples(hits), expected)
+
+
+def test_more_text_is_indexed_by_more_tasks(alike_pages, monkeypatch):
+    monkeypatch.setattr(search, "_TEXT_BYTES_PER_TASK", 10_000, raising=False)
+    index = search.search_index(alike_pages)
+    assert index.rdd.getNumPartitions() >= 200 * 700 / 10_000
+    assert tuples(index) == [("content", "common", f"{at:03d}", 0, 100) for at in range(200)]
+
+
 def test_searches_too_large_to_broadcast_get_the_same_hits(spark, odd_dir, set_options, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_BYTE_LIMIT", 0)
     set_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
