@@ -14,6 +14,11 @@ BROADCAST_BYTE_LIMIT = 32 * 2**20
 # What a row of a few columns takes in a hash table, beside its texts.
 _BYTES_PER_ROW = 96
 
+# A key with so many rows is thinned out before a shuffle by ranges. A sample of this share finds such keys.
+_HOT_KEY_ROWS = 20_000
+_HOT_KEY_SAMPLE = 0.002
+_MOST_HOT_KEYS = 10_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of shuffle partitions that the session of ``rows`` is set to."""
@@ -42,11 +47,32 @@ def top_per_group(
     return ranked.where(F.col(rank) <= limit)
 
 
-def dedup_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest by the ``order`` columns, nulls lowest. Null keys are equal."""
+def dedup_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], gather_by: str | None = None, alike: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key: the greatest by the ``order`` columns, nulls lowest. Null keys are equal.
+
+    With ``gather_by``, one of the keys, the same shuffle leaves each task with a narrow range of its values,
+    ready for a partitioned write. ``rows`` are then read several times, so they should come from storage.
+    Those that agree in the ``alike`` columns travel side by side, which lets the shuffle compress them well.
+    """
+    if gather_by:
+        keys = [gather_by, *(key for key in keys if key != gather_by)]
+        thinned = _with_hot_keys_thinned(rows, keys, order)
+        rows = thinned.sortWithinPartitions(F.hash(gather_by, *alike)).repartitionByRange(*keys)
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 
 
+def _with_hot_keys_thinned(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A range can't split a key, so those with very many rows keep only their latest. All other rows pass."""
+    key_hash = F.xxhash64(*keys)
+    sampled = rows.select(key_hash.alias("hash")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("hash").count()
+    frequent = sampled.where(F.col("count") >= _HOT_KEY_ROWS * _HOT_KEY_SAMPLE).orderBy(F.desc("count"))
+    if not (hot := [row["hash"] for row in frequent.take(_MOST_HOT_KEYS)]):
+        return rows
+    return rows.where(~key_hash.isin(hot)).union(dedup_latest(rows.where(key_hash.isin(hot)), keys, order))
+
+
 def number_within_groups(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Add ``position`` (from 1, by ``order``) and ``group_size`` to every row.
 

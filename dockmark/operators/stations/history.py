@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from dockmark.functions.names import quoted
 from dockmark.functions.times import format_instant, parse_date, parse_instant
 from dockmark.operators.relational import dedup_latest
-from dockmark.operators.stations.columns import KEY, LINEAGE, PAYLOAD, POSITION, STANDARD
+from dockmark.operators.stations.columns import ALIKE, KEY, LINEAGE, PAYLOAD, POSITION, STANDARD
 from dockmark.operators.stations.quality import ARRIVAL_ORDER, Rule, valid_readings, validate
 
 # What pandas leaves in place of a missing value when a column is cast to text.
 MISSING_VALUE_TEXTS = ("nan", "None")
 
 
-def merge_history(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_history(stored: DataFrame, batch: DataFrame, gather_by: str | None = None) -> DataFrame:
     """Upsert ``batch`` into ``stored``, matching columns by name; new columns widen the result.
 
-    A stored row without a position loses a tie to a new one.
+    A stored row without a position loses a tie to a new one. See :func:`dedup_latest` for ``gather_by``.
     """
-    return _latest(stored.unionByName(batch, allowMissingColumns=True), stored.columns)
+    return _latest(stored.unionByName(batch, allowMissingColumns=True), stored.columns, gather_by)
 
 
 def recover_clean_readings(stored: DataFrame, more_rules: Sequence[Rule] = ()) -> DataFrame:
@@ -34,11 +34,12 @@ def recover_clean_readings(stored: DataFrame, more_rules: Sequence[Rule] = ()) -
     return _latest(valid_readings(validate(dated, more_rules)), stored.columns).drop(POSITION, "ingest_date")
 
 
-def _latest(rows: DataFrame, stored_columns: Sequence[str]) -> DataFrame:
+def _latest(rows: DataFrame, stored_columns: Sequence[str], gather_by: str | None = None) -> DataFrame:
     """Stored copies that arrived alike are ordered by their values, so the result never depends on partitioning."""
     arrival = [name for name in ARRIVAL_ORDER if name in rows.columns]
     extras = map(quoted, sorted(set(stored_columns) - {*STANDARD, POSITION}))
-    return dedup_latest(rows, KEY, [*arrival, "barrio", "estado", "slots_libres", *extras, "ingest_date", "_batch_id"])
+    order = [*arrival, "barrio", "estado", "slots_libres", *extras, "ingest_date", "_batch_id"]
+    return dedup_latest(rows, KEY, order, gather_by, ALIKE)
 
 
 def to_text(history: DataFrame) -> DataFrame:

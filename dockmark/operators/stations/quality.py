@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockmark.functions.numbers import parse_number
 from dockmark.operators.relational import computed_once, dedup_latest
-from dockmark.operators.stations.columns import KEY, POSITION, REASON
+from dockmark.operators.stations.columns import ALIKE, KEY, POSITION, REASON
 
 # The two states that a station may report: free and occupied.
 VALID_STATUSES = ("libre", "ocupado")
@@ -91,14 +91,14 @@ def rejected_readings(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col(IS_VALID)).withColumns(values).drop(NUMBER, IS_VALID, POSITION)
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """The last reading to arrive for each station and day."""
-    return dedup_latest(readings, KEY, ARRIVAL_ORDER)
+def latest_readings(readings: DataFrame, gather_by: str | None = None) -> DataFrame:
+    """The last reading to arrive for each station and day. See :func:`dedup_latest` for ``gather_by``."""
+    return dedup_latest(readings, KEY, ARRIVAL_ORDER, gather_by, ALIKE)
 
 
-def clean_readings(checked: DataFrame) -> DataFrame:
+def clean_readings(checked: DataFrame, gather_by: str | None = None) -> DataFrame:
     """One valid reading per station and day. Validating first keeps a bad row from displacing a good one."""
-    return latest_readings(valid_readings(checked)).drop(POSITION)
+    return latest_readings(valid_readings(checked), gather_by).drop(POSITION)
 
 
 def station_days(checked: DataFrame) -> DataFrame:

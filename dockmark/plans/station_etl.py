@@ -73,7 +73,9 @@ def _store_readings(lake: StationLake, batch: Batch, clock: datetime) -> None:
         rejected = widen(rejected_readings(batch.checked), batch.fields, lake.quarantine.stored_schema().names)
         drafters[lake.quarantine] = lambda: lake.draft_quarantine(rejected, as_utc(clock).date())
     if batch.valid_days:
-        drafters[lake.silver] = lambda: lake.draft_silver(widen(clean_readings(batch.checked), batch.fields))
+        drafters[lake.silver] = lambda: lake.draft_silver(
+            widen(clean_readings(batch.checked, gather_by="extraction_date"), batch.fields), is_gathered=True
+        )
     _store(lake.spark, drafters)
 
 

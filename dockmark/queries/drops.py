@@ -111,7 +111,8 @@ def silver_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = StationLake(spark, new_work_folder(spark, "lake"))
     with open_batch(validate(_parse(_lines(spark, data_dir)))) as batch:
         if batch.valid_days:
-            lake.silver.publish(lake.draft_silver(widen(clean_readings(batch.checked), batch.fields)))
+            clean = clean_readings(batch.checked, gather_by="extraction_date")
+            lake.silver.publish(lake.draft_silver(widen(clean, batch.fields), is_gathered=True))
     return extra_values(lake.read_silver())
 
 

@@ -51,7 +51,8 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = StationLake(spark, new_work_folder(spark, "lake"))
     checked = _checked(spark, data_dir)
     if not quality.valid_readings(checked).isEmpty():
-        lake.silver.publish(lake.draft_silver(quality.clean_readings(checked)))
+        clean = quality.clean_readings(checked, gather_by="extraction_date")
+        lake.silver.publish(lake.draft_silver(clean, is_gathered=True))
     return lake.read_silver().select(
         "id", "extraction_date", "barrio", "estado", "slots_libres", "_ingest_ts", "_source_file", "_batch_id"
     )

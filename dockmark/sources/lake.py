@@ -23,9 +23,12 @@ from dockmark.sources.versioned import Commit, VersionedFolder, VersionedTable,
 
 REPORT_NAME = "reporte.md"
 
-# A task may write a file into this many partitions before gathering their rows is worth a shuffle.
+# A task may write a file into this many partitions before gathering their rows is worth the sampling.
 _FEW_PARTITIONS = 3
 
+# Above so many rows it is worth it in any case, since the rows of one day compress well together.
+_FEW_ROWS = 500_000
+
 # What a layer that was never written reads as.
 _LINEAGE = "extraction_date date, _ingest_ts timestamp, _source_file string, _batch_id string"
 _EMPTY_SILVER = f"id string, barrio string, estado string, slots_libres bigint, {_LINEAGE}"
@@ -93,11 +96,10 @@ class StationLake:
         else:
             stored, is_adopted = self.read_bronze(), self._has_plain_history()
             untouched = stored.limit(0)
-        merged = history.merge_history(stored, widen(raw_readings(batch.checked), batch.fields, stored.columns))
-        if is_adopted or len(touched) > _FEW_PARTITIONS:
-            # The newest partition can hold most of the rows, so only the others are gathered.
-            lane = F.when(F.col("ingest_date") == max(batch.ingest_days, default=None), F.hash("id"))
-            merged = merged.withColumn("_lane", lane).hint("rebalance", "ingest_date", "_lane").drop("_lane")
+        arrived = widen(raw_readings(batch.checked), batch.fields, stored.columns)
+        # A snapshot day lies in few partitions, so a task that merges a range of days writes few files.
+        is_gathered = is_adopted or len(touched) > _FEW_PARTITIONS or batch.rows_read > _FEW_ROWS
+        merged = history.merge_history(stored, arrived, "extraction_date" if is_gathered else None)
         rows = merged.unionByName(untouched, allowMissingColumns=True)
         return self._draft_bronze_partitions(history.to_text(rows if keep_positions else rows.drop(POSITION)), touched)
 
@@ -133,9 +135,10 @@ class StationLake:
         """The quarantine with these rejected rows for ``run_date``, in place of those of an earlier run that day."""
         return self.quarantine.draft_partitions(rejected.withColumn("run_date", F.lit(run_date)))
 
-    def draft_silver(self, clean: DataFrame) -> Commit:
-        """A silver layer of only these readings."""
-        return self.silver.draft(self.silver.gathered(clean.drop("ingest_date")))
+    def draft_silver(self, clean: DataFrame, is_gathered: bool = False) -> Commit:
+        """A silver layer of only these readings. If they are gathered by ``extraction_date``, no row moves."""
+        rows = clean.drop("ingest_date")
+        return self.silver.draft(rows if is_gathered else self.silver.gathered(rows))
 
     def draft_gold(self, means: DataFrame, run_date: date) -> Commit:
         """Gold with this snapshot for ``run_date``; snapshots of other days stay."""

@@ -45,6 +45,15 @@ def test_numbering_in_slices_equals_a_window(skewed, set_options):
     assert_same_rows(tuples(relational.number_within_groups(skewed, "key", [F.desc("value")])), tuples(expected))
 
 
+@pytest.mark.parametrize("hot_key_rows", [5000, 10**9], ids=["thinned", "overlooked"])
+def test_gathering_while_deduplicating_keeps_the_same_rows(skewed, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(relational, "_HOT_KEY_ROWS", hot_key_rows)
+    rows = skewed.withColumns({"day": F.nullif(F.pmod("value", 2), F.lit(0)), "key": F.nullif("key", F.lit("5"))})
+    gathered = relational.dedup_latest(rows, ["key", "day"], ["value"], gather_by="day")
+    assert ("row_number(), 1, Partial" in executed_plan(gathered)) == (hot_key_rows == 5000)
+    assert_same_rows(tuples(gathered), tuples(relational.dedup_latest(rows, ["key", "day"], ["value"])))
+
+
 def test_only_measured_small_sides_are_broadcast(skewed):
     assert relational.broadcast_if_small(skewed, relational.BROADCAST_BYTE_LIMIT + 1) is skewed
 

@@ -23,7 +23,8 @@ from dockmark.plans.station_etl import run_station_etl
 from dockmark.sources.archive import restore_drop_folder
 from dockmark.sources.drops import PARTS_SUFFIX, read_drop_lines
 from dockmark.sources.lake import StationLake
-from tests.support import assert_same_rows, line, tuples, write_drops
+from dockmark.sources.versioned import VersionedTable
+from tests.support import assert_same_rows, executed_plan, line, tuples, write_drops
 
 CLOCK = datetime(2025, 3, 5, 1, 30, tzinfo=UTC)
 NEXT_DAY = CLOCK + timedelta(days=1)
@@ -226,3 +227,19 @@ def test_the_quarantine_stays_readable_when_a_field_changes_case(run):
     lake = run({SECOND: [line("2", -1, Nota="large")]}, NEXT_DAY).lake
     values = extra_values(lake.read_quarantine()).drop("extraction_date")
     assert_same_rows(tuples(values), [("1", "nota", "small"), ("2", "Nota", "large")])
+
+
+def test_readings_are_shuffled_once_on_their_way_to_a_layer(run, monkeypatch):
+    for day in range(4):
+        run({FIRST: [line(str(day), "x")]}, CLOCK - timedelta(days=4 - day))
+    write, shuffles = VersionedTable._write, {}
+
+    def count_shuffles(table, rows, *more):
+        shuffles[Path(table.root).name] = executed_plan(rows).count("- Exchange ")
+        return write(table, rows, *more)
+
+    monkeypatch.setattr(VersionedTable, "_write", count_shuffles)
+    lake = run({FIRST: [line("0", 1), line("0", 2)], SECOND: [line("0", 3)]}).lake
+    assert (shuffles["bronze"], shuffles["silver"]) == (1, 1)
+    assert stored(lake.read_silver(), "slots_libres") == [(2,), (3,)]
+    assert stored(lake.read_bronze(), "slots_libres") == [("2",), ("3",), ("x",), ("x",), ("x",)]
