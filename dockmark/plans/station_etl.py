@@ -71,7 +71,7 @@ def _store_readings(lake: StationLake, batch: Batch, clock: datetime) -> None:
         drafters[lake.bronze] = lambda: lake.draft_bronze(batch)
     if batch.rows_rejected:
         rejected = widen(rejected_readings(batch.checked), batch.fields, lake.quarantine.stored_schema().names)
-        drafters[lake.quarantine] = lambda: lake.draft_quarantine(rejected, as_utc(clock).date())
+        drafters[lake.quarantine] = lambda: lake.draft_quarantine(rejected, as_utc(clock).date(), batch.rows_rejected)
     if batch.valid_days:
         drafters[lake.silver] = lambda: lake.draft_silver(
             widen(clean_readings(batch.checked, gather_by="extraction_date"), batch.fields), is_gathered=True

@@ -29,6 +29,9 @@ _FEW_PARTITIONS = 3
 # Above so many rows it is worth it in any case, since the rows of one day compress well together.
 _FEW_ROWS = 500_000
 
+# A quarantine of up to so many rows, some 20 MB of JSON, is left plain for people to open.
+_PLAIN_QUARANTINE_ROWS = 50_000
+
 # What a layer that was never written reads as.
 _LINEAGE = "extraction_date date, _ingest_ts timestamp, _source_file string, _batch_id string"
 _EMPTY_SILVER = f"id string, barrio string, estado string, slots_libres bigint, {_LINEAGE}"
@@ -131,9 +134,15 @@ class StationLake:
         for layer in (bronze, self.quarantine, self.silver, self.gold, self.report, self.daily_totals, self.live_gold):
             layer.retire()
 
-    def draft_quarantine(self, rejected: DataFrame, run_date: date) -> Commit:
-        """The quarantine with these rejected rows for ``run_date``, in place of those of an earlier run that day."""
-        return self.quarantine.draft_partitions(rejected.withColumn("run_date", F.lit(run_date)))
+    def draft_quarantine(self, rejected: DataFrame, run_date: date, row_count: int | None = None) -> Commit:
+        """The quarantine with these rejected rows for ``run_date``, in place of those of an earlier run that day.
+
+        Every line repeats the column names and the lineage, so many rows are stored as ``.json.gz``.
+        A known ``row_count`` saves counting them.
+        """
+        compression = "gzip" if (row_count or rejected.count()) > _PLAIN_QUARANTINE_ROWS else None
+        dated = rejected.withColumn("run_date", F.lit(run_date))
+        return self.quarantine.draft_partitions(dated, compression=compression)
 
     def draft_silver(self, clean: DataFrame, is_gathered: bool = False) -> Commit:
         """A silver layer of only these readings. If they are gathered by ``extraction_date``, no row moves."""

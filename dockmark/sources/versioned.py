@@ -198,13 +198,15 @@ class VersionedTable(VersionedOutput):
         previous = self.current()
         return Commit(previous.number + 1, self._write(rows, previous), rows.schema.jsonValue(), properties)
 
-    def draft_partitions(self, rows: DataFrame, also_clear: Collection[Any] = (), **properties: Any) -> Commit:
+    def draft_partitions(
+        self, rows: DataFrame, also_clear: Collection[Any] = (), compression: str | None = None, **properties: Any
+    ) -> Commit:
         """Write a state that replaces the partitions in ``rows`` or ``also_clear``, and keeps the others.
 
         Columns that only the stored rows have stay in the schema, and earlier properties stay set.
         """
         previous, schema = self.current(), widened(self.stored_schema(), rows.schema)
-        written = self._write(rows, previous)
+        written = self._write(rows, previous, compression)
         replaced = set(map(files.partition_value, written)) | _partition_texts(also_clear)
         kept = [folder for folder in previous.folders if files.partition_value(folder) not in replaced]
         return Commit(previous.number + 1, kept + written, schema.jsonValue(), previous.properties | properties)
@@ -221,10 +223,12 @@ class VersionedTable(VersionedOutput):
         """``rows`` shuffled so that each partition gets few files; an oversized one still gets many writers."""
         return rows.hint("rebalance", self.partition_by)
 
-    def _write(self, rows: DataFrame, previous: Commit) -> list[str]:
+    def _write(self, rows: DataFrame, previous: Commit, compression: str | None = None) -> list[str]:
         version = self._next_version(previous)
         columns = [self.partition_by] if self.partition_by else []
         writer = rows.write.format(self._format).options(**FORMAT_OPTIONS[self._format])
+        if compression:
+            writer = writer.option("compression", compression)
         writer.partitionBy(*columns).save(f"{self._data}/{version}")
         return files.find(self.spark, self._data, f"{version}/{self.partition_by}=*") if columns else [version]
 

@@ -5,6 +5,7 @@ The stations and the broken lines are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import json
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -243,3 +244,15 @@ def test_readings_are_shuffled_once_on_their_way_to_a_layer(run, monkeypatch):
     assert (shuffles["bronze"], shuffles["silver"]) == (1, 1)
     assert stored(lake.read_silver(), "slots_libres") == [(2,), (3,)]
     assert stored(lake.read_bronze(), "slots_libres") == [("2",), ("3",), ("x",), ("x",), ("x",)]
+
+
+def test_a_large_quarantine_is_compressed_and_read_together_with_plain_ones(run, tmp_path):
+    lines = [line(str(station), "x", barrio=None) for station in range(60_000)]
+    run({FIRST: lines[:1]})
+    lake = run({FIRST: lines}, NEXT_DAY).lake
+    parts = list(tmp_path.glob(f"quarantine/_versions/*/run_date={NEXT_DAY.date()}/part-*"))
+    assert sum(part.stat().st_size for part in parts) < sum(map(len, lines)) / 4
+    rejected = [json.loads(text) for part in parts for text in gzip.decompress(part.read_bytes()).splitlines()]
+    assert {(row["barrio"], row["extraction_date"]) for row in rejected} == {(None, "2025-03-01")}
+    per_date = tuples(lake.read_quarantine().groupBy("run_date").agg(F.count_distinct("id")))
+    assert_same_rows(per_date, [(CLOCK.date(), 1), (NEXT_DAY.date(), 60_000)])
