Size merge tasks by their rows in gold_snapshots

Symptom: The tasks that deduplicate bronze and silver sort more rows as the drops grow, until they spill.
Evidence: Their number came from the session setting and compressed sizes. From 0.2 to 2.2 million lines the largest task grew from 37 to 168 MB, while it read only 10 MB of shuffle.
Fix: The sample that finds hot keys now also measures the rows, and the shuffle gets one task per 64 MB of uncompressed rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3535 -> 3054 s, shuffle 3.30 -> 4.95 GB, spill 1.20 -> 0.00 GB, read 11.39 -> 9.31 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 1409 -> 369 MB; at 6 GB of input CPU 18203 -> 15324 s, shuffle 17.83 -> 29.84 GB, spill 34.58 -> 22.38 GB, read 68.43 -> 56.09 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 1980 -> 973 MB; with hot keys, at 1 GB of input CPU 3108 -> 2850 s, shuffle 3.30 -> 4.95 GB, spill 1.18 -> 0.00 GB, read 11.39 -> 9.31 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 1409 -> 403 MB.

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockmark.workspace import checkpoint
+from dockmark.workspace import checkpoint, save_and_measure
 
 BROADCAST_BYTE_LIMIT = 32 * 2**20
 
 # What a row of a few columns takes in a hash table, beside its texts.
 _BYTES_PER_ROW = 96
 
-# A key with so many rows is thinned out before a shuffle by ranges. A sample of this share finds such keys.
+# A shuffle by ranges is planned from a sample of this share of the rows.
+_SAMPLE_SHARE = 0.002
+
+# A key with so many rows is thinned out before such a shuffle.
 _HOT_KEY_ROWS = 20_000
-_HOT_KEY_SAMPLE = 0.002
 _MOST_HOT_KEYS = 10_000
 
+# The uncompressed rows that a task gets to sort, and the least for which an idle core is given a task.
+_TASK_BYTES = 64 * 2**20
+_LEAST_TASK_BYTES = 4 * 2**20
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of shuffle partitions that the session of ``rows`` is set to."""
@@ -53,21 +60,31 @@ def dedup_latest(
     """One row per key: the greatest by the ``order`` columns, nulls lowest. Null keys are equal.
 
     With ``gather_by``, one of the keys, the same shuffle leaves each task with a narrow range of its values,
-    ready for a partitioned write. ``rows`` are then read several times, so they should come from storage.
+    ready for a partitioned write. The number of tasks follows the size of ``rows``, so that each can sort its
+    share in memory. ``rows`` are then read several times, so they should come from storage.
     Those that agree in the ``alike`` columns travel side by side, which lets the shuffle compress them well.
     """
     if gather_by:
         keys = [gather_by, *(key for key in keys if key != gather_by)]
-        thinned = _with_hot_keys_thinned(rows, keys, order)
-        rows = thinned.sortWithinPartitions(F.hash(gather_by, *alike)).repartitionByRange(*keys)
+        size = F.sum(row_bytes(F.struct("*").cast("string")))
+        sample, measured = save_and_measure(rows.sample(_SAMPLE_SHARE, seed=0), size=size)
+        tasks = _task_count(rows.sparkSession, (measured["size"] or 0) / _SAMPLE_SHARE)
+        thinned = _with_hot_keys_thinned(rows, sample, keys, order)
+        rows = thinned.sortWithinPartitions(F.hash(gather_by, *alike)).repartitionByRange(tasks, *keys)
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 
 
-def _with_hot_keys_thinned(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _task_count(spark: SparkSession, size: float) -> int:
+    """Adaptive execution would go by compressed bytes, of which repetitive rows take ten times as many in a sort."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _LEAST_TASK_BYTES))
+    return max(math.ceil(size / _TASK_BYTES), busy_cores, 1)
+
+
+def _with_hot_keys_thinned(rows: DataFrame, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """A range can't split a key, so those with very many rows keep only their latest. All other rows pass."""
     key_hash = F.xxhash64(*keys)
-    sampled = rows.select(key_hash.alias("hash")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("hash").count()
-    frequent = sampled.where(F.col("count") >= _HOT_KEY_ROWS * _HOT_KEY_SAMPLE).orderBy(F.desc("count"))
+    sampled = sample.groupBy(key_hash.alias("hash")).count()
+    frequent = sampled.where(F.col("count") >= _HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
     if not (hot := [row["hash"] for row in frequent.take(_MOST_HOT_KEYS)]):
         return rows
     return rows.where(~key_hash.isin(hot)).union(dedup_latest(rows.where(key_hash.isin(hot)), keys, order))

@@ -54,6 +54,28 @@ def test_gathering_while_deduplicating_keeps_the_same_rows(skewed, monkeypatch,
     assert_same_rows(tuples(gathered), tuples(relational.dedup_latest(rows, ["key", "day"], ["value"])))
 
 
+def test_a_gathering_task_holds_no_more_when_rows_get_more_or_wider(spark, monkeypatch):
+    task_bytes = 8 * 2**20
+    monkeypatch.setattr(relational, "_TASK_BYTES", task_bytes)
+    # One day has half of the rows.
+    day = F.greatest(F.col("id") % 10, F.lit(4)).alias("day")
+    for row_count, width in [(20_000, 400), (160_000, 400), (20_000, 3200)]:
+        rows = spark.range(row_count).select("id", day, F.repeat(F.lit("x"), width).alias("text"))
+        gathered = relational.dedup_latest(rows, ["id", "day"], ["text"], gather_by="day")
+        per_task = [count for _, count in tuples(gathered.groupBy(F.spark_partition_id()).count())]
+        assert sum(per_task) == row_count
+        assert max(per_task) * width < 1.5 * task_bytes
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2000])
+def test_gathering_copes_with_null_keys_repeated_rows_and_no_rows(spark, copies):
+    latest = [(None, None, 2), (None, 1, None), ("", None, 1), ("a", 1, 0)]
+    distinct = spark.createDataFrame([*latest, (None, None, 1), ("a", 1, None)], "key string, day int, value int")
+    rows = distinct.crossJoin(spark.range(copies)).drop("id")
+    gathered = relational.dedup_latest(rows, ["key", "day"], ["value"], gather_by="day")
+    assert_same_rows(tuples(gathered), latest if copies else [])
+
+
 def test_only_measured_small_sides_are_broadcast(skewed):
     assert relational.broadcast_if_small(skewed, relational.BROADCAST_BYTE_LIMIT + 1) is skewed
 
