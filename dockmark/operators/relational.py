Stop sorting whole splits before the shuffle in etl_restart

Symptom: Each task that feeds the bronze or silver shuffle holds its whole unpacked Parquet split in memory, so large splits spill.
Evidence: A sort that only helped the shuffle compress ran twice per layer, once for the range bounds. On 215,000 lines it was the largest task of the query, at 51 MB.
Fix: Rows stream into the shuffle unsorted. dedup_latest no longer takes the "alike" columns, which served only that sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3298 -> 3099 s, shuffle 3.70 -> 5.70 GB, spill 1.40 -> 0.00 GB, read 12.84 -> 10.46 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 1476 -> 403 MB; at 6 GB of input CPU 18634 -> 15016 s, shuffle 20.02 -> 34.71 GB, spill 41.67 -> 26.31 GB, read 77.27 -> 63.15 GB, longest task 54 -> 35 s, peak JVM execution memory of a task 1812 -> 1040 MB; with hot keys, at 1 GB of input CPU 3681 -> 3061 s, shuffle 3.68 -> 5.65 GB, spill 1.39 -> 0.00 GB, read 12.82 -> 10.45 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 1443 -> 403 MB.

@@ -54,23 +54,19 @@ def top_per_group(
     return ranked.where(F.col(rank) <= limit)
 
 
-def dedup_latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], gather_by: str | None = None, alike: Sequence[str] = ()
-) -> DataFrame:
+def dedup_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gather_by: str | None = None) -> DataFrame:
     """One row per key: the greatest by the ``order`` columns, nulls lowest. Null keys are equal.
 
     With ``gather_by``, one of the keys, the same shuffle leaves each task with a narrow range of its values,
     ready for a partitioned write. The number of tasks follows the size of ``rows``, so that each can sort its
     share in memory. ``rows`` are then read several times, so they should come from storage.
-    Those that agree in the ``alike`` columns travel side by side, which lets the shuffle compress them well.
     """
     if gather_by:
         keys = [gather_by, *(key for key in keys if key != gather_by)]
         size = F.sum(row_bytes(F.struct("*").cast("string")))
         sample, measured = save_and_measure(rows.sample(_SAMPLE_SHARE, seed=0), size=size)
         tasks = _task_count(rows.sparkSession, (measured["size"] or 0) / _SAMPLE_SHARE)
-        thinned = _with_hot_keys_thinned(rows, sample, keys, order)
-        rows = thinned.sortWithinPartitions(F.hash(gather_by, *alike)).repartitionByRange(tasks, *keys)
+        rows = _with_hot_keys_thinned(rows, sample, keys, order).repartitionByRange(tasks, *keys)
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 
 

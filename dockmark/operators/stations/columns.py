@@ -11,9 +11,6 @@ STANDARD = (*PAYLOAD, *LINEAGE, "ingest_date")
 # A station has one reading per snapshot day.
 KEY = ("id", "extraction_date")
 
-# Many readings of one day agree in all of these.
-ALIKE = ("_ingest_ts", "_source_file", "barrio", "estado", "slots_libres")
-
 # Where a reading stood in its file; it settles ties between copies of a key.
 POSITION = "_position"
 

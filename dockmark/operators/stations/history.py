@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockmark.functions.names import quoted
 from dockmark.functions.times import format_instant, parse_date, parse_instant
 from dockmark.operators.relational import dedup_latest
-from dockmark.operators.stations.columns import ALIKE, KEY, LINEAGE, PAYLOAD, POSITION, STANDARD
+from dockmark.operators.stations.columns import KEY, LINEAGE, PAYLOAD, POSITION, STANDARD
 from dockmark.operators.stations.quality import ARRIVAL_ORDER, Rule, valid_readings, validate
 
 # What pandas leaves in place of a missing value when a column is cast to text.
@@ -39,7 +39,7 @@ def _latest(rows: DataFrame, stored_columns: Sequence[str], gather_by: str | Non
     arrival = [name for name in ARRIVAL_ORDER if name in rows.columns]
     extras = map(quoted, sorted(set(stored_columns) - {*STANDARD, POSITION}))
     order = [*arrival, "barrio", "estado", "slots_libres", *extras, "ingest_date", "_batch_id"]
-    return dedup_latest(rows, KEY, order, gather_by, ALIKE)
+    return dedup_latest(rows, KEY, order, gather_by)
 
 
 def to_text(history: DataFrame) -> DataFrame:

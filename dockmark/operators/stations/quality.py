@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockmark.functions.numbers import parse_number
 from dockmark.operators.relational import computed_once, dedup_latest
-from dockmark.operators.stations.columns import ALIKE, KEY, POSITION, REASON
+from dockmark.operators.stations.columns import KEY, POSITION, REASON
 
 # The two states that a station may report: free and occupied.
 VALID_STATUSES = ("libre", "ocupado")
@@ -93,7 +93,7 @@ def rejected_readings(checked: DataFrame) -> DataFrame:
 
 def latest_readings(readings: DataFrame, gather_by: str | None = None) -> DataFrame:
     """The last reading to arrive for each station and day. See :func:`dedup_latest` for ``gather_by``."""
-    return dedup_latest(readings, KEY, ARRIVAL_ORDER, gather_by, ALIKE)
+    return dedup_latest(readings, KEY, ARRIVAL_ORDER, gather_by)
 
 
 def clean_readings(checked: DataFrame, gather_by: str | None = None) -> DataFrame:

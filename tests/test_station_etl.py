@@ -246,6 +246,23 @@ def test_readings_are_shuffled_once_on_their_way_to_a_layer(run, monkeypatch):
     assert stored(lake.read_bronze(), "slots_libres") == [("2",), ("3",), ("x",), ("x",), ("x",)]
 
 
+def test_readings_are_not_held_in_a_sort_before_their_shuffle(run, monkeypatch):
+    write, plans = VersionedTable._write, {}
+
+    def record_plan(table, rows, *more):
+        plans[Path(table.root).name] = executed_plan(rows)
+        return write(table, rows, *more)
+
+    monkeypatch.setattr(VersionedTable, "_write", record_plan)
+    monkeypatch.setattr("dockmark.sources.lake._FEW_ROWS", 0)
+    lake = run({FIRST: [line(None, 1), line(None, 2, barrio=None), line("1", 3), line("1", 3), line("1", -1)]}).lake
+    for layer in ("bronze", "silver"):
+        _, before_shuffle = plans[layer].split("- Exchange ")
+        assert "Sort " not in before_shuffle
+    assert stored(lake.read_bronze(), "id", "slots_libres") == [("1", "-1"), (None, "2")]
+    assert stored(lake.read_silver(), "id", "slots_libres") == [("1", 3), (None, 2)]
+
+
 def test_a_large_quarantine_is_compressed_and_read_together_with_plain_ones(run, tmp_path):
     lines = [line(str(station), "x", barrio=None) for station in range(60_000)]
     run({FIRST: lines[:1]})
