@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockmark.workspace import checkpoint, save_and_measure
+from dockmark.workspace import checkpoint
 
 BROADCAST_BYTE_LIMIT = 32 * 2**20
 
@@ -26,6 +28,8 @@ _MOST_HOT_KEYS = 10_000
 _TASK_BYTES = 64 * 2**20
 _LEAST_TASK_BYTES = 4 * 2**20
 
+_TASK = "_gathering_task"
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of shuffle partitions that the session of ``rows`` is set to."""
@@ -59,31 +63,63 @@ def dedup_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gat
 
     With ``gather_by``, one of the keys, the same shuffle leaves each task with a narrow range of its values,
     ready for a partitioned write. The number of tasks follows the size of ``rows``, so that each can sort its
-    share in memory. ``rows`` are then read several times, so they should come from storage.
+    share in memory. ``rows`` are then read twice, first for a sample, so they should come from storage.
     """
     if gather_by:
         keys = [gather_by, *(key for key in keys if key != gather_by)]
-        size = F.sum(row_bytes(F.struct("*").cast("string")))
-        sample, measured = save_and_measure(rows.sample(_SAMPLE_SHARE, seed=0), size=size)
-        tasks = _task_count(rows.sparkSession, (measured["size"] or 0) / _SAMPLE_SHARE)
-        rows = _with_hot_keys_thinned(rows, sample, keys, order).repartitionByRange(tasks, *keys)
+        sample = checkpoint(rows.sample(_SAMPLE_SHARE, seed=0))
+        gathered = _gathered(_with_hot_keys_thinned(rows, sample, keys, order), sample, keys)
+        # The task follows from the keys. Listing it with them tells Spark that no further shuffle is needed.
+        return dedup_latest(gathered, [*keys, _TASK], order).drop(_TASK)
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 
 
+def _gathered(rows: DataFrame, sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ranges of the first key, planned from ``sample``; ``repartitionByRange`` would read all rows again.
+
+    Its values are laid end to end, each as a span as long as its sampled bytes, and every task takes an equal stretch.
+    The hash of all keys places a row within its span. A value too rare to be sampled goes to one task whole.
+    """
+    spark, value_hash = rows.sparkSession, F.xxhash64(keys[0])
+    per_value = sample.groupBy(value_hash.alias("hash")).agg(
+        F.min(keys[0]).alias("value"), F.sum(row_bytes(F.struct("*").cast("string"))).alias("size")
+    )
+    found = per_value.coalesce(1).sortWithinPartitions("value").drop("value").collect()
+    hashes, sizes = [row["hash"] for row in found], [row["size"] for row in found]
+    columns = {"_span_hash": hashes, "_span_size": sizes, "_span_end": list(accumulate(sizes))}
+    spans = spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()}))
+
+    tasks = _task_count(spark, sum(sizes) / _SAMPLE_SHARE)
+    place = F.col("_span_end") - 1 - F.pmod(F.xxhash64(*keys), F.col("_span_size"))
+    task = F.coalesce(F.floor(place / (sum(sizes) // tasks + 1)), F.pmod(value_hash, tasks)).cast("int")
+    spans = broadcast_if_small(spans, len(found) * _BYTES_PER_ROW)
+    placed = rows.join(spans, value_hash == F.col("_span_hash"), "left")
+    return placed.withColumn(_TASK, task).drop(*columns).repartitionById(tasks, _TASK)
+
+
 def _task_count(spark: SparkSession, size: float) -> int:
     """Adaptive execution would go by compressed bytes, of which repetitive rows take ten times as many in a sort."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _LEAST_TASK_BYTES))
-    return max(math.ceil(size / _TASK_BYTES), busy_cores, 1)
+    # Shares are estimates, and two for each core even them out.
+    for_cores = min(2 * spark.sparkContext.defaultParallelism, math.ceil(size / _LEAST_TASK_BYTES))
+    return max(math.ceil(size / _TASK_BYTES), for_cores, 1)
 
 
 def _with_hot_keys_thinned(rows: DataFrame, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """A range can't split a key, so those with very many rows keep only their latest. All other rows pass."""
+    """A range can't split a key, so one with very many rows keeps only its latest sampled row and those after it.
+
+    That leaves some hundred rows however many the key has, the latest among them. All other rows pass.
+    """
     key_hash = F.xxhash64(*keys)
     sampled = sample.groupBy(key_hash.alias("hash")).count()
     frequent = sampled.where(F.col("count") >= _HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
     if not (hot := [row["hash"] for row in frequent.take(_MOST_HOT_KEYS)]):
         return rows
-    return rows.where(~key_hash.isin(hot)).union(dedup_latest(rows.where(key_hash.isin(hot)), keys, order))
+    leaders = dedup_latest(sample.where(key_hash.isin(hot)), keys, order)
+    # Within structs, nulls are equal to each other and lower than any value.
+    key, rank = F.struct(*keys), F.struct(*order)
+    bounds = F.broadcast(leaders.select(key.alias("_leader_key"), rank.alias("_leader_rank")))
+    is_beaten = (key == F.col("_leader_key")) & (rank <= F.col("_leader_rank"))
+    return rows.join(bounds, is_beaten, "left_anti").union(leaders)
 
 
 def number_within_groups(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:

@@ -76,6 +76,35 @@ def test_gathering_copes_with_null_keys_repeated_rows_and_no_rows(spark, copies)
     assert_same_rows(tuples(gathered), latest if copies else [])
 
 
+@pytest.mark.parametrize("hot_key_rows", [5000, 10**9], ids=["thinned", "overlooked"])
+def test_gathering_reads_its_rows_only_twice(spark, skewed, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(relational, "_HOT_KEY_ROWS", hot_key_rows)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    gathered = relational.dedup_latest(skewed.mapInArrow(counted, skewed.schema), ["key"], ["value"], gather_by="key")
+    assert_same_rows(tuples(gathered), tuples(skewed.groupBy("key").max("value")))
+    assert rows_read.value == 2 * skewed.count()
+
+
+def test_hot_keys_with_nulls_and_exact_copies_are_thinned_to_few_rows_and_keep_their_latest(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 1, "copies").when(number % 3 == 2, "mostly null")
+    time = F.when(number.isin(2, 5), 7).when(key.isNull(), -(number % 2))
+    position = F.when(~key.eqNullSafe("copies"), F.array(F.lit(0), number))
+    rows = spark.range(150_000).select(F.lit(None).cast("date"), key, time, position)
+    keys, order = ["day", "key"], ["time", "position"]
+    rows = rows.toDF(*keys, *order)
+    latest = [(None, None, 0, [0, 149_994]), (None, "copies", None, None), (None, "mostly null", 7, [0, 5])]
+    assert_same_rows(tuples(relational.dedup_latest(rows, keys, order, gather_by="day")), latest)
+    sample = rows.sample(relational._SAMPLE_SHARE, seed=0)
+    assert relational._with_hot_keys_thinned(rows, sample, keys, order).count() < 7500
+
+
 def test_only_measured_small_sides_are_broadcast(skewed):
     assert relational.broadcast_if_small(skewed, relational.BROADCAST_BYTE_LIMIT + 1) is skewed
 
